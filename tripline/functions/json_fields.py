@@ -1,131 +1,93 @@
-"""Reading untrusted JSON field by field, and writing JSON for other programs.
+"""Typing the fields of untrusted JSON, and writing JSON for other programs.
 
-``json_object`` parses a text once into a struct of variants. An absent field is SQL null there,
-an explicit JSON null is not. The ``as_*`` functions then type one variant each, and give null
-where it does not fit instead of failing the task.
+A value that does not fit gives null instead of failing the task.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripline.functions.network import is_ip_address
-from tripline.functions.text import matches_whole, trimmed
-from tripline.functions.times import iso_time
-from tripline.functions.values import evaluate_once, finite
+from tripline.functions.text import matches_whole
+from tripline.functions.values import finite
 
 WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-_STRICT_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_error",
-}
-_INTEGER = r"-?(?:0|[1-9]\d*+)"
-_NUMBER = rf"{_INTEGER}(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-# A field's number that parsing would respell: -0, 1.50, 1e3, or one of more than 38 digits.
-_RESPELLED = r"(?:-0|[\d-]++\.\d++(?<=0)|[\d.-]++[eE][\d+-]++|[\d.-]{39,}+)\s*+[,}]"
+INTEGER = r"-?(?:0|[1-9]\d*+)"
+NUMBER = rf"{INTEGER}(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 
-def json_object(text: Column, fields: Iterable[str]) -> Column:
-    """The named fields as a struct of variants; null unless the text is exactly one JSON object.
+def as_int(text: Column) -> Column:
+    """A field's text as a number without fraction or exponent that fits 32 bits."""
+    return F.when(matches_whole(text, INTEGER), text).try_cast("int")
 
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed inside
-    a list, before an end marker that is only reached if nothing else comes between.
-    """
-    item = ", ".join([*(f"`{name}` variant" for name in fields), "_end boolean"])
-    listed = F.concat(F.lit('{"_items":['), _keep_spelling(text), F.lit(',{"_end":true}]}'))
-    parsed = F.from_json(listed, f"_items array<struct<{item}>>, _error string", _STRICT_OPTIONS)
 
-    def sole_item(result: Column) -> Column:
-        items = result["_items"]
-        whole = result["_error"].isNull() & (F.size(items) == 2) & F.get(items, 1)["_end"]
-        return F.when(whole, items[0])
+def as_long(text: Column) -> Column:
+    """A field's text as a number without fraction or exponent that fits 64 bits."""
+    return F.when(matches_whole(text, INTEGER), text).try_cast("bigint")
+
 
-    return evaluate_once(parsed, sole_item)
+def as_number(text: Column) -> Column:
+    """A field's text as a finite number."""
+    return finite(F.when(matches_whole(text, NUMBER), text).try_cast("double"))
 
 
-def _keep_spelling(text: Column) -> Column:
-    """Quote the numbers that parsing would respell, so that ``22.0`` is not taken for ``22``."""
-    number = rf"(?={_RESPELLED}){_NUMBER}(?=\s*+[,}}])"
-    up_to_number = rf'(?:[^":]++|{_STRING}|:(?!\s*+{number}))*+:\s*+'
-    quoted = F.regexp_replace(text, rf"\G({up_to_number})({number})", '$1"$2"')
-    return F.when(text.rlike(rf":\s*+(?=[\d-]){_RESPELLED}"), quoted).otherwise(text)
+def as_address(text: Column) -> Column:
+    """A field's text if it is an IPv4 or IPv6 address."""
+    return F.when(is_ip_address(text), text)
 
 
 def member(value: Column, name: str) -> Column:
-    """A field of a nested object; null if it is absent or the value is no object."""
+    """A field of a variant; null if it is absent or the variant is no object."""
     return F.try_variant_get(value, f"$.{name}", "variant")
 
 
+def member_text(value: Column, name: str) -> Column:
+    """A field of a variant as text for a check to come; a list or object is given as JSON."""
+    return F.try_variant_get(value, f"$.{name}", "string")
+
+
 def is_set(value: Column) -> Column:
-    """Whether the field is there and is not JSON null."""
+    """Whether a variant is there and is not JSON null."""
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
 def is_object(value: Column) -> Column:
-    """Whether the value is a JSON object."""
+    """Whether a variant is a JSON object."""
     return value.try_cast("map<string,variant>").isNotNull()
 
 
+def is_nested(value: Column) -> Column:
+    """Whether a variant is a JSON list or object."""
+    return as_list(value).isNotNull() | is_object(value)
+
+
 def is_string(value: Column) -> Column:
-    """Whether the value is a JSON string."""
+    """Whether a variant is a JSON string."""
     return F.schema_of_variant(value) == "STRING"
 
 
 def as_list(value: Column) -> Column:
-    """The elements of a JSON list."""
+    """The elements of a variant that is a JSON list."""
     return value.try_cast("array<variant>")
 
 
 def one_or_many(value: Column) -> Column:
-    """The elements of a JSON list, or any other value as a list of one."""
+    """The elements of a variant that is a JSON list, or any other variant as a list of one."""
     return F.coalesce(as_list(value), F.array(value))
 
 
 def as_text(value: Column) -> Column:
-    """A string, or a number or boolean as it was written."""
-    return F.when(as_list(value).isNull() & ~is_object(value), value.try_cast("string"))
+    """A variant that is a string, number or boolean, as text."""
+    return F.when(~is_nested(value), value.try_cast("string"))
 
 
 def as_boolean(value: Column) -> Column:
-    """JSON true or false; a quoted one does not count."""
+    """A variant that is JSON true or false; a quoted one does not count."""
     return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
 
 
-def as_int(value: Column) -> Column:
-    """A bare or quoted number without fraction or exponent that fits 32 bits."""
-    return _spelled(value, _INTEGER).try_cast("int")
-
-
-def as_long(value: Column) -> Column:
-    """A bare or quoted number without fraction or exponent that fits 64 bits."""
-    return _spelled(value, _INTEGER).try_cast("bigint")
-
-
-def as_number(value: Column) -> Column:
-    """A bare or quoted finite number."""
-    return finite(_spelled(value, _NUMBER).try_cast("double"))
-
-
-def as_time(value: Column) -> Column:
-    """An ISO time."""
-    return iso_time(value.try_cast("string"))
-
-
-def as_address(value: Column) -> Column:
-    """An IPv4 or IPv6 address, unchanged."""
-    text = value.try_cast("string")
-    return F.when(is_ip_address(text), text)
-
-
-def _spelled(value: Column, pattern: str) -> Column:
-    text = value.try_cast("string")
-    return F.when(matches_whole(text, pattern), text)
-
-
 def to_json(*fields: Column | str) -> Column:
     """The columns as a JSON object, with nulls written out and times to the microsecond."""
     return F.to_json(F.struct(*fields), WRITE_OPTIONS)
@@ -134,17 +96,15 @@ def to_json(*fields: Column | str) -> Column:
 def with_fields(text: Column, parsed: Column, names: Sequence[str]) -> Column:
     """The JSON object in ``text`` with the named columns set as fields, replacing any it has.
 
-    ``parsed`` is its ``json_object`` over at least those names. Only an object that has one of
-    them is parsed again; all others keep their text.
+    ``parsed`` holds the object's fields of those names as variants. Only an object that has one
+    of them is parsed again; all others keep their text.
     """
     others = F.map_filter(
         F.from_json(text, "map<string,variant>"), lambda name, _: ~name.isin(*names)
     )
     clashes = F.coalesce(*[parsed[name] for name in names]).isNotNull()
-    kept = F.when(clashes, F.to_json(others)).otherwise(trimmed(text))
-
-    def extended(whole: Column) -> Column:
-        fields = F.nullif(trimmed(whole.substr(F.lit(2), F.length(whole) - 2)), F.lit(""))
-        return F.concat(F.lit("{"), F.concat_ws(",", fields, F.substr(to_json(*names), F.lit(2))))
-
-    return F.when(parsed.isNotNull(), F.transform(F.array(kept), extended)[0])
+    kept = F.when(clashes, F.to_json(others)).otherwise(text)
+    rest = F.ltrim(kept, F.lit("{ \t\r\n"))
+    opening = F.regexp_replace(to_json(*names), r"\}\z", "")
+    separator = F.when(rest.startswith("}"), "").otherwise(",")
+    return F.when(parsed.isNotNull(), F.concat(opening, separator, rest))

@@ -1,12 +1,8 @@
 """Decoding, trimming and matching log text."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripline.functions.values import evaluate_once
-
 _REPLACEMENT_CHARACTER = "\ufffd"
 
 
@@ -47,26 +43,6 @@ def matches_whole(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def match_groups(text: Column, pattern: str, names: Sequence[str], search: bool = False) -> Column:
-    """A struct of the pattern's groups from a single match; null if the text does not match.
-
-    The match begins at the first character, or with ``search`` as far left as it can. A dot is
-    anything but a line feed. No group may hold a line feed, and the first must not be empty.
-    """
-    skipped = "(?s:.*?)" if search else ""
-    lines = F.regexp_replace(
-        text,
-        rf"(?d)\A(?:{skipped}(?:{pattern}))?(?s:.*)",
-        "\n".join(f"${number}" for number in range(1, len(names) + 1)),
-    )
-
-    def named(groups: Column) -> Column:
-        fields = [groups[place].alias(name) for place, name in enumerate(names)]
-        return F.when(groups[0] != "", F.struct(*fields))
-
-    return evaluate_once(F.split(lines, "\n"), named)
-
-
 def matches_wildcard(text: Column, pattern: str) -> Column:
     """Whether the whole text fits a pattern in which ``*`` stands for any text."""
     literal = pattern.replace("\\", r"\\").replace("%", r"\%").replace("_", r"\_")

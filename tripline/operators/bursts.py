@@ -11,7 +11,8 @@ from tripline.functions.times import iso_time, window_start
 from tripline.functions.values import sorted_set, sorted_union
 from tripline.operators import timeline
 from tripline.operators.events import timed_by_source
-from tripline.operators.messages import parse_messages, text_field
+from tripline.operators.messages import field, parse_messages
+from tripline.operators.parsing import Fields
 
 # A burst is more than this many events of one source in a window of this length.
 BURST_THRESHOLD = 10
@@ -34,10 +35,10 @@ def read_security_events(messages: DataFrame) -> DataFrame:
 
     A message that is unreadable, or whose time is, gets a ``reject_reason``.
     """
-    parsed = parse_messages(messages, [topics.COWRIE], SECURITY_EVENT_FIELDS)
+    parsed = parse_messages(messages, [topics.COWRIE], Fields(SECURITY_EVENT_FIELDS))
     untimed = F.when(F.col("event_time").isNull(), "bad_timestamp")
     return (
-        parsed.select(*messages.columns, "reject_reason", *map(text_field, SECURITY_EVENT_FIELDS))
+        parsed.select(*messages.columns, "reject_reason", *map(field, SECURITY_EVENT_FIELDS))
         .withColumn("event_time", iso_time(F.col("timestamp")))
         .withColumn("reject_reason", F.coalesce("reject_reason", untimed))
     )
@@ -92,10 +93,9 @@ def sliding_peaks(
 ) -> DataFrame:
     """Each bursting source's busiest stretch of any alignment, beside its best tumbling window."""
     times = timed_by_source(events).select("source_ip", "event_time")
-    load = {"load": timeline.total(F.lit(1))}
-    loads = timeline.trailing_aggregates(
-        times, times, ["source_ip"], "event_time", window, load, closed="end"
-    )
+    trail = timeline.Trail(["source_ip"], "event_time", window, closed="end")
+    every = F.lit(True)
+    loads = timeline.trailing_aggregates(times, every, trail, {"load": timeline.count(every)})
     earliest_peak = F.min(F.struct((-F.col("load")).alias("negated"), "event_time"))
     return (
         loads.groupBy("source_ip", window_start("event_time", window))

@@ -12,9 +12,8 @@ from tripline.functions.times import HOUR, month_of
 from tripline.functions.values import mapped
 from tripline.operators.events import distinct_events
 from tripline.operators.graph import first_submissions
-from tripline.operators.joins import lookup_side
+from tripline.operators.joins import lookup_side, union_feeds
 from tripline.operators.points import retention_cutoffs
-from tripline.operators.shipping import union_feeds
 
 # Each control, with the share of the checked records that must meet it.
 TARGETS = {

@@ -2,13 +2,16 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline import topics
 from tripline.functions import json_fields as json
+from tripline.functions.times import iso_time
 from tripline.operators.messages import MESSAGE_ID, documents, field
+from tripline.operators.parsing import Fields
 from tripline.operators.siem import assets_of, indicators_of
 
 
@@ -20,50 +23,51 @@ class Typed:
     fails: Column | None = None
 
 
-FieldType = Callable[[str], Typed]
-
+@dataclass(frozen=True)
+class FieldType:
+    """As which kind of ``Fields`` a field is parsed, and how it is typed from there."""
 
-def _text(name: str) -> Typed:
-    return Typed({name: json.as_text(field(name))})
+    parsed_as: Literal["texts", "verbatim", "variants"]
+    convert: Callable[[str], Typed]
 
 
 def _checked(read: Callable[[Column], Column], column: str | None = None) -> FieldType:
-    def typed(name: str) -> Typed:
+    def convert(name: str) -> Typed:
         value = read(field(name))
-        return Typed({column or name: value}, fails=json.is_set(field(name)) & value.isNull())
+        return Typed({column or name: value}, fails=field(name).isNotNull() & value.isNull())
 
-    return typed
+    return FieldType("verbatim", convert)
 
 
 def _location(name: str) -> Typed:
-    latitude = json.as_number(json.member(field(name), "latitude"))
-    longitude = json.as_number(json.member(field(name), "longitude"))
-    fits = F.coalesce(latitude.between(-90, 90) & longitude.between(-180, 180), F.lit(False))
+    latitude = json.as_number(json.member_text(field(name), "latitude"))
+    longitude = json.as_number(json.member_text(field(name), "longitude"))
+    fits = ((F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)).eqNullSafe(True)
     return Typed(
         {"latitude": F.when(fits, latitude), "longitude": F.when(fits, longitude)},
         fails=json.is_set(field(name)) & ~fits,
     )
 
 
-def _assets(name: str) -> Typed:
-    return Typed({name: assets_of(field(name))})
-
-
 def _indicators(name: str) -> Typed:
     def misfit(indicator: Column) -> Column:
-        confidence = json.member(indicator, "confidence")
-        return json.is_set(confidence) & json.as_number(confidence).isNull()
+        confidence = json.member_text(indicator, "confidence")
+        return confidence.isNotNull() & json.as_number(confidence).isNull()
 
     return Typed(
         {name: indicators_of(field(name))}, fails=F.exists(json.one_or_many(field(name)), misfit)
     )
 
 
-_time = _checked(json.as_time, "event_time")
-_address = _checked(json.as_address)
-_int = _checked(json.as_int)
-_long = _checked(json.as_long)
-_number = _checked(json.as_number)
+TEXT = FieldType("texts", lambda name: Typed({name: field(name)}))
+TIME = _checked(iso_time, "event_time")
+ADDRESS = _checked(json.as_address)
+INT = _checked(json.as_int)
+LONG = _checked(json.as_long)
+NUMBER = _checked(json.as_number)
+LOCATION = FieldType("variants", _location)
+ASSETS = FieldType("variants", lambda name: Typed({name: assets_of(field(name))}))
+INDICATORS = FieldType("variants", _indicators)
 
 
 @dataclass(frozen=True)
@@ -71,14 +75,21 @@ class Template:
     """A family's topics, and the types of its listed fields in the order they are checked."""
 
     topics: tuple[str, ...]
-    fields: Mapping[str, FieldType]
+    types: Mapping[str, FieldType]
+
+    def fields(self, *more_variants: str) -> Fields:
+        """What to parse for ``columns``, and any more fields that the caller needs."""
+        names = {"texts": [], "verbatim": [], "variants": list(more_variants)}
+        for name, kind in self.types.items():
+            names[kind.parsed_as].append(name)
+        return Fields(**names)
 
     def columns(self) -> list[Column]:
         """The typed columns of ``doc``, then ``bad_field``: the first field that does not fit.
 
         An absent or null field always fits, and so does anything in a text field.
         """
-        typed = {name: kind(name) for name, kind in self.fields.items()}
+        typed = {name: kind.convert(name) for name, kind in self.types.items()}
         values = [value.alias(name) for t in typed.values() for name, value in t.columns.items()]
         failures = [F.when(t.fails, name) for name, t in typed.items() if t.fails is not None]
         return [*values, F.coalesce(*failures).alias("bad_field")]
@@ -87,47 +98,47 @@ class Template:
 HONEYPOT = Template(
     topics.HONEYPOT,
     {
-        "timestamp": _time,
-        "source_ip": _address,
-        "destination_ip": _address,
-        "source_port": _int,
-        "destination_port": _int,
-        "protocol": _text,
-        "honeypot_type": _text,
-        "attack_type": _text,
-        "severity": _text,
-        "raw_log": _text,
-        "geolocation": _location,
+        "timestamp": TIME,
+        "source_ip": ADDRESS,
+        "destination_ip": ADDRESS,
+        "source_port": INT,
+        "destination_port": INT,
+        "protocol": TEXT,
+        "honeypot_type": TEXT,
+        "attack_type": TEXT,
+        "severity": TEXT,
+        "raw_log": TEXT,
+        "geolocation": LOCATION,
     },
 )
 FIREWALL = Template(
     topics.FIREWALL,
     {
-        "timestamp": _time,
-        "firewall_vendor": _text,
-        "action": _text,
-        "source_ip": _address,
-        "destination_ip": _address,
-        "source_port": _int,
-        "destination_port": _int,
-        "protocol": _text,
-        "bytes_sent": _long,
-        "bytes_received": _long,
-        "rule_name": _text,
-        "threat_category": _text,
+        "timestamp": TIME,
+        "firewall_vendor": TEXT,
+        "action": TEXT,
+        "source_ip": ADDRESS,
+        "destination_ip": ADDRESS,
+        "source_port": INT,
+        "destination_port": INT,
+        "protocol": TEXT,
+        "bytes_sent": LONG,
+        "bytes_received": LONG,
+        "rule_name": TEXT,
+        "threat_category": TEXT,
     },
 )
 SIEM = Template(
     topics.SIEM,
     {
-        "timestamp": _time,
-        "siem_vendor": _text,
-        "event_type": _text,
-        "severity": _text,
-        "confidence": _number,
-        "correlation_id": _text,
-        "assets_affected": _assets,
-        "indicators": _indicators,
+        "timestamp": TIME,
+        "siem_vendor": TEXT,
+        "event_type": TEXT,
+        "severity": TEXT,
+        "confidence": NUMBER,
+        "correlation_id": TEXT,
+        "assets_affected": ASSETS,
+        "indicators": INDICATORS,
     },
 )
 TEMPLATES = (HONEYPOT, FIREWALL, SIEM)
@@ -138,5 +149,5 @@ def conform(messages: DataFrame, template: Template) -> DataFrame:
 
     Redeliveries give equal rows, so a job drops them once it has chosen its columns.
     """
-    parsed = documents(messages, template.topics, template.fields)
+    parsed = documents(messages, template.topics, template.fields())
     return parsed.select(*MESSAGE_ID, *template.columns())

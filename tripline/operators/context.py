@@ -11,11 +11,10 @@ from tripline.functions.values import or_empty, sorted_set
 from tripline.operators import timeline
 from tripline.operators.events import distinct_events, timed_by_source
 from tripline.operators.graph import Graph
-from tripline.operators.joins import lookup_side
+from tripline.operators.joins import lookup_side, union_feeds
 from tripline.operators.ranges import RangeLookup
 
 READING_MAX_AGE = timedelta(minutes=5)
-_LOOKBACK_SLICES = 12
 
 
 def related_events(raw_events: DataFrame, lookback: timedelta = HOUR) -> DataFrame:
@@ -27,17 +26,18 @@ def related_events(raw_events: DataFrame, lookback: timedelta = HOUR) -> DataFra
         "risk_score",
         is_severe(F.col("severity")).alias("severe"),
     )
-    severe = events.where("severe").select("event_id", "source_ip", "event_time")
     measures = {
-        "related_events": timeline.total(F.lit(1)),
-        "related_severe": timeline.total(F.col("severe")),
+        "related_events": timeline.count(F.lit(True)),
+        "related_severe": timeline.count(F.col("severe")),
         "max_related_risk": timeline.greatest(F.col("risk_score")),
         "latest": timeline.greatest(F.struct("event_time", "event_id")),
     }
-    related = timeline.trailing_aggregates(
-        severe, events, ["source_ip"], "event_time", lookback, measures, "start", _LOOKBACK_SLICES
+    trail = timeline.Trail(["source_ip"], "event_time", lookback, closed="start")
+    return (
+        timeline.trailing_aggregates(events, F.col("severe"), trail, measures)
+        .withColumn("previous_event_id", F.col("latest.event_id"))
+        .drop("risk_score", "severe", "latest")
     )
-    return related.withColumn("previous_event_id", F.col("latest.event_id")).drop("latest")
 
 
 def historical_patterns(raw_events: DataFrame) -> DataFrame:
@@ -103,23 +103,20 @@ def system_metrics(
     raw_events: DataFrame, snapshots: DataFrame, max_age: timedelta = READING_MAX_AGE
 ) -> DataFrame:
     """For each event aimed at a monitored host, that host's latest readings, if recent enough."""
-    readings = snapshots.where(F.col("host_ip").isNotNull()).withColumns(
-        {"destination_ip": F.col("host_ip"), "event_time": F.col("taken_at")}
+    snapshot = F.struct("taken_at", "snapshot_id", "host_name", "cpu_percent", "memory_percent")
+    readings = snapshots.where(F.col("host_ip").isNotNull()).select(
+        F.col("host_ip").alias("destination_ip"),
+        F.col("taken_at").alias("event_time"),
+        snapshot.alias("snapshot"),
     )
     monitored = lookup_side(readings.select("destination_ip").distinct())
     aimed = raw_events.where(F.col("event_time").isNotNull()).join(
         monitored, "destination_ip", "left_semi"
     )
-    snapshot = F.struct("taken_at", "snapshot_id", "host_name", "cpu_percent", "memory_percent")
-    return timeline.trailing_aggregates(
-        distinct_events(aimed, "destination_ip", "event_time"),
-        readings,
-        ["destination_ip"],
-        "event_time",
-        max_age,
-        {"latest": timeline.greatest(snapshot)},
-        closed="end",
-    ).select(
+    rows = union_feeds(distinct_events(aimed, "destination_ip", "event_time"), readings.distinct())
+    trail = timeline.Trail(["destination_ip"], "event_time", max_age, closed="end")
+    measures = {"latest": timeline.greatest(F.col("snapshot"))}
+    return timeline.trailing_aggregates(rows, F.col("snapshot").isNull(), trail, measures).select(
         "event_id",
         "event_time",
         "latest.snapshot_id",

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline import topics
-from tripline.functions.json_fields import as_text, json_object
 from tripline.functions.times import floor_to, seconds_between, window_start
 from tripline.operators.messages import MESSAGE_ID, documents, field
+from tripline.operators.parsing import Fields, with_json_object
 
 OFFSETS_PER_BLOCK = 2**16
 
@@ -60,13 +60,12 @@ def reconcile_shipments(messages: DataFrame) -> DataFrame:
     identity = {"session": "session_id", "timestamp": "log_timestamp", "eventid": "event_type"}
     shipped = F.col("original").isNull()
     copies = (
-        documents(messages, [topics.COWRIE], (*identity, "raw_log"))
-        .withColumn("raw_log", as_text(field("raw_log")))
-        .withColumn("original", json_object(F.col("raw_log"), identity))
+        documents(messages, [topics.COWRIE], Fields([*identity, "raw_log"]))
+        .transform(with_json_object, "original", field("raw_log"), Fields(list(identity)))
         .select(
             *[
-                as_text(F.when(shipped, field(name)).otherwise(F.col("original")[name])).alias(to)
-                for name, to in identity.items()
+                F.when(shipped, field(name)).otherwise(F.col("original")[name]).alias(column)
+                for name, column in identity.items()
             ],
             shipped.alias("shipped"),
             "appended_at",

@@ -5,8 +5,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripline.functions.text import decode_lossy, match_groups, trimmed
+from tripline.functions.text import decode_lossy, trimmed
 from tripline.functions.times import window_start
+from tripline.operators.parsing import with_groups
 
 # The marker by which the supported vendor's messages are recognised, in any case.
 VENDOR = "paloalto"
@@ -83,7 +84,7 @@ def parse_firewall_logs(payloads: DataFrame) -> DataFrame:
     }
     return (
         read_syslog_payloads(payloads, "udp")
-        .withColumn("found", match_groups(marked, TRAFFIC_PATTERN, TRAFFIC_FIELDS, search=True))
+        .transform(with_groups, "found", marked, TRAFFIC_PATTERN, TRAFFIC_FIELDS, search=True)
         .withColumns(columns)
         .drop("found")
     )

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.functions.severity import is_severe
+from tripline.functions.values import mapped
 from tripline.operators.events import distinct_events
-from tripline.operators.joins import lookup_side
-from tripline.operators.shipping import union_feeds
+from tripline.operators.joins import lookup_side, union_feeds
 
 # The labels whose keys must be unique.
 UNIQUE_LABELS = ("IP", "Asset")
@@ -192,36 +192,36 @@ def measure_exposure(graph: Graph, raw_events: DataFrame) -> DataFrame:
     )
 
 
-def event_relationships(
-    events: DataFrame, submissions: DataFrame, technique_map: DataFrame
-) -> DataFrame:
+def relation_targets(submissions: DataFrame, technique_map: DataFrame) -> DataFrame:
+    """For ``event_relationships``: the assets by address and the techniques by event type."""
+    assets = first_submissions(submissions, "Asset", "address")
+    targets = assets.selectExpr("'TARGETED' AS rel", "address AS value", "key AS dst_key").union(
+        technique_map.selectExpr("'USED'", "event_type", "technique_id")
+    )
+    return lookup_side(targets.dropna().distinct())
+
+
+def event_relationships(events: DataFrame, targets: DataFrame) -> DataFrame:
     """Which source targeted which asset, tried which user and used which technique, how often.
 
-    Events are counted per source and value before any join multiplies them.
+    Events are counted per source and value before the join multiplies them.
     """
-
-    def counted(column: str) -> DataFrame:
-        return events.groupBy("source_ip", F.col(column).alias("value")).agg(
+    mentions = """stack(3, 'TARGETED', destination_ip, 'TRIED', nullif(username, ''),
+        'USED', event_type) AS (rel, value)"""
+    dst_key = F.when(F.col("rel") == "TRIED", F.col("value")).otherwise(F.col("dst_key"))
+    return merge_relationships(
+        events.selectExpr("source_ip", "event_time", mentions)
+        .where(F.col("value").isNotNull())
+        .groupBy("source_ip", "rel", "value")
+        .agg(
             F.count("*").alias("event_count"),
             F.min("event_time").alias("first_seen"),
             F.max("event_time").alias("last_seen"),
         )
-
-    def resolved(column: str, targets: DataFrame) -> DataFrame:
-        pairs = targets.toDF("value", "dst_key").dropna().distinct()
-        return counted(column).join(lookup_side(pairs), "value")
-
-    assets = first_submissions(submissions, "Asset", "address").select("address", "key")
-    found = {
-        "TARGETED": resolved("destination_ip", assets),
-        "TRIED": counted("username").where("value != ''").withColumn("dst_key", F.col("value")),
-        "USED": resolved("event_type", technique_map.select("event_type", "technique_id")),
-    }
-    labelled = [
-        rows.withColumns({"rel": F.lit(rel), "dst_label": F.lit(EVENT_RELATIONS[rel])})
-        for rel, rows in found.items()
-    ]
-    return merge_relationships(union_feeds(*labelled))
+        .join(targets, ["rel", "value"], "left")
+        .withColumns({"dst_key": dst_key, "dst_label": mapped(F.col("rel"), EVENT_RELATIONS)})
+        .where(F.col("dst_key").isNotNull())
+    )
 
 
 def merge_relationships(relationships: DataFrame) -> DataFrame:

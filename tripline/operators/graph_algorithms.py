@@ -1,64 +1,149 @@
 """Iterative graph algorithms over a table of links with the columns ``src`` and ``dst``.
 
-Each runs until it is done rather than for a fixed number of passes. Every pass ends in a
-checkpoint in the shared folder, so plans stay short and a lost executor costs one pass at most.
+Each runs until it is done rather than for a fixed number of passes. Every pass ends in a table in
+the shared folder, so plans stay short and a lost executor costs one pass at most.
 """
 
-from functools import reduce
+from itertools import count
+from math import log
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripline.session import materialize
+from tripline.operators.joins import union_feeds
+from tripline.session import scratch_table
+
+STEPS_PER_PASS = 6
+# A node with more outgoing links than this has them spread over several tasks.
+LINKS_PER_SHARD = 100_000
+
+_MAX_LEVELS_APART = 8
 
 
 def shortest_hops(starts: DataFrame, links: DataFrame) -> DataFrame:
-    """Every ``key`` reachable from the start keys, its ``hops`` and its least nearest ``origin``."""
-    links = materialize(links)
-    frontier = materialize(
-        starts.select("key", F.lit(0).alias("hops"), F.col("key").alias("origin"))
-    )
-    levels = [frontier]
-    while not frontier.isEmpty():
-        reached = reduce(DataFrame.unionByName, levels)
-        frontier = materialize(
+    """Every ``key`` reachable from the start keys, with its distance in ``hops``.
+
+    ``origin`` is the least start key at that distance.
+    """
+    links = scratch_table(links)
+    levels = [scratch_table(starts.selectExpr("key", "0 AS hops", "key AS origin"))]
+    for hops in count(1):
+        frontier, reached = levels[-1], union_feeds(*levels)
+        if frontier.isEmpty():
+            return reached
+        if len(levels) == _MAX_LEVELS_APART:
+            levels = [scratch_table(reached)]
+        neighbours = (
             links.join(frontier.withColumnRenamed("key", "src"), "src")
             .groupBy(F.col("dst").alias("key"))
-            .agg(F.lit(len(levels)).alias("hops"), F.min("origin").alias("origin"))
-            .join(reached, "key", "left_anti")
+            .agg(F.lit(hops).alias("hops"), F.min("origin").alias("origin"))
         )
-        levels.append(frontier)
-    return reduce(DataFrame.unionByName, levels)
+        levels.append(scratch_table(neighbours.join(reached, "key", "left_anti")))
+
+
+def page_rank(
+    keys: DataFrame,
+    links: DataFrame,
+    damping: float,
+    tolerance: float,
+    links_per_shard: int = LINKS_PER_SHARD,
+) -> DataFrame:
+    """Each ``key`` with its ``in_links``, ``out_links`` and PageRank ``score``.
+
+    Nodes without outgoing links share their score among all. Every score is within the relative
+    ``tolerance`` of the exact one.
+    """
+    if not 0 < damping < 1:
+        raise ValueError("The damping must lie between 0 and 1")
+    links = scratch_table(links)
+    shards = F.floor(F.col("out_links") / links_per_shard) + 1
+    nodes = scratch_table(_degrees(keys, links).withColumn("shards", shards))
+    routes = scratch_table(_routes(links, nodes))
+
+    scores = nodes.selectExpr("*", "1.0D AS score", "1.0D AS change")
+    while True:
+        size, total, stranded, change = scores.selectExpr(
+            "count(*)", "sum(score)", "sum(if(out_links = 0, score, 0))", "max(change)"
+        ).first()
+        # No node's score has come along paths longer than this on average, so what is still to
+        # come is at most the last pass's change once for every pass of that many steps.
+        horizon = log(max(size, 1)) / -log(damping) + 1 / (1 - damping)
+        if size == 0 or change * horizon / STEPS_PER_PASS <= tolerance / 2:
+            share = (F.col("score") / F.lit(total).cast("double")).alias("score")
+            return scores.select("key", "in_links", "out_links", share)
+        base = ((1 - damping) * total + damping * stranded) / size
+        scores = scratch_table(_spread_scores(scores, routes, base, damping))
+
+
+def _degrees(keys: DataFrame, links: DataFrame) -> DataFrame:
+    ends = links.selectExpr("stack(2, src, 0, 1, dst, 1, 0) AS (key, arrives, leaves)")
+    return (
+        ends.union(keys.selectExpr("key", "0", "0"))
+        .groupBy("key")
+        .agg(F.sum("arrives").alias("in_links"), F.sum("leaves").alias("out_links"))
+    )
+
+
+def _routes(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each link with its shard, the share of its source's score, and its target's shards."""
+    return (
+        links.join(nodes.withColumnRenamed("key", "src"), "src")
+        .selectExpr("src", "pmod(xxhash64(dst), shards) AS shard", "1 / out_links AS share", "dst")
+        .join(nodes.selectExpr("key AS dst", "shards"), "dst")
+    )
 
 
-def page_rank(keys: DataFrame, links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Each ``key`` with its ``in_links``, ``out_links`` and PageRank ``score``."""
-    links = materialize(links)
-    outs = links.groupBy(F.col("src").alias("key")).agg(F.count("*").alias("out_links"))
-    ins = links.groupBy(F.col("dst").alias("key")).agg(F.count("*").alias("in_links"))
-    nodes = materialize(
-        keys.join(ins, "key", "left").join(outs, "key", "left").fillna(0).withColumn("score", F.lit(1.0))
+def _spread_scores(scores: DataFrame, routes: DataFrame, base: float, damping: float) -> DataFrame:
+    """Several steps of the iteration as one plan, in which the routes are shuffled only once.
+
+    Every node gets ``base`` in each step. Its size only scales the solution, so it can stay
+    fixed for a pass.
+    """
+    bases = scores.select("key", "shards", F.lit(base).alias("score"))
+    passed_on = (F.col("score") * F.col("share") * damping).alias("score")
+    current = scores
+    for _ in range(STEPS_PER_PASS):
+        current = (
+            current.selectExpr("key AS src", "explode(sequence(0, shards - 1)) AS shard", "score")
+            .join(routes, ["src", "shard"])
+            .select("dst", "shards", passed_on)
+            .union(bases)
+            .groupBy("dst", "shards")
+            .sum("score")
+            .toDF("key", "shards", "score")
+        )
+    return (
+        scores.selectExpr("key", "in_links", "out_links", "score AS before")
+        .join(current, "key")
+        .withColumn("change", F.abs(1 - F.col("before") / F.col("score")))
+        .drop("before")
     )
-    stranded = F.avg(F.when(F.col("out_links") == 0, F.col("score")).otherwise(0.0))
-    size, spread = nodes.agg(F.count("*"), stranded).first()
-    change = float(size)
-    while change > tolerance * (1 - damping):
-        shares = nodes.select(F.col("key").alias("src"), F.try_divide("score", "out_links").alias("share"))
-        inflow = links.join(shares, "src").groupBy(F.col("dst").alias("key")).agg(F.sum("share").alias("inflow"))
-        score = 1 - damping + damping * (F.zeroifnull("inflow") + spread)
-        nodes = materialize(nodes.join(inflow, "key", "left").select("key", "in_links", "out_links", score.alias("score"), F.abs(score - F.col("score")).alias("change")))
-        change, spread = nodes.agg(F.max("change"), stranded).first()
-    return nodes.select("key", "in_links", "out_links", (F.col("score") / max(size, 1)).alias("score"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each linked ``key`` with the least key of its ``component``; direction does not matter."""
-    edges = materialize(links.where("src != dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+    """Each linked ``key`` with the least key of its ``component``; direction does not matter.
+
+    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components
+    in MapReduce and Beyond" (2014), until every component is a star around its least key. A path
+    halves in each pass. Edges always lead from the greater key to the lesser.
+    """
+    ordered = links.selectExpr("greatest(src, dst) AS high", "least(src, dst) AS low")
+    edges = scratch_table(ordered.where("high != low").distinct())
     while True:
-        both = edges.unionByName(edges.toDF("dst", "src"))
-        low = materialize(both.groupBy("src").agg(F.least(F.min("dst"), "src").alias("low"), F.count("*").alias("degree")))
-        if low.where("low < src and degree > 1").isEmpty():
-            return low.select(F.col("src").alias("key"), F.col("low").alias("component"))
-        large = edges.join(low.withColumnRenamed("src", "dst"), "dst").select("src", F.col("low").alias("dst"))
-        low = large.groupBy("src").agg(F.min("dst").alias("low"))
-        edges = materialize(large.join(low, "src").select(F.when(F.col("dst") == F.col("low"), F.col("src")).otherwise(F.col("dst")).alias("src"), F.col("low").alias("dst")).distinct())
+        neighbourhoods = scratch_table(
+            edges.selectExpr("stack(2, high, low, low, low) AS (key, candidate)")
+            .groupBy("key")
+            .agg(F.min("candidate").alias("component"), F.count("*").alias("degree"))
+        )
+        if neighbourhoods.where("component < key AND degree > 1").isEmpty():
+            return neighbourhoods.drop("degree")
+        # Large star: each node's greater neighbours move to its least one.
+        moved = edges.join(neighbourhoods.withColumnRenamed("key", "low"), "low")
+        moved = scratch_table(moved.selectExpr("high", "component AS low").distinct())
+        # Small star: each node and its lesser neighbours move to the least of them.
+        lowest = scratch_table(moved.groupBy("high").agg(F.min("low").alias("lowest")))
+        edges = scratch_table(
+            moved.join(lowest, "high")
+            .selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
+            .distinct()
+        )

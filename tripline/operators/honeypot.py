@@ -1,13 +1,13 @@
 """Shell-honeypot log lines: normalised events, sessions and credentials."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripline.functions.json_fields import as_int, as_text, as_time, json_object
+from tripline.functions.json_fields import as_int, as_text
 from tripline.functions.text import printed, trimmed
-from tripline.operators.messages import field, text_field
+from tripline.functions.times import iso_time
+from tripline.operators.messages import field
+from tripline.operators.parsing import Fields, with_json_object
 
 FEED = "cowrie"
 
@@ -21,14 +21,14 @@ SESSION_CLOSED = "cowrie.session.closed"
 DEFAULT_PORT = 2222
 
 
-def parse_json_logs(lines: DataFrame, fields: Iterable[str]) -> DataFrame:
+def parse_json_logs(lines: DataFrame, fields: Fields) -> DataFrame:
     """Add each line's fields as ``doc``, or a ``reject_reason`` if it is no JSON object."""
     reason = (
         F.when(F.col("doc").isNotNull(), None)
         .when(trimmed(F.col("line_text")) != "", "not_object")
         .otherwise("empty")
     )
-    parsed = lines.withColumn("doc", json_object(F.col("line_text"), fields))
+    parsed = with_json_object(lines, "doc", F.col("line_text"), fields)
     return parsed.withColumn("reject_reason", reason)
 
 
@@ -53,24 +53,26 @@ def normalize_cowrie(log_lines: DataFrame) -> DataFrame:
     Events are timed by their receipt, as a sensor's clock is not to be trusted. Defaults fill
     absent fields only: an explicit null stays null.
     """
-    fields = ("src_ip", "src_port", "dst_port", "username", "password", "input", "session")
+    fields = Fields(
+        texts=("src_ip", "src_port", "username", "password", "session", "eventid"),
+        variants=("dst_port", "input"),
+    )
     port, command = field("dst_port"), field("input")
     columns = {
         "event_time": F.col("received_at"),
         "honeypot_type": F.lit(FEED),
-        "source_ip": as_text(field("src_ip")),
+        "source_ip": field("src_ip"),
         "source_port": as_int(field("src_port")),
-        "destination_port": F.when(port.isNull(), DEFAULT_PORT).otherwise(as_int(port)),
-        "username": as_text(field("username")),
-        "password": as_text(field("password")),
+        "destination_port": F.when(port.isNull(), DEFAULT_PORT).otherwise(as_int(as_text(port))),
+        "username": field("username"),
+        "password": field("password"),
         "command": F.when(command.isNull(), "").otherwise(as_text(command)),
-        "session_id": as_text(field("session")),
-        "event_type": as_text(field("eventid")),
-        "severity": honeypot_severity(as_text(field("eventid"))),
+        "session_id": field("session"),
+        "event_type": field("eventid"),
+        "severity": honeypot_severity(field("eventid")),
         "raw_log": trimmed(F.col("line_text")),
     }
-    parsed = parse_json_logs(cowrie_lines(log_lines), (*fields, "eventid"))
-    return parsed.withColumns(columns).drop("doc")
+    return parse_json_logs(cowrie_lines(log_lines), fields).withColumns(columns).drop("doc")
 
 
 def with_message_key(events: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ def with_message_key(events: DataFrame) -> DataFrame:
     return events.withColumn("message_key", F.concat_ws("_", printed(F.col("source_ip")), stamp))
 
 
-def distinct_cowrie_records(log_lines: DataFrame, fields: Iterable[str]) -> DataFrame:
+def distinct_cowrie_records(log_lines: DataFrame, *fields: str) -> DataFrame:
     """The honeypot's JSON lines with their lower-case event id as ``kind``.
 
     A line that the tailer read again counts once, as its first receipt.
@@ -93,21 +95,21 @@ def distinct_cowrie_records(log_lines: DataFrame, fields: Iterable[str]) -> Data
         )
     )
     return (
-        parse_json_logs(first_reads, (*fields, "eventid"))
+        parse_json_logs(first_reads, Fields([*fields, "eventid"]))
         .where(F.col("doc").isNotNull())
-        .select("line_id", "received_at", "doc", F.lower(as_text(field("eventid"))).alias("kind"))
+        .select("line_id", "received_at", "doc", F.lower(field("eventid")).alias("kind"))
     )
 
 
 def rebuild_sessions(log_lines: DataFrame) -> DataFrame:
     """One row per honeypot session: its extent, its logins and its commands in order."""
-    lines = distinct_cowrie_records(log_lines, ("session", "timestamp", "src_ip", "input")).select(
-        as_text(field("session")).alias("session_id"),
-        F.coalesce(as_time(field("timestamp")), "received_at").alias("time"),
+    lines = distinct_cowrie_records(log_lines, "session", "timestamp", "src_ip", "input").select(
+        field("session").alias("session_id"),
+        F.coalesce(iso_time(field("timestamp")), "received_at").alias("time"),
         "line_id",
         "kind",
-        text_field("src_ip"),
-        F.when(F.col("kind") == COMMAND_INPUT, as_text(field("input"))).alias("command"),
+        field("src_ip"),
+        F.when(F.col("kind") == COMMAND_INPUT, field("input")).alias("command"),
     )
 
     def timed(name: str) -> Column:
@@ -135,13 +137,13 @@ def rebuild_sessions(log_lines: DataFrame) -> DataFrame:
 def login_attempts(log_lines: DataFrame) -> DataFrame:
     """The logins tried on the honeypots that state both a user name and a password."""
     return (
-        distinct_cowrie_records(log_lines, ("src_ip", "username", "password"))
+        distinct_cowrie_records(log_lines, "src_ip", "username", "password")
         .where(F.col("kind").isin(LOGIN_FAILED, LOGIN_SUCCESS))
         .select(
             "received_at",
-            as_text(field("src_ip")).alias("source_ip"),
-            text_field("username"),
-            text_field("password"),
+            field("src_ip").alias("source_ip"),
+            field("username"),
+            field("password"),
             (F.col("kind") == LOGIN_SUCCESS).alias("succeeded"),
         )
         .dropna(subset=["username", "password"])
@@ -169,13 +171,13 @@ def rank_credentials(attempts: DataFrame, places: int) -> DataFrame:
 def typed_commands(log_lines: DataFrame) -> DataFrame:
     """The commands typed on the honeypots, with their source, session and time of receipt."""
     return (
-        distinct_cowrie_records(log_lines, ("src_ip", "session", "input"))
+        distinct_cowrie_records(log_lines, "src_ip", "session", "input")
         .where(F.col("kind") == COMMAND_INPUT)
         .select(
             "received_at",
-            as_text(field("src_ip")).alias("source_ip"),
-            as_text(field("session")).alias("session_id"),
-            as_text(field("input")).alias("command"),
+            field("src_ip").alias("source_ip"),
+            field("session").alias("session_id"),
+            field("input").alias("command"),
         )
         .where(F.col("command").isNotNull())
     )

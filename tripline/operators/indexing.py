@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tripline.functions.json_fields import with_fields
 from tripline.functions.text import matches_wildcard
 from tripline.operators.conform import TEMPLATES, Template
+from tripline.operators.joins import union_feeds
 from tripline.operators.messages import MESSAGE_ID, message_key, parse_messages
-from tripline.operators.shipping import union_feeds
 
 _REFUSAL_PREFIX = "bad_"
 
@@ -49,7 +49,7 @@ def prepare_for_index(messages: DataFrame, templates: Sequence[Template] = TEMPL
 
 
 def _typed_messages(messages: DataFrame, template: Template) -> DataFrame:
-    parsed = parse_messages(messages, template.topics, (*template.fields, "kafka_metadata"))
+    parsed = parse_messages(messages, template.topics, template.fields("kafka_metadata"))
     return attach_topic_metadata(parsed).select(
         *messages.columns,
         "reject_reason",

@@ -6,49 +6,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline import topics
-from tripline.functions.json_fields import as_text, as_time
-from tripline.functions.times import window_start
+from tripline.functions.times import iso_time
 from tripline.operators import timeline
 from tripline.operators.firewall import is_allowed
-from tripline.operators.messages import MESSAGE_ID, documents, field, text_field
+from tripline.operators.messages import MESSAGE_ID, documents, field
+from tripline.operators.parsing import Fields
 
 
 def read_contacts(messages: DataFrame) -> DataFrame:
     """The honeypot events and the allowed firewall connections that have a source and a time."""
-    fields = ("timestamp", "source_ip", "destination_ip", "action")
+    fields = Fields(["timestamp", "source_ip", "destination_ip", "action"])
     on_honeypot = F.col("topic").isin(*topics.HONEYPOT)
     return (
         documents(messages, topics.HONEYPOT + topics.FIREWALL, fields)
-        .where(on_honeypot | is_allowed(as_text(field("action"))))
+        .where(on_honeypot | is_allowed(field("action")))
         .select(
             *MESSAGE_ID,
-            as_time(field("timestamp")).alias("event_time"),
-            text_field("source_ip"),
-            text_field("destination_ip"),
+            iso_time(field("timestamp")).alias("event_time"),
+            field("source_ip"),
+            field("destination_ip"),
             on_honeypot.alias("on_honeypot"),
         )
         .dropna(subset=["event_time", "source_ip"])
     )
 
 
-def allowed_intruders(checked: DataFrame, known: DataFrame, lookback: timedelta) -> DataFrame:
-    """The ``checked`` firewall contacts that follow a ``known`` honeypot contact of their source."""
+def new_findings(arrivals: DataFrame, earlier: DataFrame, lookback: timedelta) -> DataFrame:
+    """The firewall contacts up to ``lookback`` after a honeypot contact of the same source.
+
+    Only those are returned that the ``arrivals`` add to, or change among, the ``earlier`` ones.
+    """
+    contacts = arrivals.withColumn("is_new", F.lit(True)).unionByName(
+        earlier.withColumn("is_new", F.lit(False))
+    )
+    on_honeypot = F.col("on_honeypot")
     measures = {
-        "honeypot_events": timeline.total(F.lit(1)),
-        "last_honeypot_time": timeline.greatest(F.col("event_time")),
+        "honeypot_events": timeline.count(on_honeypot),
+        "last_honeypot_time": timeline.greatest(F.when(on_honeypot, F.col("event_time"))),
+        "new_events": timeline.count(on_honeypot & F.col("is_new")),
     }
-    connections = checked.where("NOT on_honeypot").drop("on_honeypot")
-    counted = timeline.trailing_aggregates(
-        connections, known.where("on_honeypot"), ["source_ip"], "event_time", lookback, measures
-    )
-    return counted.where(F.col("honeypot_events") > 0)
-
-
-def affected_by(contacts: DataFrame, arrivals: DataFrame, lookback: timedelta) -> DataFrame:
-    """At least the contacts up to ``lookback`` after a new honeypot contact of their source."""
-    own = window_start("event_time", lookback)
-    touched = arrivals.where("on_honeypot").select(
-        "source_ip", F.explode(F.array(own, own + lookback)).alias("slice")
+    trail = timeline.Trail(["source_ip"], "event_time", lookback)
+    return (
+        timeline.trailing_aggregates(contacts, ~on_honeypot, trail, measures)
+        .where("honeypot_events > 0 AND (is_new OR new_events > 0)")
+        .drop("on_honeypot", "is_new", "new_events")
     )
-    sliced = contacts.withColumn("slice", own)
-    return sliced.join(touched.distinct(), ["source_ip", "slice"], "left_semi").drop("slice")

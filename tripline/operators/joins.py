@@ -1,4 +1,4 @@
-"""Joins that stay safe when a key is hot or a lookup table has grown."""
+"""Unions, and joins that stay safe when a key is hot or a lookup table has grown."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -16,6 +16,11 @@ _HASH_ENTRY_BYTES = 32
 _MAX_TIME_RANGES = 32
 
 
+def union_feeds(*feeds: DataFrame) -> DataFrame:
+    """All rows of all feeds. A column that a feed lacks is null for its rows."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), feeds)
+
+
 def lookup_side(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Prepare ``rows`` to be the right side of a join whose left side may have hot keys.
 

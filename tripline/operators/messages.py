@@ -1,18 +1,18 @@
 """Turning broker messages into documents, and records into messages."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripline.functions.json_fields import as_text, json_object
 from tripline.functions.text import decode_strict, trimmed
+from tripline.operators.parsing import Fields, with_json_object
 
 # These name one message. A redelivery repeats the whole row.
 MESSAGE_ID = ("topic", "partition_no", "msg_offset")
 
 
-def parse_messages(messages: DataFrame, topics: Sequence[str], fields: Iterable[str]) -> DataFrame:
+def parse_messages(messages: DataFrame, topics: Sequence[str], fields: Fields) -> DataFrame:
     """The messages of the topics with their ``text``, and its fields in ``doc``.
 
     A value that is no JSON object has no ``doc`` but a ``reject_reason``.
@@ -26,25 +26,20 @@ def parse_messages(messages: DataFrame, topics: Sequence[str], fields: Iterable[
     return (
         messages.where(F.col("topic").isin(*topics))
         .withColumn("text", decode_strict(F.col("msg_value")))
-        .withColumn("doc", json_object(F.col("text"), fields))
+        .transform(with_json_object, "doc", F.col("text"), fields)
         .withColumn("reject_reason", reason)
     )
 
 
-def documents(messages: DataFrame, topics: Sequence[str], fields: Iterable[str]) -> DataFrame:
+def documents(messages: DataFrame, topics: Sequence[str], fields: Fields) -> DataFrame:
     """Like ``parse_messages``, without the unreadable ones. Redeliveries are still there."""
     parsed = parse_messages(messages, topics, fields)
     return parsed.where(F.col("doc").isNotNull()).drop("reject_reason")
 
 
 def field(name: str) -> Column:
-    """A field of the ``doc`` column."""
-    return F.col("doc")[name]
-
-
-def text_field(name: str) -> Column:
-    """A field of the ``doc`` column as text, under its own name."""
-    return as_text(field(name)).alias(name)
+    """A field of the ``doc`` column, under its own name."""
+    return F.col(f"doc.{name}")
 
 
 def message_identity() -> Column:

@@ -103,32 +103,25 @@ def counter_increase(
     """
     keys = _series_keys(samples)
     in_slice = Window.partitionBy("slice", *keys)
-    by_time = in_slice.orderBy("at")
-    before = F.lag("reading").over(by_time)
-    numbered = (
-        _sliced(samples, span, ticks)
-        .withColumn("lost", F.when(F.col("reading") < before, before).otherwise(0.0))
-        .withColumns({"number": F.row_number().over(by_time), "lost": F.sum("lost").over(by_time)})
-        .withColumn("sample", F.struct("number", "at", "reading", "lost"))
-        .withColumn("successor", F.lead("sample").over(by_time))
-    )
-
-    def change(begins: str, oldest: Column, newest: Column) -> Column:
-        return F.struct(F.col(begins).alias("begins"), oldest.alias("oldest"), newest.alias("newest"))
-
-    changes = F.array(
-        change("enters", F.when(F.col("number") == 1, F.col("sample")), F.col("sample")),
-        change("leaves", F.coalesce("successor", "sample"), F.lit(None)),
-    )
     sweep = in_slice.orderBy("begins")
     so_far = sweep.rowsBetween(Window.unboundedPreceding, 0)
+
+    def latest(role: str) -> Column:
+        at = F.when(F.col(role), F.col("at"))
+        return F.struct(
+            F.count(at).over(so_far).alias("number"),
+            F.max(at).over(so_far).alias("at"),
+            F.max_by("reading", at).over(so_far).alias("reading"),
+            F.sum(F.when(F.col(role), F.col("lost"))).over(so_far).alias("lost"),
+        )
+
     state = {
-        "oldest": F.max("oldest").over(so_far),
-        "newest": F.max("newest").over(so_far),
+        "oldest": latest("is_oldest"),
+        "newest": latest("is_newest"),
         "ends": F.lead("begins").over(sweep),
     }
     return (
-        numbered.select("slice", *keys, F.inline(changes))
+        _role_changes(_sliced(samples, span, ticks), keys)
         .withColumns(state)
         .withColumn("sample_count", F.col("newest.number") - F.col("oldest.number") + 1)
         .where(F.col("sample_count") >= 2)
@@ -136,12 +129,31 @@ def counter_increase(
         .select(
             *keys,
             F.timestamp_micros("tick").alias("tick"),
-            F.col("sample_count").cast("bigint"),
+            "sample_count",
             _extrapolated(F.col("oldest"), F.col("newest"), F.col("tick"), span).alias("increase"),
         )
     )
 
 
+def _role_changes(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ticks from which each sample is its span's newest, and from which it is the oldest.
+
+    ``lost`` is the count that a reset just before the sample wiped out.
+    """
+    by_time = Window.partitionBy("slice", *keys).orderBy("at")
+    neighbours = {
+        "before": F.lag("reading").over(by_time),
+        "next_at": F.lead("at").over(by_time),
+        "next": F.lead("reading").over(by_time),
+    }
+    changes = """inline(array(
+        struct(enters AS begins, true AS is_newest, before IS NULL AS is_oldest,
+               at, reading, if(reading < before, before, 0) AS lost),
+        struct(leaves AS begins, false AS is_newest, true AS is_oldest,
+               next_at AS at, next AS reading, if(next < reading, reading, 0) AS lost)))"""
+    return sliced.withColumns(neighbours).selectExpr("slice", *keys, changes)
+
+
 def counter_rate(samples: DataFrame, span: timedelta, ticks: Ticks | None = None) -> DataFrame:
     """Each counter's growth per second over the trailing ``span``."""
     rate = F.col("increase") / span.total_seconds()

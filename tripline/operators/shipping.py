@@ -1,16 +1,18 @@
 """Tagging, classifying and routing the records of all log feeds."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline import topics
-from tripline.functions.json_fields import as_time, to_json, with_fields
+from tripline.functions.json_fields import as_text, to_json, with_fields
+from tripline.functions.times import iso_time
 from tripline.functions.values import mapped
 from tripline.operators.honeypot import parse_json_logs
-from tripline.operators.messages import field, text_field
+from tripline.operators.joins import union_feeds
+from tripline.operators.messages import field
+from tripline.operators.parsing import Fields
 from tripline.operators.syslog import auth_feed, parse_firewall_headers
 
 # The routing tag of each log feed and of firewall syslog, and the topic of each routed tag.
@@ -30,11 +32,6 @@ ROUTES = {
 _SOURCE_TAGS = ("source_type", "data_classification")
 
 
-def union_feeds(*feeds: DataFrame) -> DataFrame:
-    """All rows of all feeds. A column that a feed lacks is null for its rows."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), feeds)
-
-
 def add_source_tags(records: DataFrame) -> DataFrame:
     """Classify honeypot and firewall records by their tag; a value that one has already stays."""
     family = F.substring_index("tag", ".", 1)
@@ -84,11 +81,11 @@ def ship_records(log_lines: DataFrame, payloads: DataFrame) -> DataFrame:
 
 def _honeypot_records(lines: DataFrame) -> DataFrame:
     feeds = [feed for feed, tag in FEED_TAGS.items() if tag.startswith("honeypot.")]
-    parsed = parse_json_logs(lines.where(F.col("feed").isin(feeds)), ("timestamp", *_SOURCE_TAGS))
-    records = parsed.select(
+    fields = Fields(texts=["timestamp"], variants=_SOURCE_TAGS)
+    records = parse_json_logs(lines.where(F.col("feed").isin(feeds)), fields).select(
         "*",
-        F.coalesce(as_time(field("timestamp")), "received_at").alias("event_time"),
-        *[text_field(name) for name in _SOURCE_TAGS],
+        F.coalesce(iso_time(field("timestamp")), "received_at").alias("event_time"),
+        *[as_text(field(name)).alias(name) for name in _SOURCE_TAGS],
     )
     body = with_fields(F.col("line_text"), F.col("doc"), _SOURCE_TAGS)
     return _shipped(records, F.col("doc").isNotNull(), body)

@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from tripline import topics
 from tripline.functions import json_fields as json
 from tripline.functions.severity import highest_severity
+from tripline.functions.times import iso_time
 from tripline.functions.values import sorted_set
 from tripline.operators.graph_algorithms import connected_components
 from tripline.operators.joins import lookup_side
-from tripline.operators.messages import MESSAGE_ID, documents, field, text_field
+from tripline.operators.messages import MESSAGE_ID, documents, field
+from tripline.operators.parsing import Fields
 from tripline.session import materialize
 
 # The least confidence at which an indicator is acted on.
 TRUSTED_CONFIDENCE = 0.5
 
+_INDICATOR_FIELDS = Fields(texts=["correlation_id"], variants=["indicators"])
+
 
 def assets_of(value: Column) -> Column:
     """The strings in a field that holds a list of assets or a single one."""
@@ -35,7 +39,7 @@ def indicators_of(value: Column) -> Column:
             place.alias("place"),
             json.as_text(json.member(element, "type")).alias("type"),
             json.as_text(json.member(element, "value")).alias("value"),
-            json.as_number(json.member(element, "confidence")).alias("confidence"),
+            json.as_number(json.member_text(element, "confidence")).alias("confidence"),
         )
         return F.when(json.is_object(element), indicator)
 
@@ -52,8 +56,8 @@ def explode_indicators(
     """One row per delivered indicator that itself has one of the types and at least the confidence."""
     trusted = _trusted(indicators_of(field("indicators")), min_confidence)
     return (
-        documents(messages, topics.SIEM, ("correlation_id", "indicators"))
-        .select(*MESSAGE_ID, "appended_at", text_field("correlation_id"), F.inline(trusted))
+        documents(messages, topics.SIEM, _INDICATOR_FIELDS)
+        .select(*MESSAGE_ID, "appended_at", field("correlation_id"), F.inline(trusted))
         .where(F.col("type").isin(*types))
         .select(
             *MESSAGE_ID,
@@ -76,10 +80,10 @@ def merge_incidents(messages: DataFrame) -> DataFrame:
     """
     header = F.struct(
         *MESSAGE_ID,
-        json.as_time(field("timestamp")).alias("time"),
+        iso_time(field("timestamp")).alias("time"),
         json.as_number(field("confidence")).alias("confidence"),
-        text_field("severity"),
-        text_field("siem_vendor"),
+        field("severity"),
+        field("siem_vendor"),
     )
 
     def part(**given: Column) -> Column:
@@ -94,10 +98,13 @@ def merge_incidents(messages: DataFrame) -> DataFrame:
             lambda indicator: part(type=indicator["type"], value=indicator["value"]),
         ),
     )
-    fields = ("correlation_id", "timestamp", "confidence", "severity", "siem_vendor")
+    fields = Fields(
+        texts=("correlation_id", "timestamp", "confidence", "severity", "siem_vendor"),
+        variants=("assets_affected", "indicators"),
+    )
     return (
-        documents(messages, topics.SIEM, (*fields, "assets_affected", "indicators"))
-        .select(text_field("correlation_id"), parts.alias("parts"))
+        documents(messages, topics.SIEM, fields)
+        .select(field("correlation_id"), parts.alias("parts"))
         .where(F.col("correlation_id").isNotNull())
         .select("correlation_id", F.inline_outer("parts"))
         .distinct()
@@ -122,8 +129,8 @@ def find_campaigns(messages: DataFrame, min_confidence: float) -> DataFrame:
     """
     trusted = _trusted(indicators_of(field("indicators")), min_confidence)
     holdings = materialize(
-        documents(messages, topics.SIEM, ("correlation_id", "indicators"))
-        .select(text_field("correlation_id"), F.inline_outer(trusted))
+        documents(messages, topics.SIEM, _INDICATOR_FIELDS)
+        .select(field("correlation_id"), F.inline_outer(trusted))
         .where(F.col("correlation_id").isNotNull())
         .select("correlation_id", "type", "value")
         .distinct()

@@ -5,7 +5,7 @@ WITH bodies AS (
 ), objects AS MATERIALIZED (
     SELECT body FROM bodies WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' END
 ), tree AS (
-    SELECT body, substr(node.fullkey, 3) AS path, node.type AS kind,
+    SELECT body, replace(node.fullkey[3:], '"', '') AS path, node.type AS kind,
            CASE WHEN node.type NOT IN ('OBJECT', 'ARRAY') THEN node.value ->> '$' END AS text
     FROM objects, json_tree(body) AS node
 )

@@ -10,12 +10,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripline.functions.json_fields import as_long, as_text, json_object
-from tripline.functions.text import match_groups, trimmed
+from tripline.functions.json_fields import as_long
+from tripline.functions.text import trimmed
 from tripline.functions.times import epoch_time, syslog_time
 from tripline.operators import timeline
 from tripline.operators.firewall import read_syslog_payloads
 from tripline.operators.messages import field
+from tripline.operators.parsing import Fields, with_groups, with_json_object
 
 # Line formats: a firewall's syslog header, an authentication log line, and sshd's login message.
 FIREWALL_HEADER = r"(\w{3}\s+\d{1,2}\s+\d{2}:\d{2}:\d{2})\s+(\S+)\s+(\w+):\s*(.*)"
@@ -38,7 +39,7 @@ def parse_auth_logs(log_lines: DataFrame) -> DataFrame:
 
 
 def _split(records: DataFrame, text: Column, pattern: str, names: Sequence[str]) -> DataFrame:
-    found = records.withColumn("parsed", match_groups(text, pattern, ("stamp", *names)))
+    found = with_groups(records, "parsed", text, pattern, ("stamp", *names))
     stated = syslog_time(F.col("parsed.stamp"), F.col("received_at"))
     return found.withColumns(
         {
@@ -50,17 +51,17 @@ def _split(records: DataFrame, text: Column, pattern: str, names: Sequence[str])
 
 def read_journal(log_lines: DataFrame, unit: str = SSH_UNIT) -> DataFrame:
     """One unit's journal entries, with the fields of ``parse_auth_logs``."""
-    fields = ("_SYSTEMD_UNIT", "__REALTIME_TIMESTAMP", "_HOSTNAME", "MESSAGE")
+    fields = Fields(["_SYSTEMD_UNIT", "__REALTIME_TIMESTAMP", "_HOSTNAME", "MESSAGE"])
     stated = epoch_time(as_long(field("__REALTIME_TIMESTAMP")))
     parsed = F.struct(
-        as_text(field("_HOSTNAME")).alias("host"),
+        field("_HOSTNAME").alias("host"),
         F.lit(None).cast("string").alias("ident"),
-        as_text(field("MESSAGE")).alias("message"),
+        field("MESSAGE").alias("message"),
     )
     return (
         log_lines.where(F.col("feed") == "journal")
-        .withColumn("doc", json_object(F.col("line_text"), fields))
-        .where(as_text(field("_SYSTEMD_UNIT")) == unit)
+        .transform(with_json_object, "doc", F.col("line_text"), fields)
+        .where(field("_SYSTEMD_UNIT") == unit)
         .withColumns({"parsed": parsed, "event_time": F.coalesce(stated, "received_at")})
         .drop("doc")
     )
@@ -84,25 +85,29 @@ def ssh_logins(records: DataFrame) -> DataFrame:
         records.where(F.col("host").isNotNull())
         .groupBy("event_time", "host", "message")
         .agg(F.min("line_id").alias("line_id"))
-        .withColumn("login", match_groups(F.col("message"), SSH_LOGIN, names))
+        .transform(with_groups, "login", F.col("message"), SSH_LOGIN, names)
         .where(F.col("login").isNotNull())
-        .select("line_id", "event_time", "host", "login.source_ip", "login.username", "login.outcome")
+        .select("line_id", "event_time", "host", "login.*")
     )
 
 
 def guessed_logins(logins: DataFrame, lookback: timedelta, min_failures: int) -> DataFrame:
     """Accepted logins after at least ``min_failures`` from that address on that host."""
-    keys = ("host", "source_ip")
-    failed = logins.where(F.col("outcome") == "Failed")
-    succeeded = logins.where(F.col("outcome") == "Accepted").drop("outcome")
+    trail = timeline.Trail(("host", "source_ip"), "event_time", lookback)
+    failed = F.col("outcome") == "Failed"
     measures = {
-        "failures": timeline.total(F.lit(1)),
-        "first_failure": timeline.least(F.col("event_time")),
+        "failures": timeline.count(failed),
+        "first_failure": timeline.least(F.when(failed, F.col("event_time"))),
     }
-    counted = timeline.trailing_aggregates(
-        succeeded, failed, keys, "event_time", lookback, measures
-    )
+    counted = timeline.trailing_aggregates(logins, ~failed, trail, measures)
     guessed = counted.where(F.col("failures") >= min_failures)
-    return timeline.trailing_distinct(
-        guessed, failed, keys, "event_time", lookback, "username", "users_tried"
-    ).select(*succeeded.columns, "failures", "users_tried", "first_failure")
+    tried = timeline.trailing_distinct(guessed, logins.where(failed), trail, "username")
+    return tried.select(
+        "line_id",
+        "event_time",
+        *trail.keys,
+        "username",
+        "failures",
+        F.col("distinct_values").alias("users_tried"),
+        "first_failure",
+    )

@@ -11,26 +11,44 @@ Keys and times must not be null.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from math import gcd
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.times import HOUR, floor_to, micros
+from tripline.operators.joins import union_feeds
+
+# A longer trailing span is cut into slices of at most this length.
+MAX_SLICE = timedelta(minutes=10)
+
+
+@dataclass(frozen=True)
+class Trail:
+    """The rows of the same ``keys`` in the ``span`` up to a row's ``time``.
+
+    ``closed`` says which ends of the span belong to it.
+    """
+
+    keys: Sequence[str]
+    time: str
+    span: timedelta
+    closed: Literal["start", "end", "both"] = "both"
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A value of each fact, with an aggregate whose partial results can be merged."""
+    """A value that rows may have, with an aggregate whose partial results can be merged."""
 
     value: Column
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
 
 
-def total(value: Column) -> Measure:
-    """The sum of a whole number or boolean; 0 without facts."""
-    return Measure(value.cast("bigint"), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+def count(condition: Column) -> Measure:
+    """The number of rows that meet the condition."""
+    return Measure(F.when(condition, 1), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
 
 def greatest(value: Column) -> Measure:
@@ -44,106 +62,82 @@ def least(value: Column) -> Measure:
 
 
 def trailing_aggregates(
-    probes: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    span: timedelta,
-    measures: Mapping[str, Measure],
-    closed: Literal["start", "end", "both"] = "both",
-    slices: int = 1,
+    rows: DataFrame, wanted: Column, trail: Trail, measures: Mapping[str, Measure]
 ) -> DataFrame:
-    """Add to each probe the measures of its key's facts in the ``span`` up to its time.
+    """The ``wanted`` rows, each with the measures of its trail.
 
-    ``closed`` says which ends of the span belong to it. The span is ``slices`` slices long, so
-    it consists of the rest of the slice it starts in, some whole slices, and the beginning of
-    the probe's own. Each fact is copied one span ahead. In the probe's slice, the beginning is
-    then a running aggregate over the originals before it, and the rest one over the copies
-    after it. The work is that of a sort, however many facts a span holds.
+    A trail consists of the rest of the slice it starts in, any whole slices, and the beginning of
+    the row's own slice. Every value is copied one span ahead. In the row's slice, the beginning
+    is then a running aggregate over the originals before it, and the rest is one over the copies
+    after it. So the work is that of a sort, however many rows a trail holds.
     """
-    if micros(span) % slices:
-        raise ValueError(f"{span} cannot be cut into {slices} equal slices")
-    width = micros(span) // slices
-    # On equal times, turn -1 comes before the probe and turn 1 after it.
-    original = _placed(F.col("_at"), turn=1 if closed == "start" else -1, copy=False)
-    copy = _placed(F.col("_at") + micros(span), turn=-1 if closed == "end" else 1, copy=True)
-
-    asked = probes.withColumns({"_at": F.unix_micros(time), "_turn": F.lit(0)})
-    values = facts.select(
-        *keys,
-        F.unix_micros(time).alias("_at"),
-        *[measure.value.alias(name) for name, measure in measures.items()],
+    keys, span = trail.keys, micros(trail.span)
+    width = span if trail.span <= MAX_SLICE else gcd(span, micros(MAX_SLICE))
+    values = [measure.value.alias(name) for name, measure in measures.items()]
+    marked = rows.select(
+        "*", *values, F.unix_micros(trail.time).alias("_at"), wanted.alias("_wanted")
     )
-    rows = _union(asked, values.select(*keys, *measures, F.inline(F.array(original, copy))))
-    if slices > 1:
-        rows = _union(rows, _whole_slices(asked, values, keys, measures, micros(span), width))
-
-    in_slice = Window.partitionBy("_slice", *keys).rowsBetween(Window.unboundedPreceding, 0)
-    before = in_slice.orderBy("_at", "_turn")
-    after = in_slice.orderBy(F.desc("_at"), F.desc("_turn"))
-    results = {
-        name: measure.merge(
-            measure.aggregate(F.when(~F.col("_copy"), F.col(name))).over(before),
-            measure.aggregate(F.when(F.col("_copy"), F.col(name))).over(after),
-        )
-        for name, measure in measures.items()
-    }
-    return (
-        rows.withColumn("_slice", floor_to(F.col("_at"), width))
-        .withColumns(results)
-        .where(F.col("_turn") == 0)
-        .select(*probes.columns, *measures)
+    has_value = F.greatest(F.lit(False), *[F.col(name).isNotNull() for name in measures])
+    copy = F.col("_copy")
+    placed = (
+        marked.withColumn("_copy", F.explode(F.lit([False, True])))
+        .where(has_value | ~copy)
+        .withColumn("_at", F.when(copy, F.col("_at") + span).otherwise(F.col("_at")))
+        .withColumn("_slice", floor_to(F.col("_at"), width))
     )
+    if width < span:
+        placed = union_feeds(placed, _whole_slices(marked, keys, measures, span, width))
+
+    in_slice, edge = Window.partitionBy("_slice", *keys), Window.unboundedPreceding
+    forward = in_slice.orderBy("_at")
+    before = forward.rangeBetween(edge, -1 if trail.closed == "start" else 0)
+    expired = forward.rangeBetween(edge, 0 if trail.closed == "end" else -1)
+    after = in_slice.orderBy(F.desc("_at")).rangeBetween(edge, -1 if trail.closed == "end" else 0)
+
+    def result(name: str, measure: Measure) -> Column:
+        beginning = measure.aggregate(F.when(~copy, F.col(name))).over(before)
+        copies = measure.aggregate(F.when(copy, F.col(name)))
+        if measure.aggregate is not F.sum:
+            return measure.merge(beginning, copies.over(after))
+        # A sum can be undone, which saves sorting the slice backwards.
+        everything = copies.over(forward.rowsBetween(edge, Window.unboundedFollowing))
+        return measure.merge(beginning, everything - F.zeroifnull(copies.over(expired)))
 
-
-def _placed(at: Column, turn: int, copy: bool) -> Column:
-    return F.struct(at.alias("_at"), F.lit(turn).alias("_turn"), F.lit(copy).alias("_copy"))
-
-
-def _union(rows: DataFrame, more: DataFrame) -> DataFrame:
-    return rows.unionByName(more, allowMissingColumns=True)
+    return (
+        placed.withColumns({name: result(name, measure) for name, measure in measures.items()})
+        .where(F.col("_wanted") & ~copy)
+        .select(*rows.columns, *measures)
+    )
 
 
 def _whole_slices(
-    asked: DataFrame,
-    values: DataFrame,
-    keys: Sequence[str],
-    measures: Mapping[str, Measure],
-    span: int,
-    width: int,
+    marked: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], span: int, width: int
 ) -> DataFrame:
-    """For each slice with a probe, one leading fact that sums up the slices wholly in its spans."""
-    inside = Window.partitionBy(*keys).orderBy("_at").rangeBetween(width - span, -width)
+    """For each slice with a wanted row, a summary of the slices that lie wholly in its trails."""
+    inside = Window.partitionBy(*keys).orderBy("_slice").rangeBetween(width - span, -width)
     aggregates = {name: measure.aggregate(F.col(name)) for name, measure in measures.items()}
     return (
-        _union(asked.select(*keys, "_at", "_turn"), values)
-        .groupBy(*keys, floor_to(F.col("_at"), width).alias("_at"))
+        marked.groupBy(floor_to(F.col("_at"), width).alias("_slice"), *keys)
         .agg(
-            F.count("_turn").alias("_probes"),
+            F.bool_or("_wanted").alias("needed"),
             *[aggregate.alias(name) for name, aggregate in aggregates.items()],
         )
         .withColumns({name: aggregate.over(inside) for name, aggregate in aggregates.items()})
-        .where(F.col("_probes") > 0)
-        .select(*keys, *measures, F.inline(F.array(_placed(F.col("_at"), turn=-1, copy=False))))
+        .where("needed")
+        .selectExpr(*keys, *measures, "_slice", "_slice - 1 AS _at", "false AS _copy")
     )
 
 
-def trailing_distinct(
-    probes: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    span: timedelta,
-    value: str,
-    name: str,
-) -> DataFrame:
-    """Add to each probe, as ``name``, the number of distinct values in its key's trailing span.
+def trailing_distinct(rows: DataFrame, facts: DataFrame, trail: Trail, value: str) -> DataFrame:
+    """Add to each row the number of ``distinct_values`` among the facts in its trail.
 
-    Both ends of the span count. Within a slice one span long, a value is in view until its last
-    fact of the slice before expires, and again from its first fact of this slice. That makes at
-    most three changes per value and slice, and their running sum is the count.
+    Within a slice one span long, a value is in view until its last fact of the slice before
+    expires, and again from its first fact of this slice. That makes at most three changes per
+    value and slice, and their running sum is the count.
     """
-    at, width = F.unix_micros(time), micros(span)
+    if trail.closed != "both":
+        raise ValueError("Distinct values are only counted over a span that includes both ends")
+    keys, at, width = trail.keys, F.unix_micros(trail.time), micros(trail.span)
     expiry, nothing = at + width + 1, F.lit(None).cast("bigint")
 
     def sighting(in_slice: Column, seen: Column, expires: Column) -> Column:
@@ -172,10 +166,10 @@ def trailing_distinct(
     )
     so_far = Window.partitionBy("_slice", *keys).orderBy("_at")
     return (
-        _union(probes.withColumns({"_at": at, "_slice": own_slice}), changes)
-        .withColumn(name, F.zeroifnull(F.sum("_change").over(so_far)))
+        union_feeds(rows.withColumns({"_at": at, "_slice": own_slice}), changes)
+        .withColumn("distinct_values", F.zeroifnull(F.sum("_change").over(so_far)))
         .where(F.col("_change").isNull())
-        .select(*probes.columns, name)
+        .select(*rows.columns, "distinct_values")
     )
 
 
@@ -221,7 +215,5 @@ def with_run_start(spans: DataFrame, keys: Sequence[str], gap: timedelta) -> Dat
     in_order = Window.partitionBy(*keys).orderBy("started_at", "ended_at")
     reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("started_at") > reach + gap, F.lit(True))
-    return (
-        spans.withColumn("run_start", F.when(opens, F.col("started_at")))
-        .withColumn("run_start", F.max("run_start").over(in_order))
-    )
+    marked = spans.withColumn("run_start", F.when(opens, F.col("started_at")))
+    return marked.withColumn("run_start", F.max("run_start").over(in_order))

@@ -12,7 +12,8 @@ from tripline.functions.severity import severity_name, severity_rank, threat_lev
 from tripline.functions.text import printed, trimmed
 from tripline.functions.times import month_of
 from tripline.operators.enrichment import builtin_reputation
-from tripline.operators.messages import field, message_identity, parse_messages, text_field
+from tripline.operators.messages import field, message_identity, parse_messages
+from tripline.operators.parsing import Fields
 
 TRIAGED_TOPICS = (topics.BURSTS, topics.ENRICHED)
 
@@ -32,14 +33,18 @@ def read_triage_events(messages: DataFrame, rate_bursts: bool = False) -> DataFr
     A burst notice has no severity of its own and so rates low. With ``rate_bursts`` it is rated
     by what it lists instead.
     """
-    names = ("severity", "event_type", "source_ip", "severity_levels", "attack_types")
-    category = F.when(field("event_type").isNull(), UNKNOWN_CATEGORY)
-    events = parse_messages(messages, TRIAGED_TOPICS, names).select(
+    fields = Fields(
+        texts=("severity", "source_ip", "severity_levels", "attack_types"), variants=["event_type"]
+    )
+    event_type = json.as_text(field("event_type"))
+    category = F.when(field("event_type").isNull(), UNKNOWN_CATEGORY).otherwise(event_type)
+    events = parse_messages(messages, TRIAGED_TOPICS, fields).select(
         *messages.columns,
         "reject_reason",
         trimmed(F.col("text")).alias("event"),
-        *map(text_field, names),
-        category.otherwise(json.as_text(field("event_type"))).alias("attack_category"),
+        *map(field, fields.texts),
+        event_type.alias("event_type"),
+        category.alias("attack_category"),
     )
     if not rate_bursts:
         return events
@@ -95,14 +100,13 @@ def classify_threat(events: DataFrame) -> DataFrame:
 def plan_actions(analysed: DataFrame, identity: Column, now: Column) -> DataFrame:
     """Add one pending action per recommendation, as the array ``actions``.
 
-    An action's id depends only on the event's ``identity`` and its place, so a replay gives the
-    same ids.
+    An action's id is made of the event's ``identity`` and its own place, so it is unique and a
+    replay gives the same one.
     """
 
     def action(recommendation: Column, place: Column) -> Column:
-        digest = F.substring(F.sha2(F.concat_ws("#", identity, place), 256), 1, 32)
         return F.struct(
-            F.concat(F.lit("action_"), digest).alias("id"),
+            F.concat_ws("_", F.lit("action"), identity, place).alias("id"),
             recommendation["action"].alias("type"),
             recommendation["priority"].alias("priority"),
             recommendation["description"].alias("description"),
@@ -189,8 +193,8 @@ def read_analyses(messages: DataFrame) -> DataFrame:
         json.as_boolean(field("auto_response")).alias("auto_response"),
     )
     malformed = F.when(F.exists(listed, incomplete), "bad_recommendations")
-    parsed = parse_messages(messages, [topics.RESPONSES], ("recommendations", "auto_response"))
-    return parsed.select(
+    fields = Fields(variants=("recommendations", "auto_response"))
+    return parse_messages(messages, [topics.RESPONSES], fields).select(
         *messages.columns,
         analysis.alias("analysis"),
         F.coalesce("reject_reason", malformed).alias("reject_reason"),

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline import topics
-from tripline.functions.json_fields import as_text, as_time, member
+from tripline.functions.json_fields import as_text, member
 from tripline.functions.network import is_ipv4
-from tripline.functions.times import month_of
+from tripline.functions.times import iso_time, month_of
 from tripline.operators.messages import field, parse_messages
+from tripline.operators.parsing import Fields
 
 # The fields in which the feeds state the type and the source of an event; the first one set wins.
 TYPE_FIELDS = ("event_type", "eventid", "attack_type", "action")
@@ -18,23 +19,26 @@ def unify_events(messages: DataFrame) -> DataFrame:
     """Add the event table's columns to each raw message, or a ``reject_reason``."""
 
     def first_of(*names: str) -> Column:
-        return F.coalesce(*[as_text(field(name)) for name in names])
+        return F.coalesce(*map(field, names))
 
     def ipv4(text: Column) -> Column:
         return F.when(is_ipv4(text), text)
 
-    others = ("timestamp", "severity", "destination_ip", "geolocation")
+    fields = Fields(
+        texts=(*TYPE_FIELDS, *SOURCE_FIELDS, "timestamp", "severity", "destination_ip"),
+        variants=["geolocation"],
+    )
     columns = {
-        "event_time": F.coalesce(as_time(field("timestamp")), "appended_at"),
+        "event_time": F.coalesce(iso_time(field("timestamp")), "appended_at"),
         "source_type": F.substring_index("topic", "-", 1),
         "event_type": first_of(*TYPE_FIELDS),
-        "severity": F.nullif(F.lower(first_of("severity")), F.lit("")),
+        "severity": F.nullif(F.lower(field("severity")), F.lit("")),
         "source_ip": ipv4(first_of(*SOURCE_FIELDS)),
-        "destination_ip": ipv4(first_of("destination_ip")),
+        "destination_ip": ipv4(field("destination_ip")),
         "country": as_text(member(field("geolocation"), "country")),
     }
     return (
-        parse_messages(messages, topics.RAW, (*TYPE_FIELDS, *SOURCE_FIELDS, *others))
+        parse_messages(messages, topics.RAW, fields)
         .withColumns(columns)
         .withColumn("month", month_of("event_time"))
         .drop("text", "doc")

@@ -49,7 +49,7 @@ def index_latest_document(
     """Index the raw topics, then give each index pattern's hit count and newest document."""
     indexes = Table(spark, output_root(spark, output_dir), layouts.INDEXES)
     messages = read_table(spark, data_dir, "topic_messages")
-    indexes.append_new(accepted(indexing.prepare_for_index(messages)))
+    indexes.append_unseen(accepted(indexing.prepare_for_index(messages.distinct())))
     return indexing.latest_documents(indexes.read(), patterns)
 
 

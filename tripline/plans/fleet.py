@@ -26,7 +26,7 @@ def fleet_health_reports(
     messages = to_messages(
         reports, health.health_report(), "received_at", key=F.col("snapshot_id").cast("string")
     )
-    TopicTable(spark, output_root(spark, output_dir), topics.ENRICHED).append_new(messages)
+    TopicTable(spark, output_root(spark, output_dir), topics.ENRICHED).append_unseen(messages)
     return reports.select(
         "snapshot_id",
         "host_name",

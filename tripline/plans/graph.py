@@ -105,16 +105,16 @@ def entity_graph_upsert(
     recorded = Table(spark, root, layouts.GRAPHED_EVENTS)
     nodes = Table(spark, root, layouts.EVENT_NODES)
     edges = KeyedTable(spark, root, layouts.EVENT_EDGES)
-    submissions = read_table(spark, data_dir, "graph_nodes")
-    techniques = read_table(spark, data_dir, "technique_map")
+    targets = graph.relation_targets(
+        read_table(spark, data_dir, "graph_nodes"), read_table(spark, data_dir, "technique_map")
+    )
 
     events = timed_by_ipv4_source(read_table(spark, data_dir, "raw_events"))
     early = F.col("ingested_at") < first_load_end
     for arrivals in (events.where(early), events.where(~early)):
         recorded.append_new(arrivals)
     for load in range(edges.next_load(), recorded.next_load()):
-        found = graph.event_relationships(recorded.read_load(load), submissions, techniques)
-        with cached(found):
+        with cached(graph.event_relationships(recorded.read_load(load), targets)) as found:
             nodes.append_new(graph.nodes_named_by(found), load)
             edges.merge(found, graph.merge_relationships, load)
     return edges.read()

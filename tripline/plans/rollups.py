@@ -11,8 +11,7 @@ from tripline.functions.times import DAY
 from tripline.functions.values import mapped
 from tripline.operators import points
 from tripline.operators.compliance import assess_controls
-from tripline.operators.joins import matching
-from tripline.operators.shipping import union_feeds
+from tripline.operators.joins import matching, union_feeds
 from tripline.operators.summary import coarser_summary, summarize_events
 from tripline.plans import defaults
 from tripline.session import materialize, output_root

@@ -17,6 +17,12 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+_SHORT_LIVED_CACHE = {
+    # Compressing rows that are only read once or twice costs more than it saves.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Small partitions are merged as usual, so that they are not written as many small files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -65,10 +71,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table, whose true size Spark knows.
+
+    A checkpoint inherits the size estimate of its plan, which in a loop compounds without limit.
+    """
+    folder = output_root(rows.sparkSession, None)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while a block runs several actions on them."""
-    rows.persist()
+    with settings(rows.sparkSession, _SHORT_LIVED_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:

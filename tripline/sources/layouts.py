@@ -40,23 +40,25 @@ FILE_LINES = Layout(
     "feed string, log_date date, tag string, line_text string",
     partition_by=("feed", "log_date"),
 )
-INDEXES = Layout(
+FIREWALL_INDEXES = Layout(
     "indexes",
-    f"""index_name string, {_MESSAGE_ID}, appended_at timestamp, event_time timestamp,
-    source_ip string, destination_ip string, source_port int, destination_port int,
-    protocol string, severity string,
-    honeypot_type string, attack_type string, raw_log string, latitude double, longitude double,
-    firewall_vendor string, action string, bytes_sent bigint, bytes_received bigint,
-    rule_name string, threat_category string,
-    siem_vendor string, event_type string, confidence double, correlation_id string,
-    assets_affected array<string>,
-    indicators array<struct<place int, type string, value string, confidence double>>,
+    f"""index_name string, {_MESSAGE_ID}, appended_at timestamp, document string,
     kafka_metadata struct<topic string, partition int, offset bigint, key string>,
-    document string""",
+    event_time timestamp, source_ip string, destination_ip string, source_port int,
+    destination_port int, protocol string, firewall_vendor string, action string,
+    bytes_sent bigint, bytes_received bigint, rule_name string, threat_category string""",
     key=MESSAGE_ID,
     time="appended_at",
     partition_by=("index_name",),
 )
+INDEXES = replace(
+    FIREWALL_INDEXES,
+    columns=f"""{FIREWALL_INDEXES.columns}, severity string,
+    honeypot_type string, attack_type string, raw_log string, latitude double, longitude double,
+    siem_vendor string, event_type string, confidence double, correlation_id string,
+    assets_affected array<string>,
+    indicators array<struct<place int, type string, value string, confidence double>>""",
+)
 UNIFIED_EVENTS = Layout(
     "events",
     f"""{_MESSAGE_ID}, event_time timestamp, source_type string, event_type string,
@@ -100,12 +102,13 @@ ANALYSIS = """struct<threat_level string, confidence double, attack_category str
     automated boolean>>, auto_response boolean>"""
 ACTIONS = """array<struct<id string, type string, priority string, description string,
     automated boolean, status string, created_at timestamp, completed_at timestamp>>"""
-_VERDICT = f"""analysis {ANALYSIS}, actions {ACTIONS}, ts timestamp, index_name string,
+_VERDICT = f"analysis {ANALYSIS}, actions {ACTIONS}, ts timestamp, index_name string"
+_RATED_VERDICT = f"""{_VERDICT},
     threat_intelligence struct<reputation string, categories array<string>, confidence double>"""
 
 MESSAGE_TRAINING = Layout(
     "training/messages",
-    f"{_MESSAGE_ID}, appended_at timestamp, event string, {_VERDICT}",
+    f"{_MESSAGE_ID}, appended_at timestamp, event string, {_RATED_VERDICT}",
     key=MESSAGE_ID,
     time="appended_at",
     partition_by=("index_name",),
@@ -114,7 +117,7 @@ BURST_NOTICE = """window_start timestamp, window_end timestamp, source_ip string
     event_count bigint, severity_levels string, attack_types string"""
 BURST_TRAINING = Layout(
     "training/bursts",
-    f"message_key string, event struct<{BURST_NOTICE}>, {_VERDICT}",
+    f"message_key string, event struct<{BURST_NOTICE}>, {_RATED_VERDICT}",
     key=("message_key",),
     partition_by=("index_name",),
 )

@@ -58,6 +58,9 @@ class Table:
         self.layout = layout
         self.path = SharedPath(spark, f"{root}/{layout.name}")
         self.schema = StructType.fromDDL(layout.columns)
+        self._declared_columns = [
+            f"CAST({column.name} AS {column.dataType.simpleString()})" for column in self.schema
+        ]
 
     def loads(self, before: int | None = None) -> list[int]:
         """The numbers of the stored loads in ascending order."""
@@ -98,13 +101,16 @@ class Table:
 
         Rows with equal keys must be copies of each other.
         """
-        given = set(rows.columns)
-        unseen = rows.select([name for name in self.schema.names if name in given]).distinct()
+        stored_columns = [name for name in rows.columns if name in self.schema.names]
+        return self.append_unseen(rows.select(stored_columns).distinct(), load)
+
+    def append_unseen(self, rows: DataFrame, load: int | None = None) -> DataFrame:
+        """Like ``append_new``, for rows that hold no copies among themselves."""
         if not self.loads(load):
+            return self.read_load(self.append(rows, load))
+        with cached(rows):
+            unseen = not_matching(rows, self.read_near(rows, load), self.layout.key)
             return self.read_load(self.append(unseen, load))
-        with cached(unseen):
-            stored = self.read_near(unseen, load)
-            return self.read_load(self.append(not_matching(unseen, stored, self.layout.key), load))
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         columns = f"{self.layout.columns}, load bigint"
@@ -116,7 +122,7 @@ class Table:
 
     def _stage(self, rows: DataFrame) -> SharedPath:
         layout = self.layout
-        rows = rows.select(self.schema.names).to(self.schema)
+        rows = rows.selectExpr(*self._declared_columns)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
         folder = self.path / f"_staging/{uuid.uuid4().hex}"

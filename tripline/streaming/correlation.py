@@ -123,10 +123,9 @@ def honeypot_then_firewall_stream(
 
     def write_batch(batch: DataFrame, load: int) -> None:
         arrivals = contacts.append_new(batch, load)
-        earlier = contacts.read_near(arrivals, before=load, margin=lookback)
-        checked = arrivals.unionByName(intruders.affected_by(earlier, arrivals, lookback))
-        known = arrivals.unionByName(earlier)
-        findings.upsert(intruders.allowed_intruders(checked, known, lookback), load)
+        nearby = contacts.read_near(arrivals, before=load, margin=lookback)
+        earlier = nearby.join(arrivals.select("source_ip").distinct(), "source_ip", "left_semi")
+        findings.upsert(intruders.new_findings(arrivals, earlier, lookback), load)
 
     both_families = intruders.read_contacts(job.source("topic_messages"))
     job.add_stage("allowed_intruders", both_families, write_batch)

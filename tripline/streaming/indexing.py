@@ -1,13 +1,17 @@
 """From the raw topics to the monthly indexes and the event table."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripline import topics
 from tripline.operators import conform
 from tripline.operators.indexing import index_name, is_refusal, prepare_for_index
+from tripline.operators.joins import union_feeds
 from tripline.operators.messages import MESSAGE_ID, message_key
 from tripline.operators.rejects import split_rejects
-from tripline.operators.shipping import union_feeds
 from tripline.operators.unify import unify_events
 from tripline.session import cached
 from tripline.sources import layouts
@@ -16,18 +20,20 @@ from tripline.streaming.ingest import add_firewall_stage
 from tripline.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
 
-def _add_filing_stage(job: StreamJob, messages: DataFrame, layout: Layout) -> tuple[Table, Table]:
-    """Add a stage that stores each message once: in the table, or if rejected in the quarantine."""
+def _add_filing_stage(
+    job: StreamJob, messages: DataFrame, prepare: Callable[[DataFrame], DataFrame], layout: Layout
+) -> tuple[Table, Table]:
+    """Add a stage that stores each raw message once: prepared in the table, or in quarantine."""
     table = Table(job.spark, job.root, layout)
     quarantine = Table(job.spark, job.root, layouts.REJECTED_MESSAGES)
 
     def write_batch(batch: DataFrame, load: int) -> None:
-        with cached(batch):
-            good, rejects = split_rejects(batch)
-            table.append_new(good, load)
-            quarantine.append_new(rejects, load)
+        with cached(prepare(batch.distinct())) as prepared:
+            good, rejects = split_rejects(prepared)
+            table.append_unseen(good, load)
+            quarantine.append_unseen(rejects, load)
 
-    job.add_stage(layout.name, messages, write_batch)
+    job.add_stage(layout.name, messages.where(F.col("topic").isin(*topics.RAW)), write_batch)
     return table, quarantine
 
 
@@ -39,8 +45,8 @@ def topic_indexer_stream(
     Unreadable messages and documents with a field of the wrong type are quarantined.
     """
     job = StreamJob(spark, data_dir, options)
-    prepared = prepare_for_index(job.source("topic_messages"))
-    indexes, quarantine = _add_filing_stage(job, prepared, layouts.INDEXES)
+    messages = job.source("topic_messages")
+    indexes, quarantine = _add_filing_stage(job, messages, prepare_for_index, layouts.INDEXES)
     job.run()
     indexed = indexes.read().select(
         *MESSAGE_ID,
@@ -64,8 +70,9 @@ def firewall_index_end_to_end(
     Returns, from what was stored, how many events of each severity every index took and refused.
     """
     job = StreamJob(spark, data_dir, options)
-    prepared = prepare_for_index(add_firewall_stage(job).stream(), [conform.FIREWALL])
-    indexes, quarantine = _add_filing_stage(job, prepared, layouts.INDEXES)
+    published = add_firewall_stage(job).stream()
+    prepare = partial(prepare_for_index, templates=[conform.FIREWALL])
+    indexes, quarantine = _add_filing_stage(job, published, prepare, layouts.FIREWALL_INDEXES)
     job.run()
     indexed = indexes.read().select("index_name", "document", "event_time")
     refused = quarantine.read().select(
@@ -89,7 +96,7 @@ def unified_event_load_stream(
 ) -> DataFrame:
     """Merge the differently shaped raw topics into one typed event table, divided by month."""
     job = StreamJob(spark, data_dir, options)
-    unified = unify_events(job.source("topic_messages"))
-    events, _ = _add_filing_stage(job, unified, layouts.UNIFIED_EVENTS)
+    messages = job.source("topic_messages")
+    events, _ = _add_filing_stage(job, messages, unify_events, layouts.UNIFIED_EVENTS)
     job.run()
     return events.read().drop("month")

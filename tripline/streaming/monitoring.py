@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tripline.operators import alerts, health
 from tripline.operators.alerts import STANDARD_RULES, AlertRule
 from tripline.operators.health import SERVICES, Service
-from tripline.operators.joins import from_time_on
-from tripline.operators.shipping import union_feeds
+from tripline.operators.joins import from_time_on, union_feeds
 from tripline.session import cached
 from tripline.sources import layouts
 from tripline.sources.tables import KeyedTable, Table

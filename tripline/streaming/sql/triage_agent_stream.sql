@@ -7,7 +7,7 @@ SELECT topic, partition_no, msg_offset,
        if(threat_level = 'high', 'high', 'medium') AS priority,
        'Investigate event ' || coalesce(doc['event_type'].text, 'None')
            || ' from ' || coalesce(doc['source_ip'].text, 'None') AS description,
-       'action_' || sha256(concat_ws('/', topic, partition_no, msg_offset) || '#0')[:32] AS action_id,
+       'action_' || concat_ws('/', topic, partition_no, msg_offset) || '_0' AS action_id,
        'investigate' AS action_type, 'pending' AS action_status, false AS auto_response,
        if(doc['source_ip'].ipv4 LIKE '10.%' OR doc['source_ip'].ipv4 LIKE '192.168.%',
           'suspicious', 'unknown') AS reputation,
