@@ -1,11 +1,15 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import json
 import math
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripline.functions.times import utc
+from tripline.sources.files import SharedPath
 from tripline.sources.inputs import SCHEMAS
 
 START = utc(2025, 1, 5)
@@ -101,13 +106,35 @@ def evaluate(spark: SparkSession, kind: str, values: Iterable, expression: Colum
     return [row["result"] for row in sorted(records(results), key=lambda row: row["place"])]
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text, with the details of each step."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def crash_after_writes(writes: int) -> Iterator[None]:
+    """Fail just after this many loads have been committed, before the job can note it."""
+    rename, done = SharedPath.rename, count(1)
+
+    def rename_and_crash(folder: SharedPath, target: SharedPath) -> None:
+        rename(folder, target)
+        if next(done) == writes:
+            raise RuntimeError("simulated crash")
+
+    with mock.patch.object(SharedPath, "rename", rename_and_crash):
+        yield
+
+
 def run_sql(sql: str, data_dir: Path | str) -> list[dict]:
     """Run DuckDB SQL over the input tables in a folder; a missing table is empty."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
-            database.register(table, pq.read_table(path) if path.exists() else arrow_table(table, []))
+            rows = pq.read_table(path) if path.exists() else arrow_table(table, [])
+            database.register(table, rows)
         return database.sql(sql).to_arrow_table().to_pylist()
 
 

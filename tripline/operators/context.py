@@ -9,6 +9,7 @@ from tripline.functions.severity import is_severe
 from tripline.functions.times import HOUR
 from tripline.functions.values import or_empty, sorted_set
 from tripline.operators import timeline
+from tripline.operators.enrichment import enrich_reputation
 from tripline.operators.events import distinct_events, timed_by_source
 from tripline.operators.graph import Graph
 from tripline.operators.joins import lookup_side, union_feeds
@@ -125,3 +126,35 @@ def system_metrics(
         "latest.cpu_percent",
         "latest.memory_percent",
     )
+
+
+def gather_context(
+    raw_events: DataFrame, graph: Graph, snapshots: DataFrame, reputation_list: DataFrame
+) -> DataFrame:
+    """Each severe event with its related events, history, network, host load and reputation."""
+    severe = timed_by_source(raw_events).where(is_severe(F.col("severity")))
+    events = distinct_events(severe, "event_time", "source_ip", "destination_ip", "event_type")
+    history = historical_patterns(raw_events).select(
+        "source_ip", "event_date", "prior_week_events", "days_since_active"
+    )
+    related = related_events(raw_events).select("event_id", "related_events", "related_severe")
+    load = system_metrics(severe, snapshots).select("event_id", "cpu_percent", "memory_percent")
+    return (
+        events.transform(network_context, graph)
+        .transform(enrich_reputation, reputation_list)
+        .withColumn("event_date", F.to_date("event_time"))
+        .join(lookup_side(history), ["source_ip", "event_date"])
+        .join(related, "event_id")
+        .join(load, "event_id", "left")
+        .select(
+            *events.columns,
+            *related.columns[1:],
+            *history.columns[2:],
+            "asset_key",
+            "subnet",
+            "firewalls",
+            *load.columns[1:],
+            "reputation",
+            "categories",
+        )
+    )

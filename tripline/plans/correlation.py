@@ -5,11 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.operators import triage
+from tripline.operators import model_triage, triage
 from tripline.operators.bursts import BURST_THRESHOLD, BURST_WINDOW, correlate_bursts, sliding_peaks
 from tripline.operators.events import distinct_events
-from tripline.operators.rejects import split_rejects
-from tripline.session import cached, output_root
+from tripline.operators.messages import MESSAGE_ID
+from tripline.operators.rejects import accepted, split_rejects
+from tripline.session import cached, materialize, output_root
 from tripline.sources import layouts
 from tripline.sources.inputs import read_table
 from tripline.sources.tables import KeyedTable, PartitionedTable, Table
@@ -81,3 +82,24 @@ def response_action_ledger(
         ledger.upsert(triage.ledger_entries(analyses))
         Table(spark, root, layouts.REJECTED_MESSAGES).append_new(rejects)
     return ledger.read()
+
+
+def language_model_triage(
+    spark: SparkSession, data_dir: str, model: str | None = None
+) -> DataFrame:
+    """Have a language model rate each correlated or enriched event in its context.
+
+    ``model`` names a function as ``package.module:name``; see ``ask_prompted_model``. Without it,
+    a small word model is learned from the events that state a severity. The rules decide wherever
+    the model fails or gives no valid answer.
+    """
+    messages = read_table(spark, data_dir, "topic_messages").distinct()
+    prompted = materialize(model_triage.with_prompts(accepted(triage.read_triage_events(messages))))
+    prompts = prompted.select("prompt").distinct()
+    if model:
+        answers = model_triage.ask_prompted_model(prompts, model)
+    else:
+        answers = model_triage.ask_word_model(prompts, examples=prompted)
+    return model_triage.apply_answers(prompted, answers).select(
+        *MESSAGE_ID, "threat_level", "confidence", "rule_level", "analysed_by", "fallback_reason"
+    )

@@ -64,3 +64,13 @@ def context_system_metrics(
     """Give each event aimed at a monitored host that host's readings at the time."""
     snapshots = read_table(spark, data_dir, "host_snapshots")
     return context.system_metrics(read_table(spark, data_dir, "raw_events"), snapshots, max_age)
+
+
+def triage_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the whole context of each severe event into one row, for the analyst who takes it up."""
+    return context.gather_context(
+        read_table(spark, data_dir, "raw_events"),
+        read_graph(spark, data_dir),
+        read_table(spark, data_dir, "host_snapshots"),
+        read_table(spark, data_dir, "cidr_reputation"),
+    )

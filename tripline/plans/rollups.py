@@ -38,7 +38,7 @@ def events_summary_rebuild(
     end = (start + 31 * DAY).replace(day=1)
     raw_events = read_table(spark, data_dir, "raw_events")
     summary = PartitionedTable(spark, output_root(spark, output_dir), layouts.MONTHLY_SUMMARY)
-    if not summary.loads():
+    if summary.is_new():
         summary.replace(summarize_events(raw_events.where(F.col("ingested_at") < summarised_until)))
     in_month = raw_events.where((F.col("event_time") >= start) & (F.col("event_time") < end))
     summary.replace(
@@ -80,7 +80,7 @@ def rollup_late_repair(
     )
     late = points.is_late(rollup.period)
     table = KeyedTable(spark, output_root(spark, output_dir), layouts.HOURLY_EVENTS)
-    if not table.loads():
+    if table.is_new():
         table.upsert(rollup.apply(points.latest_points(writes.where(~late))))
 
     groups = materialize(writes.where(late).groupBy(*rollup.key).count())
@@ -117,7 +117,7 @@ def expire_writes(store: PartitionedTable, as_of: datetime) -> None:
     cut_through = store.read().where((day == F.to_date(cutoff)) & (day < cutoff))
     store.replace(points.apply_retention(cut_through, as_of), covers=is_due)
     for folder in store.purge():
-        log.warning("No longer part of the store and safe to delete: %s", folder)
+        log.warning("No longer read, and safe to delete: %s", folder)
 
 
 def retention_expiry(

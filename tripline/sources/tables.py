@@ -3,7 +3,7 @@
 A table is a folder of numbered loads, ``<table>/load=7/...``. Spark writes a load to a hidden
 folder, which is then renamed, so a load is there entirely or not at all. A stream numbers its
 loads by micro-batch, and a replayed batch finds its load present and skips it. Nothing is ever
-overwritten. A table has one writer at a time.
+overwritten. A table has one writer at a time, on a file system with atomic renames.
 
 The three classes differ in what a later load means for the earlier ones:
 
@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
+from itertools import groupby
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripline.functions.json_fields import WRITE_OPTIONS
-from tripline.operators.joins import matching, near_times, not_matching
+from tripline.operators.joins import matching, near_times, not_matching, union_feeds
 from tripline.session import cached, configure, settings
 from tripline.sources.files import SharedPath
 from tripline.sources.inputs import empty_table
@@ -31,6 +32,7 @@ from tripline.sources.inputs import empty_table
 # Unlike Spark's default, this encoding has the statistics that let time filters skip files.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _FORMAT_OPTIONS = {"parquet": {}, "json": WRITE_OPTIONS}
+_COMPACTED = "_compacted"
 
 
 @dataclass(frozen=True)
@@ -50,8 +52,8 @@ class Layout:
     format: str = "parquet"
 
 
-class Table:
-    """A table whose loads add up."""
+class _LoadFolders:
+    """The numbered folders that a table consists of."""
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout):
         self.spark = configure(spark)
@@ -62,25 +64,61 @@ class Table:
             f"CAST({column.name} AS {column.dataType.simpleString()})" for column in self.schema
         ]
 
-    def loads(self, before: int | None = None) -> list[int]:
-        """The numbers of the stored loads in ascending order."""
-        numbers = sorted(_load_number(folder) for folder in self.path.find("load=*"))
-        return [number for number in numbers if before is None or number < before]
+    def is_new(self, before: int | None = None) -> bool:
+        """Whether the table has no load at all, or none before the given one."""
+        return not self._folders(before)
 
     def next_load(self) -> int:
         """The number that follows the stored loads."""
-        return max(self.loads(), default=-1) + 1
+        return max(map(_load_number, self._folders()), default=-1) + 1
+
+    def _folders(self, before: int | None = None) -> list[str]:
+        """The folders to read, oldest first: the latest compacted one and the loads after it."""
+
+        def listed(pattern: str) -> list[str]:
+            folders = sorted(self.path.find(pattern), key=_load_number)
+            return [name for name in folders if before is None or _load_number(name) < before]
+
+        base = listed(f"{_COMPACTED}/load=*")[-1:]
+        covered = max(map(_load_number, base), default=-1)
+        return base + [name for name in listed("load=*") if _load_number(name) > covered]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        columns = f"{self.layout.columns}, load bigint"
+        scans = [
+            self.spark.read.schema(columns)
+            .option("basePath", f"{self.path}/{parent}")
+            .load([f"{self.path}/{folder}" for folder in group], self.layout.format)
+            .selectExpr(*self.schema.names, "load")
+            for parent, group in groupby(folders, key=lambda name: name.partition("load=")[0])
+        ]
+        return union_feeds(*scans) if scans else empty_table(self.spark, columns)
+
+    def _stage(self, rows: DataFrame) -> SharedPath:
+        layout = self.layout
+        rows = rows.selectExpr(*self._declared_columns)
+        if layout.sort_by:
+            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
+        folder = self.path / f"_staging/{uuid.uuid4().hex}"
+        writer = rows.write.partitionBy(*layout.partition_by)
+        with settings(rows.sparkSession, _WRITE_SETTINGS):
+            writer.save(str(folder), layout.format, **_FORMAT_OPTIONS[layout.format])
+        return folder
+
+
+class Table(_LoadFolders):
+    """A table whose loads add up."""
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or as they were before a load. A missing table has none."""
-        return self._scan([f"load={number}" for number in self.loads(before)]).drop("load")
+        return self._scan(self._folders(before)).drop("load")
 
     def read_near(
         self, rows: DataFrame, before: int | None = None, margin: timedelta = timedelta(0)
     ) -> DataFrame:
         """At least the stored rows whose time is within ``margin`` of that of one of ``rows``."""
         stored = self.read(before)
-        if self.layout.time is None or not self.loads(before):
+        if self.layout.time is None or self.is_new(before):
             return stored
         return near_times(stored, rows, self.layout.time, margin)
 
@@ -106,30 +144,24 @@ class Table:
 
     def append_unseen(self, rows: DataFrame, load: int | None = None) -> DataFrame:
         """Like ``append_new``, for rows that hold no copies among themselves."""
-        if not self.loads(load):
+        if self.is_new(load):
             return self.read_load(self.append(rows, load))
         with cached(rows):
             unseen = not_matching(rows, self.read_near(rows, load), self.layout.key)
             return self.read_load(self.append(unseen, load))
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        columns = f"{self.layout.columns}, load bigint"
-        if not folders:
-            return empty_table(self.spark, columns)
-        reader = self.spark.read.schema(columns).option("basePath", str(self.path))
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.load(paths, self.layout.format).select(*self.schema.names, "load")
+    def compact(self) -> list[str]:
+        """Fold all loads but the last, which a stream may replay, into one that reads faster.
 
-    def _stage(self, rows: DataFrame) -> SharedPath:
-        layout = self.layout
-        rows = rows.selectExpr(*self._declared_columns)
-        if layout.sort_by:
-            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-        folder = self.path / f"_staging/{uuid.uuid4().hex}"
-        writer = rows.write.partitionBy(*layout.partition_by)
-        with settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer.save(str(folder), layout.format, **_FORMAT_OPTIONS[layout.format])
-        return folder
+        Returns the folders that are no longer read, for the table's owner to delete.
+        """
+        *folded, last = self._folders() or [None]
+        if len(folded) < 2:
+            return []
+        staged = self._stage(self.read(before=_load_number(last)))
+        (self.path / _COMPACTED).make_folder()
+        staged.rename(self.path / f"{_COMPACTED}/load={_load_number(folded[-1])}")
+        return [f"{self.path}/{folder}" for folder in folded]
 
 
 class KeyedTable(Table):
@@ -139,9 +171,9 @@ class KeyedTable(Table):
         super().__init__(spark, root, replace(layout, columns=f"{layout.columns}, removed boolean"))
 
     def read(self, before: int | None = None) -> DataFrame:
-        loads = self.loads(before)
-        rows = self._scan([f"load={number}" for number in loads])
-        if len(loads) > 1:
+        folders = self._folders(before)
+        rows = self._scan(folders)
+        if len(folders) > 1:
             newest_first = Window.partitionBy(*self.layout.key).orderBy(F.desc("load"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.where(~F.col("removed")).drop("load", "removed", "_age")
@@ -157,14 +189,12 @@ class KeyedTable(Table):
         ``replacing`` holds stored rows that they supersede; those whose key does not come back
         are removed.
         """
-        changes = rows.withColumn("removed", F.lit(False))
-        if replacing is None or not self.loads(load):
-            self.append(changes, load)
+        if replacing is None or self.is_new(load):
+            self.append(rows, load)
             return
-        with cached(changes):
-            gone = not_matching(replacing, changes, self.layout.key)
-            gone = gone.withColumn("removed", F.lit(True))
-            self.append(changes.unionByName(gone, allowMissingColumns=True), load)
+        with cached(rows):
+            gone = not_matching(replacing, rows, self.layout.key).withColumn("removed", F.lit(True))
+            self.append(union_feeds(rows.withColumn("removed", F.lit(False)), gone), load)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: int | None = None
@@ -173,24 +203,32 @@ class KeyedTable(Table):
 
         ``combine`` takes the new and the stored rows together and leaves one per key.
         """
-        if not self.loads(load):
+        if self.is_new(load):
             self.upsert(rows, load)
             return
         with cached(rows):
             stored = matching(self.read_near(rows, load), rows, self.layout.key)
             self.upsert(combine(rows.unionByName(stored)), load)
 
+    def _stage(self, rows: DataFrame) -> SharedPath:
+        if "removed" not in rows.columns:
+            rows = rows.withColumn("removed", F.lit(False))
+        return super()._stage(rows)
+
 
-class PartitionedTable(Table):
-    """A table in which each partition comes from the latest load that holds it."""
+class PartitionedTable(_LoadFolders):
+    """A table in which each partition comes from the latest load that holds it.
+
+    Without partition columns, each load replaces the whole table.
+    """
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout):
         super().__init__(spark, root, layout)
         self._own_loads: set[int] = set()
 
-    def read(self, before: int | None = None) -> DataFrame:
-        current = [versions[-1] for versions in self._versions(before).values()]
-        return self._scan(current).drop("load")
+    def read(self) -> DataFrame:
+        """The table's rows. A missing table has none."""
+        return self._scan([versions[-1] for versions in self._versions().values()]).drop("load")
 
     def replace(
         self, rows: DataFrame, covers: Callable[[Mapping[str, str]], bool] | None = None
@@ -223,13 +261,12 @@ class PartitionedTable(Table):
                     left.append(f"{self.path}/{folder}")
         return left
 
-    def _versions(self, before: int | None = None) -> dict[str, list[str]]:
+    def _versions(self) -> dict[str, list[str]]:
         """Each partition's folders, oldest first."""
         pattern = "/".join(f"{column}=*" for column in ("load", *self.layout.partition_by))
         versions: dict[str, list[str]] = {}
         for folder in sorted(self.path.find(pattern), key=_load_number):
-            if before is None or _load_number(folder) < before:
-                versions.setdefault(folder.partition("/")[2], []).append(folder)
+            versions.setdefault(folder.partition("/")[2], []).append(folder)
         return versions
 
 
@@ -239,4 +276,4 @@ def _partition_values(folder: str) -> dict[str, str]:
 
 
 def _load_number(folder: str) -> int:
-    return int(_partition_values(folder)["load"])
+    return int(folder.partition("load=")[2].partition("/")[0])

@@ -18,8 +18,7 @@ from tripline.plans.learning import THREAT_MODEL
 from tripline.sources import layouts
 from tripline.sources.inputs import read_table
 from tripline.sources.models import ModelStore
-from tripline.sources.tables import KeyedTable, Table
-from tripline.sources.topic_tables import TopicTable, published_records
+from tripline.sources.topic_tables import published_records
 from tripline.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
 # The fields of a published prediction.
@@ -38,8 +37,8 @@ def attack_chains_stream(
     Runs of a single event are stored too, as they may yet become chains.
     """
     job = StreamJob(spark, data_dir, options)
-    seen = Table(spark, job.root, layouts.CHAINED_EVENTS)
-    runs = KeyedTable(spark, job.root, layouts.SOURCE_RUNS)
+    seen = job.table(layouts.CHAINED_EVENTS)
+    runs = job.keyed_table(layouts.SOURCE_RUNS)
 
     def write_batch(batch: DataFrame, load: int) -> None:
         arrivals = seen.append_new(batch, load)
@@ -63,8 +62,8 @@ def source_profile_upsert_stream(
 ) -> DataFrame:
     """Keep one current profile per source address; a repeated event counts once, however late."""
     job = StreamJob(spark, data_dir, options)
-    seen = Table(spark, job.root, layouts.PROFILED_EVENTS)
-    table = KeyedTable(spark, job.root, layouts.SOURCE_PROFILES)
+    seen = job.table(layouts.PROFILED_EVENTS)
+    table = job.keyed_table(layouts.SOURCE_PROFILES)
 
     def write_batch(batch: DataFrame, load: int) -> None:
         arrivals = seen.append_new(batch, load)
@@ -92,7 +91,7 @@ def threat_scoring_stream(
     if model_dir is None and not models.versions():
         labelled = learning.labelled_events(read_table(spark, data_dir, "raw_events"))
         models.save(learning.fit_threat_model(labelled.where(F.col("ingested_at") < TRAINING_END)))
-    topic = TopicTable(spark, job.root, topics.PREDICTIONS)
+    topic = job.topic(topics.PREDICTIONS)
 
     scored = learning.score_threats(job.source("raw_events"), models.load())
     messages = to_messages(

@@ -15,7 +15,6 @@ from tripline.operators.messages import MESSAGE_ID, to_messages
 from tripline.operators.rejects import accepted, split_rejects
 from tripline.session import cached
 from tripline.sources import layouts
-from tripline.sources.tables import KeyedTable, Table
 from tripline.sources.topic_tables import TopicTable, latest_by_key, published_records
 from tripline.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
@@ -37,10 +36,10 @@ def add_burst_stage(
     A burst is published as soon as it passes the threshold, and again under the same key
     whenever more of its events arrive.
     """
-    seen = Table(job.spark, job.root, layouts.CORRELATED_EVENTS)
-    tallies = KeyedTable(job.spark, job.root, layouts.WINDOW_TALLIES)
-    quarantine = Table(job.spark, job.root, layouts.REJECTED_MESSAGES)
-    topic = TopicTable(job.spark, job.root, topics.BURSTS)
+    seen = job.table(layouts.CORRELATED_EVENTS)
+    tallies = job.keyed_table(layouts.WINDOW_TALLIES)
+    quarantine = job.table(layouts.REJECTED_MESSAGES)
+    topic = job.topic(topics.BURSTS)
 
     def write_batch(batch: DataFrame, load: int) -> None:
         with cached(batch):
@@ -86,7 +85,7 @@ def closed_bursts_stream(
     would otherwise close every window early.
     """
     job = StreamJob(spark, data_dir, options)
-    topic = TopicTable(spark, job.root, topics.BURSTS)
+    topic = job.topic(topics.BURSTS)
     events = (
         accepted(bursts.read_security_events(job.source("topic_messages")))
         .transform(timed_by_source)
@@ -118,8 +117,8 @@ def honeypot_then_firewall_stream(
     Either side may arrive first: a late honeypot event adds or updates the findings after it.
     """
     job = StreamJob(spark, data_dir, options)
-    contacts = Table(spark, job.root, layouts.CONTACTS)
-    findings = KeyedTable(spark, job.root, layouts.ALLOWED_INTRUDERS)
+    contacts = job.table(layouts.CONTACTS)
+    findings = job.keyed_table(layouts.ALLOWED_INTRUDERS)
 
     def write_batch(batch: DataFrame, load: int) -> None:
         arrivals = contacts.append_new(batch, load)

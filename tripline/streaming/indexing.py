@@ -24,8 +24,8 @@ def _add_filing_stage(
     job: StreamJob, messages: DataFrame, prepare: Callable[[DataFrame], DataFrame], layout: Layout
 ) -> tuple[Table, Table]:
     """Add a stage that stores each raw message once: prepared in the table, or in quarantine."""
-    table = Table(job.spark, job.root, layout)
-    quarantine = Table(job.spark, job.root, layouts.REJECTED_MESSAGES)
+    table = job.table(layout)
+    quarantine = job.table(layouts.REJECTED_MESSAGES)
 
     def write_batch(batch: DataFrame, load: int) -> None:
         with cached(prepare(batch.distinct())) as prepared:

@@ -15,7 +15,6 @@ from tripline.operators.shipping import ROUTES, ship_records
 from tripline.session import cached
 from tripline.sources import layouts
 from tripline.sources.inputs import read_optional_table
-from tripline.sources.tables import Table
 from tripline.sources.topic_tables import TopicTable, published_records
 from tripline.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
@@ -31,8 +30,8 @@ FIREWALL_EVENT = """payload_id bigint, timestamp timestamp, firewall_vendor stri
 
 def add_honeypot_stage(job: StreamJob, geo_ranges: DataFrame) -> TopicTable:
     """Add the stage that publishes shell-honeypot events, and return their topic."""
-    topic = TopicTable(job.spark, job.root, topics.COWRIE)
-    quarantine = Table(job.spark, job.root, layouts.REJECTED_RECORDS)
+    topic = job.topic(topics.COWRIE)
+    quarantine = job.table(layouts.REJECTED_RECORDS)
     events = (
         normalize_cowrie(job.source("log_lines"))
         .transform(enrich_geo, geo_lookup(geo_ranges))
@@ -70,8 +69,8 @@ def honeypot_ingest_stream(
 
 def add_firewall_stage(job: StreamJob) -> TopicTable:
     """Add the stage that publishes firewall events, and return their topic."""
-    topic = TopicTable(job.spark, job.root, topics.PALOALTO)
-    quarantine = Table(job.spark, job.root, layouts.REJECTED_RECORDS)
+    topic = job.topic(topics.PALOALTO)
+    quarantine = job.table(layouts.REJECTED_RECORDS)
     payloads = job.source("syslog_payloads")
     events = parse_firewall_logs(payloads).withColumnRenamed("event_time", "timestamp")
     body = to_json(*StructType.fromDDL(FIREWALL_EVENT).names)
@@ -106,8 +105,8 @@ def log_shipper_stream(
 ) -> DataFrame:
     """Collect the honeypot, authentication and firewall logs; tag, route and archive them."""
     job = StreamJob(spark, data_dir, options)
-    archive = Table(spark, job.root, layouts.ARCHIVE)
-    routes = [TopicTable(spark, job.root, topic) for topic in ROUTES.values()]
+    archive = job.table(layouts.ARCHIVE)
+    routes = [job.topic(topic) for topic in ROUTES.values()]
 
     def write_batch(batch: DataFrame, load: int) -> None:
         with cached(batch):

@@ -6,6 +6,7 @@ only the stored rows near its own, and replaces the results that they change. Ev
 numbered by its batch, so a batch that is replayed after a failure is not written twice.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -15,11 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tripline.session import output_root
 from tripline.sources.files import SharedPath
 from tripline.sources.inputs import stream_table
+from tripline.sources.tables import KeyedTable, Layout, Table
+from tripline.sources.topic_tables import TopicTable
 
 BatchWriter = Callable[[DataFrame, int], object]
 
 _POLL_SECONDS = 1
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -29,12 +34,14 @@ class StreamOptions:
     ``checkpoint_dir`` holds the positions to resume from, by default inside the output folder.
     With an ``interval`` such as ``"5 seconds"`` the job runs until it is stopped; without one it
     processes what has arrived and returns. ``files_per_batch`` bounds a micro-batch.
+    ``compact`` folds the small loads of earlier runs together before the job starts.
     """
 
     output_dir: str | None = None
     checkpoint_dir: str | None = None
     interval: str | None = None
     files_per_batch: int | None = None
+    compact: bool = False
 
 
 CATCH_UP = StreamOptions()
@@ -51,11 +58,28 @@ class StreamJob:
         self._checkpoints = SharedPath(spark, options.checkpoint_dir or f"{self.root}/_checkpoints")
         self._writers = SharedPath(spark, f"{self.root}/_writers")
         self._stages: dict[str, tuple[DataFrame, BatchWriter]] = {}
+        self._tables: list[Table] = []
 
     def source(self, table: str) -> DataFrame:
         """An input table as a stream."""
         return stream_table(self.spark, self._data_dir, table, self._options.files_per_batch)
 
+    def table(self, layout: Layout) -> Table:
+        """One of the job's tables whose loads add up."""
+        table = Table(self.spark, self.root, layout)
+        self._tables.append(table)
+        return table
+
+    def keyed_table(self, layout: Layout) -> KeyedTable:
+        """One of the job's tables with a current row per key."""
+        table = KeyedTable(self.spark, self.root, layout)
+        self._tables.append(table)
+        return table
+
+    def topic(self, name: str) -> TopicTable:
+        """One of the topics that the job publishes to."""
+        return TopicTable(self.spark, self.root, name)
+
     def add_stage(self, name: str, stream: DataFrame, write_batch: BatchWriter) -> None:
         """Add a stage after those whose output it reads."""
         self._stages[name] = (stream, write_batch)
@@ -63,6 +87,8 @@ class StreamJob:
     def run(self) -> None:
         """Catch up stage by stage, or with an interval run all stages until one of them ends."""
         self._check_output_is_ours()
+        if self._options.compact:
+            self._compact()
         running: list[StreamingQuery] = []
         try:
             for name in self._stages:
@@ -90,6 +116,11 @@ class StreamJob:
             .start()
         )
 
+    def _compact(self) -> None:
+        for table in self._tables:
+            for folder in table.compact():
+                log.warning("No longer read, and safe to delete: %s", folder)
+
     def _check_output_is_ours(self) -> None:
         """Refuse to number batches from 0 again, which would skip them as already written."""
         for name in self._writers.find("*"):

@@ -11,7 +11,6 @@ from tripline.operators.health import SERVICES, Service
 from tripline.operators.joins import from_time_on, union_feeds
 from tripline.session import cached
 from tripline.sources import layouts
-from tripline.sources.tables import KeyedTable, Table
 from tripline.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
 _WATCH = ["alert_name", "series"]
@@ -29,8 +28,8 @@ def alert_rules_stream(
     that was running then. So a late sample can extend, split or withdraw an episode.
     """
     job = StreamJob(spark, data_dir, options)
-    samples = Table(spark, job.root, layouts.WATCHED_SAMPLES)
-    history = KeyedTable(spark, job.root, layouts.ALERT_HISTORY)
+    samples = job.table(layouts.WATCHED_SAMPLES)
+    history = job.keyed_table(layouts.ALERT_HISTORY)
     longest_span = max(rule.span for rule in rules)
 
     def write_batch(batch: DataFrame, load: int) -> None:
@@ -74,8 +73,8 @@ def health_transitions_stream(
     place in time.
     """
     job = StreamJob(spark, data_dir, options)
-    statuses = Table(spark, job.root, layouts.HOST_STATUSES)
-    history = KeyedTable(spark, job.root, layouts.HEALTH_HISTORY)
+    statuses = job.table(layouts.HOST_STATUSES)
+    history = job.keyed_table(layouts.HEALTH_HISTORY)
 
     def write_batch(batch: DataFrame, load: int) -> None:
         arrivals = statuses.append_new(batch, load)

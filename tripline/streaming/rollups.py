@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tripline.operators import points, summary
 from tripline.operators.joins import matching, not_matching
 from tripline.sources import layouts
-from tripline.sources.tables import KeyedTable, Layout, Table
+from tripline.sources.tables import Layout
 from tripline.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
 
@@ -18,8 +18,8 @@ def events_summary_stream(
     Every arriving row counts. Those without a time are quarantined.
     """
     job = StreamJob(spark, data_dir, options)
-    table = KeyedTable(spark, job.root, layouts.EVENTS_SUMMARY)
-    quarantine = Table(spark, job.root, layouts.REJECTED_EVENTS)
+    table = job.keyed_table(layouts.EVENTS_SUMMARY)
+    quarantine = job.table(layouts.REJECTED_EVENTS)
 
     def write_batch(batch: DataFrame, load: int) -> None:
         table.merge(summary.summarize_events(batch), summary.merge_summaries, load)
@@ -36,8 +36,8 @@ def _keep_rollup(job: StreamJob, rollup: points.Rollup, layout: Layout) -> DataF
 
     A rewrite can lower a maximum or empty a group, so rollups cannot simply be added to.
     """
-    stored = KeyedTable(job.spark, job.root, layouts.POINTS)
-    table = KeyedTable(job.spark, job.root, layout)
+    stored = job.keyed_table(layouts.POINTS)
+    table = job.keyed_table(layout)
 
     def write_batch(writes: DataFrame, load: int) -> None:
         stored.merge(points.latest_points(writes), points.latest_points, load)

@@ -13,8 +13,7 @@ from tripline.operators.rejects import split_rejects
 from tripline.session import cached
 from tripline.sources import layouts
 from tripline.sources.inputs import read_optional_table
-from tripline.sources.tables import KeyedTable, Table
-from tripline.sources.topic_tables import TopicTable, latest_by_key, published_records
+from tripline.sources.topic_tables import latest_by_key, published_records
 from tripline.streaming.correlation import add_burst_stage
 from tripline.streaming.ingest import add_honeypot_stage
 from tripline.streaming.job import CATCH_UP, StreamJob, StreamOptions
@@ -39,9 +38,9 @@ def triage_agent_stream(
     so the two agree even across a restart.
     """
     job = StreamJob(spark, data_dir, options)
-    training = Table(spark, job.root, layouts.MESSAGE_TRAINING)
-    alerts = TopicTable(spark, job.root, topics.ALERTS)
-    quarantine = Table(spark, job.root, layouts.REJECTED_MESSAGES)
+    training = job.table(layouts.MESSAGE_TRAINING)
+    alerts = job.topic(topics.ALERTS)
+    quarantine = job.table(layouts.REJECTED_MESSAGES)
 
     def write_batch(batch: DataFrame, load: int) -> None:
         with cached(batch):
@@ -83,8 +82,8 @@ def honeypot_alerts_end_to_end(
     record, and its alert is published again under the same key and action id.
     """
     job = StreamJob(spark, data_dir, options)
-    training = KeyedTable(spark, job.root, layouts.BURST_TRAINING)
-    alerts = TopicTable(spark, job.root, topics.ALERTS)
+    training = job.keyed_table(layouts.BURST_TRAINING)
+    alerts = job.topic(topics.ALERTS)
     key = F.col("message_key")
 
     def write_batch(batch: DataFrame, load: int) -> None:
