@@ -137,9 +137,8 @@ def step_transitions(raw_events: DataFrame, gap: timedelta) -> DataFrame:
 
 def frequent_patterns(sequences: DataFrame, min_support: float, min_chains: int) -> DataFrame:
     """The ordered combinations of two or more steps that enough chains hold, of any length."""
-    itemsets = materialize(
-        sequences.select(F.transform("attack_sequence", lambda step: F.array(step)).alias("sequence"))
-    )
+    singletons = F.transform("attack_sequence", lambda step: F.array(step))
+    itemsets = materialize(sequences.select(singletons.alias("sequence")))
     total, longest = itemsets.agg(F.count("*"), F.max(F.size("sequence"))).first()
     needed = max(min_chains, ceil(Fraction(str(min_support)) * total))
     # The miner rounds its share up to a count, so half a chain less lands on exactly `needed`.

@@ -40,7 +40,7 @@ def enrich_reputation(events: DataFrame, blocks: DataFrame) -> DataFrame:
         "confidence",
     )
     listed = RangeLookup.of_blocks(blocks, precedence=F.col("list_position"), value=entry)
-    unlisted = F.struct(F.lit(None).cast("bigint").alias("list_position"), *_rating(*UNKNOWN_RATING))
+    unlisted = F.struct(F.lit(None).alias("list_position"), *_rating(*UNKNOWN_RATING))
     return (
         listed.attach(events, "source_ip", "entry")
         .withColumn("entry", F.coalesce("entry", unlisted))

@@ -1,5 +1,6 @@
 """Firewall logs: graded events from syslog datagrams, port scans and traffic by rule."""
 
+import re
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -59,6 +60,21 @@ def firewall_severity(action: Column) -> Column:
     return F.when(is_blocked(action), "medium").when(is_allowed(action), "low").otherwise("info")
 
 
+def _without_dead_ends(pattern: str) -> str:
+    """The traffic pattern with a quick test before each ``.*`` that the rest can still match.
+
+    It finds the same groups. Without the tests, one datagram that repeats the first fields a
+    thousand times would keep the matcher backtracking for days.
+    """
+    header, *fields = pattern.split(".*")
+    bare = [re.sub(r"[()]|\\s\+$", "", field) for field in fields]
+    # Only two places of a field can lead on: the first in its line, or at the end of the line.
+    steps = [rf"(?:(?>.*?{field}[^\S\n])|(?>.*?{field}[^\S\n]*\n\s*))" for field in bare[:-1]]
+    steps.append(f".*?{bare[-1]}")
+    guarded = [f"(?={''.join(steps[place:])}).*(?>{field})" for place, field in enumerate(fields)]
+    return f"(?>{header}){''.join(guarded)}"
+
+
 def parse_firewall_logs(payloads: DataFrame) -> DataFrame:
     """Add the fields of a graded event to each UDP payload, or a ``reject_reason``.
 
@@ -82,9 +98,10 @@ def parse_firewall_logs(payloads: DataFrame) -> DataFrame:
         "severity": firewall_severity(found["action"]),
         "reject_reason": reason,
     }
+    pattern = _without_dead_ends(TRAFFIC_PATTERN)
     return (
         read_syslog_payloads(payloads, "udp")
-        .transform(with_groups, "found", marked, TRAFFIC_PATTERN, TRAFFIC_FIELDS, search=True)
+        .transform(with_groups, "found", marked, pattern, TRAFFIC_FIELDS, search=True)
         .withColumns(columns)
         .drop("found")
     )

@@ -41,25 +41,25 @@ class Graph:
         )
         links = self.reports.where(kind).selectExpr("src_key AS src", "dst_key AS dst").distinct()
         for end, label in (("src", src_label), ("dst", dst_label)):
-            keys = _labelled(self.submissions, label).select(F.col("node_key").alias(end))
-            links = links.join(keys, end, "left_semi")
+            links = links.join(self.nodes(label).toDF(end), end, "left_semi")
         return links.select("src", "dst")
 
 
-def _labelled(submissions: DataFrame, label: str) -> DataFrame:
-    return submissions.where((F.col("node_label") == label) & F.col("node_key").isNotNull())
-
-
 def first_submissions(submissions: DataFrame, label: str, *props: str) -> DataFrame:
-    """Each ``key`` of a label, with the id and the given props of its first submission."""
+    """Each ``key`` of a label, with the id and the given props of its first submission.
+
+    Grouping by the label too leaves a later join on the key its own shuffle, in which Spark can
+    split a hub's partition.
+    """
     firsts = [
         F.min_by(F.try_element_at("props", F.lit(name)), "submission_id").alias(name)
         for name in props
     ]
     return (
-        _labelled(submissions, label)
-        .groupBy(F.col("node_key").alias("key"))
+        submissions.where((F.col("node_label") == label) & F.col("node_key").isNotNull())
+        .groupBy("node_label", F.col("node_key").alias("key"))
         .agg(F.min("submission_id").alias("submission_id"), *firsts)
+        .drop("node_label")
     )
 
 
@@ -181,7 +181,7 @@ def measure_exposure(graph: Graph, raw_events: DataFrame) -> DataFrame:
         graph.nodes("Asset", "address", "criticality")
         .join(protected, "key", "left")
         .join(users, "key", "left")
-        .join(attacks, "address", "left")
+        .join(lookup_side(attacks), "address", "left")
         .select(
             F.col("key").alias("asset_key"),
             "address",

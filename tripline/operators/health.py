@@ -15,7 +15,7 @@ from tripline.session import materialize
 
 @dataclass(frozen=True)
 class Service:
-    """A service is healthy if its port is open and a process's name or argument holds ``process``."""
+    """Healthy if its port is open and some process's name or argument holds ``process``."""
 
     name: str
     port: int

@@ -5,13 +5,15 @@ from datetime import timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.functions.times import DAY, floor_to, micros
 from tripline.session import materialize
 
 BROADCAST_LIMIT_BYTES = 64 * 2**20
+PARTNERS_PER_SHARD = 1000
+
 _HASH_ENTRY_BYTES = 32
 _MAX_TIME_RANGES = 32
 
@@ -34,6 +36,26 @@ def lookup_side(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> Da
     return F.broadcast(stored) if size <= limit_bytes else stored.hint("merge")
 
 
+def sharded_join(
+    left: DataFrame, right: DataFrame, key: str, partners_per_shard: int = PARTNERS_PER_SHARD
+) -> DataFrame:
+    """An inner join for keys that may be frequent on both sides.
+
+    Such a key has few bytes to shuffle but very many rows to produce, so adaptive execution does
+    not notice it. Its left rows are spread over shards, each with a copy of its right rows.
+    """
+    sizes = right.groupBy(key).agg(F.ceil(F.count("*") / partners_per_shard).alias("_shards"))
+    crowded = lookup_side(sizes.where(F.col("_shards") > 1))
+    shards = F.coalesce("_shards", F.lit(1))
+
+    def sharded(side: DataFrame, shard: Column) -> DataFrame:
+        return side.join(crowded, key, "left").withColumn("_shard", shard).drop("_shards")
+
+    spread = sharded(left, F.pmod(F.xxhash64(*left.columns), shards))
+    copied = sharded(right, F.explode(F.sequence(F.lit(0), shards - 1)))
+    return spread.join(copied, [key, "_shard"]).drop("_shard")
+
+
 def matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in ``others``; null equals null."""
     return _filter_by_keys(rows, others, keys, "left_semi")
@@ -84,8 +106,14 @@ def from_time_on(
 ) -> DataFrame:
     """The rows of each key in ``starts`` from ``margin`` before its ``since`` on, with ``since``.
 
-    The earliest start also becomes a constant filter, so a scan skips all older files.
+    The earliest start also becomes a constant filter, so a scan skips all older files. Pass the
+    starts through ``lookup_side``.
     """
-    earliest = starts.agg(F.min(F.unix_micros("since"))).first()[0] or 0
-    recent = rows.where(F.col(time) >= F.timestamp_micros(F.lit(earliest - micros(margin))))
+    recent = rows.where(F.col(time) >= earliest_start(starts) - margin)
     return recent.join(starts, list(keys)).where(F.col(time) >= F.col("since") - margin)
+
+
+def earliest_start(starts: DataFrame) -> Column:
+    """The least ``since`` as a constant, which a scan can use; null if there is none."""
+    earliest = starts.agg(F.min(F.unix_micros("since"))).first()[0]
+    return F.timestamp_micros(F.lit(earliest).cast("bigint"))

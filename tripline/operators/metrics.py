@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tripline.functions.severity import severity_name, severity_rank, threat_level
 from tripline.functions.times import HOUR, ceil_to, floor_to, micros
 from tripline.operators.events import distinct_events, timed_by_source
+from tripline.session import materialize
 
 EVENTS_TOTAL = "security_events_total"
 UNIQUE_SOURCES = "unique_source_ips"
@@ -255,8 +256,9 @@ def event_counters(raw_events: DataFrame, ticks: Ticks) -> DataFrame:
     severity = F.coalesce(severity_name(severity_rank(F.col("severity"))), F.lit("unknown"))
     timed = raw_events.where(F.col("event_time").isNotNull())
     events = distinct_events(timed, severity.alias("severity"), "event_time")
-    arrivals = events.groupBy("severity", _next_tick("event_time", ticks.first, ticks.last)).count()
-    severities = arrivals.groupBy("severity").agg(F.sum("count").alias("events")).where("events > 0")
+    tick = _next_tick("event_time", ticks.first, ticks.last)
+    arrivals = materialize(events.groupBy("severity", tick).count())
+    severities = arrivals.select("severity").distinct()
     return _running_counts(arrivals, severities, "severity", ticks.first, ticks.last).select(
         "severity",
         F.timestamp_micros("tick").alias("tick"),
@@ -291,7 +293,7 @@ def unique_source_ips(raw_events: DataFrame, ticks: Ticks) -> DataFrame:
 
 
 def _next_tick(time: str, first: int, last: int) -> Column:
-    """The first tick that counts a time. All history falls on ``first``, all future after ``last``."""
+    """The first tick that counts a time. Times outside the range are moved to its edges."""
     tick = floor_to(F.unix_micros(time), _STEP) + _STEP
     return F.least(F.greatest(tick, F.lit(first)), F.lit(last + _STEP)).alias("tick")
 

@@ -126,7 +126,8 @@ def ask_word_model(prompts: DataFrame, examples: DataFrame) -> DataFrame:
 
 def apply_answers(prompted: DataFrame, answers: DataFrame) -> DataFrame:
     """Give each event the model's verdict if that is valid, and otherwise that of the rules."""
-    parsed = with_json_object(answers, "doc", F.col("answer"), Fields(["threat_level", "confidence"]))
+    fields = Fields(["threat_level", "confidence"])
+    parsed = with_json_object(answers, "doc", F.col("answer"), fields)
     level, confidence = F.col("doc.threat_level"), as_number(F.col("doc.confidence"))
     verdict = F.when(
         level.isin(*LEVELS) & confidence.between(0, 1),

@@ -64,11 +64,13 @@ def _tamed(text: Column, texts: Sequence[str]) -> Column:
         F.from_json(quoted, "map<string,variant>"),
         lambda key, value: ~(key.isin(list(texts)) & is_nested(value)),
     )
-    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    rewritten = F.when(is_one_value & F.try_parse_json(text).isNotNull(), F.to_json(members))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"_end"]')))
+    rewritten = F.when(F.try_variant_get(listed, "$[1]", "string") == "_end", F.to_json(members))
 
-    after_text_field = rf'(?:(?<="(?:{"|".join(map(re.escape, texts))})":)|(?<!"\w{{1,40}}":))'
-    unusual = rf':(?<=["\s]:)(?:\s*+{_RESPELLED}|(?=\s*+(?:[\[{{]|{_FRACTIONAL})){after_text_field})'
+    names = "|".join(map(re.escape, texts))
+    may_be_text_field = rf'(?:(?<="(?:{names})":)|(?<!"\w{{1,40}}":))'
+    odd_text = rf"(?=\s*+(?:[\[{{]|{_FRACTIONAL})){may_be_text_field}"
+    unusual = rf':(?<=["\s]:)(?:\s*+{_RESPELLED}|{odd_text})'
     return F.when(text.rlike(unusual), rewritten).otherwise(text)
 
 
@@ -83,17 +85,19 @@ def with_groups(
     """Add the pattern's groups, from a single match, as the struct ``name``; null without a match.
 
     The match begins at the first character, or with ``search`` as far left as it can. A dot is
-    anything but a line feed. No group may hold a line feed, and the first must not be empty.
+    anything but a line feed. No group may hold a line feed.
     """
     skipped = "(?s:.*?)" if search else ""
+    # The groups become the lines of one text. One more, the match's last character, proves it.
     lines = F.regexp_replace(
         text,
-        rf"(?d)\A(?:{skipped}(?:{pattern}))?(?s:.*)",
-        "\n".join(f"${number}" for number in range(1, len(groups) + 1)),
+        rf"(?d)\A(?:{skipped}(?:{pattern})(?<=((?s:.))))?(?s:.*)",
+        "\n".join(f"${place + 1}" for place in range(len(groups) + 1)),
     )
     fields = ", ".join(f"{name}[{place}] AS {group}" for place, group in enumerate(groups))
-    split = rows.withColumn(name, _evaluated_once(F.split(lines, "\n")))
-    return split.withColumn(name, F.expr(f"CASE WHEN {name}[0] != '' THEN struct({fields}) END"))
+    found = F.expr(f"CASE WHEN {name}[{len(groups)}] != '' THEN struct({fields}) END")
+    split = _evaluated_once(F.split(lines, "\n", len(groups) + 1))
+    return rows.withColumn(name, split).withColumn(name, found)
 
 
 def _evaluated_once(value: Column) -> Column:

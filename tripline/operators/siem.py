@@ -53,7 +53,7 @@ def _trusted(indicators: Column, min_confidence: float) -> Column:
 def explode_indicators(
     messages: DataFrame, types: Sequence[str], min_confidence: float
 ) -> DataFrame:
-    """One row per delivered indicator that itself has one of the types and at least the confidence."""
+    """One row per delivered indicator that itself has one of the types and the confidence."""
     trusted = _trusted(indicators_of(field("indicators")), min_confidence)
     return (
         documents(messages, topics.SIEM, _INDICATOR_FIELDS)

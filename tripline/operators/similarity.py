@@ -5,6 +5,7 @@ from math import ceil, log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripline.operators.joins import sharded_join
 from tripline.session import materialize
 
 HASHES_PER_BAND = 5
@@ -31,13 +32,14 @@ def similar_sources(attempts: DataFrame, min_similarity: float, min_credentials:
         F.col("set").alias("a"), F.col("set").alias("b"), F.col("set.size").alias("shared")
     )
     similarity = F.col("shared") / (F.col("a.size") + F.col("b.size") - F.col("shared"))
-    return (
+    similar = (
         _count_shared(_candidates(elements, min_similarity), elements)
         .unionByName(same)
         .withColumn("similarity", similarity)
         .where(F.col("similarity") >= min_similarity)
-        .join(members.toDF("one", "a"), "a")
-        .join(members.toDF("other", "b"), "b")
+    )
+    return (
+        sharded_join(similar.join(members.toDF("one", "a"), "a"), members.toDF("other", "b"), "b")
         .where((F.col("a") != F.col("b")) | (F.col("one") < F.col("other")))
         .select(
             F.least("one", "other").alias("source_a"),
@@ -59,7 +61,7 @@ def _candidates(elements: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs of sets, ``a`` and ``b``, of fitting sizes that agree in a whole band of hashes."""
     bands = ceil(log(MISS_RATE) / log(1 - min_similarity**HASHES_PER_BAND))
     minima = [F.min(F.xxhash64("credential", "band", F.lit(row))) for row in range(HASHES_PER_BAND)]
-    buckets = (
+    buckets = materialize(
         elements.select("set", F.xxhash64(*_CREDENTIAL).alias("credential"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("set", "band")
@@ -68,8 +70,7 @@ def _candidates(elements: DataFrame, min_similarity: float) -> DataFrame:
     )
     sizes = F.col("a.size"), F.col("b.size")
     return (
-        buckets.toDF("a", "bucket")
-        .join(buckets.toDF("b", "bucket"), "bucket")
+        sharded_join(buckets.toDF("a", "bucket"), buckets.toDF("b", "bucket"), "bucket")
         .where((F.col("a") < F.col("b")) & (F.least(*sizes) / F.greatest(*sizes) >= min_similarity))
         .select("a", "b")
         .distinct()

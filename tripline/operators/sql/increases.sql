@@ -18,7 +18,8 @@ WITH paired AS (
     FROM seen GROUP BY series_no, seconds, tick_us
 ), edges AS (
     SELECT *, last_us - first_us AS span, span / (n - 1) AS mean,
-           if((first_us - start_us) * 10 * (n - 1) >= 11 * span, mean / 2, first_us - start_us) AS head,
+           if((first_us - start_us) * 10 * (n - 1) >= 11 * span, mean / 2, first_us - start_us)
+               AS head,
            if((tick_us - last_us) * 10 * (n - 1) >= 11 * span, mean / 2, tick_us - last_us) AS tail,
            if(delta > 0 AND first_reading >= 0, least(head, span * first_reading / delta), head)
                AS capped_head

@@ -10,7 +10,8 @@ WITH bodies AS (
     FROM objects, json_tree(body) AS node
 )
 SELECT *,
-       CASE WHEN regexp_full_match(text, '-?(0|[1-9]\d*)') THEN try_cast(text AS BIGINT) END AS int64,
+       CASE WHEN regexp_full_match(text, '-?(0|[1-9]\d*)') THEN try_cast(text AS BIGINT) END
+           AS int64,
        try_cast(int64 AS INTEGER) AS int32,
        CASE WHEN regexp_full_match(text, '-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?')
                  AND isfinite(try_cast(text AS DOUBLE))

@@ -11,7 +11,8 @@ WITH chains AS (
 )
 SELECT source_ip, started_at, sha256(source_ip || '@' || epoch_us(started_at))[:32] AS chain_id,
        event_count,
-       list_filter(steps, lambda step, place: step IS NOT NULL AND list_position(steps, step) = place)
+       list_filter(steps, lambda step,
+           place: step IS NOT NULL AND list_position(steps, step) = place)
            AS attack_sequence,
        techniques, severity,
        (epoch_us(ended_at) - epoch_us(started_at)) // 60000000 AS duration_minutes, affected_assets

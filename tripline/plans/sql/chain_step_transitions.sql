@@ -5,7 +5,8 @@ WITH steps AS (
     FROM chain_events WHERE event_type IS NOT NULL
     WINDOW in_order AS (PARTITION BY source_ip, started_at ORDER BY event_time, event_id)
 )
-SELECT from_type, to_type, count(*) AS transitions, count(DISTINCT (source_ip, started_at)) AS chains,
+SELECT from_type, to_type, count(*) AS transitions,
+       count(DISTINCT (source_ip, started_at)) AS chains,
        count(*) / sum(count(*)) OVER (PARTITION BY from_type) AS probability,
        avg(gap) AS mean_gap_seconds
 FROM steps WHERE from_type IS NOT NULL GROUP BY from_type, to_type

@@ -7,6 +7,7 @@ WITH wanted(node_label, lookup_value) AS (
 )
 SELECT node_label, lookup_value, node_key, submission_id
 FROM wanted
-LEFT JOIN (SELECT *, if(node_label = 'Asset', props['hostname'], node_key) AS lookup_value FROM nodes)
+LEFT JOIN (SELECT *, if(node_label = 'Asset', props['hostname'], node_key)
+    AS lookup_value FROM nodes)
 USING (node_label, lookup_value)
 WHERE lookup_value IS NOT NULL

@@ -1,6 +1,7 @@
 -- uses: parsed_messages
 SELECT partition_no, msg_offset, regexp_extract(path, '\d+')::INTEGER AS action_no,
-       'action_' || concat_ws('/', topic, partition_no, msg_offset) || '_' || action_no AS action_id,
+       'action_' || concat_ws('/', topic, partition_no, msg_offset) || '_' || action_no
+           AS action_id,
        doc[path || '.action'].text AS action_type, doc[path || '.priority'].text AS priority,
        doc[path || '.description'].text AS description,
        CASE WHEN doc[path || '.automated'].kind = 'BOOLEAN'

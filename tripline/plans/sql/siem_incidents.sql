@@ -9,7 +9,8 @@ SELECT correlation_id, count(*) AS document_count, min(event_time) AS first_seen
        arg_max(lower(severity),
                list_position(['info', 'low', 'medium', 'high', 'critical'], lower(severity)))
            AS severity,
-       max(confidence) AS max_confidence, list_sort(list_distinct(list(siem_vendor))) AS siem_vendors,
+       max(confidence) AS max_confidence,
+       list_sort(list_distinct(list(siem_vendor))) AS siem_vendors,
        list_sort(list_distinct(flatten(list(assets_affected)))) AS assets,
        coalesce(max(pairs), 0) AS indicator_count
 FROM siem_docs_conform LEFT JOIN indicators USING (correlation_id)

@@ -7,5 +7,6 @@ WITH rates AS (
 )
 SELECT tick, (row_number() OVER ranking)::INTEGER AS place, source_ip, events_per_second
 FROM rates
-WINDOW ranking AS (PARTITION BY tick ORDER BY round(events_per_second, 9) DESC, source_ip NULLS LAST)
+WINDOW ranking AS (PARTITION BY tick ORDER BY round(events_per_second, 9) DESC,
+    source_ip NULLS LAST)
 QUALIFY place <= 10

@@ -5,7 +5,8 @@ WITH hours AS (
 ), baselines AS (
     SELECT judged.* EXCLUDE (earlier_hour), avg(coalesce(earlier.event_count, 0)) AS baseline_mean,
            stddev_pop(coalesce(earlier.event_count, 0)) AS baseline_stddev
-    FROM (SELECT *, hour_start - to_hours(unnest(range(1, 169))) AS earlier_hour FROM hours) AS judged
+    FROM (SELECT *, hour_start - to_hours(unnest(range(1, 169))) AS earlier_hour FROM hours)
+        AS judged
     LEFT JOIN hours AS earlier
       ON earlier.source_type = judged.source_type AND earlier.hour_start = earlier_hour
     GROUP BY ALL

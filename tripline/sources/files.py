@@ -1,5 +1,8 @@
 """The few folder operations that Spark's readers and writers do not offer."""
 
+from copy import copy
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -7,37 +10,46 @@ class SharedPath:
     """A path on whichever file system Spark would use for it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._text = path.rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> "SharedPath":
-        return SharedPath(self._spark, f"{self}/{name}")
+        child = copy(self)
+        child._text = f"{self}/{name}"
+        return child
 
     def exists(self) -> bool:
-        return self._files.exists(self._path)
+        """Whether there is a file or folder at this path."""
+        return self._files.exists(self._path())
 
     def is_file(self) -> bool:
-        return self._files.isFile(self._path)
+        """Whether there is a file at this path."""
+        return self._files.isFile(self._path())
 
     def find(self, pattern: str) -> list[str]:
         """The paths below this one that match a glob pattern, relative to it."""
         depth = pattern.count("/") + 1
-        found = self._files.globStatus((self / pattern)._path) or []
+        found = self._files.globStatus((self / pattern)._path()) or []
         return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
 
     def make_folder(self) -> None:
-        if not self._files.mkdirs(self._path):
+        """Create this folder and its parents, unless they exist."""
+        if not self._files.mkdirs(self._path()):
             raise OSError(f"Could not create {self}")
 
     def rename(self, target: "SharedPath") -> None:
-        if not self._files.rename(self._path, target._path):
+        """Move this folder to a path that is still free."""
+        if target.exists() or not self._files.rename(self._path(), target._path()):
             raise OSError(f"Could not rename {self} to {target}")
 
     def delete(self) -> None:
-        if not self._files.delete(self._path, True):
+        """Delete this folder with all that is in it."""
+        if not self._files.delete(self._path(), True):
             raise OSError(f"Could not delete {self}")
+
+    def _path(self) -> JavaObject:
+        return self._path_class(self._text)

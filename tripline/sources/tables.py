@@ -19,7 +19,7 @@ from datetime import timedelta
 from itertools import groupby
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -170,9 +170,16 @@ class KeyedTable(Table):
     def __init__(self, spark: SparkSession, root: str, layout: Layout):
         super().__init__(spark, root, replace(layout, columns=f"{layout.columns}, removed boolean"))
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, lasting: Column | None = None) -> DataFrame:
+        """The current rows, now or as they were before a load.
+
+        ``lasting`` is a filter that a row, once it passes, also passes in all later versions. It
+        is applied to the files; otherwise only filters on the key are.
+        """
         folders = self._folders(before)
         rows = self._scan(folders)
+        if lasting is not None:
+            rows = rows.where(lasting)
         if len(folders) > 1:
             newest_first = Window.partitionBy(*self.layout.key).orderBy(F.desc("load"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")

@@ -12,6 +12,7 @@ from tripline.functions.severity import severity_name, threat_level
 from tripline.operators import chains, learning, profiles
 from tripline.operators.chains import CHAIN_GAP
 from tripline.operators.events import timed_by_source
+from tripline.operators.joins import earliest_start
 from tripline.operators.messages import to_messages
 from tripline.plans.defaults import TRAINING_END
 from tripline.plans.learning import THREAT_MODEL
@@ -43,8 +44,10 @@ def attack_chains_stream(
     def write_batch(batch: DataFrame, load: int) -> None:
         arrivals = seen.append_new(batch, load)
         starts = arrivals.groupBy("source_ip").agg((F.min("event_time") - gap).alias("since"))
-        in_reach = runs.read(before=load).join(starts, "source_ip").where("ended_at >= since")
-        pieces = chains.slice_runs(arrivals, gap).drop("slice").unionByName(in_reach.drop("since"))
+        # Runs only ever grow, so one that ends late enough always will.
+        recent = runs.read(before=load, lasting=F.col("ended_at") >= earliest_start(starts))
+        in_reach = recent.join(starts, "source_ip").where("ended_at >= since").drop("since")
+        pieces = chains.slice_runs(arrivals, gap).drop("slice").unionByName(in_reach)
         runs.upsert(chains.merge_runs(pieces, gap), load, replacing=in_reach)
 
     job.add_stage("attack_chains", chains.chain_candidates(job.source("raw_events")), write_batch)

@@ -11,6 +11,7 @@ from tripline.functions.times import HOUR
 from tripline.operators import bursts, intruders
 from tripline.operators.bursts import BURST_THRESHOLD, BURST_WINDOW
 from tripline.operators.events import timed_by_source
+from tripline.operators.joins import lookup_side
 from tripline.operators.messages import MESSAGE_ID, to_messages
 from tripline.operators.rejects import accepted, split_rejects
 from tripline.session import cached
@@ -123,7 +124,8 @@ def honeypot_then_firewall_stream(
     def write_batch(batch: DataFrame, load: int) -> None:
         arrivals = contacts.append_new(batch, load)
         nearby = contacts.read_near(arrivals, before=load, margin=lookback)
-        earlier = nearby.join(arrivals.select("source_ip").distinct(), "source_ip", "left_semi")
+        sources = lookup_side(arrivals.select("source_ip").distinct())
+        earlier = nearby.join(sources, "source_ip", "left_semi")
         findings.upsert(intruders.new_findings(arrivals, earlier, lookback), load)
 
     both_families = intruders.read_contacts(job.source("topic_messages"))

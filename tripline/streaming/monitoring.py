@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tripline.operators import alerts, health
 from tripline.operators.alerts import STANDARD_RULES, AlertRule
 from tripline.operators.health import SERVICES, Service
-from tripline.operators.joins import from_time_on, union_feeds
-from tripline.session import cached
+from tripline.operators.joins import from_time_on, lookup_side, union_feeds
 from tripline.sources import layouts
 from tripline.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
@@ -41,10 +40,10 @@ def alert_rules_stream(
         changed = samples.read_load(load).groupBy(*_WATCH).agg(F.min("sampled_at").alias("since"))
         outdated = history.read(before=load).join(changed, _WATCH).where("resolved_at >= since")
         restarts = changed.union(outdated.select(*_WATCH, "active_at"))
-        with cached(restarts.groupBy(*_WATCH).agg(F.min("since").alias("since"))) as starts:
-            needed = from_time_on(samples.read(), starts, _WATCH, "sampled_at", longest_span)
-            episodes = union_feeds(*[_episodes_since(needed, rule) for rule in rules])
-            history.upsert(episodes, load, replacing=outdated)
+        starts = lookup_side(restarts.groupBy(*_WATCH).agg(F.min("since").alias("since")))
+        needed = from_time_on(samples.read(), starts, _WATCH, "sampled_at", longest_span)
+        episodes = union_feeds(*[_episodes_since(needed, rule) for rule in rules])
+        history.upsert(episodes, load, replacing=outdated)
 
     job.add_stage("alert_rules", job.source("metric_samples"), write_batch)
     job.run()
@@ -78,7 +77,7 @@ def health_transitions_stream(
 
     def write_batch(batch: DataFrame, load: int) -> None:
         arrivals = statuses.append_new(batch, load)
-        starts = arrivals.groupBy("host_name").agg(F.min("taken_at").alias("since"))
+        starts = lookup_side(arrivals.groupBy("host_name").agg(F.min("taken_at").alias("since")))
         recorded = history.read(before=load).join(starts, "host_name")
         last_change = F.max(F.struct("changed_at", "snapshot_id", "new_status"))
         status_until_then = (

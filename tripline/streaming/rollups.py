@@ -43,8 +43,9 @@ def _keep_rollup(job: StreamJob, rollup: points.Rollup, layout: Layout) -> DataF
         stored.merge(points.latest_points(writes), points.latest_points, load)
         changed = rollup.with_period(stored.read_load(load))
         earlier = rollup.with_period(stored.read_near(changed, before=load, margin=rollup.period))
-        unchanged = not_matching(matching(earlier, changed, rollup.key), changed, points.POINT_KEY)
-        outdated = matching(table.read_near(changed, before=load), changed, rollup.key)
+        groups = changed.select(*rollup.key).distinct()
+        unchanged = not_matching(matching(earlier, groups, rollup.key), changed, points.POINT_KEY)
+        outdated = matching(table.read_near(changed, before=load), groups, rollup.key)
         table.upsert(rollup.apply(changed.unionByName(unchanged)), load, replacing=outdated)
 
     selected = rollup.select_writes(job.source("measurement_points"))

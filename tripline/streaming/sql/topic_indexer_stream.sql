@@ -7,7 +7,8 @@ WITH checked AS (
 SELECT topic, partition_no, msg_offset,
        CASE WHEN doc IS NULL THEN 'unreadable' WHEN bad_field IS NULL THEN 'indexed'
             ELSE 'refused' END AS outcome,
-       CASE WHEN outcome = 'indexed' THEN topic || strftime(appended_at, '-%Y.%m') END AS index_name,
+       CASE WHEN outcome = 'indexed' THEN topic || strftime(appended_at, '-%Y.%m') END
+           AS index_name,
        nullif(try(decode(msg_key)), '') AS message_key
 FROM parsed_messages LEFT JOIN checked USING (topic, partition_no, msg_offset)
 WHERE family IS NOT NULL

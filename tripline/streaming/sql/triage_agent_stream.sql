@@ -1,7 +1,8 @@
 -- uses: parsed_messages
 SELECT topic, partition_no, msg_offset,
        CASE WHEN lower(doc['severity'].text) IN ('high', 'critical') THEN 'high'
-            WHEN lower(doc['severity'].text) = 'medium' THEN 'medium' ELSE 'low' END AS threat_level,
+            WHEN lower(doc['severity'].text) = 'medium' THEN 'medium' ELSE 'low' END
+                AS threat_level,
        if(threat_level = 'low', 0.4, 0.6)::DOUBLE AS confidence,
        if(doc['event_type'] IS NULL, 'unknown', doc['event_type'].text) AS attack_category,
        if(threat_level = 'high', 'high', 'medium') AS priority,

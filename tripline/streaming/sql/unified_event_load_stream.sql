@@ -1,5 +1,6 @@
 -- uses: parsed_messages
-SELECT topic, partition_no, msg_offset, coalesce(doc['timestamp'].moment, appended_at) AS event_time,
+SELECT topic, partition_no, msg_offset,
+       coalesce(doc['timestamp'].moment, appended_at) AS event_time,
        family AS source_type,
        coalesce(doc['event_type'].text, doc['eventid'].text, doc['attack_type'].text,
                 doc['action'].text) AS event_type,
