@@ -1,6 +1,6 @@
 """Typing the documents of the raw topics by the template of their family."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -77,23 +77,6 @@ class Template:
     topics: tuple[str, ...]
     types: Mapping[str, FieldType]
 
-    def fields(self, *more_variants: str) -> Fields:
-        """What to parse for ``columns``, and any more fields that the caller needs."""
-        names = {"texts": [], "verbatim": [], "variants": list(more_variants)}
-        for name, kind in self.types.items():
-            names[kind.parsed_as].append(name)
-        return Fields(**names)
-
-    def columns(self) -> list[Column]:
-        """The typed columns of ``doc``, then ``bad_field``: the first field that does not fit.
-
-        An absent or null field always fits, and so does anything in a text field.
-        """
-        typed = {name: kind.convert(name) for name, kind in self.types.items()}
-        values = [value.alias(name) for t in typed.values() for name, value in t.columns.items()]
-        failures = [F.when(t.fails, name) for name, t in typed.items() if t.fails is not None]
-        return [*values, F.coalesce(*failures).alias("bad_field")]
-
 
 HONEYPOT = Template(
     topics.HONEYPOT,
@@ -144,10 +127,42 @@ SIEM = Template(
 TEMPLATES = (HONEYPOT, FIREWALL, SIEM)
 
 
+def _merged_types(templates: Sequence[Template]) -> dict[str, FieldType]:
+    """All templates' fields. One that several list has the same type and order in each."""
+    return {name: kind for template in templates for name, kind in template.types.items()}
+
+
+def template_fields(templates: Sequence[Template], *more_variants: str) -> Fields:
+    """What to parse for ``typed_columns``, and any more fields that the caller needs."""
+    names = {"texts": [], "verbatim": [], "variants": list(more_variants)}
+    for name, kind in _merged_types(templates).items():
+        names[kind.parsed_as].append(name)
+    return Fields(**names)
+
+
+def typed_columns(templates: Sequence[Template]) -> list[Column]:
+    """The typed columns of ``doc``, then ``bad_field``: the first field that does not fit.
+
+    An absent or null field always fits, and so does anything in a text field. A field that the
+    document's own template does not list is null.
+    """
+    values, failures = [], []
+    for name, kind in _merged_types(templates).items():
+        typed = kind.convert(name)
+        listing = [template for template in templates if name in template.types]
+        listed = F.lit(True)
+        if len(listing) < len(templates):
+            listed = F.col("topic").isin([topic for one in listing for topic in one.topics])
+        values += [F.when(listed, value).alias(column) for column, value in typed.columns.items()]
+        if typed.fails is not None:
+            failures.append(F.when(listed & typed.fails, name))
+    return [*values, F.coalesce(*failures).alias("bad_field")]
+
+
 def conform(messages: DataFrame, template: Template) -> DataFrame:
     """One typed row per delivered document of the template's topics.
 
     Redeliveries give equal rows, so a job drops them once it has chosen its columns.
     """
-    parsed = documents(messages, template.topics, template.fields())
-    return parsed.select(*MESSAGE_ID, *template.columns())
+    parsed = documents(messages, template.topics, template_fields([template]))
+    return parsed.select(*MESSAGE_ID, *typed_columns([template]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripline.functions.json_fields import with_fields
 from tripline.functions.text import matches_wildcard
-from tripline.operators.conform import TEMPLATES, Template
+from tripline.operators.conform import TEMPLATES, Template, template_fields, typed_columns
 from tripline.operators.joins import union_feeds
 from tripline.operators.messages import MESSAGE_ID, message_key, parse_messages
 
@@ -41,22 +41,18 @@ def prepare_for_index(messages: DataFrame, templates: Sequence[Template] = TEMPL
 
     ``document`` is the whole JSON object, unlisted fields included, with ``kafka_metadata`` set.
     """
-    typed = union_feeds(*[_typed_messages(messages, template) for template in templates])
-    refusal = F.concat(F.lit(_REFUSAL_PREFIX), "bad_field")
-    return typed.withColumns(
-        {"index_name": index_name(), "reject_reason": F.coalesce("reject_reason", refusal)}
-    )
-
-
-def _typed_messages(messages: DataFrame, template: Template) -> DataFrame:
-    parsed = parse_messages(messages, template.topics, template.fields("kafka_metadata"))
-    return attach_topic_metadata(parsed).select(
+    raw_topics = [topic for template in templates for topic in template.topics]
+    parsed = parse_messages(messages, raw_topics, template_fields(templates, "kafka_metadata"))
+    typed = attach_topic_metadata(parsed).select(
         *messages.columns,
         "reject_reason",
         "kafka_metadata",
+        index_name().alias("index_name"),
         with_fields(F.col("text"), F.col("doc"), ["kafka_metadata"]).alias("document"),
-        *template.columns(),
+        *typed_columns(templates),
     )
+    refusal = F.concat(F.lit(_REFUSAL_PREFIX), "bad_field")
+    return typed.withColumn("reject_reason", F.coalesce("reject_reason", refusal))
 
 
 def latest_documents(indexed: DataFrame, patterns: Sequence[str]) -> DataFrame:
