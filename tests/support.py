@@ -3,17 +3,19 @@
 import io
 import json
 import math
+import threading
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
-from itertools import count
 from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,6 +27,8 @@ from tripline.sources.inputs import SCHEMAS
 
 START = utc(2025, 1, 5)
 
+_STDOUT_LOCK = threading.Lock()
+
 
 def at(seconds: float) -> datetime:
     """The time this many seconds after ``START``."""
@@ -108,25 +112,41 @@ def evaluate(spark: SparkSession, kind: str, values: Iterable, expression: Colum
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text, with the details of each step."""
-    with redirect_stdout(io.StringIO()) as text:
+    with _STDOUT_LOCK, redirect_stdout(io.StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()
 
 
 @contextmanager
-def crash_after_writes(writes: int) -> Iterator[None]:
-    """Fail just after this many loads have been committed, before the job can note it."""
-    rename, done = SharedPath.rename, count(1)
+def crash_after_commit(is_fatal: Callable[[str], bool]) -> Iterator[None]:
+    """Fail just after committing a load whose folder is fatal, before the job can note it."""
+    rename = SharedPath.rename
 
     def rename_and_crash(folder: SharedPath, target: SharedPath) -> None:
         rename(folder, target)
-        if next(done) == writes:
+        if is_fatal(str(target)):
             raise RuntimeError("simulated crash")
 
     with mock.patch.object(SharedPath, "rename", rename_and_crash):
         yield
 
 
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[str, Future]]:
+    """Start ``run(name)`` for each selected test of a module, a few at a time.
+
+    One job on the sample tables leaves most cores idle.
+    """
+    names = [
+        one.callspec.params["name"] for one in request.session.items if one.module is request.module
+    ]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {name: pool.submit(run, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(sql: str, data_dir: Path | str) -> list[dict]:
     """Run DuckDB SQL over the input tables in a folder; a missing table is empty."""
     with duckdb.connect() as database:

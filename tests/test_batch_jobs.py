@@ -1,10 +1,11 @@
 """Every batch job with an exact result, against its SQL on the sample tables."""
 
 import re
+from functools import partial
 
 import pytest
 
-from tests.support import assert_same_rows, plan_of, run_sql
+from tests.support import assert_same_rows, plan_of, run_sql, side_by_side
 from tripline.cli import find_jobs
 from tripline.sql_definitions import job_sql
 
@@ -13,10 +14,20 @@ SQL = job_sql()
 BATCH_JOBS = [name for name in SQL if JOBS[name].__module__.startswith("tripline.plans")]
 
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
-def test_job_matches_its_sql_with_a_plan_that_scales(spark, sample_dir, name):
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir):
+    with side_by_side(request, partial(check_job, spark, sample_dir)) as running:
+        yield running
+
+
+def check_job(spark, sample_dir, name):
     expected = run_sql(SQL[name], sample_dir)
     result = JOBS[name](spark, sample_dir)
     assert expected
     assert_same_rows(result, expected)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_job_matches_its_sql_with_a_plan_that_scales(checks, name):
+    checks[name].result()

@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
@@ -105,12 +106,12 @@ def test_a_job_with_an_interval_runs_all_stages_until_it_is_stopped(spark, tmp_p
 
 def test_a_job_resumes_after_compaction_but_not_without_its_positions(spark, tmp_path):
     options = StreamOptions(str(tmp_path / "out"))
-    for offset in range(4):
+    for offset in range(3):
         add_file(tmp_path, "topic_messages", [message(offset, "any", offset)])
-        job, table = relay(spark, tmp_path, replace(options, compact=True))
+        job, table = relay(spark, tmp_path, replace(options, compact=offset == 1))
         job.run()
-    assert tuples(table.read()) == [(b"0",), (b"1",), (b"2",), (b"3",)]
-    assert any("_compacted" in file for file in table.read().inputFiles())
+    assert tuples(table.read()) == [(b"0",), (b"1",), (b"2",)]
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
     with pytest.raises(ValueError, match="cannot resume"):
         relay(spark, tmp_path, replace(options, checkpoint_dir=str(tmp_path / "new")))[0].run()

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from tests.support import add_file, at, crash_after_writes, event, frame, tuples
+from tests.support import add_file, at, crash_after_commit, event, frame, tuples
 from tripline.operators import graph_algorithms
 from tripline.operators.context import network_context
 from tripline.operators.graph import Graph
@@ -50,7 +50,8 @@ def test_a_stopped_graph_upsert_is_finished_by_the_next_run_and_counts_once(spar
         tmp_path, "graph_nodes", [node(n, "Asset", k, address="host") for n, k in enumerate("ab")]
     )
     add_file(tmp_path, "technique_map", [("scan", "T1"), ("scan", "T1"), ("scan", None)])
-    with crash_after_writes(4), pytest.raises(RuntimeError, match="simulated crash"):
+    crash = crash_after_commit(lambda folder: folder.endswith("event_nodes/load=2"))
+    with crash, pytest.raises(RuntimeError, match="simulated crash"):
         entity_graph_upsert(spark, str(tmp_path), str(tmp_path))
     edges = entity_graph_upsert(spark, str(tmp_path), str(tmp_path))
 

@@ -12,6 +12,7 @@ from tripline.operators import firewall, honeypot, syslog
 from tripline.operators.rejects import accepted
 from tripline.plans.logs import ingest_reject_report, scan_rotated_logs
 from tripline.sources import layouts
+from tripline.sources.log_files import read_log_lines
 from tripline.sources.tables import Table
 from tripline.sources.topic_tables import TopicTable
 from tripline.streaming import ingest
@@ -143,7 +144,7 @@ def test_the_shipper_routes_parsed_fields_and_archives_unparsed_text(spark, tmp_
     assert cut["log"] == "cut {"
     [(_, header)] = published(spark, out, "firewall-paloalto")
     assert header["device"] == "PaloAlto-1" and header["message"] == "hello"
-    [archived] = out.glob("archive/load=0/tag=system.auth/*.json")
+    [archived] = out.glob("archive/load=*/tag=system.auth/*.json")
     assert "no header" in archived.read_text()
 
 
@@ -173,6 +174,16 @@ def test_rotated_files_are_read_plain_and_compressed(spark, tmp_path):
     ]
 
 
+def test_rotated_files_can_be_read_as_a_stream(spark, tmp_path):
+    assert read_log_lines(spark, str(tmp_path)).isEmpty()
+    folder = tmp_path / "feed=cowrie" / "log_date=2025-01-05"
+    folder.mkdir(parents=True)
+    (folder / "cowrie.json").write_text("{}\n")
+    writer = read_log_lines(spark, str(tmp_path), streaming=True).writeStream
+    writer.trigger(availableNow=True).start(format="memory", queryName="lines").awaitTermination()
+    assert tuples(spark.table("lines")) == [("{}", "cowrie", date(2025, 1, 5))]
+
+
 def test_auth_records_fall_back_to_their_time_of_receipt(spark):
     entry = {"_SYSTEMD_UNIT": "ssh.service", "_HOSTNAME": "web2", "MESSAGE": "hi"}
     lines = [

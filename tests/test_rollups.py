@@ -47,6 +47,15 @@ def test_a_rebuild_takes_in_late_events_of_its_month_only(spark, tmp_path):
     ]
 
 
+def test_the_summary_stream_goes_on_after_a_rebuild_of_its_table(spark, tmp_path):
+    options = StreamOptions(str(tmp_path / "out"))
+    add_file(tmp_path, "raw_events", [event(1, 0)])
+    events_summary_stream(spark, str(tmp_path), options)
+    rollups.events_summary_rebuild(spark, str(tmp_path), options.output_dir, "2025-01")
+    add_file(tmp_path, "raw_events", [event(2, 0)])
+    assert tuples(events_summary_stream(spark, str(tmp_path), options), "event_count") == [(2,)]
+
+
 def test_a_rewrite_can_lower_a_maximum_and_empty_an_hour(spark, tmp_path):
     options = StreamOptions(str(tmp_path / "out"))
     first = [write(2, 0, 9), write(3, 3599, 3), write(4, 3600, 5)]

@@ -1,5 +1,6 @@
 """Every continuous job, against its SQL, when its input comes in any order and it crashes."""
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import add_file, assert_same_rows, crash_after_writes, run_sql
+from tests.support import add_file, assert_same_rows, crash_after_commit, run_sql, side_by_side
 from tripline.cli import find_jobs
 from tripline.sql_definitions import job_sql
 from tripline.streaming.job import StreamOptions
@@ -34,18 +35,33 @@ def deliver_half(sample_dir: str, data_dir: Path, half: int) -> None:
         add_file(data_dir, table, rows.take(order[half::2]))
 
 
-@pytest.mark.parametrize("name", STREAM_JOBS)
-def test_job_matches_its_sql_across_late_rows_and_a_crash(spark, sample_dir, tmp_path, name):
-    data_dir = tmp_path / "in"
-    options = StreamOptions(str(tmp_path / "out"), str(tmp_path / "positions"))
+@pytest.fixture(scope="module")
+def checks(request, spark, sample_dir, tmp_path_factory):
+    doomed: set[str] = set()
+    check = partial(check_job, spark, sample_dir, tmp_path_factory.mktemp("streams"), doomed)
+    crashes = crash_after_commit(lambda folder: folder.startswith(tuple(doomed)))
+    with crashes, side_by_side(request, check) as running:
+        yield running
+
+
+def check_job(spark, sample_dir, folder, doomed, name):
+    data_dir, output_dir = folder / name / "in", str(folder / name / "out")
+    run = partial(JOBS[name], spark, str(data_dir), StreamOptions(output_dir))
     add_file(data_dir, "geo_ranges", pq.read_table(f"{sample_dir}/geo_ranges.parquet"))
 
     deliver_half(sample_dir, data_dir, 0)
-    JOBS[name](spark, str(data_dir), options)
+    run()
     deliver_half(sample_dir, data_dir, 1)
-    with crash_after_writes(1), pytest.raises(StreamingQueryException, match="simulated crash"):
-        JOBS[name](spark, str(data_dir), options)
+    doomed.add(output_dir)
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        run()
+    doomed.remove(output_dir)
 
     expected = run_sql(SQL[name], sample_dir)
     assert expected
-    assert_same_rows(JOBS[name](spark, str(data_dir), options), expected)
+    assert_same_rows(run(), expected)
+
+
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_job_matches_its_sql_across_late_rows_and_a_crash(checks, name):
+    checks[name].result()

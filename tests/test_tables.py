@@ -1,7 +1,6 @@
 """The output tables and the shared folder."""
 
 from dataclasses import replace
-from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -12,7 +11,7 @@ from tests.support import at, frame, message, plan_of, tuples
 from tripline.operators.messages import to_messages
 from tripline.session import shared_dir
 from tripline.sources import kafka
-from tripline.sources.tables import KeyedTable, Layout, PartitionedTable, Table
+from tripline.sources.tables import STREAM_STRIDE, KeyedTable, Layout, Table
 from tripline.sources.topic_tables import TopicTable, latest_by_key
 
 LAYOUT = Layout("counts", "name string, total bigint", key=("name",))
@@ -71,38 +70,41 @@ def test_keyed_rows_are_merged_replaced_and_removed(spark, tmp_path, rows):
     assert tuples(table.read_load(2)) == [("a", 5)]
 
 
-def test_compaction_keeps_the_rows_and_the_last_load_and_deletes_nothing(spark, tmp_path, rows):
-    table = KeyedTable(spark, str(tmp_path), LAYOUT)
-    for load, name in enumerate("abac"):
-        table.upsert(rows((name, load)), load)
+def test_compaction_leaves_the_same_rows_in_one_load(spark, tmp_path, rows):
+    table = KeyedTable(spark, str(tmp_path), replace(LAYOUT, partition_by=("name",)))
+    for total, name in enumerate("abac"):
+        table.upsert(rows((name, total)))
+    table.upsert(rows(), replacing=rows(("b", 1)))
+
+    table.compact()
 
-    obsolete = table.compact()
+    assert all("load=6" in file for file in table.read().inputFiles())
+    assert tuples(table.read()) == [("a", 2), ("c", 3)]
 
-    assert [Path(folder).name for folder in obsolete] == ["load=0", "load=1", "load=2"]
-    assert all(Path(folder).exists() for folder in obsolete)
-    assert not any(folder in file for folder in obsolete for file in table.read().inputFiles())
-    assert tuples(table.read()) == [("a", 2), ("b", 1), ("c", 3)]
-    assert tuples(table.read(before=3)) == [("a", 2), ("b", 1)]
-    assert table.compact() == [] and table.next_load() == 4
+
+def test_a_batch_job_never_takes_the_number_of_a_micro_batch(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), LAYOUT)
+    table.append(rows(), STREAM_STRIDE - 1)
+    assert table.append(rows()) == STREAM_STRIDE + 1
 
 
 def test_only_the_written_and_covered_partitions_are_replaced(spark, tmp_path, rows):
-    table = PartitionedTable(spark, str(tmp_path), replace(LAYOUT, partition_by=("name",)))
-    table.replace(rows(("a", 1), ("a", 2), ("b/[x]=*", 1), ("c", 1), ("d{e,f}", 1), (None, 1)))
+    table = Table(spark, str(tmp_path), replace(LAYOUT, partition_by=("name",)))
+    table.replace(rows(("a", 1), ("a", 2), ("b/[x]=*", 1), ("c", 1), ("d{e,f}", 1), ("", 1)))
     table.replace(rows(("a", 3)), covers=lambda stored: stored["name"] == "b/[x]=*")
-    assert tuples(table.read()) == [(None, 1), ("a", 3), ("c", 1), ("d{e,f}", 1)]
+    assert tuples(table.read()) == [("", 1), ("a", 3), ("c", 1), ("d{e,f}", 1)]
 
 
 def test_a_purge_deletes_only_what_the_same_run_wrote(spark, tmp_path, rows):
     layout = replace(LAYOUT, partition_by=("name",))
-    PartitionedTable(spark, str(tmp_path), layout).replace(rows(("a", 1)))
-    table = PartitionedTable(spark, str(tmp_path), layout)
+    Table(spark, str(tmp_path), layout).replace(rows(("a", 1)))
+    table = Table(spark, str(tmp_path), layout)
     table.replace(rows(("a", 2)))
     table.replace(rows(("a", 3)))
 
-    assert table.purge() == [f"{tmp_path}/counts/load=0/name=a"]
+    assert table.purge() == [f"{tmp_path}/counts/load=1/name=a"]
     left = sorted(folder.parent.name for folder in tmp_path.glob("counts/*/name=a"))
-    assert left == ["load=0", "load=2"]
+    assert left == ["load=1", "load=3"]
     assert tuples(table.read()) == [("a", 3)]
 
 

@@ -9,7 +9,7 @@ from tripline.operators.chains import CHAIN_GAP
 from tripline.session import cached, output_root
 from tripline.sources import layouts
 from tripline.sources.inputs import read_table
-from tripline.sources.tables import PartitionedTable
+from tripline.sources.tables import Table
 
 
 def attack_chains(
@@ -18,7 +18,7 @@ def attack_chains(
     """Group each source's events into chains, and store them in place of the earlier table."""
     raw_events = read_table(spark, data_dir, "raw_events")
     techniques = read_table(spark, data_dir, "technique_map")
-    table = PartitionedTable(spark, output_root(spark, output_dir), layouts.ATTACK_CHAINS)
+    table = Table(spark, output_root(spark, output_dir), layouts.ATTACK_CHAINS)
     with cached(chains.build_chains(raw_events, techniques, gap)) as found:
         table.replace(found.repartitionByRange(*table.layout.sort_by))
     return table.read()

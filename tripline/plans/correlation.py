@@ -13,7 +13,7 @@ from tripline.operators.rejects import accepted, split_rejects
 from tripline.session import cached, materialize, output_root
 from tripline.sources import layouts
 from tripline.sources.inputs import read_table
-from tripline.sources.tables import KeyedTable, PartitionedTable, Table
+from tripline.sources.tables import KeyedTable, Table
 
 
 def burst_backfill(
@@ -54,7 +54,7 @@ def triage_training_backfill(
         }
     )
     triaged = triage.triage(events, identity=F.col("event_id"), now=F.col("ingested_at"))
-    training = PartitionedTable(spark, output_root(spark, output_dir), layouts.EVENT_TRAINING)
+    training = Table(spark, output_root(spark, output_dir), layouts.EVENT_TRAINING)
     training.replace(triage.build_training_records(triaged))
     return triage.flatten_verdict(training.read()).select(
         "event.event_id",

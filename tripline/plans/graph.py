@@ -14,7 +14,7 @@ from tripline.plans.defaults import FIRST_LOAD_END
 from tripline.session import cached, output_root
 from tripline.sources import layouts
 from tripline.sources.inputs import read_table
-from tripline.sources.tables import KeyedTable, PartitionedTable, Table
+from tripline.sources.tables import KeyedTable, Table
 
 
 def read_graph(spark: SparkSession, data_dir: str) -> Graph:
@@ -65,8 +65,8 @@ def graph_node_merge(
 def graph_edge_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each reported edge once, and quarantine those with an end that is no node."""
     root = output_root(spark, output_dir)
-    edges = PartitionedTable(spark, root, layouts.GRAPH_EDGES)
-    rejects = PartitionedTable(spark, root, layouts.REJECTED_EDGES)
+    edges = Table(spark, root, layouts.GRAPH_EDGES)
+    rejects = Table(spark, root, layouts.REJECTED_EDGES)
     with cached(graph.check_edges(read_graph(spark, data_dir))) as checked:
         edges.replace(checked.where(F.col("outcome") == "loaded"))
         rejects.replace(checked.where(F.col("outcome") != "loaded"))
@@ -113,7 +113,7 @@ def entity_graph_upsert(
     early = F.col("ingested_at") < first_load_end
     for arrivals in (events.where(early), events.where(~early)):
         recorded.append_new(arrivals)
-    for load in range(edges.next_load(), recorded.next_load()):
+    for load in sorted(set(recorded.loads()) - set(edges.loads())):
         with cached(graph.event_relationships(recorded.read_load(load), targets)) as found:
             nodes.append_new(graph.nodes_named_by(found), load)
             edges.merge(found, graph.merge_relationships, load)

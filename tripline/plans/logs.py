@@ -15,7 +15,7 @@ from tripline.session import materialize, output_root
 from tripline.sources import layouts
 from tripline.sources.inputs import read_table
 from tripline.sources.log_files import LOG_FILE_PATTERN, read_log_lines
-from tripline.sources.tables import PartitionedTable, Table
+from tripline.sources.tables import Table
 
 
 def firewall_syslog_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +83,6 @@ def scan_rotated_logs(
     A rerun replaces the feeds and days that it finds files for.
     """
     lines = tag_file_lines(read_log_lines(spark, log_dir, pattern))
-    table = PartitionedTable(spark, output_root(spark, output_dir), layouts.FILE_LINES)
+    table = Table(spark, output_root(spark, output_dir), layouts.FILE_LINES)
     table.replace(lines)
     return count_file_lines(table.read())

@@ -17,7 +17,7 @@ from tripline.plans import defaults
 from tripline.session import materialize, output_root
 from tripline.sources import layouts
 from tripline.sources.inputs import read_table
-from tripline.sources.tables import KeyedTable, PartitionedTable
+from tripline.sources.tables import KeyedTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -31,13 +31,14 @@ def events_summary_rebuild(
 ) -> DataFrame:
     """Close a month, given as ``yyyy-MM``, by rebuilding its part of the stored summary.
 
-    Other months stay as they are. A missing summary is first made from the events that arrived
-    before ``summarised_until``. Returns the stored summary by day and feed.
+    Other months stay as they are. The summary may be that of ``events_summary_stream``, if that
+    has caught up and is stopped. A missing one is first made from the events that arrived before
+    ``summarised_until``. Returns the stored summary by day and feed.
     """
     start = datetime.strptime(month, "%Y-%m").replace(tzinfo=timezone.utc)
     end = (start + 31 * DAY).replace(day=1)
     raw_events = read_table(spark, data_dir, "raw_events")
-    summary = PartitionedTable(spark, output_root(spark, output_dir), layouts.MONTHLY_SUMMARY)
+    summary = KeyedTable(spark, output_root(spark, output_dir), layouts.EVENTS_SUMMARY)
     if summary.is_new():
         summary.replace(summarize_events(raw_events.where(F.col("ingested_at") < summarised_until)))
     in_month = raw_events.where((F.col("event_time") >= start) & (F.col("event_time") < end))
@@ -101,7 +102,7 @@ def rollup_late_repair(
     )
 
 
-def expire_writes(store: PartitionedTable, as_of: datetime) -> None:
+def expire_writes(store: Table, as_of: datetime) -> None:
     """Take the writes that are past their tier's retention out of a store by tier and day.
 
     Days before the limit are emptied without being read; only a day that the limit cuts through
@@ -130,7 +131,7 @@ def retention_expiry(
     writes = read_table(spark, data_dir, "measurement_points").withColumn(
         "point_date", F.to_date("point_time")
     )
-    store = PartitionedTable(spark, output_root(spark, output_dir), layouts.TIERED_WRITES)
+    store = Table(spark, output_root(spark, output_dir), layouts.TIERED_WRITES)
     store.replace(writes.hint("rebalance", "tier", "point_date"))
     expire_writes(store, as_of)
     kept = store.read().withColumn("kept_time", F.col("point_time"))
@@ -158,6 +159,6 @@ def compliance_report(
         read_table(spark, data_dir, "graph_nodes"),
         as_of,
     )
-    reports = PartitionedTable(spark, output_root(spark, output_dir), layouts.COMPLIANCE_REPORTS)
+    reports = Table(spark, output_root(spark, output_dir), layouts.COMPLIANCE_REPORTS)
     reports.replace(findings)
     return reports.read()

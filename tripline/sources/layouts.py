@@ -146,7 +146,6 @@ EVENTS_SUMMARY = Layout(
     partition_by=("month",),
     sort_by=("event_date", "event_hour", "source_type", "event_type"),
 )
-MONTHLY_SUMMARY = replace(EVENTS_SUMMARY, name="monthly_summary")
 POINTS = Layout(
     "points",
     """tier string, measurement string, point_time timestamp, collector string,

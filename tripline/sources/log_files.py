@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripline.session import configure
+from tripline.sources.files import SharedPath
+from tripline.sources.inputs import empty_table
 
 # Matches auth.log, auth.log.1, auth.log.2.gz, cowrie.json.2025-01-05 and the like.
 LOG_FILE_PATTERN = "*.{log,json,txt}*"
@@ -16,10 +18,10 @@ def read_log_lines(
     Compressed files are recognised by their suffix. A stream reads each file once, so a file
     must be complete when it appears.
     """
-    configure(spark)
-    reader = spark.readStream if streaming else spark.read
-    return (
-        reader.schema("value string, feed string, log_date date")
-        .text(log_dir, lineSep="\n", pathGlobFilter=pattern)
-        .withColumnRenamed("value", "line_text")
-    )
+    columns = "value string, feed string, log_date date"
+    if streaming or SharedPath(spark, log_dir).find("feed=*"):
+        reader = configure(spark).readStream if streaming else configure(spark).read
+        lines = reader.schema(columns).text(log_dir, lineSep="\n", pathGlobFilter=pattern)
+    else:
+        lines = empty_table(spark, columns)
+    return lines.selectExpr("value AS line_text", "coalesce(feed, '') AS feed", "log_date")

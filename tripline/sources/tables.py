@@ -3,20 +3,14 @@
 A table is a folder of numbered loads, ``<table>/load=7/...``. Spark writes a load to a hidden
 folder, which is then renamed, so a load is there entirely or not at all. A stream numbers its
 loads by micro-batch, and a replayed batch finds its load present and skips it. Nothing is ever
-overwritten. A table has one writer at a time, on a file system with atomic renames.
-
-The three classes differ in what a later load means for the earlier ones:
-
-* ``Table``: it adds rows.
-* ``KeyedTable``: it replaces the rows with the same key.
-* ``PartitionedTable``: it replaces the partitions that it holds.
+overwritten: a later load hides what it replaces. A table has one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
-from itertools import groupby
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,10 +23,16 @@ from tripline.session import cached, configure, settings
 from tripline.sources.files import SharedPath
 from tripline.sources.inputs import empty_table
 
+# Micro-batches take the multiples of this as load numbers, and batch jobs the numbers between.
+# So a batch job can repair a stopped stream's table, and the stream can go on afterwards.
+STREAM_STRIDE = 1000
+
 # Unlike Spark's default, this encoding has the statistics that let time filters skip files.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _FORMAT_OPTIONS = {"parquet": {}, "json": WRITE_OPTIONS}
-_COMPACTED = "_compacted"
+_REPLACES = "_REPLACES"
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class Layout:
     """What a table holds and how its files are arranged.
 
     ``time`` names a column on which rows with equal ``key`` always agree. Looking for stored
-    keys then only reads the files around the times in question.
+    keys then only reads the files around the times in question. Partition values are never null.
     """
 
     name: str
@@ -52,66 +52,27 @@ class Layout:
     format: str = "parquet"
 
 
-class _LoadFolders:
-    """The numbered folders that a table consists of."""
+class Table:
+    """A table whose loads add rows or replace partitions."""
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout):
         self.spark = configure(spark)
         self.layout = layout
         self.path = SharedPath(spark, f"{root}/{layout.name}")
         self.schema = StructType.fromDDL(layout.columns)
-        self._declared_columns = [
-            f"CAST({column.name} AS {column.dataType.simpleString()})" for column in self.schema
-        ]
+        self._own_loads: set[int] = set()
+
+    def loads(self) -> list[int]:
+        """The numbers of the stored loads in ascending order."""
+        return sorted(map(_load_number, self.path.find("load=*")))
 
     def is_new(self, before: int | None = None) -> bool:
         """Whether the table has no load at all, or none before the given one."""
-        return not self._folders(before)
-
-    def next_load(self) -> int:
-        """The number that follows the stored loads."""
-        return max(map(_load_number, self._folders()), default=-1) + 1
-
-    def _folders(self, before: int | None = None) -> list[str]:
-        """The folders to read, oldest first: the latest compacted one and the loads after it."""
-
-        def listed(pattern: str) -> list[str]:
-            folders = sorted(self.path.find(pattern), key=_load_number)
-            return [name for name in folders if before is None or _load_number(name) < before]
-
-        base = listed(f"{_COMPACTED}/load=*")[-1:]
-        covered = max(map(_load_number, base), default=-1)
-        return base + [name for name in listed("load=*") if _load_number(name) > covered]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        columns = f"{self.layout.columns}, load bigint"
-        scans = [
-            self.spark.read.schema(columns)
-            .option("basePath", f"{self.path}/{parent}")
-            .load([f"{self.path}/{folder}" for folder in group], self.layout.format)
-            .selectExpr(*self.schema.names, "load")
-            for parent, group in groupby(folders, key=lambda name: name.partition("load=")[0])
-        ]
-        return union_feeds(*scans) if scans else empty_table(self.spark, columns)
-
-    def _stage(self, rows: DataFrame) -> SharedPath:
-        layout = self.layout
-        rows = rows.selectExpr(*self._declared_columns)
-        if layout.sort_by:
-            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-        folder = self.path / f"_staging/{uuid.uuid4().hex}"
-        writer = rows.write.partitionBy(*layout.partition_by)
-        with settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer.save(str(folder), layout.format, **_FORMAT_OPTIONS[layout.format])
-        return folder
-
-
-class Table(_LoadFolders):
-    """A table whose loads add up."""
+        return not any(before is None or load < before for load in self.loads())
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's rows, now or as they were before a load. A missing table has none."""
-        return self._scan(self._folders(before)).drop("load")
+        return self._scan(self._current_folders(before)).drop("load")
 
     def read_near(
         self, rows: DataFrame, before: int | None = None, margin: timedelta = timedelta(0)
@@ -129,9 +90,9 @@ class Table(_LoadFolders):
     def append(self, rows: DataFrame, load: int | None = None) -> int:
         """Store the rows as the given load unless it is present, or as the next; return which."""
         if load is None:
-            load = self.next_load()
+            load = self._next_load()
         if not (self.path / f"load={load}").exists():
-            self._stage(rows).rename(self.path / f"load={load}")
+            self._commit(self._stage(rows, load), load)
         return load
 
     def append_new(self, rows: DataFrame, load: int | None = None) -> DataFrame:
@@ -150,18 +111,98 @@ class Table(_LoadFolders):
             unseen = not_matching(rows, self.read_near(rows, load), self.layout.key)
             return self.read_load(self.append(unseen, load))
 
-    def compact(self) -> list[str]:
-        """Fold all loads but the last, which a stream may replay, into one that reads faster.
+    def replace(
+        self, rows: DataFrame, covers: Callable[[Mapping[str, str]], bool] | None = None
+    ) -> None:
+        """Replace the partitions that ``rows`` fall into, or without partitions the whole table.
 
-        Returns the folders that are no longer read, for the table's owner to delete.
+        ``covers`` is given each stored partition's values. Those it picks are replaced even if
+        no row falls into them, and so become empty.
         """
-        *folded, last = self._folders() or [None]
-        if len(folded) < 2:
-            return []
-        staged = self._stage(self.read(before=_load_number(last)))
-        (self.path / _COMPACTED).make_folder()
-        staged.rename(self.path / f"{_COMPACTED}/load={_load_number(folded[-1])}")
-        return [f"{self.path}/{folder}" for folder in folded]
+        load = self._next_load()
+        staged = self._stage(rows, load)
+        (staged / _REPLACES).make_folder()
+        for partition in set(map(_partition, self._all_folders())):
+            if partition and covers and covers(_partition_values(partition)):
+                (staged / partition).make_folder()
+        self._commit(staged, load)
+
+    def compact(self) -> None:
+        """Rewrite the table as one load, which reads faster than many small ones."""
+        if len(self.loads()) > 1:
+            self.replace(self.read(), covers=lambda partition: True)
+
+    def purge(self) -> list[str]:
+        """Delete the replaced folders that this object wrote itself.
+
+        Those of earlier runs are no longer read either. They are logged and returned, for the
+        table's owner to delete.
+        """
+        left = []
+        for folder in sorted(set(self._all_folders()) - set(self._current_folders())):
+            if _load_number(folder) in self._own_loads:
+                (self.path / folder).delete()
+            else:
+                left.append(f"{self.path}/{folder}")
+                log.warning("No longer read, and safe to delete: %s", left[-1])
+        return left
+
+    def _next_load(self) -> int:
+        following = max(self.loads(), default=0) + 1
+        return following if following % STREAM_STRIDE else following + 1
+
+    def _all_folders(self) -> list[str]:
+        """One folder per load and partition, oldest first."""
+        pattern = "/".join(f"{column}=*" for column in ("load", *self.layout.partition_by))
+        return sorted(self.path.find(pattern), key=_load_number)
+
+    def _current_folders(self, before: int | None = None) -> list[str]:
+        """Each partition's folders from the last load that replaced it on."""
+        folders = [
+            one for one in self._all_folders() if before is None or _load_number(one) < before
+        ]
+        replacing = set(map(_load_number, self.path.find(f"load=*/{_REPLACES}")))
+        since = {
+            _partition(one): load for one in folders if (load := _load_number(one)) in replacing
+        }
+        return [one for one in folders if _load_number(one) >= since.get(_partition(one), 0)]
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        columns = f"{self.layout.columns}, load bigint"
+        if not folders:
+            return empty_table(self.spark, columns)
+        # A folder's name cannot hold an empty text, so Spark reads such a value back as null.
+        restored = {
+            name: f"coalesce({name}, '') AS {name}"
+            for name in self.layout.partition_by
+            if self.schema[name].dataType.typeName() == "string"
+        }
+        return (
+            self.spark.read.schema(columns)
+            .option("basePath", str(self.path))
+            .load([f"{self.path}/{folder}" for folder in folders], self.layout.format)
+            .selectExpr(*[restored.get(name, name) for name in self.schema.names], "load")
+        )
+
+    def _complete(self, rows: DataFrame, load: int) -> DataFrame:
+        """Add any columns that the table fills in itself."""
+        return rows
+
+    def _stage(self, rows: DataFrame, load: int) -> SharedPath:
+        layout = self.layout
+        declared = [f"CAST({one.name} AS {one.dataType.simpleString()})" for one in self.schema]
+        rows = self._complete(rows, load).selectExpr(*declared)
+        if layout.sort_by:
+            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
+        folder = self.path / f"_staging/{uuid.uuid4().hex}"
+        writer = rows.write.partitionBy(*layout.partition_by)
+        with settings(rows.sparkSession, _WRITE_SETTINGS):
+            writer.save(str(folder), layout.format, **_FORMAT_OPTIONS[layout.format])
+        return folder
+
+    def _commit(self, staged: SharedPath, load: int) -> None:
+        staged.rename(self.path / f"load={load}")
+        self._own_loads.add(load)
 
 
 class KeyedTable(Table):
@@ -174,19 +215,21 @@ class KeyedTable(Table):
         """The current rows, now or as they were before a load.
 
         ``lasting`` is a filter that a row, once it passes, also passes in all later versions. It
-        is applied to the files; otherwise only filters on the key are.
+        is applied to the files; otherwise only filters on the key and the partitions are.
         """
-        folders = self._folders(before)
+        folders = self._current_folders(before)
         rows = self._scan(folders)
         if lasting is not None:
             rows = rows.where(lasting)
-        if len(folders) > 1:
-            newest_first = Window.partitionBy(*self.layout.key).orderBy(F.desc("load"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.where(~F.col("removed")).drop("load", "removed", "_age")
+        if len(folders) > len(set(map(_partition, folders))):
+            versions = Window.partitionBy(*self.layout.key, *self.layout.partition_by)
+            age = F.row_number().over(versions.orderBy(F.desc("load")))
+            rows = rows.withColumn("_age", age).where("_age = 1")
+        return rows.where("NOT removed").drop("load", "removed", "_age")
 
     def read_load(self, load: int) -> DataFrame:
-        return super().read_load(load).where(~F.col("removed")).drop("removed")
+        """The rows that one load made current."""
+        return super().read_load(load).where("NOT removed").drop("removed")
 
     def upsert(
         self, rows: DataFrame, load: int | None = None, replacing: DataFrame | None = None
@@ -217,70 +260,18 @@ class KeyedTable(Table):
             stored = matching(self.read_near(rows, load), rows, self.layout.key)
             self.upsert(combine(rows.unionByName(stored)), load)
 
-    def _stage(self, rows: DataFrame) -> SharedPath:
-        if "removed" not in rows.columns:
-            rows = rows.withColumn("removed", F.lit(False))
-        return super()._stage(rows)
-
+    def _complete(self, rows: DataFrame, load: int) -> DataFrame:
+        return rows if "removed" in rows.columns else rows.withColumn("removed", F.lit(False))
 
-class PartitionedTable(_LoadFolders):
-    """A table in which each partition comes from the latest load that holds it.
-
-    Without partition columns, each load replaces the whole table.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, layout: Layout):
-        super().__init__(spark, root, layout)
-        self._own_loads: set[int] = set()
 
-    def read(self) -> DataFrame:
-        """The table's rows. A missing table has none."""
-        return self._scan([versions[-1] for versions in self._versions().values()]).drop("load")
-
-    def replace(
-        self, rows: DataFrame, covers: Callable[[Mapping[str, str]], bool] | None = None
-    ) -> None:
-        """Replace the partitions that ``rows`` fall into, all at once, and leave the others.
-
-        ``covers`` is given each stored partition's values. Those it picks are replaced even if
-        no row falls into them, and so become empty.
-        """
-        staged = self._stage(rows)
-        for partition in self._versions():
-            if covers and covers(_partition_values(partition)):
-                (staged / partition).make_folder()
-        load = self.next_load()
-        staged.rename(self.path / f"load={load}")
-        self._own_loads.add(load)
+def _load_number(folder: str) -> int:
+    return int(folder.partition("/")[0].removeprefix("load="))
 
-    def purge(self) -> list[str]:
-        """Delete the replaced partitions that this object wrote itself.
 
-        Those of earlier runs are no longer read either. Their folders are returned for the
-        table's owner to delete.
-        """
-        left = []
-        for versions in self._versions().values():
-            for folder in versions[:-1]:
-                if _load_number(folder) in self._own_loads:
-                    (self.path / folder).delete()
-                else:
-                    left.append(f"{self.path}/{folder}")
-        return left
-
-    def _versions(self) -> dict[str, list[str]]:
-        """Each partition's folders, oldest first."""
-        pattern = "/".join(f"{column}=*" for column in ("load", *self.layout.partition_by))
-        versions: dict[str, list[str]] = {}
-        for folder in sorted(self.path.find(pattern), key=_load_number):
-            versions.setdefault(folder.partition("/")[2], []).append(folder)
-        return versions
+def _partition(folder: str) -> str:
+    return folder.partition("/")[2]
 
 
-def _partition_values(folder: str) -> dict[str, str]:
-    pairs = (level.split("=", 1) for level in folder.split("/"))
+def _partition_values(partition: str) -> dict[str, str]:
+    pairs = (level.split("=", 1) for level in partition.split("/"))
     return {column: unquote(value) for column, value in pairs}
-
-
-def _load_number(folder: str) -> int:
-    return int(folder.partition("load=")[2].partition("/")[0])

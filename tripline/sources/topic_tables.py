@@ -7,8 +7,8 @@ from tripline.functions.json_fields import WRITE_OPTIONS
 from tripline.sources.inputs import SCHEMAS
 from tripline.sources.tables import Layout, Table
 
-# A task's row numbers fit in this many bits; the load's number goes above them.
-_ROW_BITS = 33
+# An offset is the load's number followed by this many bits that number its messages.
+_ROW_BITS = 28
 
 
 class TopicTable(Table):
@@ -21,22 +21,20 @@ class TopicTable(Table):
         super().__init__(spark, root, layout)
         self.topic = topic
 
-    def append(self, rows: DataFrame, load: int | None = None) -> int:
-        """Publish the messages. Each task is a partition, whose offsets grow from load to load."""
-        if load is None:
-            load = self.next_load()
-        row_number = F.monotonically_increasing_id() % 2**_ROW_BITS
-        placed = {
-            "topic": F.lit(self.topic),
-            "partition_no": F.spark_partition_id(),
-            "msg_offset": row_number + (load << _ROW_BITS),
-        }
-        return super().append(rows.withColumns(placed), load)
-
     def stream(self) -> DataFrame:
         """The topic's messages as a stream, for the next stage of a job."""
         return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/load=*")
 
+    def _complete(self, rows: DataFrame, load: int) -> DataFrame:
+        """Give each message its own partition and offset. Offsets grow from load to load."""
+        number = F.monotonically_increasing_id()
+        placed = {
+            "topic": F.lit(self.topic),
+            "partition_no": F.shiftright(number, _ROW_BITS),
+            "msg_offset": number % 2**_ROW_BITS + (load << _ROW_BITS),
+        }
+        return rows.withColumns(placed)
+
 
 def latest_by_key(messages: DataFrame) -> DataFrame:
     """The current value of each key, for a topic on which a later message corrects an earlier."""

@@ -6,25 +6,23 @@ only the stored rows near its own, and replaces the results that they change. Ev
 numbered by its batch, so a batch that is replayed after a failure is not written twice.
 """
 
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripline.session import output_root
 from tripline.sources.files import SharedPath
 from tripline.sources.inputs import stream_table
-from tripline.sources.tables import KeyedTable, Layout, Table
+from tripline.sources.tables import STREAM_STRIDE, KeyedTable, Layout, Table
 from tripline.sources.topic_tables import TopicTable
 
+# Writes one micro-batch as the load of the given number.
 BatchWriter = Callable[[DataFrame, int], object]
 
 _POLL_SECONDS = 1
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -34,7 +32,7 @@ class StreamOptions:
     ``checkpoint_dir`` holds the positions to resume from, by default inside the output folder.
     With an ``interval`` such as ``"5 seconds"`` the job runs until it is stopped; without one it
     processes what has arrived and returns. ``files_per_batch`` bounds a micro-batch.
-    ``compact`` folds the small loads of earlier runs together before the job starts.
+    ``compact`` rewrites each of the job's tables as one load once it has caught up.
     """
 
     output_dir: str | None = None
@@ -87,39 +85,38 @@ class StreamJob:
     def run(self) -> None:
         """Catch up stage by stage, or with an interval run all stages until one of them ends."""
         self._check_output_is_ours()
-        if self._options.compact:
-            self._compact()
+        interval, compact = self._options.interval, self._options.compact
+        if compact or not interval:
+            for name in self._stages:
+                self._run_together([name], availableNow=True)
+        if compact:
+            # Only now is no batch left that would be replayed from the separate loads.
+            for table in self._tables:
+                table.compact()
+                table.purge()
+        if interval:
+            self._run_together(self._stages, processingTime=interval)
+
+    def _run_together(self, names: Iterable[str], **trigger: str | bool) -> None:
         running: list[StreamingQuery] = []
         try:
-            for name in self._stages:
-                running.append(self._start(name))
-                if not self._options.interval:
-                    running[-1].awaitTermination()
+            for name in names:
+                running.append(self._writer(name).trigger(**trigger).start())
             while not any(query.awaitTermination(_POLL_SECONDS) for query in running):
                 continue
         finally:
             for query in running:
                 query.stop()
 
-    def _start(self, name: str) -> StreamingQuery:
+    def _writer(self, name: str) -> DataStreamWriter:
         stream, write_batch = self._stages[name]
 
-        def claim_and_write(batch: DataFrame, load: int) -> None:
+        def claim_and_write(batch: DataFrame, batch_id: int) -> None:
             (self._writers / name).make_folder()
-            write_batch(batch, load)
-
-        interval = self._options.interval
-        return (
-            stream.writeStream.foreachBatch(claim_and_write)
-            .option("checkpointLocation", str(self._checkpoints / name))
-            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-            .start()
-        )
-
-    def _compact(self) -> None:
-        for table in self._tables:
-            for folder in table.compact():
-                log.warning("No longer read, and safe to delete: %s", folder)
+            write_batch(batch, (batch_id + 1) * STREAM_STRIDE)
+
+        writer = stream.writeStream.foreachBatch(claim_and_write)
+        return writer.option("checkpointLocation", str(self._checkpoints / name))
 
     def _check_output_is_ours(self) -> None:
         """Refuse to number batches from 0 again, which would skip them as already written."""
