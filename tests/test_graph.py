@@ -62,7 +62,8 @@ def test_a_stopped_graph_upsert_is_finished_by_the_next_run_and_counts_once(spar
         ("USED", "T1", 1),
     ]
     added = Table(spark, str(tmp_path), layouts.EVENT_NODES).read()
-    assert tuples(added) == [("Attack", "T1"), ("IP", "1.1.1.1"), ("User", "root")]
+    submitted = [("Asset", "a"), ("Asset", "b")]
+    assert tuples(added) == [*submitted, ("Attack", "T1"), ("IP", "1.1.1.1"), ("User", "root")]
 
 
 def test_the_narrowest_subnet_inherits_no_firewall(spark):

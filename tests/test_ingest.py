@@ -16,6 +16,7 @@ from tripline.sources.log_files import read_log_lines
 from tripline.sources.tables import Table
 from tripline.sources.topic_tables import TopicTable
 from tripline.streaming import ingest
+from tripline.streaming.indexing import firewall_index_end_to_end
 from tripline.streaming.job import StreamOptions
 
 HEADER = "Jan  5 01:02:03 PaloAlto-1 TRAFFIC: "
@@ -125,6 +126,21 @@ def test_firewall_ingest_quarantines_only_the_vendors_own_payloads(spark, tmp_pa
     assert tuples(quarantine, "record_id", "reject_reason") == [(1, "no_match")]
 
 
+def test_events_with_a_bad_address_or_an_oversized_port_are_refused_by_the_index(spark, tmp_path):
+    changes = [
+        ("=22", "=23"), ("=22", "=2147483648"), ("=40000", "=" + "9" * 20), ("=10.", "=999.")
+    ]
+    add_file(tmp_path, "syslog_payloads", payloads([TRAFFIC.replace(*one) for one in changes]))
+    out = str(tmp_path / "out")
+    counts = firewall_index_end_to_end(spark, str(tmp_path), StreamOptions(out))
+    assert tuples(counts) == [("firewall-paloalto-2025.01", "medium", 1, 3, at(0))]
+    assert tuples(Table(spark, out, layouts.REJECTED_MESSAGES).read(), "reject_reason") == [
+        ("bad_destination_ip",),
+        ("bad_destination_port",),
+        ("bad_source_port",),
+    ]
+
+
 def test_the_shipper_routes_parsed_fields_and_archives_unparsed_text(spark, tmp_path):
     lines = [
         line(1, {"src_ip": "1.1.1.1", "source_type": "decoy"}, 1, "dionaea"),

@@ -87,7 +87,7 @@ def alert_states(values: DataFrame, threshold: float, hold: timedelta) -> DataFr
 
 def raise_alerts(values: DataFrame, rule: AlertRule) -> DataFrame:
     """One alert per series and tick of ``rule_values`` at which the rule's condition holds."""
-    description = F.format_string("%.2f %s", F.round("alert_value", 6), F.lit(rule.unit))
+    description = F.format_string("%.6f %s", F.round("alert_value", 6), F.lit(rule.unit))
     return alert_states(values, rule.threshold, rule.hold).select(
         "series",
         "tick",

@@ -12,7 +12,7 @@ from tripline.functions.times import HOUR, month_of
 from tripline.functions.values import mapped
 from tripline.operators.events import distinct_events
 from tripline.operators.graph import first_submissions
-from tripline.operators.joins import lookup_side, union_feeds
+from tripline.operators.joins import lookup_side, union_rows
 from tripline.operators.points import retention_cutoffs
 
 # Each control, with the share of the checked records that must meet it.
@@ -44,7 +44,7 @@ def assess_controls(
     by tier. The asset inventory, by criticality, counts in the month of ``as_of``.
     """
     assets = first_submissions(submissions, "Asset", "hostname", "address", "criticality")
-    tallies = union_feeds(
+    tallies = union_rows(
         _event_controls(raw_events, assets),
         _asset_controls(assets, as_of),
         _retention_controls(writes, as_of),

@@ -39,6 +39,11 @@ def _checked(read: Callable[[Column], Column], column: str | None = None) -> Fie
     return FieldType("verbatim", convert)
 
 
+def _required_int(name: str) -> Typed:
+    value = json.as_int(field(name))
+    return Typed({name: value}, fails=value.isNull())
+
+
 def _location(name: str) -> Typed:
     latitude = json.as_number(json.member_text(field(name), "latitude"))
     longitude = json.as_number(json.member_text(field(name), "longitude"))
@@ -63,6 +68,7 @@ TEXT = FieldType("texts", lambda name: Typed({name: field(name)}))
 TIME = _checked(iso_time, "event_time")
 ADDRESS = _checked(json.as_address)
 INT = _checked(json.as_int)
+REQUIRED_INT = FieldType("verbatim", _required_int)
 LONG = _checked(json.as_long)
 NUMBER = _checked(json.as_number)
 LOCATION = FieldType("variants", _location)
@@ -126,6 +132,12 @@ SIEM = Template(
 )
 TEMPLATES = (HONEYPOT, FIREWALL, SIEM)
 
+# An event parsed from a datagram always had both ports. A null one was too large to be read.
+PARSED_FIREWALL = Template(
+    (topics.PALOALTO,),
+    {**FIREWALL.types, "source_port": REQUIRED_INT, "destination_port": REQUIRED_INT},
+)
+
 
 def _merged_types(templates: Sequence[Template]) -> dict[str, FieldType]:
     """All templates' fields. One that several list has the same type and order in each."""
@@ -143,8 +155,8 @@ def template_fields(templates: Sequence[Template], *more_variants: str) -> Field
 def typed_columns(templates: Sequence[Template]) -> list[Column]:
     """The typed columns of ``doc``, then ``bad_field``: the first field that does not fit.
 
-    An absent or null field always fits, and so does anything in a text field. A field that the
-    document's own template does not list is null.
+    An absent or null field fits unless it is required, and anything fits a text field. A field
+    that the document's own template does not list is null.
     """
     values, failures = [], []
     for name, kind in _merged_types(templates).items():

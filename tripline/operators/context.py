@@ -12,7 +12,7 @@ from tripline.operators import timeline
 from tripline.operators.enrichment import enrich_reputation
 from tripline.operators.events import distinct_events, timed_by_source
 from tripline.operators.graph import Graph
-from tripline.operators.joins import lookup_side, union_feeds
+from tripline.operators.joins import lookup_side, union_rows
 from tripline.operators.ranges import RangeLookup
 
 READING_MAX_AGE = timedelta(minutes=5)
@@ -114,7 +114,7 @@ def system_metrics(
     aimed = raw_events.where(F.col("event_time").isNotNull()).join(
         monitored, "destination_ip", "left_semi"
     )
-    rows = union_feeds(distinct_events(aimed, "destination_ip", "event_time"), readings.distinct())
+    rows = union_rows(distinct_events(aimed, "destination_ip", "event_time"), readings.distinct())
     trail = timeline.Trail(["destination_ip"], "event_time", max_age, closed="end")
     measures = {"latest": timeline.greatest(F.col("snapshot"))}
     return timeline.trailing_aggregates(rows, F.col("snapshot").isNull(), trail, measures).select(

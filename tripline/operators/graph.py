@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripline.functions.severity import is_severe
 from tripline.functions.values import mapped
 from tripline.operators.events import distinct_events
-from tripline.operators.joins import lookup_side, union_feeds
+from tripline.operators.joins import lookup_side, union_rows
 
 # The labels whose keys must be unique.
 UNIQUE_LABELS = ("IP", "Asset")
@@ -128,7 +128,7 @@ def lookup_nodes(submissions: DataFrame, wanted: Mapping[str, DataFrame]) -> Dat
         matches = distinct_values.join(nodes, "lookup_value", "left")
         return matches.select(F.lit(label).alias("node_label"), "*")
 
-    return union_feeds(*[found(label, values) for label, values in wanted.items()])
+    return union_rows(*[found(label, values) for label, values in wanted.items()])
 
 
 def resolve_topology(graph: Graph) -> DataFrame:

@@ -10,7 +10,7 @@ from math import log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripline.operators.joins import union_feeds
+from tripline.operators.joins import union_rows
 from tripline.session import scratch_table
 
 STEPS_PER_PASS = 6
@@ -28,7 +28,7 @@ def shortest_hops(starts: DataFrame, links: DataFrame) -> DataFrame:
     links = scratch_table(links)
     levels = [scratch_table(starts.selectExpr("key", "0 AS hops", "key AS origin"))]
     for hops in count(1):
-        frontier, reached = levels[-1], union_feeds(*levels)
+        frontier, reached = levels[-1], union_rows(*levels)
         if frontier.isEmpty():
             return reached
         if len(levels) == _MAX_LEVELS_APART:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripline.functions.json_fields import with_fields
 from tripline.functions.text import matches_wildcard
 from tripline.operators.conform import TEMPLATES, Template, template_fields, typed_columns
-from tripline.operators.joins import union_feeds
+from tripline.operators.joins import union_rows
 from tripline.operators.messages import MESSAGE_ID, message_key, parse_messages
 
 _REFUSAL_PREFIX = "bad_"
@@ -77,7 +77,7 @@ def latest_documents(indexed: DataFrame, patterns: Sequence[str]) -> DataFrame:
         F.explode(F.lit(list(patterns))).alias("index_pattern"), F.lit(0).alias("hits")
     )
     return (
-        union_feeds(per_index, without_hits)
+        union_rows(per_index, without_hits)
         .groupBy("index_pattern")
         .agg(F.sum("hits").alias("total_hits"), F.min("newest").alias("newest"))
         .select("index_pattern", "total_hits", "newest.found.*")

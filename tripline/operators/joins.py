@@ -18,9 +18,9 @@ _HASH_ENTRY_BYTES = 32
 _MAX_TIME_RANGES = 32
 
 
-def union_feeds(*feeds: DataFrame) -> DataFrame:
-    """All rows of all feeds. A column that a feed lacks is null for its rows."""
-    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), feeds)
+def union_rows(*tables: DataFrame) -> DataFrame:
+    """All rows of all tables, matched by column name. A column that one lacks is null there."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)
 
 
 def lookup_side(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:

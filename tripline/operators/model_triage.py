@@ -18,7 +18,7 @@ from tripline.functions.severity import is_severe, severity_rank, threat_level
 from tripline.functions.times import HOUR
 from tripline.operators import timeline
 from tripline.operators.enrichment import builtin_reputation
-from tripline.operators.joins import lookup_side, union_feeds
+from tripline.operators.joins import lookup_side, union_rows
 from tripline.operators.parsing import Fields, with_json_object
 from tripline.operators.triage import classify_threat
 from tripline.session import materialize
@@ -45,7 +45,7 @@ def with_prompts(events: DataFrame) -> DataFrame:
     }
     described = events.withColumn("status", F.get_json_object("event", "$.overall_status"))
     described = materialize(described.drop("event", "msg_key", "msg_value"))
-    in_context = union_feeds(
+    in_context = union_rows(
         timeline.trailing_aggregates(described.where(has_source), F.lit(True), trail, measures),
         described.where(~has_source),
     )

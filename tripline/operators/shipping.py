@@ -10,7 +10,7 @@ from tripline.functions.json_fields import as_text, to_json, with_fields
 from tripline.functions.times import iso_time
 from tripline.functions.values import mapped
 from tripline.operators.honeypot import parse_json_logs
-from tripline.operators.joins import union_feeds
+from tripline.operators.joins import union_rows
 from tripline.operators.messages import field
 from tripline.operators.parsing import Fields
 from tripline.operators.syslog import auth_feed, parse_firewall_headers
@@ -71,7 +71,7 @@ def ship_records(log_lines: DataFrame, payloads: DataFrame) -> DataFrame:
         }
     )
     return route_by_tag(
-        union_feeds(
+        union_rows(
             _honeypot_records(lines),
             _syslog_records(auth_feed(lines)),
             _syslog_records(parse_firewall_headers(datagrams)),

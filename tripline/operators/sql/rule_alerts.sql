@@ -17,5 +17,5 @@ WITH rules(alert_name, metric, wanted, seconds, divisor, threshold, hold, alert_
 SELECT series, tick, alert_name, alert_severity, alert_value,
        if(epoch(tick) - epoch(active_at) >= hold, 'firing', 'pending') AS alert_state,
        active_at, summary,
-       alert_value::DECIMAL(38, 6)::DECIMAL(38, 2) || ' ' || unit AS description
+       printf('%.6f %s', round(alert_value, 6), unit) AS description
 FROM timed

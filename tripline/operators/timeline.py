@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.times import HOUR, floor_to, micros
-from tripline.operators.joins import union_feeds
+from tripline.operators.joins import union_rows
 
 # A longer trailing span is cut into slices of at most this length.
 MAX_SLICE = timedelta(minutes=10)
@@ -86,7 +86,7 @@ def trailing_aggregates(
         .withColumn("_slice", floor_to(F.col("_at"), width))
     )
     if width < span:
-        placed = union_feeds(placed, _whole_slices(marked, keys, measures, span, width))
+        placed = union_rows(placed, _whole_slices(marked, keys, measures, span, width))
 
     in_slice, edge = Window.partitionBy("_slice", *keys), Window.unboundedPreceding
     forward = in_slice.orderBy("_at")
@@ -166,7 +166,7 @@ def trailing_distinct(rows: DataFrame, facts: DataFrame, trail: Trail, value: st
     )
     so_far = Window.partitionBy("_slice", *keys).orderBy("_at")
     return (
-        union_feeds(rows.withColumns({"_at": at, "_slice": own_slice}), changes)
+        union_rows(rows.withColumns({"_at": at, "_slice": own_slice}), changes)
         .withColumn("distinct_values", F.zeroifnull(F.sum("_change").over(so_far)))
         .where(F.col("_change").isNull())
         .select(*rows.columns, "distinct_values")

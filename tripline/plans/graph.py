@@ -98,16 +98,17 @@ def entity_graph_upsert(
 ) -> DataFrame:
     """Grow the graph from events, in two loads: who targeted, tried and used what.
 
-    A load's new events are recorded first, and each recorded load is then merged in exactly
-    once. So a repeated load adds nothing, and a stopped one is finished by the next run.
+    The node table gets the submitted nodes and those that only events name. A load's new events
+    are recorded first, and each recorded load is then merged in exactly once. So a repeated load
+    adds nothing, and a stopped one is finished by the next run.
     """
     root = output_root(spark, output_dir)
     recorded = Table(spark, root, layouts.GRAPHED_EVENTS)
     nodes = Table(spark, root, layouts.EVENT_NODES)
     edges = KeyedTable(spark, root, layouts.EVENT_EDGES)
-    targets = graph.relation_targets(
-        read_table(spark, data_dir, "graph_nodes"), read_table(spark, data_dir, "technique_map")
-    )
+    submissions = read_table(spark, data_dir, "graph_nodes")
+    submitted = submissions.select(*graph.NODE_ID).dropna()
+    targets = graph.relation_targets(submissions, read_table(spark, data_dir, "technique_map"))
 
     events = timed_by_ipv4_source(read_table(spark, data_dir, "raw_events"))
     early = F.col("ingested_at") < first_load_end
@@ -115,7 +116,7 @@ def entity_graph_upsert(
         recorded.append_new(arrivals)
     for load in sorted(set(recorded.loads()) - set(edges.loads())):
         with cached(graph.event_relationships(recorded.read_load(load), targets)) as found:
-            nodes.append_new(graph.nodes_named_by(found), load)
+            nodes.append_new(submitted.union(graph.nodes_named_by(found)), load)
             edges.merge(found, graph.merge_relationships, load)
     return edges.read()
 

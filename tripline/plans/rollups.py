@@ -11,7 +11,7 @@ from tripline.functions.times import DAY
 from tripline.functions.values import mapped
 from tripline.operators import points
 from tripline.operators.compliance import assess_controls
-from tripline.operators.joins import matching, union_feeds
+from tripline.operators.joins import matching, union_rows
 from tripline.operators.summary import coarser_summary, summarize_events
 from tripline.plans import defaults
 from tripline.session import materialize, output_root
@@ -90,7 +90,7 @@ def rollup_late_repair(
     table.upsert(repaired, replacing=old)
     new = matching(table.read(), groups, rollup.key)
 
-    figures = union_feeds(
+    figures = union_rows(
         groups.toDF(*rollup.key, "late_writes"),
         old.toDF(*rollup.key, "old_mean", "old_max"),
         new.toDF(*rollup.key, "new_mean", "new_max"),
@@ -136,7 +136,7 @@ def retention_expiry(
     expire_writes(store, as_of)
     kept = store.read().withColumn("kept_time", F.col("point_time"))
     return (
-        union_feeds(writes.withColumn("offered", F.lit(True)), kept)
+        union_rows(writes.withColumn("offered", F.lit(True)), kept)
         .groupBy("tier", "measurement", "point_date")
         .agg(
             F.count("kept_time").alias("kept"),

@@ -17,6 +17,11 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# These apply unless the session sets its own.
+DEFAULT_SETTINGS = {
+    # A compressed megabyte of logs takes seconds to parse, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+}
 _SHORT_LIVED_CACHE = {
     # Compressing rows that are only read once or twice costs more than it saves.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
@@ -29,6 +34,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the operators rely on. The readers call this themselves."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in DEFAULT_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripline.functions.json_fields import WRITE_OPTIONS
-from tripline.operators.joins import matching, near_times, not_matching, union_feeds
+from tripline.operators.joins import matching, near_times, not_matching, union_rows
 from tripline.session import cached, configure, settings
 from tripline.sources.files import SharedPath
 from tripline.sources.inputs import empty_table
@@ -244,7 +244,7 @@ class KeyedTable(Table):
             return
         with cached(rows):
             gone = not_matching(replacing, rows, self.layout.key).withColumn("removed", F.lit(True))
-            self.append(union_feeds(rows.withColumn("removed", F.lit(False)), gone), load)
+            self.append(union_rows(rows.withColumn("removed", F.lit(False)), gone), load)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: int | None = None

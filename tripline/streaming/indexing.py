@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripline import topics
 from tripline.operators import conform
 from tripline.operators.indexing import index_name, is_refusal, prepare_for_index
-from tripline.operators.joins import union_feeds
+from tripline.operators.joins import union_rows
 from tripline.operators.messages import MESSAGE_ID, message_key
 from tripline.operators.rejects import split_rejects
 from tripline.operators.unify import unify_events
@@ -59,7 +59,7 @@ def topic_indexer_stream(
         F.when(is_refusal(), "refused").otherwise("unreadable").alias("outcome"),
         message_key().alias("message_key"),
     )
-    return union_feeds(indexed, rejected)
+    return union_rows(indexed, rejected)
 
 
 def firewall_index_end_to_end(
@@ -71,7 +71,7 @@ def firewall_index_end_to_end(
     """
     job = StreamJob(spark, data_dir, options)
     published = add_firewall_stage(job).stream()
-    prepare = partial(prepare_for_index, templates=[conform.FIREWALL])
+    prepare = partial(prepare_for_index, templates=[conform.PARSED_FIREWALL])
     indexes, quarantine = _add_filing_stage(job, published, prepare, layouts.FIREWALL_INDEXES)
     job.run()
     indexed = indexes.read().select("index_name", "document", "event_time")
@@ -81,7 +81,7 @@ def firewall_index_end_to_end(
         "reject_reason",
     )
     return (
-        union_feeds(indexed, refused)
+        union_rows(indexed, refused)
         .groupBy("index_name", F.get_json_object("document", "$.severity").alias("severity"))
         .agg(
             F.count_if(F.col("reject_reason").isNull()).alias("indexed"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripline.operators import alerts, health
 from tripline.operators.alerts import STANDARD_RULES, AlertRule
 from tripline.operators.health import SERVICES, Service
-from tripline.operators.joins import from_time_on, lookup_side, union_feeds
+from tripline.operators.joins import from_time_on, lookup_side, union_rows
 from tripline.sources import layouts
 from tripline.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
@@ -36,13 +36,13 @@ def alert_rules_stream(
             alerts.watched_samples(batch, rule).withColumn("alert_name", F.lit(rule.name))
             for rule in rules
         ]
-        samples.append(union_feeds(*watched), load)
+        samples.append(union_rows(*watched), load)
         changed = samples.read_load(load).groupBy(*_WATCH).agg(F.min("sampled_at").alias("since"))
         outdated = history.read(before=load).join(changed, _WATCH).where("resolved_at >= since")
         restarts = changed.union(outdated.select(*_WATCH, "active_at"))
         starts = lookup_side(restarts.groupBy(*_WATCH).agg(F.min("since").alias("since")))
         needed = from_time_on(samples.read(), starts, _WATCH, "sampled_at", longest_span)
-        episodes = union_feeds(*[_episodes_since(needed, rule) for rule in rules])
+        episodes = union_rows(*[_episodes_since(needed, rule) for rule in rules])
         history.upsert(episodes, load, replacing=outdated)
 
     job.add_stage("alert_rules", job.source("metric_samples"), write_batch)
