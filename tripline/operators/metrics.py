@@ -1,4 +1,4 @@
-"""Counters: their series, their value and growth at each tick, and deriving them from events.
+"""Counters: their series, and their value and growth at each tick.
 
 A *series* is a metric with its labels, and a *tick* is a multiple of the evaluation step. Times
 are handled as microseconds inside this module.
@@ -7,14 +7,12 @@ are handled as microseconds inside this module.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripline.functions.severity import severity_name, severity_rank, threat_level
 from tripline.functions.times import HOUR, ceil_to, floor_to, micros
-from tripline.operators.events import distinct_events, timed_by_source
-from tripline.session import materialize
 
 EVENTS_TOTAL = "security_events_total"
 UNIQUE_SOURCES = "unique_source_ips"
@@ -30,7 +28,7 @@ _SPANS_PER_SLICE = 4
 
 @dataclass(frozen=True)
 class Ticks:
-    """The ticks in ``(end - length, end]``."""
+    """The ticks in ``(end - length, end]``, from ``first`` to ``last`` in microseconds."""
 
     end: datetime
     length: timedelta = STEP
@@ -187,7 +185,7 @@ def _series_keys(samples: DataFrame) -> list[str]:
 
 
 def _slice_width(span: timedelta) -> int:
-    return -(-micros(span) // _STEP) * _STEP * _SPANS_PER_SLICE
+    return ceil(span / STEP) * _STEP * _SPANS_PER_SLICE
 
 
 def _sliced(samples: DataFrame, span: timedelta, ticks: Ticks | None) -> DataFrame:
@@ -249,78 +247,3 @@ def top_source_ips(rows: DataFrame, ticks: Ticks, places: int, span: timedelta =
         .where(F.col("place") <= places)
         .select("tick", "place", "source_ip", "events_per_second")
     )
-
-
-def event_counters(raw_events: DataFrame, ticks: Ticks) -> DataFrame:
-    """Per severity and tick, the events of all history strictly before the tick."""
-    severity = F.coalesce(severity_name(severity_rank(F.col("severity"))), F.lit("unknown"))
-    timed = raw_events.where(F.col("event_time").isNotNull())
-    events = distinct_events(timed, severity.alias("severity"), "event_time")
-    tick = _next_tick("event_time", ticks.first, ticks.last)
-    arrivals = materialize(events.groupBy("severity", tick).count())
-    severities = arrivals.select("severity").distinct()
-    return _running_counts(arrivals, severities, "severity", ticks.first, ticks.last).select(
-        "severity",
-        F.timestamp_micros("tick").alias("tick"),
-        threat_level(F.col("severity")).alias("threat_level"),
-        F.col("count").alias("events_total"),
-    )
-
-
-def unique_source_ips(raw_events: DataFrame, ticks: Ticks) -> DataFrame:
-    """Per tick, the sources first seen before it, and those first seen in the hour before it."""
-    first = ticks.first - micros(HOUR)
-    metric = F.lit(UNIQUE_SOURCES).alias("metric")
-    arrivals = (
-        timed_by_source(raw_events)
-        .groupBy("source_ip")
-        .agg(F.min("event_time").alias("first_seen"))
-        .groupBy(metric, _next_tick("first_seen", first, ticks.last))
-        .count()
-    )
-    counter = raw_events.sparkSession.range(1, numPartitions=1).select(metric)
-    hour_ago = F.lag("count", HOUR // STEP).over(Window.partitionBy("metric").orderBy("tick"))
-    return (
-        _running_counts(arrivals, counter, "metric", first, ticks.last)
-        .withColumn("new_last_hour", F.col("count") - hour_ago)
-        .where(F.col("tick") >= ticks.first)
-        .select(
-            F.timestamp_micros("tick").alias("tick"),
-            F.col("count").alias("unique_source_ips"),
-            "new_last_hour",
-        )
-    )
-
-
-def _next_tick(time: str, first: int, last: int) -> Column:
-    """The first tick that counts a time. Times outside the range are moved to its edges."""
-    tick = floor_to(F.unix_micros(time), _STEP) + _STEP
-    return F.least(F.greatest(tick, F.lit(first)), F.lit(last + _STEP)).alias("tick")
-
-
-def _running_counts(
-    arrivals: DataFrame, counters: DataFrame, key: str, first: int, last: int
-) -> DataFrame:
-    """Accumulate each counter's arrivals over all ticks. The window sees one row per tick."""
-    grid = F.sequence(F.lit(first).cast("bigint"), F.lit(last), F.lit(_STEP))
-    quiet = counters.select(key, F.explode(grid).alias("tick"), F.lit(0).alias("count"))
-    return (
-        arrivals.unionByName(quiet)
-        .repartition(key)
-        .groupBy(key, "tick")
-        .agg(F.sum("count").alias("count"))
-        .withColumn("count", F.sum("count").over(Window.partitionBy(key).orderBy("tick")))
-        .where(F.col("tick") <= last)
-    )
-
-
-def as_samples(counts: DataFrame, metric: str, value: str, labels: Sequence[str] = ()) -> DataFrame:
-    """Counts per tick in the shape of scraped samples, so that panels and rules can read them."""
-    label_set = F.create_map(*[part for name in labels for part in (F.lit(name), F.col(name))])
-    return counts.select(
-        F.lit(metric).alias("metric"),
-        label_set.cast("map<string,string>").alias("label_set"),
-        F.col("tick").alias("sampled_at"),
-        F.col("tick").alias("received_at"),
-        F.col(value).cast("double").alias("reading"),
-    )

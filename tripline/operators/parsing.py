@@ -44,34 +44,41 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: Fields) -
     columns = [f"`{field}` string" for field in (*fields.texts, *fields.verbatim)]
     columns += [f"`{field}` variant" for field in fields.variants]
     schema = f"_items array<struct<{', '.join([*columns, '_end boolean'])}>>, _error string"
-    listed = F.concat(F.lit('{"_items":['), _tamed(text, fields.texts), F.lit(',{"_end":true}]}'))
+    plain = F.when(_may_be_misread(text, fields), _rewritten(text, fields)).otherwise(text)
+    listed = F.concat(F.lit('{"_items":['), plain, F.lit(',{"_end":true}]}'))
     sole_item = f"""CASE WHEN {name}._error IS NULL AND size({name}._items) = 2
         AND get({name}._items, 1)._end THEN get({name}._items, 0) END"""
     parsed = rows.withColumn(name, _evaluated_once(F.from_json(listed, schema, _STRICT_JSON)))
     return parsed.withColumn(name, F.expr(sole_item))
 
 
-def _tamed(text: Column, texts: Sequence[str]) -> Column:
-    """Rewrite the rare document that would be misread; one quick search picks those out.
+def _may_be_misread(text: Column, fields: Fields) -> Column:
+    """One quick search for the rare documents that need ``_rewritten``.
 
-    Its fractional numbers are quoted, so that ``22.0`` is not taken for ``22``. Lists and objects
-    in text fields are dropped, as they would look like strings.
+    They hold a number that parsing respells, or a list, object or fractional number in a text
+    field. A name that is escaped or stands apart from its colon might be that of a text field.
+    """
+    names = "|".join(map(re.escape, fields.texts))
+    after_text_field = rf'(?:(?<="(?:{names})":)|(?<!"\w{{1,40}}":))'
+    before_odd_value = rf"(?=\s*+(?:[\[{{]|{_FRACTIONAL}))"
+    return text.rlike(rf':(?<=["\s]:)(?:\s*+{_RESPELLED}|{before_odd_value}{after_text_field})')
+
+
+def _rewritten(text: Column, fields: Fields) -> Column:
+    """The object in a form that parses faithfully; null if the text is no JSON object.
+
+    Fractional numbers are quoted, so that ``22.0`` is not taken for ``22``. Lists and objects in
+    text fields are dropped, as they would look like strings.
     """
     number = rf"(?={_FRACTIONAL}){NUMBER}(?=\s*+[,}}])"
     up_to_number = rf'(?:[^":]++|{_STRING}|:(?!\s*+{number}))*+:\s*+'
     quoted = F.regexp_replace(text, rf"\G({up_to_number})({number})", '$1"$2"')
     members = F.map_filter(
         F.from_json(quoted, "map<string,variant>"),
-        lambda key, value: ~(key.isin(list(texts)) & is_nested(value)),
+        lambda key, value: ~(key.isin(list(fields.texts)) & is_nested(value)),
     )
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"_end"]')))
-    rewritten = F.when(F.try_variant_get(listed, "$[1]", "string") == "_end", F.to_json(members))
-
-    names = "|".join(map(re.escape, texts))
-    may_be_text_field = rf'(?:(?<="(?:{names})":)|(?<!"\w{{1,40}}":))'
-    odd_text = rf"(?=\s*+(?:[\[{{]|{_FRACTIONAL})){may_be_text_field}"
-    unusual = rf':(?<=["\s]:)(?:\s*+{_RESPELLED}|{odd_text})'
-    return F.when(text.rlike(unusual), rewritten).otherwise(text)
+    return F.when(F.try_variant_get(listed, "$[1]", "string") == "_end", F.to_json(members))
 
 
 def with_groups(

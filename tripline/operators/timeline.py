@@ -39,16 +39,24 @@ class Trail:
 
 @dataclass(frozen=True)
 class Measure:
-    """A value that rows may have, with an aggregate whose partial results can be merged."""
+    """A value that rows may have, with an aggregate whose partial results can be merged.
+
+    If it is ``subtractable``, a part can also be taken out of a result again.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
     merge: Callable[[Column, Column], Column]
+    subtractable: bool = False
 
 
 def count(condition: Column) -> Measure:
     """The number of rows that meet the condition."""
-    return Measure(F.when(condition, 1), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+
+    def add(one: Column, other: Column) -> Column:
+        return F.zeroifnull(one) + F.zeroifnull(other)
+
+    return Measure(F.when(condition, 1), F.sum, add, subtractable=True)
 
 
 def greatest(value: Column) -> Measure:
@@ -97,9 +105,9 @@ def trailing_aggregates(
     def result(name: str, measure: Measure) -> Column:
         beginning = measure.aggregate(F.when(~copy, F.col(name))).over(before)
         copies = measure.aggregate(F.when(copy, F.col(name)))
-        if measure.aggregate is not F.sum:
+        if not measure.subtractable:
             return measure.merge(beginning, copies.over(after))
-        # A sum can be undone, which saves sorting the slice backwards.
+        # Taking the expired copies from all of them saves sorting the slice backwards.
         everything = copies.over(forward.rowsBetween(edge, Window.unboundedFollowing))
         return measure.merge(beginning, everything - F.zeroifnull(copies.over(expired)))
 

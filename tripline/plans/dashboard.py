@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.times import DAY, HOUR
-from tripline.operators import alerts, metrics
+from tripline.operators import alerts, counters, metrics
 from tripline.operators.metrics import EVENTS_TOTAL, UNIQUE_SOURCES, Ticks
 from tripline.plans.defaults import DASHBOARD_TIME
 from tripline.session import materialize, output_root
@@ -57,8 +57,8 @@ def top_sources_timeline(
 def counter_increase(spark: SparkSession, data_dir: str, span: timedelta = HOUR) -> DataFrame:
     """Give every counter's growth over the trailing span at each tick, corrected for resets."""
     rows = read_table(spark, data_dir, "metric_samples")
-    counters = rows.where(F.col("metric").isin(EVENTS_TOTAL, UNIQUE_SOURCES))
-    return metrics.counter_increase(metrics.series_samples(counters), span)
+    counted = rows.where(F.col("metric").isin(EVENTS_TOTAL, UNIQUE_SOURCES))
+    return metrics.counter_increase(metrics.series_samples(counted), span)
 
 
 def instant_values(
@@ -93,8 +93,10 @@ def event_counters(
 ) -> DataFrame:
     """Derive the cumulative event counter, by severity and threat level, and store its samples."""
     raw_events = read_table(spark, data_dir, "raw_events")
-    counts = materialize(metrics.event_counters(raw_events, Ticks(now, length)))
-    samples = metrics.as_samples(counts, EVENTS_TOTAL, "events_total", ("severity", "threat_level"))
+    counts = materialize(counters.event_counters(raw_events, Ticks(now, length)))
+    samples = counters.as_samples(
+        counts, EVENTS_TOTAL, "events_total", ("severity", "threat_level")
+    )
     Table(spark, output_root(spark, output_dir), layouts.DERIVED_SAMPLES).append(samples)
     return counts
 
@@ -108,7 +110,7 @@ def unique_source_counter(
 ) -> DataFrame:
     """Derive the cumulative count of distinct source addresses, and store its samples."""
     raw_events = read_table(spark, data_dir, "raw_events")
-    counts = materialize(metrics.unique_source_ips(raw_events, Ticks(now, length)))
-    samples = metrics.as_samples(counts, UNIQUE_SOURCES, "unique_source_ips")
+    counts = materialize(counters.unique_source_ips(raw_events, Ticks(now, length)))
+    samples = counters.as_samples(counts, UNIQUE_SOURCES, "unique_source_ips")
     Table(spark, output_root(spark, output_dir), layouts.DERIVED_SAMPLES).append(samples)
     return counts

@@ -10,6 +10,9 @@ from tripline.functions.values import finite
 from tripline.session import configure
 from tripline.sources.files import SharedPath
 
+# A stream takes a long backlog in micro-batches of this size, so that a failure loses only one.
+MAX_BATCH_BYTES = 256 * 2**30
+
 SCHEMAS = {
     "log_lines": """
         line_id bigint, received_at timestamp, host_name string, feed string, line_text string""",
@@ -70,6 +73,8 @@ def stream_table(
     reader = configure(spark).readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
     path = f"{data_dir}/{name}.parquet"
     if SharedPath(spark, path).is_file():
         # A stream takes a folder or a pattern, so a lone file is named by a pattern.

@@ -10,6 +10,13 @@ from tripline.sources.tables import Layout
 
 _MESSAGE_ID = "topic string, partition_no int, msg_offset bigint"
 
+
+def _seen_events(name: str, columns: str) -> Layout:
+    """The events that a job has counted. Copies share their arrival, so are looked for by that."""
+    common = "event_id bigint, ingested_at timestamp, event_time timestamp, source_ip string"
+    return Layout(f"state/{name}", f"{common}, {columns}", key=("event_id",), time="ingested_at")
+
+
 # Records that were set aside, unchanged and with the reason.
 
 REJECTED_RECORDS = Layout(
@@ -61,10 +68,11 @@ INDEXES = replace(
 )
 UNIFIED_EVENTS = Layout(
     "events",
-    f"""{_MESSAGE_ID}, event_time timestamp, source_type string, event_type string,
-    severity string, source_ip string, destination_ip string, country string, month string""",
+    f"""{_MESSAGE_ID}, appended_at timestamp, event_time timestamp, source_type string,
+    event_type string, severity string, source_ip string, destination_ip string, country string,
+    month string""",
     key=MESSAGE_ID,
-    time="event_time",
+    time="appended_at",
     partition_by=("month",),
 )
 
@@ -72,9 +80,10 @@ UNIFIED_EVENTS = Layout(
 
 CORRELATED_EVENTS = Layout(
     "state/correlated_events",
-    f"{_MESSAGE_ID}, event_time timestamp, source_ip string, event_type string, severity string",
+    f"""{_MESSAGE_ID}, appended_at timestamp, event_time timestamp, source_ip string,
+    event_type string, severity string""",
     key=MESSAGE_ID,
-    time="event_time",
+    time="appended_at",
 )
 WINDOW_TALLIES = Layout(
     "state/window_tallies",
@@ -216,24 +225,15 @@ ATTACK_CHAINS = Layout(
     duration_minutes bigint, affected_assets array<string>""",
     sort_by=("started_at", "source_ip"),
 )
-CHAINED_EVENTS = Layout(
-    "state/chained_events",
-    "event_id bigint, source_ip string, event_time timestamp, rank int",
-    key=("event_id",),
-    time="event_time",
-)
+CHAINED_EVENTS = _seen_events("chained_events", "rank int")
 SOURCE_RUNS = Layout(
     "source_runs",
     "source_ip string, started_at timestamp, ended_at timestamp, event_count bigint, rank int",
     key=("source_ip", "started_at"),
     sort_by=("started_at", "source_ip"),
 )
-PROFILED_EVENTS = Layout(
-    "state/profiled_events",
-    """event_id bigint, event_time timestamp, source_ip string, source_type string,
-    event_type string, severity string, risk_score double""",
-    key=("event_id",),
-    time="event_time",
+PROFILED_EVENTS = _seen_events(
+    "profiled_events", "source_type string, event_type string, severity string, risk_score double"
 )
 SOURCE_PROFILES = Layout(
     "source_profiles",
@@ -255,12 +255,8 @@ _EDGE = """src_label string, src_key string, rel string, dst_label string, dst_k
     reports bigint, first_seen timestamp, last_seen timestamp"""
 GRAPH_EDGES = Layout("graph/edges", _EDGE, sort_by=("rel", "src_key"))
 REJECTED_EDGES = Layout("quarantine/edges", f"{_EDGE}, outcome string")
-GRAPHED_EVENTS = Layout(
-    "state/graphed_events",
-    """event_id bigint, event_time timestamp, source_ip string, destination_ip string,
-    username string, event_type string""",
-    key=("event_id",),
-    time="event_time",
+GRAPHED_EVENTS = _seen_events(
+    "graphed_events", "destination_ip string, username string, event_type string"
 )
 EVENT_NODES = Layout(
     "graph/event_nodes",

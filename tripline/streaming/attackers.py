@@ -50,7 +50,8 @@ def attack_chains_stream(
         pieces = chains.slice_runs(arrivals, gap).drop("slice").unionByName(in_reach)
         runs.upsert(chains.merge_runs(pieces, gap), load, replacing=in_reach)
 
-    job.add_stage("attack_chains", chains.chain_candidates(job.source("raw_events")), write_batch)
+    candidates = chains.chain_candidates(job.source("raw_events"), "ingested_at")
+    job.add_stage("attack_chains", candidates, write_batch)
     job.run()
     return (
         runs.read()

@@ -99,4 +99,4 @@ def unified_event_load_stream(
     messages = job.source("topic_messages")
     events, _ = _add_filing_stage(job, messages, unify_events, layouts.UNIFIED_EVENTS)
     job.run()
-    return events.read().drop("month")
+    return events.read().drop("appended_at", "month")

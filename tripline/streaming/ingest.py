@@ -55,7 +55,8 @@ def honeypot_ingest_stream(
 ) -> DataFrame:
     """Publish the shell honeypots' lines as normalised, graded and located events.
 
-    Lines that are no JSON object are quarantined. Without a geo table, events have no location.
+    Lines that are no JSON object are quarantined. The geo table is read when the job starts;
+    without one, events have no location.
     """
     job = StreamJob(spark, data_dir, options)
     topic = add_honeypot_stage(job, read_optional_table(spark, data_dir, "geo_ranges"))
