@@ -1,6 +1,7 @@
 """Typing, indexing and searching documents. The broken ones are made up for the tests."""
 
 import json
+import re
 from datetime import timedelta
 
 import pytest
@@ -9,8 +10,7 @@ from tests.support import add_file, at, frame, line, message, plan_of, records,
 from tripline.functions.times import utc
 from tripline.operators import conform, delivery, indexing, siem
 from tripline.operators.unify import unify_events
-from tripline.sources import layouts
-from tripline.sources.tables import Table
+from tripline.sources.indexes import read_index
 from tripline.streaming.indexing import topic_indexer_stream
 from tripline.streaming.job import StreamOptions
 
@@ -46,7 +46,7 @@ def test_siem_lists_may_be_bare_or_hold_anything(spark):
         {"assets_affected": "web1", "indicators": address},
         {"assets_affected": ["b", 5, None, "b"], "indicators": [None, "x", address]},
         {"assets_affected": 5, "indicators": [{"type": "ip"}, {"confidence": 1}]},
-        {"indicators": [{"confidence": "n/a"}]},
+        {"assets_affected": 5.0, "indicators": [{"confidence": "n/a"}]},
         {},
     ]
     table = messages(spark, "siem-splunk", docs)
@@ -90,7 +90,7 @@ def test_a_published_event_is_indexed_and_found_as_the_newest(spark, tmp_path):
         (4, "indexed", "siem-qradar-2025.01", None),
         (5, "unreadable", None, None),
     ]
-    indexed = Table(spark, str(tmp_path / "out"), layouts.INDEXES).read()
+    indexed = read_index(spark, str(tmp_path / "out"), "*")
     [(document,)] = tuples(indexed.where("msg_offset = 1"), "document")
     origin = {"topic": "honeypot-cowrie", "partition": 0, "offset": 1, "key": None}
     assert json.loads(document) == {**event, "kafka_metadata": origin}
@@ -101,7 +101,9 @@ def test_a_published_event_is_indexed_and_found_as_the_newest(spark, tmp_path):
         ("none", 0, None, None),
         ("siem-*", 1, None, None),
     ]
-    assert "PartitionFilters" in plan_of(latest)
+    only_siem = read_index(spark, str(tmp_path / "out"), "siem-*")
+    assert tuples(only_siem, "msg_offset") == [(4,)]
+    assert re.search("PartitionFilters: .*siem-", plan_of(only_siem))
 
 
 def test_search_terms_match_whole_words_in_any_order(spark):

@@ -72,6 +72,17 @@ def test_the_greatest_write_wins_whichever_load_brings_it(spark, tmp_path):
     ) == [(2, None)]
 
 
+def test_derived_points_are_corrected_by_a_rerun_with_late_events(spark, tmp_path):
+    first = event(1, 0, severity="high", risk_score=10.0)
+    for arrivals in ([first], [first, event(2, 59, severity="HIGH"), event(3, None)]):
+        add_file(tmp_path, "raw_events", arrivals)
+        stored = rollups.event_points(spark, str(tmp_path), str(tmp_path))
+    assert tuples(stored, "measurement", "event_count", "threat_count", "risk_score") == [
+        ("events", 2, None, None),
+        ("threats", None, 2, 10.0),
+    ]
+
+
 def test_a_repair_inserts_replaces_and_removes_stored_rows(spark, tmp_path):
     rows = [write(1, 0, 1), write(2, 3600, 2), write(3, 10_800, 4)]
     rows += [write(4, 0, 5, written=3600), write(5, 3600, None, DAY), write(6, 7200, 3, DAY)]

@@ -72,6 +72,7 @@ def syslog_time(stamp: Column, received_at: Column) -> Column:
     month = F.array_position(F.lit(list(_MONTHS)), F.lower(F.substring(stamp, 1, 3)))
     day = stamp.substr(F.lit(4), F.length(stamp) - 11).try_cast("int")
     hour, minute, second = (F.substring(stamp, at, 2).try_cast("int") for at in (-8, -5, -2))
+    second = F.when(second < 60, second)
 
     def candidate(years_off: int) -> Column:
         year = F.year(received_at) + years_off
@@ -79,4 +80,4 @@ def syslog_time(stamp: Column, received_at: Column) -> Column:
         distance = F.abs(F.unix_micros(time) - F.unix_micros(received_at))
         return F.struct(F.coalesce(distance, F.lit(2**63 - 1)).alias("away"), time.alias("time"))
 
-    return F.when(second < 60, F.least(candidate(-1), candidate(0), candidate(1))["time"])
+    return F.least(candidate(-1), candidate(0), candidate(1))["time"]

@@ -27,7 +27,7 @@ class Typed:
 class FieldType:
     """As which kind of ``Fields`` a field is parsed, and how it is typed from there."""
 
-    parsed_as: Literal["texts", "verbatim", "variants"]
+    parsed_as: Literal["texts", "verbatim", "variants", "exact"]
     convert: Callable[[str], Typed]
 
 
@@ -72,7 +72,7 @@ REQUIRED_INT = FieldType("verbatim", _required_int)
 LONG = _checked(json.as_long)
 NUMBER = _checked(json.as_number)
 LOCATION = FieldType("variants", _location)
-ASSETS = FieldType("variants", lambda name: Typed({name: assets_of(field(name))}))
+ASSETS = FieldType("exact", lambda name: Typed({name: assets_of(field(name))}))
 INDICATORS = FieldType("variants", _indicators)
 
 
@@ -146,9 +146,9 @@ def _merged_types(templates: Sequence[Template]) -> dict[str, FieldType]:
 
 def template_fields(templates: Sequence[Template], *more_variants: str) -> Fields:
     """What to parse for ``typed_columns``, and any more fields that the caller needs."""
-    names = {"texts": [], "verbatim": [], "variants": list(more_variants)}
+    names = {"variants": list(more_variants)}
     for name, kind in _merged_types(templates).items():
-        names[kind.parsed_as].append(name)
+        names.setdefault(kind.parsed_as, []).append(name)
     return Fields(**names)
 
 

@@ -58,15 +58,14 @@ def prepare_for_index(messages: DataFrame, templates: Sequence[Template] = TEMPL
 def latest_documents(indexed: DataFrame, patterns: Sequence[str]) -> DataFrame:
     """For each wildcard pattern of index names, the number of hits and the newest document.
 
-    Indexes that no pattern matches are not read, and each of the others is summed up only once.
+    Each index is summed up only once, however many patterns match it.
     """
     found = F.struct("index_name", *MESSAGE_ID, "event_time").alias("found")
     newest_first = F.struct(-F.unix_micros("event_time"), *MESSAGE_ID, found)
     tests = {pattern: matches_wildcard(F.col("index_name"), pattern) for pattern in patterns}
     matched = F.array_compact(F.array(*[F.when(test, name) for name, test in tests.items()]))
     per_index = (
-        indexed.where(F.size(matched) > 0)
-        .groupBy("index_name")
+        indexed.groupBy("index_name")
         .agg(
             F.count("*").alias("hits"),
             F.min(F.when(F.col("event_time").isNotNull(), newest_first)).alias("newest"),

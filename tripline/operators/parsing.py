@@ -27,12 +27,15 @@ class Fields:
 
     ``texts`` give a string, or a number or boolean as it was written, and otherwise null.
     ``verbatim`` fields are texts in which a list or object stays, as JSON, to fail a later check.
-    ``variants`` keep their JSON type, and tell an explicit null from absence, but cost more.
+    ``variants`` cost more, but tell an explicit null from absence and keep their JSON type; only
+    a fractional number may come as a string, to keep its spelling.
+    ``exact`` fields are variants in which that never happens to the value itself.
     """
 
     texts: Sequence[str] = ()
     verbatim: Sequence[str] = ()
     variants: Sequence[str] = ()
+    exact: Sequence[str] = ()
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column, fields: Fields) -> DataFrame:
@@ -42,7 +45,7 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: Fields) -
     a list, before an end marker that is only reached if nothing else comes between.
     """
     columns = [f"`{field}` string" for field in (*fields.texts, *fields.verbatim)]
-    columns += [f"`{field}` variant" for field in fields.variants]
+    columns += [f"`{field}` variant" for field in (*fields.variants, *fields.exact)]
     schema = f"_items array<struct<{', '.join([*columns, '_end boolean'])}>>, _error string"
     plain = F.when(_may_be_misread(text, fields), _rewritten(text, fields)).otherwise(text)
     listed = F.concat(F.lit('{"_items":['), plain, F.lit(',{"_end":true}]}'))
@@ -68,16 +71,20 @@ def _rewritten(text: Column, fields: Fields) -> Column:
     """The object in a form that parses faithfully; null if the text is no JSON object.
 
     Fractional numbers are quoted, so that ``22.0`` is not taken for ``22``. Lists and objects in
-    text fields are dropped, as they would look like strings.
+    text fields become null, as they would look like strings.
     """
     number = rf"(?={_FRACTIONAL}){NUMBER}(?=\s*+[,}}])"
     up_to_number = rf'(?:[^":]++|{_STRING}|:(?!\s*+{number}))*+:\s*+'
     quoted = F.regexp_replace(text, rf"\G({up_to_number})({number})", '$1"$2"')
-    members = F.map_filter(
-        F.from_json(quoted, "map<string,variant>"),
-        lambda key, value: ~(key.isin(list(fields.texts)) & is_nested(value)),
-    )
     listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"_end"]')))
+
+    def faithful(key: Column, value: Column) -> Column:
+        chosen = F.when(key.isin(list(fields.texts)) & is_nested(value), None)
+        for name in fields.exact:
+            chosen = chosen.when(key == name, F.try_variant_get(listed, f"$[0].{name}", "variant"))
+        return chosen.otherwise(value)
+
+    members = F.transform_values(F.from_json(quoted, "map<string,variant>"), faithful)
     return F.when(F.try_variant_get(listed, "$[1]", "string") == "_end", F.to_json(members))
 
 

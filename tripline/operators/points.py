@@ -7,12 +7,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripline.functions.severity import is_severe
 from tripline.functions.times import DAY, HOUR, window_start
 from tripline.functions.values import mapped
+from tripline.operators.events import distinct_events
+from tripline.operators.joins import union_rows
 
 HOT_TIER = "hot_data"
 WARM_TIER = "warm_data"
 
+# The collector tag of the points that are derived from stored events.
+EVENT_COLLECTOR = "raw_events"
+
 # How long each tier keeps its points.
 RETENTION = {
     HOT_TIER: timedelta(days=90),
@@ -42,6 +48,41 @@ def latest_points(writes: DataFrame) -> DataFrame:
     )
 
 
+def points_from_events(raw_events: DataFrame, period: timedelta) -> DataFrame:
+    """The two hot measurements per ``period``: all events, and the severe ones as threats.
+
+    A point's ``write_id`` is its count, so one made from more events supersedes one from fewer.
+    """
+    events = distinct_events(
+        raw_events.where(F.col("event_time").isNotNull()),
+        window_start("event_time", period).alias("point_time"),
+        "source_type",
+        "event_type",
+        F.lower("severity").alias("severity"),
+        "risk_score",
+    )
+    volumes = events.groupBy("point_time", "source_type", "severity").agg(
+        F.lit("events").alias("measurement"), F.count("*").alias("event_count")
+    )
+    threats = (
+        events.where(is_severe(F.col("severity")))
+        .withColumnsRenamed({"event_type": "threat_type", "source_type": "threat_source"})
+        .groupBy("point_time", "threat_type", "threat_source")
+        .agg(
+            F.lit("threats").alias("measurement"),
+            F.count("*").alias("threat_count"),
+            F.avg("risk_score").alias("risk_score"),
+        )
+    )
+    return union_rows(volumes, threats).withColumns(
+        {
+            "tier": F.lit(HOT_TIER),
+            "collector": F.lit(EVENT_COLLECTOR),
+            "write_id": F.coalesce("event_count", "threat_count"),
+        }
+    )
+
+
 @dataclass(frozen=True)
 class Rollup:
     """A downsampling of one hot measurement.

@@ -100,7 +100,8 @@ def merge_incidents(messages: DataFrame) -> DataFrame:
     )
     fields = Fields(
         texts=("correlation_id", "timestamp", "confidence", "severity", "siem_vendor"),
-        variants=("assets_affected", "indicators"),
+        variants=["indicators"],
+        exact=["assets_affected"],
     )
     return (
         documents(messages, topics.SIEM, fields)

@@ -12,6 +12,7 @@ from tripline.operators.messages import MESSAGE_ID
 from tripline.operators.rejects import accepted
 from tripline.session import output_root
 from tripline.sources import layouts
+from tripline.sources.indexes import read_index
 from tripline.sources.inputs import read_table
 from tripline.sources.tables import Table
 
@@ -47,10 +48,10 @@ def index_latest_document(
     patterns: Sequence[str] = CHECKED_PATTERNS,
 ) -> DataFrame:
     """Index the raw topics, then give each index pattern's hit count and newest document."""
-    indexes = Table(spark, output_root(spark, output_dir), layouts.INDEXES)
-    messages = read_table(spark, data_dir, "topic_messages")
-    indexes.append_unseen(accepted(indexing.prepare_for_index(messages.distinct())))
-    return indexing.latest_documents(indexes.read(), patterns)
+    root = output_root(spark, output_dir)
+    prepared = indexing.prepare_for_index(read_table(spark, data_dir, "topic_messages").distinct())
+    Table(spark, root, layouts.INDEXES).append_unseen(accepted(prepared))
+    return indexing.latest_documents(read_index(spark, root, *patterns), patterns)
 
 
 def index_text_search(

@@ -1,8 +1,7 @@
 """Upkeep of the stored summary and time series: rebuilds, upserts, repairs and expiry."""
 
-import logging
 from collections.abc import Mapping
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +18,6 @@ from tripline.sources import layouts
 from tripline.sources.inputs import read_table
 from tripline.sources.tables import KeyedTable, Table
 
-log = logging.getLogger(__name__)
-
 
 def events_summary_rebuild(
     spark: SparkSession,
@@ -67,6 +64,23 @@ def point_upsert(
     return table.read()
 
 
+def event_points(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    period: timedelta = timedelta(minutes=1),
+) -> DataFrame:
+    """Derive the event and threat points that the rollups read, for feeds without a collector.
+
+    They are merged into the point table, so a rerun with late events corrects them.
+    """
+    derived = points.points_from_events(read_table(spark, data_dir, "raw_events"), period)
+    table = KeyedTable(spark, output_root(spark, output_dir), layouts.POINTS)
+    table.merge(derived, points.latest_points)
+    stored = table.read().where(F.col("collector") == points.EVENT_COLLECTOR)
+    return stored.drop("tier", "collector", "write_id")
+
+
 def rollup_late_repair(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -117,8 +131,7 @@ def expire_writes(store: Table, as_of: datetime) -> None:
     cutoff, day = mapped(F.col("tier"), cutoffs), F.col("point_date")
     cut_through = store.read().where((day == F.to_date(cutoff)) & (day < cutoff))
     store.replace(points.apply_retention(cut_through, as_of), covers=is_due)
-    for folder in store.purge():
-        log.warning("No longer read, and safe to delete: %s", folder)
+    store.purge()
 
 
 def retention_expiry(

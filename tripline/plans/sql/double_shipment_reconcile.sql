@@ -5,8 +5,10 @@ WITH copies AS (
            if(shipped, body, doc['raw_log'].text) AS original
     FROM parsed_messages WHERE topic = 'honeypot-cowrie' AND doc IS NOT NULL
 ), identified AS (
-    SELECT *, original ->> 'session' AS session_id, original ->> 'timestamp' AS log_timestamp,
-           original ->> 'eventid' AS event_type,
+    SELECT *, [CASE WHEN json_type(original, name) NOT IN ('OBJECT', 'ARRAY')
+                    THEN original ->> name END
+               FOR name IN ['session', 'timestamp', 'eventid']] AS texts,
+           texts[1] AS session_id, texts[2] AS log_timestamp, texts[3] AS event_type,
            (shipped, appended_at, partition_no, msg_offset) AS preference
     FROM copies
 )

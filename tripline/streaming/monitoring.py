@@ -24,7 +24,8 @@ def alert_rules_stream(
     """Evaluate the alert rules as samples arrive, and keep a history of their episodes.
 
     A series is evaluated again from its earliest new sample, or from the start of the episode
-    that was running then. So a late sample can extend, split or withdraw an episode.
+    that was running then. So a late sample can extend, split or withdraw an episode. Until
+    more samples come, a running episode shows the tick at which it would resolve without them.
     """
     job = StreamJob(spark, data_dir, options)
     samples = job.table(layouts.WATCHED_SAMPLES)
