@@ -48,13 +48,13 @@ def frame(spark: SparkSession, columns: str, rows: Iterable[Mapping | tuple]) ->
     return spark.createDataFrame(arrow_table(columns, rows))
 
 
-def add_file(data_dir: Path, table: str, rows: Iterable[Mapping | tuple] | pa.Table) -> None:
+def add_file(data_dir: Path, table: str, rows: Iterable[Mapping | tuple] | pa.Table) -> Path:
     """Add one file to an input table, as if these rows had just arrived."""
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     hidden = folder / f"_{uuid.uuid4().hex}.parquet"
     pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(table, rows), hidden)
-    hidden.rename(folder / hidden.name[1:])
+    return hidden.rename(folder / hidden.name[1:])
 
 
 def message(offset: int, topic: str, value: object, second: float = 0, **others: object) -> dict:

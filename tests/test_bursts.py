@@ -1,19 +1,12 @@
-"""Burst correlation, and the running of continuous jobs."""
-
-import time
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
-from pathlib import Path
-
-import pytest
+"""Bursts, and connections that follow a honeypot event."""
 
 from tests.support import add_file, at, event, frame, message, tuples
 from tripline.operators.bursts import correlate_bursts, sliding_peaks
 from tripline.sources import layouts
-from tripline.sources.tables import Layout, Table
+from tripline.sources.tables import Table
 from tripline.sources.topic_tables import TopicTable
 from tripline.streaming import correlation
-from tripline.streaming.job import StreamJob, StreamOptions
+from tripline.streaming.job import StreamOptions
 
 
 def hit(offset, second, topic="honeypot-cowrie", **fields):
@@ -77,43 +70,3 @@ def test_a_late_honeypot_event_flags_the_connections_of_the_hour_after_it(spark,
         (1, 1, at(0)),
         (2, 1, at(0)),
     ]
-
-
-def relay(spark, data_dir, options, name="relay"):
-    """A job of two stages that hands messages on through a topic into a table."""
-    job = StreamJob(spark, str(data_dir), options)
-    topic, table = job.topic("relayed"), job.table(Layout("values", "msg_value binary"))
-    job.add_stage(name, job.source("topic_messages"), topic.append)
-    job.add_stage("store", topic.stream(), table.append)
-    return job, table
-
-
-def test_a_job_with_an_interval_runs_all_stages_until_it_is_stopped(spark, tmp_path):
-    add_file(tmp_path, "topic_messages", [])
-    job, table = relay(spark, tmp_path, StreamOptions(interval="200 milliseconds"))
-    with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(job.run)
-        add_file(tmp_path, "topic_messages", [message(1, "any", b"hello")])
-        deadline = time.monotonic() + 120
-        while table.read().isEmpty() and not running.done() and time.monotonic() < deadline:
-            time.sleep(0.2)
-        was_running = not running.done()
-        spark.streams.active[0].stop()
-        running.result()
-    assert was_running and not spark.streams.active
-    assert tuples(table.read()) == [(b"hello",)]
-
-
-def test_a_job_resumes_after_compaction_but_not_without_its_positions(spark, tmp_path):
-    options = StreamOptions(str(tmp_path / "out"))
-    for offset in range(3):
-        add_file(tmp_path, "topic_messages", [message(offset, "any", offset)])
-        job, table = relay(spark, tmp_path, replace(options, compact=offset == 1))
-        job.run()
-    assert tuples(table.read()) == [(b"0",), (b"1",), (b"2",)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
-
-    with pytest.raises(ValueError, match="cannot resume"):
-        relay(spark, tmp_path, replace(options, checkpoint_dir=str(tmp_path / "new")))[0].run()
-    with pytest.raises(ValueError, match="cannot resume"):
-        relay(spark, tmp_path, options, name="another job")[0].run()

@@ -4,14 +4,14 @@ import json
 
 from pyspark.sql import functions as F
 
-from tests.support import add_file, at, event, frame, message, tuples
+from tests.support import add_file, at, event, frame, line, message, tuples
 from tripline.operators import triage
 from tripline.plans import correlation
 from tripline.sources import layouts
 from tripline.sources.tables import Table
-from tripline.sources.topic_tables import TopicTable
+from tripline.sources.topic_tables import TopicTable, latest_by_key
 from tripline.streaming.job import StreamOptions
-from tripline.streaming.triage import triage_agent_stream
+from tripline.streaming.triage import honeypot_alerts_end_to_end, triage_agent_stream
 
 # A stand-in for a generative model; its answers are made up for the test.
 SCRIPTED_MODEL = """
@@ -77,6 +77,26 @@ def test_the_agent_writes_an_alert_and_a_training_record(spark, tmp_path):
     assert tuples(Table(spark, out, layouts.REJECTED_MESSAGES).read(), "msg_value") == [(b"[]",)]
 
 
+def test_a_burst_that_grows_in_the_next_month_keeps_one_record_and_one_current_alert(
+    spark, tmp_path
+):
+    out = str(tmp_path / "out")
+    failed = [line(n, {"src_ip": "10.0.0.1", "eventid": "cowrie.login.failed"}) for n in range(11)]
+    entered = [line(11, {"src_ip": "10.0.0.1", "eventid": "cowrie.login.success"}), line(12, "{")]
+    for days, arrivals in ((0, failed), (40, entered)):
+        add_file(tmp_path, "log_lines", arrivals)
+        now = at(days * 86_400)
+        bursts = honeypot_alerts_end_to_end(spark, str(tmp_path), StreamOptions(out), now)
+
+    assert tuples(bursts, "event_count", "threat_level", "reputation") == [
+        (12, "high", "suspicious")
+    ]
+    [(_, alert)] = tuples(latest_by_key(TopicTable(spark, out, "alerts-critical").read()))
+    assert json.loads(alert)["threat_level"] == "high"
+    assert TopicTable(spark, out, "honeypot-cowrie").read().count() == 12
+    assert tuples(Table(spark, out, layouts.REJECTED_RECORDS).read(), "record_id") == [(12,)]
+
+
 def test_a_backfill_replaces_only_the_months_that_it_covers(spark, tmp_path):
     add_file(tmp_path / "first", "raw_events", [event(1, -864_000), event(2, 0), event(3, 0)])
     add_file(tmp_path / "second", "raw_events", [event(2, 0, severity="high")] * 2)

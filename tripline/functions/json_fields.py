@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripline.functions.network import is_ip_address
-from tripline.functions.text import matches_whole
+from tripline.functions.text import matches_whole, trimmed
 from tripline.functions.values import finite
 
 WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -104,7 +104,7 @@ def with_fields(text: Column, parsed: Column, names: Sequence[str]) -> Column:
     )
     clashes = F.coalesce(*[parsed[name] for name in names]).isNotNull()
     kept = F.when(clashes, F.to_json(others)).otherwise(text)
-    rest = F.ltrim(kept, F.lit("{ \t\r\n"))
+    rest = trimmed(F.substr(trimmed(kept), F.lit(2)))
     opening = F.regexp_replace(to_json(*names), r"\}\z", "")
     separator = F.when(rest.startswith("}"), "").otherwise(",")
     return F.when(parsed.isNotNull(), F.concat(opening, separator, rest))

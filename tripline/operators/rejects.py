@@ -1,12 +1,23 @@
 """Setting bad records aside, so that none of them stops a feed."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripline.session import cached
+
+
+@contextmanager
+def split_rejects(records: DataFrame, raw: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For a block that stores both: the records without a ``reject_reason``, and those with one.
 
-def split_rejects(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records without a ``reject_reason``, and those with one."""
-    return accepted(records), records.where(F.col("reject_reason").isNotNull())
+    They are parsed only once. The ``raw`` column, the record as it came, is kept for rejects only.
+    """
+    rejected = F.col("reject_reason").isNotNull()
+    with cached(records.withColumn(raw, F.when(rejected, F.col(raw)))) as parsed:
+        yield accepted(parsed), parsed.where(rejected)
 
 
 def accepted(records: DataFrame) -> DataFrame:

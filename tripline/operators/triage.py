@@ -153,9 +153,9 @@ def build_alerts(triaged: DataFrame, min_level: str = "low") -> DataFrame:
     )
 
 
-def build_training_records(triaged: DataFrame) -> DataFrame:
-    """Add the ``index_name`` of the monthly training table that each triaged event goes to."""
-    return triaged.withColumn("index_name", F.concat(F.lit(TRAINING_INDEX_PREFIX), month_of("ts")))
+def build_training_records(triaged: DataFrame, time: str = "ts") -> DataFrame:
+    """Add the ``index_name`` of the training table for the month of each event's ``time``."""
+    return triaged.withColumn("index_name", F.concat(F.lit(TRAINING_INDEX_PREFIX), month_of(time)))
 
 
 def flatten_verdict(triaged: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tripline.operators.bursts import BURST_THRESHOLD, BURST_WINDOW, correlate_b
 from tripline.operators.events import distinct_events
 from tripline.operators.messages import MESSAGE_ID
 from tripline.operators.rejects import accepted, split_rejects
-from tripline.session import cached, materialize, output_root
+from tripline.session import materialize, output_root
 from tripline.sources import layouts
 from tripline.sources.inputs import read_table
 from tripline.sources.tables import KeyedTable, Table
@@ -77,8 +77,8 @@ def response_action_ledger(
     """
     root = output_root(spark, output_dir)
     ledger = KeyedTable(spark, root, layouts.ACTION_LEDGER)
-    with cached(triage.read_analyses(read_table(spark, data_dir, "topic_messages"))) as messages:
-        analyses, rejects = split_rejects(messages)
+    messages = triage.read_analyses(read_table(spark, data_dir, "topic_messages"))
+    with split_rejects(messages, "msg_value") as (analyses, rejects):
         ledger.upsert(triage.ledger_entries(analyses))
         Table(spark, root, layouts.REJECTED_MESSAGES).append_new(rejects)
     return ledger.read()

@@ -9,7 +9,7 @@ from tripline.functions.times import DAY
 from tripline.operators import firewall, syslog
 from tripline.operators.delivery import find_silences
 from tripline.operators.honeypot import normalize_cowrie
-from tripline.operators.rejects import accepted, count_outcomes, split_rejects, with_outcome
+from tripline.operators.rejects import accepted, count_outcomes, with_outcome
 from tripline.operators.shipping import count_file_lines, tag_file_lines
 from tripline.session import materialize, output_root
 from tripline.sources import layouts
@@ -62,7 +62,7 @@ def ingest_reject_report(
             with_outcome(payloads, "firewall", "payload_id", "payload")
         )
     )
-    _, rejects = split_rejects(outcomes)
+    rejects = outcomes.where(F.col("reject_reason").isNotNull())
     Table(spark, output_root(spark, output_dir), layouts.REJECTED_RECORDS).append_new(rejects)
     return count_outcomes(outcomes)
 
@@ -78,7 +78,7 @@ def scan_rotated_logs(
     output_dir: str | None = None,
     pattern: str = LOG_FILE_PATTERN,
 ) -> DataFrame:
-    """Backfill the line table from folders of rotated log files, and report what was read.
+    """Backfill the line table from folders of rotated log files, and report what it holds.
 
     A rerun replaces the feeds and days that it finds files for.
     """

@@ -156,6 +156,7 @@ def retention_expiry(
             (F.count("offered") - F.count("kept_time")).alias("expired"),
             F.min("kept_time").alias("oldest_kept"),
         )
+        .where("kept + expired > 0")
     )
 
 

@@ -21,6 +21,8 @@ REQUIRED_SETTINGS = {
 DEFAULT_SETTINGS = {
     # A compressed megabyte of logs takes seconds to parse, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # The JVM never compiles a longer method, and the checks of a whole template can exceed it.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 _SHORT_LIVED_CACHE = {
     # Compressing rows that are only read once or twice costs more than it saves.

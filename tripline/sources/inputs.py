@@ -70,7 +70,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of its files: those present, then those added later."""
-    reader = configure(spark).readStream.schema(SCHEMAS[name])
+    # By default Spark would ignore a file that is added with a week-old modification time.
+    reader = configure(spark).readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

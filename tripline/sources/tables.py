@@ -206,7 +206,10 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table with one current row per key: that of the latest load. Null equals null in keys."""
+    """A table with one current row per key: that of the latest load.
+
+    Null equals null in keys. All versions of a row must fall into the same partition.
+    """
 
     def __init__(self, spark: SparkSession, root: str, layout: Layout):
         super().__init__(spark, root, replace(layout, columns=f"{layout.columns}, removed boolean"))

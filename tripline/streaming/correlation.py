@@ -43,8 +43,7 @@ def add_burst_stage(
     topic = job.topic(topics.BURSTS)
 
     def write_batch(batch: DataFrame, load: int) -> None:
-        with cached(batch):
-            events, rejects = split_rejects(batch)
+        with split_rejects(batch, "msg_value") as (events, rejects):
             arrivals = seen.append_new(timed_by_source(events), load)
             quarantine.append_new(rejects, load)
         tallies.merge(bursts.tally_windows(arrivals, window), bursts.merge_tallies, load)

@@ -13,7 +13,6 @@ from tripline.operators.joins import union_rows
 from tripline.operators.messages import MESSAGE_ID, message_key
 from tripline.operators.rejects import split_rejects
 from tripline.operators.unify import unify_events
-from tripline.session import cached
 from tripline.sources import layouts
 from tripline.sources.tables import Layout, Table
 from tripline.streaming.ingest import add_firewall_stage
@@ -28,8 +27,7 @@ def _add_filing_stage(
     quarantine = job.table(layouts.REJECTED_MESSAGES)
 
     def write_batch(batch: DataFrame, load: int) -> None:
-        with cached(prepare(batch.distinct())) as prepared:
-            good, rejects = split_rejects(prepared)
+        with split_rejects(prepare(batch.distinct()), "msg_value") as (good, rejects):
             table.append_unseen(good, load)
             quarantine.append_unseen(rejects, load)
 

@@ -41,8 +41,7 @@ def add_honeypot_stage(job: StreamJob, geo_ranges: DataFrame) -> TopicTable:
     body = to_json(*StructType.fromDDL(HONEYPOT_EVENT).names)
 
     def write_batch(batch: DataFrame, load: int) -> None:
-        with cached(batch):
-            good, rejects = split_rejects(batch)
+        with split_rejects(batch, "line_text") as (good, rejects):
             topic.append(to_messages(good, body, "received_at", F.col("message_key")), load)
             quarantine.append(with_outcome(rejects, "honeypot", "line_id", "line_text"), load)
 
@@ -77,8 +76,7 @@ def add_firewall_stage(job: StreamJob) -> TopicTable:
     body = to_json(*StructType.fromDDL(FIREWALL_EVENT).names)
 
     def write_batch(batch: DataFrame, load: int) -> None:
-        with cached(batch):
-            good, rejects = split_rejects(batch)
+        with split_rejects(batch, "payload") as (good, rejects):
             marked = rejects.where(F.col("reject_reason") == "no_match")
             topic.append(to_messages(good, body, "received_at"), load)
             quarantine.append(with_outcome(marked, "firewall", "payload_id", "payload"), load)

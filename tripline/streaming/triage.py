@@ -10,7 +10,6 @@ from tripline.operators import triage
 from tripline.operators.bursts import BURST_THRESHOLD, BURST_WINDOW
 from tripline.operators.messages import MESSAGE_ID, message_identity, to_messages
 from tripline.operators.rejects import split_rejects
-from tripline.session import cached
 from tripline.sources import layouts
 from tripline.sources.inputs import read_optional_table
 from tripline.sources.topic_tables import latest_by_key, published_records
@@ -43,16 +42,15 @@ def triage_agent_stream(
     quarantine = job.table(layouts.REJECTED_MESSAGES)
 
     def write_batch(batch: DataFrame, load: int) -> None:
-        with cached(batch):
-            events, rejects = split_rejects(batch)
+        with split_rejects(batch, "msg_value") as (events, rejects):
             triaged = triage.triage(events, message_identity(), _batch_time(now))
             recorded = training.append_new(triage.build_training_records(triaged), load)
             quarantine.append_new(rejects, load)
         urgent = triage.build_alerts(recorded, min_level)
         alerts.append(to_messages(urgent, F.col("alert"), "ts", message_identity()), load)
 
-    events = triage.read_triage_events(job.source("topic_messages"), rate_bursts)
-    job.add_stage("triage", events, write_batch)
+    messages = triage.read_triage_events(job.source("topic_messages"), rate_bursts)
+    job.add_stage("triage", messages, write_batch)
     job.run()
     return triage.flatten_verdict(training.read()).select(
         *MESSAGE_ID,
@@ -79,7 +77,8 @@ def honeypot_alerts_end_to_end(
     """Run ingest, burst correlation and triage as one job, from raw lines to alerts.
 
     Each stage reads the topic of the one before. A burst that grows replaces its training
-    record, and its alert is published again under the same key and action id.
+    record, which is filed by the month of its window. Its alert is then published again under the
+    same key and action id.
     """
     job = StreamJob(spark, data_dir, options)
     training = job.keyed_table(layouts.BURST_TRAINING)
@@ -91,7 +90,7 @@ def honeypot_alerts_end_to_end(
         event = F.struct(*notices.drop("message_key").columns)
         events = notices.withColumns({"event": event, **triage.burst_as_event()})
         triaged = triage.triage(events, key, _batch_time(now))
-        training.upsert(triage.build_training_records(triaged), load)
+        training.upsert(triage.build_training_records(triaged, "window_start"), load)
         urgent = triage.build_alerts(training.read_load(load))
         alerts.append(to_messages(urgent, F.col("alert"), "ts", key), load)
 
