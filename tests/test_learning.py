@@ -10,8 +10,8 @@ from tripline.plans.defaults import TRAINING_END
 from tripline.sources import layouts
 from tripline.sources.models import ModelStore
 from tripline.sources.tables import Table
-from tripline.streaming.attackers import threat_scoring_stream
 from tripline.streaming.job import StreamOptions
+from tripline.streaming.scoring import threat_scoring_stream
 
 
 @pytest.fixture(scope="module")

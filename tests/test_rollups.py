@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from tests.support import add_file, at, event, frame, tuples
 from tripline.functions.times import utc
 from tripline.operators.compliance import assess_controls
-from tripline.plans import rollups
+from tripline.plans import governance, rollups
 from tripline.sources import layouts
 from tripline.sources.tables import KeyedTable, Table
 from tripline.streaming.job import StreamOptions
@@ -103,7 +103,9 @@ def test_expiry_cuts_through_a_day_and_keeps_the_limit_itself(spark, tmp_path):
     limit = 3600 - 90 * DAY
     rows = [write(n, second) for n, second in enumerate([limit - DAY, limit - 1, limit, DAY])]
     add_file(tmp_path, "measurement_points", [*rows, write(9, limit - DAY, tier="other/tier")])
-    report = rollups.retention_expiry(spark, str(tmp_path), str(tmp_path / "out"), as_of=at(3600))
+    report = governance.retention_expiry(
+        spark, str(tmp_path), str(tmp_path / "out"), as_of=at(3600)
+    )
 
     day = at(limit).date()
     assert tuples(report.drop("measurement")) == [
@@ -141,6 +143,6 @@ def test_each_control_counts_only_the_records_that_it_applies_to(spark):
 
 
 def test_the_stored_compliance_reports_cover_every_event(spark, sample_dir):
-    reports = rollups.compliance_report(spark, sample_dir).where("control = 'clock_integrity'")
+    reports = governance.compliance_report(spark, sample_dir).where("control = 'clock_integrity'")
     events = spark.read.parquet(f"{sample_dir}/raw_events.parquet").select("event_id").distinct()
     assert sum(checked for (checked,) in tuples(reports, "checked")) == events.count()

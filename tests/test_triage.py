@@ -6,7 +6,11 @@ from pyspark.sql import functions as F
 
 from tests.support import add_file, at, event, frame, line, message, tuples
 from tripline.operators import triage
-from tripline.plans import correlation
+from tripline.plans.triage import (
+    language_model_triage,
+    response_action_ledger,
+    triage_training_backfill,
+)
 from tripline.sources import layouts
 from tripline.sources.tables import Table
 from tripline.sources.topic_tables import TopicTable, latest_by_key
@@ -101,7 +105,7 @@ def test_a_backfill_replaces_only_the_months_that_it_covers(spark, tmp_path):
     add_file(tmp_path / "first", "raw_events", [event(1, -864_000), event(2, 0), event(3, 0)])
     add_file(tmp_path / "second", "raw_events", [event(2, 0, severity="high")] * 2)
     for run in ("first", "second"):
-        result = correlation.triage_training_backfill(spark, str(tmp_path / run), str(tmp_path))
+        result = triage_training_backfill(spark, str(tmp_path / run), str(tmp_path))
     assert tuples(result, "event_id", "index_name", "threat_level") == [
         (1, "ml-training-2024-12", "low"),
         (2, "ml-training-2025-01", "high"),
@@ -121,7 +125,7 @@ def test_the_ledger_completes_automatic_responses_and_survives_a_rerun(spark, tm
         tmp_path, "topic_messages", [message(n, "response-actions", d) for n, d in enumerate(docs)]
     )
     for _ in range(2):
-        ledger = correlation.response_action_ledger(spark, str(tmp_path), str(tmp_path))
+        ledger = response_action_ledger(spark, str(tmp_path), str(tmp_path))
     assert tuples(ledger, "action_id", "priority", "automated", "status", "completed_at") == [
         ("action_response-actions/0/0_0", "1", False, "completed", at(0)),
         ("action_response-actions/0/0_1", "1", None, "completed", at(0)),
@@ -137,7 +141,7 @@ def test_the_rules_step_in_where_a_prompted_model_fails(spark, tmp_path):
     kinds = ("scan", "outage", "chatty", "overconfident")
     docs = [{"event_type": kind, "severity": "medium"} for kind in kinds]
     add_file(tmp_path, "topic_messages", enriched(*docs))
-    result = correlation.language_model_triage(spark, str(tmp_path), "scripted_model:load")
+    result = language_model_triage(spark, str(tmp_path), "scripted_model:load")
     assert tuples(result.drop("topic", "partition_no", "rule_level")) == [
         (0, "high", 0.9, "model", None),
         (1, "medium", 0.6, "rules", "no_answer"),
@@ -153,7 +157,7 @@ def test_the_word_model_rates_events_that_state_no_severity(spark, tmp_path):
         {"attack_types": "exfiltration,other"}, {"event_type": "heartbeat"}, {"event_type": "new"}
     ]
     add_file(tmp_path, "topic_messages", enriched(*held_out, *taught))
-    result = correlation.language_model_triage(spark, str(tmp_path)).where("msg_offset < 3")
+    result = language_model_triage(spark, str(tmp_path)).where("msg_offset < 3")
     assert tuples(result, "msg_offset", "threat_level", "rule_level", "analysed_by") == [
         (0, "high", "low", "model"),
         (1, "low", "low", "model"),

@@ -141,7 +141,7 @@ def frequent_patterns(sequences: DataFrame, min_support: float, min_chains: int)
     itemsets = materialize(sequences.select(singletons.alias("sequence")))
     total, longest = itemsets.agg(F.count("*"), F.max(F.size("sequence"))).first()
     needed = max(min_chains, ceil(Fraction(str(min_support)) * total))
-    # The miner rounds its share up to a count, so half a chain less lands on exactly `needed`.
+    # The miner takes the ceiling of its share, so half a chain less lands on exactly `needed`.
     share = min((needed - 0.5) / max(total, 1), 1.0)
     miner = PrefixSpan(minSupport=share, maxPatternLength=longest or 1)
     return (

@@ -8,7 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline import topics
-from tripline.functions import json_fields as json
+from tripline.functions.json_fields import (
+    as_address,
+    as_int,
+    as_long,
+    as_number,
+    is_set,
+    member_text,
+    one_or_many,
+)
 from tripline.functions.times import iso_time
 from tripline.operators.messages import MESSAGE_ID, documents, field
 from tripline.operators.parsing import Fields
@@ -40,37 +48,37 @@ def _checked(read: Callable[[Column], Column], column: str | None = None) -> Fie
 
 
 def _required_int(name: str) -> Typed:
-    value = json.as_int(field(name))
+    value = as_int(field(name))
     return Typed({name: value}, fails=value.isNull())
 
 
 def _location(name: str) -> Typed:
-    latitude = json.as_number(json.member_text(field(name), "latitude"))
-    longitude = json.as_number(json.member_text(field(name), "longitude"))
+    latitude = as_number(member_text(field(name), "latitude"))
+    longitude = as_number(member_text(field(name), "longitude"))
     fits = ((F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)).eqNullSafe(True)
     return Typed(
         {"latitude": F.when(fits, latitude), "longitude": F.when(fits, longitude)},
-        fails=json.is_set(field(name)) & ~fits,
+        fails=is_set(field(name)) & ~fits,
     )
 
 
 def _indicators(name: str) -> Typed:
     def misfit(indicator: Column) -> Column:
-        confidence = json.member_text(indicator, "confidence")
-        return confidence.isNotNull() & json.as_number(confidence).isNull()
+        confidence = member_text(indicator, "confidence")
+        return confidence.isNotNull() & as_number(confidence).isNull()
 
     return Typed(
-        {name: indicators_of(field(name))}, fails=F.exists(json.one_or_many(field(name)), misfit)
+        {name: indicators_of(field(name))}, fails=F.exists(one_or_many(field(name)), misfit)
     )
 
 
 TEXT = FieldType("texts", lambda name: Typed({name: field(name)}))
 TIME = _checked(iso_time, "event_time")
-ADDRESS = _checked(json.as_address)
-INT = _checked(json.as_int)
+ADDRESS = _checked(as_address)
+INT = _checked(as_int)
 REQUIRED_INT = FieldType("verbatim", _required_int)
-LONG = _checked(json.as_long)
-NUMBER = _checked(json.as_number)
+LONG = _checked(as_long)
+NUMBER = _checked(as_number)
 LOCATION = FieldType("variants", _location)
 ASSETS = FieldType("exact", lambda name: Typed({name: assets_of(field(name))}))
 INDICATORS = FieldType("variants", _indicators)

@@ -118,11 +118,9 @@ def lookup_nodes(submissions: DataFrame, wanted: Mapping[str, DataFrame]) -> Dat
     """
 
     def found(label: str, values: DataFrame) -> DataFrame:
-        props = ["hostname"] if label == "Asset" else []
-        nodes = first_submissions(submissions, label, *props).select(
-            F.col(*props or ["key"]).alias("lookup_value"),
-            F.col("key").alias("node_key"),
-            "submission_id",
+        indexed = "hostname" if label == "Asset" else "key"
+        nodes = first_submissions(submissions, label, "hostname").select(
+            F.col(indexed).alias("lookup_value"), F.col("key").alias("node_key"), "submission_id"
         )
         distinct_values = values.toDF("lookup_value").dropna().distinct()
         matches = distinct_values.join(nodes, "lookup_value", "left")

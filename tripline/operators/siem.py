@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline import topics
-from tripline.functions import json_fields as json
+from tripline.functions.json_fields import (
+    as_number,
+    as_text,
+    is_object,
+    is_string,
+    member,
+    member_text,
+    one_or_many,
+)
 from tripline.functions.severity import highest_severity
 from tripline.functions.times import iso_time
 from tripline.functions.values import sorted_set
@@ -24,7 +32,7 @@ _INDICATOR_FIELDS = Fields(texts=["correlation_id"], variants=["indicators"])
 
 def assets_of(value: Column) -> Column:
     """The strings in a field that holds a list of assets or a single one."""
-    strings = F.filter(json.one_or_many(value), json.is_string)
+    strings = F.filter(one_or_many(value), is_string)
     return strings.cast("array<string>")
 
 
@@ -37,13 +45,13 @@ def indicators_of(value: Column) -> Column:
     def typed(element: Column, place: Column) -> Column:
         indicator = F.struct(
             place.alias("place"),
-            json.as_text(json.member(element, "type")).alias("type"),
-            json.as_text(json.member(element, "value")).alias("value"),
-            json.as_number(json.member_text(element, "confidence")).alias("confidence"),
+            as_text(member(element, "type")).alias("type"),
+            as_text(member(element, "value")).alias("value"),
+            as_number(member_text(element, "confidence")).alias("confidence"),
         )
-        return F.when(json.is_object(element), indicator)
+        return F.when(is_object(element), indicator)
 
-    return F.filter(F.transform(json.one_or_many(value), typed), lambda found: found.isNotNull())
+    return F.filter(F.transform(one_or_many(value), typed), lambda found: found.isNotNull())
 
 
 def _trusted(indicators: Column, min_confidence: float) -> Column:
@@ -78,26 +86,6 @@ def merge_incidents(messages: DataFrame) -> DataFrame:
     single ``distinct`` then drops redeliveries and repeats, spread over all tasks even if one
     incident holds most documents.
     """
-    header = F.struct(
-        *MESSAGE_ID,
-        iso_time(field("timestamp")).alias("time"),
-        json.as_number(field("confidence")).alias("confidence"),
-        field("severity"),
-        field("siem_vendor"),
-    )
-
-    def part(**given: Column) -> Column:
-        names = ("header", "asset", "type", "value")
-        return F.struct(*[given.get(name, F.lit(None)).alias(name) for name in names])
-
-    parts = F.concat(
-        F.array(part(header=header)),
-        F.transform(assets_of(field("assets_affected")), lambda asset: part(asset=asset)),
-        F.transform(
-            indicators_of(field("indicators")),
-            lambda indicator: part(type=indicator["type"], value=indicator["value"]),
-        ),
-    )
     fields = Fields(
         texts=("correlation_id", "timestamp", "confidence", "severity", "siem_vendor"),
         variants=["indicators"],
@@ -105,7 +93,7 @@ def merge_incidents(messages: DataFrame) -> DataFrame:
     )
     return (
         documents(messages, topics.SIEM, fields)
-        .select(field("correlation_id"), parts.alias("parts"))
+        .select(field("correlation_id"), _document_parts().alias("parts"))
         .where(F.col("correlation_id").isNotNull())
         .select("correlation_id", F.inline_outer("parts"))
         .distinct()
@@ -123,6 +111,30 @@ def merge_incidents(messages: DataFrame) -> DataFrame:
     )
 
 
+def _document_parts() -> Column:
+    """An array with the document's ``header``, each ``asset``, and each indicator's identity."""
+    header = F.struct(
+        *MESSAGE_ID,
+        iso_time(field("timestamp")).alias("time"),
+        as_number(field("confidence")).alias("confidence"),
+        field("severity"),
+        field("siem_vendor"),
+    )
+
+    def part(**given: Column) -> Column:
+        names = ("header", "asset", "type", "value")
+        return F.struct(*[given.get(name, F.lit(None)).alias(name) for name in names])
+
+    return F.concat(
+        F.array(part(header=header)),
+        F.transform(assets_of(field("assets_affected")), lambda asset: part(asset=asset)),
+        F.transform(
+            indicators_of(field("indicators")),
+            lambda indicator: part(type=indicator["type"], value=indicator["value"]),
+        ),
+    )
+
+
 def find_campaigns(messages: DataFrame, min_confidence: float) -> DataFrame:
     """Group incidents that share trusted indicators, directly or through other incidents.
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline import topics
-from tripline.functions import json_fields as json
+from tripline.functions.json_fields import as_boolean, as_list, as_text, member, to_json
 from tripline.functions.severity import severity_name, severity_rank, threat_level
 from tripline.functions.text import printed, trimmed
 from tripline.functions.times import month_of
@@ -36,7 +36,7 @@ def read_triage_events(messages: DataFrame, rate_bursts: bool = False) -> DataFr
     fields = Fields(
         texts=("severity", "source_ip", "severity_levels", "attack_types"), variants=["event_type"]
     )
-    event_type = json.as_text(field("event_type"))
+    event_type = as_text(field("event_type"))
     category = F.when(field("event_type").isNull(), UNKNOWN_CATEGORY).otherwise(event_type)
     events = parse_messages(messages, TRIAGED_TOPICS, fields).select(
         *messages.columns,
@@ -149,7 +149,7 @@ def build_alerts(triaged: DataFrame, min_level: str = "low") -> DataFrame:
     level = F.col("analysis.threat_level")
     urgent = triaged.where(severity_rank(level) >= severity_rank(F.lit(min_level)))
     return urgent.withColumn(
-        "alert", json.to_json("ts", level.alias("threat_level"), "analysis", "actions")
+        "alert", to_json("ts", level.alias("threat_level"), "analysis", "actions")
     )
 
 
@@ -176,21 +176,21 @@ def read_analyses(messages: DataFrame) -> DataFrame:
 
     One incomplete recommendation rejects the whole document, so that no response is half made.
     """
-    listed = json.as_list(field("recommendations"))
+    listed = as_list(field("recommendations"))
 
     def incomplete(element: Column) -> Column:
-        return F.greatest(*[json.member(element, name).isNull() for name in _RECOMMENDATION_FIELDS])
+        return F.greatest(*[member(element, name).isNull() for name in _RECOMMENDATION_FIELDS])
 
     def typed(element: Column) -> Column:
         *texts, flag = _RECOMMENDATION_FIELDS
         return F.struct(
-            *[json.as_text(json.member(element, name)).alias(name) for name in texts],
-            json.as_boolean(json.member(element, flag)).alias(flag),
+            *[as_text(member(element, name)).alias(name) for name in texts],
+            as_boolean(member(element, flag)).alias(flag),
         )
 
     analysis = F.struct(
         F.transform(listed, typed).alias("recommendations"),
-        json.as_boolean(field("auto_response")).alias("auto_response"),
+        as_boolean(field("auto_response")).alias("auto_response"),
     )
     malformed = F.when(F.exists(listed, incomplete), "bad_recommendations")
     fields = Fields(variants=("recommendations", "auto_response"))

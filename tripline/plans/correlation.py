@@ -1,19 +1,12 @@
-"""Burst correlation and triage over stored events."""
+"""Burst correlation over stored events."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tripline.operators import model_triage, triage
 from tripline.operators.bursts import BURST_THRESHOLD, BURST_WINDOW, correlate_bursts, sliding_peaks
 from tripline.operators.events import distinct_events
-from tripline.operators.messages import MESSAGE_ID
-from tripline.operators.rejects import accepted, split_rejects
-from tripline.session import materialize, output_root
-from tripline.sources import layouts
 from tripline.sources.inputs import read_table
-from tripline.sources.tables import KeyedTable, Table
 
 
 def burst_backfill(
@@ -37,69 +30,3 @@ def sliding_burst_peaks(
     """Find each source's busiest stretch, exposing the bursts that fixed windows split and miss."""
     events = distinct_events(read_table(spark, data_dir, "raw_events"), "event_time", "source_ip")
     return sliding_peaks(events, window, threshold)
-
-
-def triage_training_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Triage the stored events as of their arrival, and write the monthly training records.
-
-    A rerun replaces the months that it covers.
-    """
-    raw_events = read_table(spark, data_dir, "raw_events")
-    events = raw_events.distinct().withColumns(
-        {
-            "event": F.struct(*raw_events.columns),
-            "attack_category": F.coalesce("event_type", F.lit(triage.UNKNOWN_CATEGORY)),
-        }
-    )
-    triaged = triage.triage(events, identity=F.col("event_id"), now=F.col("ingested_at"))
-    training = Table(spark, output_root(spark, output_dir), layouts.EVENT_TRAINING)
-    training.replace(triage.build_training_records(triaged))
-    return triage.flatten_verdict(training.read()).select(
-        "event.event_id",
-        "index_name",
-        F.col("ts").alias("recorded_at"),
-        "threat_level",
-        "confidence",
-        "attack_category",
-        "priority",
-        "description",
-    )
-
-
-def response_action_ledger(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Turn the published analyses' recommendations into actions, and upsert them into a ledger.
-
-    Actions are completed at once if their analysis asks for an automatic response.
-    """
-    root = output_root(spark, output_dir)
-    ledger = KeyedTable(spark, root, layouts.ACTION_LEDGER)
-    messages = triage.read_analyses(read_table(spark, data_dir, "topic_messages"))
-    with split_rejects(messages, "msg_value") as (analyses, rejects):
-        ledger.upsert(triage.ledger_entries(analyses))
-        Table(spark, root, layouts.REJECTED_MESSAGES).append_new(rejects)
-    return ledger.read()
-
-
-def language_model_triage(
-    spark: SparkSession, data_dir: str, model: str | None = None
-) -> DataFrame:
-    """Have a language model rate each correlated or enriched event in its context.
-
-    ``model`` names a function as ``package.module:name``; see ``ask_prompted_model``. Without it,
-    a small word model is learned from the events that state a severity. The rules decide wherever
-    the model fails or gives no valid answer.
-    """
-    messages = read_table(spark, data_dir, "topic_messages").distinct()
-    prompted = materialize(model_triage.with_prompts(accepted(triage.read_triage_events(messages))))
-    prompts = prompted.select("prompt").distinct()
-    if model:
-        answers = model_triage.ask_prompted_model(prompts, model)
-    else:
-        answers = model_triage.ask_word_model(prompts, examples=prompted)
-    return model_triage.apply_answers(prompted, answers).select(
-        *MESSAGE_ID, "threat_level", "confidence", "rule_level", "analysed_by", "fallback_reason"
-    )

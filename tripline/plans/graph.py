@@ -52,14 +52,12 @@ def graph_node_merge(
     for load in (submissions.where(early), submissions.where(~early)):
         load_nodes(nodes, conflicts, load)
 
-    submitted = ("submission_id", "node_label", "node_key")
-    created = nodes.read().select(
-        *submitted, F.lit("created"), F.col("submission_id").alias("kept"), F.lit(False)
+    created = nodes.read().selectExpr(
+        "*", "'created' AS outcome", "submission_id AS kept_submission_id", "false AS props_differ"
     )
-    lost = conflicts.read().select(
-        *submitted, F.lit("conflict").alias("outcome"), "kept_submission_id", "props_differ"
+    return created.unionByName(conflicts.read().withColumn("outcome", F.lit("conflict"))).select(
+        "submission_id", *graph.NODE_ID, "outcome", "kept_submission_id", "props_differ"
     )
-    return lost.union(created)
 
 
 def graph_edge_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,22 +1,19 @@
-"""Upkeep of the stored summary and time series: rebuilds, upserts, repairs and expiry."""
+"""Upkeep of the stored summary and time series: rebuilds, upserts and repairs."""
 
-from collections.abc import Mapping
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.times import DAY
-from tripline.functions.values import mapped
 from tripline.operators import points
-from tripline.operators.compliance import assess_controls
 from tripline.operators.joins import matching, union_rows
 from tripline.operators.summary import coarser_summary, summarize_events
 from tripline.plans import defaults
 from tripline.session import materialize, output_root
 from tripline.sources import layouts
 from tripline.sources.inputs import read_table
-from tripline.sources.tables import KeyedTable, Table
+from tripline.sources.tables import KeyedTable
 
 
 def events_summary_rebuild(
@@ -114,65 +111,3 @@ def rollup_late_repair(
         .agg(*[F.max(name).alias(name) for name in figures.columns if name not in rollup.key])
         .withColumnRenamed("period_start", "hour_start")
     )
-
-
-def expire_writes(store: Table, as_of: datetime) -> None:
-    """Take the writes that are past their tier's retention out of a store by tier and day.
-
-    Days before the limit are emptied without being read; only a day that the limit cuts through
-    is rewritten.
-    """
-    cutoffs = points.retention_cutoffs(as_of)
-
-    def is_due(stored: Mapping[str, str]) -> bool:
-        day_start = datetime.fromisoformat(stored["point_date"]).replace(tzinfo=timezone.utc)
-        return stored["tier"] in cutoffs and day_start < cutoffs[stored["tier"]]
-
-    cutoff, day = mapped(F.col("tier"), cutoffs), F.col("point_date")
-    cut_through = store.read().where((day == F.to_date(cutoff)) & (day < cutoff))
-    store.replace(points.apply_retention(cut_through, as_of), covers=is_due)
-    store.purge()
-
-
-def retention_expiry(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    as_of: datetime = defaults.REPORT_TIME,
-) -> DataFrame:
-    """Store the writes by tier and day, expire the old ones, and report what stayed and went."""
-    writes = read_table(spark, data_dir, "measurement_points").withColumn(
-        "point_date", F.to_date("point_time")
-    )
-    store = Table(spark, output_root(spark, output_dir), layouts.TIERED_WRITES)
-    store.replace(writes.hint("rebalance", "tier", "point_date"))
-    expire_writes(store, as_of)
-    kept = store.read().withColumn("kept_time", F.col("point_time"))
-    return (
-        union_rows(writes.withColumn("offered", F.lit(True)), kept)
-        .groupBy("tier", "measurement", "point_date")
-        .agg(
-            F.count("kept_time").alias("kept"),
-            (F.count("offered") - F.count("kept_time")).alias("expired"),
-            F.min("kept_time").alias("oldest_kept"),
-        )
-        .where("kept + expired > 0")
-    )
-
-
-def compliance_report(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    as_of: datetime = defaults.REPORT_TIME,
-) -> DataFrame:
-    """Store monthly reports on how well logging, review, inventory and retention meet targets."""
-    findings = assess_controls(
-        read_table(spark, data_dir, "raw_events"),
-        read_table(spark, data_dir, "measurement_points"),
-        read_table(spark, data_dir, "graph_nodes"),
-        as_of,
-    )
-    reports = Table(spark, output_root(spark, output_dir), layouts.COMPLIANCE_REPORTS)
-    reports.replace(findings)
-    return reports.read()

@@ -23,6 +23,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # The JVM never compiles a longer method, and the checks of a whole template can exceed it.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Most jobs begin by dropping repeats among nearly unique rows, where a small first-level hash
+    # map only ever misses.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 _SHORT_LIVED_CACHE = {
     # Compressing rows that are only read once or twice costs more than it saves.

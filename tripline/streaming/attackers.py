@@ -1,31 +1,18 @@
-"""What is known of each source, kept current: its chains, its profile and its events' scores."""
+"""What is known of each source, kept current: its chains and its profile."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tripline import topics
-from tripline.functions.json_fields import to_json
-from tripline.functions.severity import severity_name, threat_level
-from tripline.operators import chains, learning, profiles
+from tripline.functions.severity import severity_name
+from tripline.operators import chains, profiles
 from tripline.operators.chains import CHAIN_GAP
 from tripline.operators.events import timed_by_source
 from tripline.operators.joins import earliest_start
-from tripline.operators.messages import to_messages
-from tripline.plans.defaults import TRAINING_END
-from tripline.plans.learning import THREAT_MODEL
 from tripline.sources import layouts
-from tripline.sources.inputs import read_table
-from tripline.sources.models import ModelStore
-from tripline.sources.topic_tables import published_records
 from tripline.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
-# The fields of a published prediction.
-PREDICTION = """event_id bigint, rule_level string, threat_probability double,
-    predicted_threat boolean"""
-
 
 def attack_chains_stream(
     spark: SparkSession,
@@ -77,33 +64,3 @@ def source_profile_upsert_stream(
     job.add_stage("source_profiles", events, write_batch)
     job.run()
     return table.read().drop("last_event_id")
-
-
-def threat_scoring_stream(
-    spark: SparkSession,
-    data_dir: str,
-    options: StreamOptions = CATCH_UP,
-    model_dir: str | None = None,
-) -> DataFrame:
-    """Score arriving events with the saved threat model, and publish each prediction once.
-
-    ``model_dir`` is the output folder of ``threat_model_training``. Without it, the job's first
-    start saves a model in its own output folder before the stream begins, and keeps using that.
-    """
-    job = StreamJob(spark, data_dir, options)
-    models = ModelStore(spark, model_dir or job.root, THREAT_MODEL)
-    if model_dir is None and not models.versions():
-        labelled = learning.labelled_events(read_table(spark, data_dir, "raw_events"))
-        models.save(learning.fit_threat_model(labelled.where(F.col("ingested_at") < TRAINING_END)))
-    topic = job.topic(topics.PREDICTIONS)
-
-    scored = learning.score_threats(job.source("raw_events"), models.load())
-    messages = to_messages(
-        scored.withColumn("rule_level", threat_level(F.col("severity"))),
-        to_json(*StructType.fromDDL(PREDICTION).names),
-        "ingested_at",
-        key=F.col("event_id").cast("string"),
-    )
-    job.add_stage("threat_scoring", messages, topic.append_new)
-    job.run()
-    return published_records(topic.read(), PREDICTION).drop("message_key")
