@@ -11,7 +11,8 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str):
         self._text = path.rstrip("/")
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_class = self._jvm.org.apache.hadoop.fs.Path
         self._files = self._path().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -33,8 +34,13 @@ class SharedPath:
     def find(self, pattern: str) -> list[str]:
         """The paths below this one that match a glob pattern, relative to it."""
         depth = pattern.count("/") + 1
-        found = self._files.globStatus((self / pattern)._path()) or []
-        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+        found = self._files.globStatus((self / pattern)._path())
+        if not found:
+            return []
+        # Fetched as one text, because a call into the JVM for each of many paths takes seconds.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+        lines = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return ["/".join(path.split("/")[-depth:]) for path in lines.split("\n")]
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
