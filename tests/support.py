@@ -133,16 +133,14 @@ def crash_after_commit(is_fatal: Callable[[str], bool]) -> Iterator[None]:
 
 @contextmanager
 def side_by_side(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[str, Future]]:
-    """Start ``run(name)`` for each selected test of a module, a few at a time.
+    """Start ``run`` with the parameters of each selected test of a module, a few at a time.
 
-    One job on the sample tables leaves most cores idle.
+    One job on the sample tables leaves most cores idle. The outcomes are listed by test name.
     """
-    names = [
-        one.callspec.params["name"] for one in request.session.items if one.module is request.module
-    ]
+    tests = [test for test in request.session.items if test.module is request.module]
     pool = ThreadPoolExecutor(6)
     try:
-        yield {name: pool.submit(run, name) for name in names}
+        yield {test.name: pool.submit(run, **test.callspec.params) for test in tests}
     finally:
         pool.shutdown(cancel_futures=True)
 

@@ -1,10 +1,11 @@
-"""Every batch job with an exact result, against its SQL on the sample tables."""
+"""Every batch job with an exact result, against its SQL on the sample tables and a rough copy."""
 
 import re
 from functools import partial
 
 import pytest
 
+from tests.rough import write_rough_copy
 from tests.support import assert_same_rows, plan_of, run_sql, side_by_side
 from tripline.cli import find_jobs
 from tripline.sql_definitions import job_sql
@@ -15,19 +16,23 @@ BATCH_JOBS = [name for name in SQL if JOBS[name].__module__.startswith("tripline
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark, sample_dir):
-    with side_by_side(request, partial(check_job, spark, sample_dir)) as running:
+def checks(request, spark, sample_dir, tmp_path_factory):
+    rough_dir = tmp_path_factory.mktemp("rough")
+    write_rough_copy(sample_dir, rough_dir)
+    folders = {"sample": sample_dir, "rough": str(rough_dir)}
+    with side_by_side(request, partial(check_job, spark, folders)) as running:
         yield running
 
 
-def check_job(spark, sample_dir, name):
-    expected = run_sql(SQL[name], sample_dir)
-    result = JOBS[name](spark, sample_dir)
+def check_job(spark, folders, name, tables):
+    expected = run_sql(SQL[name], folders[tables])
+    result = JOBS[name](spark, folders[tables])
     assert expected
     assert_same_rows(result, expected)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_job_matches_its_sql_with_a_plan_that_scales(checks, name):
-    checks[name].result()
+@pytest.mark.parametrize("tables", ["sample", "rough"])
+def test_job_matches_its_sql_with_a_plan_that_scales(request, checks, name, tables):
+    checks[request.node.name].result()

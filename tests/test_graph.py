@@ -9,7 +9,7 @@ from tests.support import add_file, at, crash_after_commit, event, frame, tuples
 from tripline.operators import graph_algorithms
 from tripline.operators.context import network_context
 from tripline.operators.graph import Graph
-from tripline.plans.graph import asset_centrality, entity_graph_upsert, load_nodes
+from tripline.plans.graph import asset_centrality, entity_graph_upsert, graph_edge_load, load_nodes
 from tripline.sources import layouts
 from tripline.sources.tables import KeyedTable, Table
 
@@ -41,6 +41,19 @@ def test_a_stored_node_wins_over_any_later_load(spark, tmp_path):
     assert tuples(conflicts.read(), *shown) == [(1, 5, False), (2, 5, True)]
 
 
+def test_edges_are_stored_once_and_loose_ones_are_quarantined(spark, tmp_path):
+    add_file(tmp_path, "graph_nodes", [node(1, "IP", "a"), node(2, "IP", "a"), node(3, "IP", None)])
+    ends = [("a", "a"), ("a", "a"), ("a", "A"), (None, "z")]
+    edges = [(n, at(n), "IP", src, "KNOWS", "IP", dst) for n, (src, dst) in enumerate(ends)]
+    add_file(tmp_path, "graph_edges", edges)
+    for _ in range(2):
+        graph_edge_load(spark, str(tmp_path), str(tmp_path))
+    stored = Table(spark, str(tmp_path), layouts.GRAPH_EDGES).read()
+    assert tuples(stored, "dst_key", "reports", "last_seen") == [("a", 2, at(1))]
+    loose = Table(spark, str(tmp_path), layouts.REJECTED_EDGES).read()
+    assert tuples(loose, "dst_key", "outcome") == [("A", "missing_target"), ("z", "missing_source")]
+
+
 def test_a_stopped_graph_upsert_is_finished_by_the_next_run_and_counts_once(spark, tmp_path):
     early = event(1, -864_000, destination_ip="host", username="root", event_type="scan")
     add_file(

@@ -63,5 +63,5 @@ def check_job(spark, sample_dir, folder, doomed, name):
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
-def test_job_matches_its_sql_across_late_rows_and_a_crash(checks, name):
-    checks[name].result()
+def test_job_matches_its_sql_across_late_rows_and_a_crash(request, checks, name):
+    checks[request.node.name].result()

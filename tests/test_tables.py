@@ -3,6 +3,7 @@
 from dataclasses import replace
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -95,6 +96,13 @@ def test_only_the_written_and_covered_partitions_are_replaced(spark, tmp_path, r
     assert tuples(table.read()) == [("", 1), ("a", 3), ("c", 1), ("d{e,f}", 1)]
 
 
+def test_files_are_divided_and_ordered_as_the_layout_says(spark, tmp_path, rows):
+    layout = replace(LAYOUT, partition_by=("name",), sort_by=("total",))
+    Table(spark, str(tmp_path), layout).append(rows(("a", 3), ("b", 2), ("a", 1)).coalesce(1))
+    [file] = tmp_path.glob("counts/load=1/name=a/*.parquet")
+    assert pq.ParquetFile(file).read().to_pydict() == {"total": [1, 3]}
+
+
 def test_a_purge_deletes_only_what_the_same_run_wrote(spark, tmp_path, rows):
     layout = replace(LAYOUT, partition_by=("name",))
     Table(spark, str(tmp_path), layout).replace(rows(("a", 1)))
