@@ -10,6 +10,7 @@ from tests.support import add_file, at, frame, line, message, plan_of, records,
 from tripline.functions.times import utc
 from tripline.operators import conform, delivery, indexing, siem
 from tripline.operators.unify import unify_events
+from tripline.plans.documents import index_text_search
 from tripline.sources.indexes import read_index
 from tripline.streaming.indexing import topic_indexer_stream
 from tripline.streaming.job import StreamOptions
@@ -114,6 +115,13 @@ def test_search_terms_match_whole_words_in_any_order(spark):
         indexing.search_text(docs, ["rm -rf"])
 
 
+def test_a_word_that_is_escaped_in_the_message_is_still_found(spark, tmp_path):
+    values = [rb'{"raw_log": "\u0077get CHMOD"}', b'{"raw_log": "wget", "x": "chmod"}', b"\xff"]
+    rows = [message(offset, "honeypot-tpot", value) for offset, value in enumerate(values)]
+    add_file(tmp_path, "topic_messages", rows)
+    assert tuples(index_text_search(spark, str(tmp_path)), "msg_offset", "term_hits") == [(0, 2)]
+
+
 def test_unified_events_take_the_first_field_that_is_set(spark):
     shipped = {"src_ip": "1.1.1.1"}
     docs = [

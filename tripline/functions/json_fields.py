@@ -18,6 +18,14 @@ INTEGER = r"-?(?:0|[1-9]\d*+)"
 NUMBER = rf"{INTEGER}(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 
+def may_mention(json_text: Column, word: str) -> Column:
+    """A quick test before parsing: false only if no string in the JSON holds the word in any case.
+
+    The word must be free of quotes, slashes and control characters.
+    """
+    return F.lower(json_text).contains(word.lower()) | json_text.contains(r"\u")
+
+
 def as_int(text: Column) -> Column:
     """A field's text as a number without fraction or exponent that fits 32 bits."""
     return F.when(matches_whole(text, INTEGER), text).try_cast("int")

@@ -1,9 +1,13 @@
 """Shell-honeypot log lines: normalised events, sessions and credentials."""
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripline.functions.json_fields import as_int, as_text
+from tripline.functions.json_fields import as_int, as_text, may_mention
 from tripline.functions.text import printed, trimmed
 from tripline.functions.times import iso_time
 from tripline.operators.messages import field
@@ -134,11 +138,17 @@ def rebuild_sessions(log_lines: DataFrame) -> DataFrame:
     )
 
 
+def _records_of(log_lines: DataFrame, kinds: Sequence[str], *fields: str) -> DataFrame:
+    """The ``distinct_cowrie_records`` of some kinds; other lines are not even parsed."""
+    promising = reduce(or_, [may_mention(F.col("line_text"), kind) for kind in kinds])
+    records = distinct_cowrie_records(log_lines.where(promising), *fields)
+    return records.where(F.col("kind").isin(*kinds))
+
+
 def login_attempts(log_lines: DataFrame) -> DataFrame:
     """The logins tried on the honeypots that state both a user name and a password."""
     return (
-        distinct_cowrie_records(log_lines, "src_ip", "username", "password")
-        .where(F.col("kind").isin(LOGIN_FAILED, LOGIN_SUCCESS))
+        _records_of(log_lines, [LOGIN_FAILED, LOGIN_SUCCESS], "src_ip", "username", "password")
         .select(
             "received_at",
             field("src_ip").alias("source_ip"),
@@ -171,8 +181,7 @@ def rank_credentials(attempts: DataFrame, places: int) -> DataFrame:
 def typed_commands(log_lines: DataFrame) -> DataFrame:
     """The commands typed on the honeypots, with their source, session and time of receipt."""
     return (
-        distinct_cowrie_records(log_lines, "src_ip", "session", "input")
-        .where(F.col("kind") == COMMAND_INPUT)
+        _records_of(log_lines, [COMMAND_INPUT], "src_ip", "session", "input")
         .select(
             "received_at",
             field("src_ip").alias("source_ip"),

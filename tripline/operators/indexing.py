@@ -91,8 +91,5 @@ def search_text(docs: DataFrame, terms: Sequence[str], column: str = "raw_log")
     words = dict.fromkeys(term.lower() for term in terms)
     if not words or not all(re.fullmatch("[a-z0-9]+", word) for word in words):
         raise ValueError(f"Search terms must be words of ASCII letters and digits: {terms}")
-    found = docs
-    for word in words:
-        found = found.where(F.lower(column).contains(word))
     hits = [F.regexp_count(column, F.lit(f"(?i)(?<![a-z0-9]){word}(?![a-z0-9])")) for word in words]
-    return found.where(F.array_min(F.array(*hits)) > 0).withColumn("term_hits", sum(hits))
+    return docs.where(F.array_min(F.array(*hits)) > 0).withColumn("term_hits", sum(hits))

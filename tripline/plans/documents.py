@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripline.functions.json_fields import may_mention
 from tripline.operators import delivery, indexing
 from tripline.operators.conform import FIREWALL, HONEYPOT, SIEM, conform
 from tripline.operators.firewall import traffic_by_rule
@@ -58,7 +59,10 @@ def index_text_search(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = DROPPER_TERMS
 ) -> DataFrame:
     """Find the acceptable honeypot documents whose raw log holds all of the words."""
-    docs = conform(read_table(spark, data_dir, "topic_messages"), HONEYPOT)
+    messages = read_table(spark, data_dir, "topic_messages")
+    for term in terms:
+        messages = messages.where(may_mention(F.col("msg_value").cast("string"), term))
+    docs = conform(messages, HONEYPOT)
     hits = indexing.search_text(docs, terms).where(F.col("bad_field").isNull())
     return hits.select(*MESSAGE_ID, "event_time", "source_ip", "term_hits").distinct()
 

@@ -26,6 +26,8 @@ DEFAULT_SETTINGS = {
     # Most jobs begin by dropping repeats among nearly unique rows, where a small first-level hash
     # map only ever misses.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # A month of daily sketches fits in memory, so their input need not be sorted.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
 }
 _SHORT_LIVED_CACHE = {
     # Compressing rows that are only read once or twice costs more than it saves.
