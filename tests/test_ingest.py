@@ -4,8 +4,11 @@ import gzip
 import json
 import random
 import re
+import time
 from datetime import date, timedelta
 
+import pytest
+
 from tests.support import add_file, at, frame, line, records, tuples
 from tripline.functions.times import utc
 from tripline.operators import firewall, honeypot, syslog
@@ -91,16 +94,17 @@ def test_firewall_fields_are_those_that_pythons_search_finds(spark):
     chance = random.Random(2)
     parts = ["src=1.1.1.{} ", "dst=2.2.2.{} ", "sport={} ", "dport={} ", "action=a{} "]
     noise = [*parts, "\n", "x\n", "\r", "x", " ", "src=", "action=", HEADER, "action=x"]
+    noise += [" \n ", "😀", HEADER.replace("1 T", "1\nT"), "Feb 1 00:00:00 ", "Feb 1 00:00:00 d t:"]
 
     def text():
         chosen = [HEADER, *parts]
-        for _ in range(chance.randrange(9)):
+        for _ in range(chance.randrange(16)):
             chosen.insert(chance.randrange(len(chosen) + 1), chance.choice(noise))
         return "".join(
             part.format(chance.randrange(99)) for part in chosen if chance.random() > 0.03
         )
 
-    texts = [text() for _ in range(3000)]
+    texts = [firewall.VENDOR + text() for _ in range(20_000)]
     events = accepted(
         firewall.parse_firewall_logs(frame(spark, "syslog_payloads", payloads(texts)))
     )
@@ -117,6 +121,47 @@ def test_a_datagram_of_repeated_fields_does_not_stall_the_parser(spark):
     assert tuples(events, "payload_id", "source_ip") == [(0, None), (1, None), (2, "198.18.0.1")]
 
 
+@pytest.mark.parametrize(
+    "repeated",
+    [
+        "src=1.1.1.1 ",
+        "dport=1 ",
+        "src=1.1.1.1 dst=1.1.1.1 sport=1 dport=1 ",
+        "src=1.1.1.1\ndst=1.1.1.1 sport=1\n",
+        HEADER,
+        HEADER + "src=1.1.1.1 dst=1.1.1.1 sport=1 dport=1 ",
+        "a😀",
+        " ",
+        "1",
+    ],
+)
+def test_the_largest_hostile_datagrams_take_well_under_a_second_each(spark, repeated):
+    flood = repeated * ((65_507 - 2 * len(TRAFFIC)) // len(repeated.encode()))
+    texts = [f"{TRAFFIC} {flood}", f"{HEADER}{flood} x\n{TRAFFIC}", f"{TRAFFIC[:51]}{flood}x"] * 10
+    rows = frame(spark, "syslog_payloads", payloads(texts)).coalesce(1)
+    started = time.monotonic()
+    found = tuples(firewall.parse_firewall_logs(rows), "payload_id", "source_ip")
+    assert (time.monotonic() - started) / len(texts) < 0.5
+    assert [source for _, source in found] == ["198.18.0.1", "198.18.0.1", None] * 10
+
+
+def test_syslog_headers_agree_with_python_whatever_their_white_space(spark):
+    chance = random.Random(3)
+    blanks = [" ", " ", "\n", " \n ", "\t", "\r\n", ""]
+    words = ["Jan", "5", "01:02:03", "fw1", "TRAFFIC:", "hello", "a:"]
+    texts = ["".join(word + chance.choice(blanks) for word in words) + "b" for _ in range(2000)]
+    lines = [line(number, text, feed="authlog") for number, text in enumerate(texts)]
+    headers = syslog.parse_firewall_headers(frame(spark, "syslog_payloads", payloads(texts, "tcp")))
+    logs = syslog.parse_auth_logs(frame(spark, "log_lines", lines))
+    for pattern, found in (
+        (syslog.FIREWALL_HEADER, tuples(headers, "payload_id", "parsed.*")),
+        (syslog.AUTH_LINE, tuples(logs, "line_id", "parsed.*")),
+    ):
+        matches = [re.match(pattern, text) for text in texts]
+        assert [row[1:] for row in found] == [m.groups()[1:] if m else (None,) * 3 for m in matches]
+    assert set(tuples(headers.where("parsed IS NOT NULL"), "event_time")) == {(at(3723),)}
+
+
 def test_firewall_ingest_quarantines_only_the_vendors_own_payloads(spark, tmp_path):
     add_file(tmp_path, "syslog_payloads", payloads([TRAFFIC, "paloalto ?", "other", None]))
     ingest.firewall_ingest_stream(spark, str(tmp_path), StreamOptions(str(tmp_path / "out")))

@@ -15,6 +15,12 @@ VALUES = [
     *("[]", '[1.0, "x"]', "{}", '{"a": 2.50}', '{"b": 1, "b": 2}'),
     *("01", "01.50", "1.", "NaN", "'x'", "tru", "[tru]", '"\t"', "[1,]", ""),
 ]
+# Names that a parser might use for itself, and endings that imitate how it might wrap a text.
+INNER_NAMES = ['"_end"', '"_error"', '"_items"', '"_corrupt_record"', '"doc"']
+FORGED_ENDINGS = [
+    *(',{"_end":true}]} junk', ',{"_end":true}]}', ',"_end"] junk', "]}", ",{}]} junk", ",null"),
+    *('],"_items":[{}', '],"_error":null,"x":[{}', ',{}],"x":[{}', ',{"x":[1'),
+]
 
 
 def parse(spark, texts, fields):
@@ -46,13 +52,14 @@ def test_text_fields_agree_with_pythons_parser(spark):
     chance = random.Random(1)
 
     def document():
-        names = [chance.choice(['"a"', r'"\u0061"']), '"b"', '"c"']
+        names = [chance.choice(['"a"', r'"\u0061"']), '"b"', '"c"', chance.choice(INNER_NAMES)]
         pairs = [
             name + chance.choice([":", ": ", " :\n"]) + chance.choice(VALUES)
             for name in chance.sample(names, chance.randrange(4))
         ]
         before = chance.choice(["", "", "", "", " \t", "[", "\ufeff"])
         after = chance.choice(["", "", "", "", "", "\r\n", " x", "}", "]", ",{}", "{}", ",1]"])
+        after += chance.choice(FORGED_ENDINGS) if chance.random() < 0.15 else ""
         return before + "{" + ", ".join(pairs) + "}" + after
 
     texts = [document() for _ in range(4000)] + ["", " ", "null", "3", '"x"', "[{}]", '{"a":']

@@ -60,19 +60,27 @@ def firewall_severity(action: Column) -> Column:
     return F.when(is_blocked(action), "medium").when(is_allowed(action), "low").otherwise("info")
 
 
-def _without_dead_ends(pattern: str) -> str:
-    """The traffic pattern with a quick test before each ``.*`` that the rest can still match.
+def _linear_search(pattern: str) -> str:
+    """A pattern that finds the same groups as a search for the traffic pattern, in linear time.
 
-    It finds the same groups. Without the tests, one datagram that repeats the first fields a
-    thousand times would keep the matcher backtracking for days.
+    The plain search tries every combination of repeated fields, which takes days for one hostile
+    datagram. It ends up with the last of each field from which the rest can be reached. So a field
+    need only be followed as far as its next repetition, and a header only once per line.
     """
     header, *fields = pattern.split(".*")
-    bare = [re.sub(r"[()]|\\s\+$", "", field) for field in fields]
-    # Only two places of a field can lead on: the first in its line, or at the end of the line.
-    steps = [rf"(?:(?>.*?{field}[^\S\n])|(?>.*?{field}[^\S\n]*\n\s*))" for field in bare[:-1]]
-    steps.append(f".*?{bare[-1]}")
-    guarded = [f"(?={''.join(steps[place:])}).*(?>{field})" for place, field in enumerate(fields)]
-    return f"(?>{header}){''.join(guarded)}"
+    bare_header, *bare = (re.sub("[()]", "", part) for part in (header, *fields))
+    blank = r"[^\S\n]"
+    # From the last field backwards: the field and, by the shortest way, all that must follow it. A
+    # field that ends its line lets the search go on in the next one.
+    rests = [bare[-1]]
+    for field in reversed(bare[:-1]):
+        gap = rf"{blank}*+\n\s*+.*?|{blank}++(?:(?!{field}).)*?"
+        rests.insert(0, rf"(?>{field.removesuffix(r'\s+')})(?:{gap}){rests[0]}")
+    # A header is five words, so one that begins earlier in a line than that also ends in it.
+    rest_of_line = rf"(?={bare_header})(?:\S++{blank}++(?=(?:\S++{blank}++){{4}}\S))++"
+    dead_ends = rf"(?:(?!(?>{bare_header}).*?{rests[0]})(?:{rest_of_line}|(?s:.)))*+"
+    chosen = "".join(f".*(?={rest})(?>{field})" for field, rest in zip(fields, rests))
+    return f"{dead_ends}(?>{header}){chosen}"
 
 
 def parse_firewall_logs(payloads: DataFrame) -> DataFrame:
@@ -98,10 +106,9 @@ def parse_firewall_logs(payloads: DataFrame) -> DataFrame:
         "severity": firewall_severity(found["action"]),
         "reject_reason": reason,
     }
-    pattern = _without_dead_ends(TRAFFIC_PATTERN)
     return (
         read_syslog_payloads(payloads, "udp")
-        .transform(with_groups, "found", marked, pattern, TRAFFIC_FIELDS, search=True)
+        .transform(with_groups, "found", marked, _linear_search(TRAFFIC_PATTERN), TRAFFIC_FIELDS)
         .withColumns(columns)
         .drop("found")
     )

@@ -1,7 +1,8 @@
 """Parsing a text once per row, into JSON fields or into the groups of a pattern."""
 
 import re
-from collections.abc import Sequence
+import secrets
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,9 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_error",
 }
+# Marks places in texts while they are parsed. It is random and never stored or shown, so no input
+# can hold it, by chance or by design.
+_MARK = f"_{secrets.token_hex(12)}"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # The start of a number that is no plain integer.
 _FRACTIONAL = r"(?:-0|-?\d++[.eE]|-?\d{39})"
@@ -42,17 +46,28 @@ def with_json_object(rows: DataFrame, name: str, text: Column, fields: Fields) -
     """Add the fields as the struct ``name``; null unless the text is exactly one JSON object.
 
     Spark's parser ignores whatever follows the first value. The text is therefore parsed inside
-    a list, before an end marker that is only reached if nothing else comes between.
+    a list, before a secret mark that is only reached if nothing else comes between.
     """
     columns = [f"`{field}` string" for field in (*fields.texts, *fields.verbatim)]
     columns += [f"`{field}` variant" for field in (*fields.variants, *fields.exact)]
-    schema = f"_items array<struct<{', '.join([*columns, '_end boolean'])}>>, _error string"
+    schema = f"{_MARK} array<struct<{', '.join([*columns, f'{_MARK} boolean'])}>>, _error string"
     plain = F.when(_may_be_misread(text, fields), _rewritten(text, fields)).otherwise(text)
-    listed = F.concat(F.lit('{"_items":['), plain, F.lit(',{"_end":true}]}'))
-    sole_item = f"""CASE WHEN {name}._error IS NULL AND size({name}._items) = 2
-        AND get({name}._items, 1)._end THEN get({name}._items, 0) END"""
-    parsed = rows.withColumn(name, _evaluated_once(F.from_json(listed, schema, _STRICT_JSON)))
-    return parsed.withColumn(name, F.expr(sole_item))
+    listed = F.concat(F.lit(f'{{"{_MARK}":['), plain, F.lit(f',{{"{_MARK}":true}}]}}'))
+
+    def sole_item(parsed: Column) -> Column:
+        items, item = parsed[_MARK], F.get(parsed[_MARK], 0)
+        is_whole = parsed["_error"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_MARK]
+        unmarked = item.dropFields(_MARK) if columns else F.struct()
+        return F.when(is_whole & item.isNotNull(), unmarked)
+
+    return rows.withColumn(name, _once(F.from_json(listed, schema, _STRICT_JSON), sole_item))
+
+
+def quote_fractions(text: Column) -> Column:
+    """A JSON object with its fields' fractional numbers quoted, to keep their spelling."""
+    number = rf"(?={_FRACTIONAL}){NUMBER}(?=\s*+[,}}])"
+    up_to_number = rf'(?:[^":]++|{_STRING}|:(?!\s*+{number}))*+:\s*+'
+    return F.regexp_replace(text, rf"\G({up_to_number})({number})", '$1"$2"')
 
 
 def _may_be_misread(text: Column, fields: Fields) -> Column:
@@ -73,10 +88,7 @@ def _rewritten(text: Column, fields: Fields) -> Column:
     Fractional numbers are quoted, so that ``22.0`` is not taken for ``22``. Lists and objects in
     text fields become null, as they would look like strings.
     """
-    number = rf"(?={_FRACTIONAL}){NUMBER}(?=\s*+[,}}])"
-    up_to_number = rf'(?:[^":]++|{_STRING}|:(?!\s*+{number}))*+:\s*+'
-    quoted = F.regexp_replace(text, rf"\G({up_to_number})({number})", '$1"$2"')
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"_end"]')))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')))
 
     def faithful(key: Column, value: Column) -> Column:
         chosen = F.when(key.isin(list(fields.texts)) & is_nested(value), None)
@@ -84,8 +96,9 @@ def _rewritten(text: Column, fields: Fields) -> Column:
             chosen = chosen.when(key == name, F.try_variant_get(listed, f"$[0].{name}", "variant"))
         return chosen.otherwise(value)
 
-    members = F.transform_values(F.from_json(quoted, "map<string,variant>"), faithful)
-    return F.when(F.try_variant_get(listed, "$[1]", "string") == "_end", F.to_json(members))
+    members = F.from_json(quote_fractions(text), "map<string,variant>")
+    is_whole = F.try_variant_get(listed, "$[1]", "string") == _MARK
+    return F.when(is_whole, F.to_json(F.transform_values(members, faithful)))
 
 
 def with_groups(
@@ -99,25 +112,27 @@ def with_groups(
     """Add the pattern's groups, from a single match, as the struct ``name``; null without a match.
 
     The match begins at the first character, or with ``search`` as far left as it can. A dot is
-    anything but a line feed. No group may hold a line feed.
+    anything but a line feed.
     """
     skipped = "(?s:.*?)" if search else ""
-    # The groups become the lines of one text. One more, the match's last character, proves it.
-    lines = F.regexp_replace(
+    # The groups become the parts of one text. One more, the match's last character, proves it.
+    joined = F.regexp_replace(
         text,
         rf"(?d)\A(?:{skipped}(?:{pattern})(?<=((?s:.))))?(?s:.*)",
-        "\n".join(f"${place + 1}" for place in range(len(groups) + 1)),
+        _MARK.join(f"${place + 1}" for place in range(len(groups) + 1)),
     )
-    fields = ", ".join(f"{name}[{place}] AS {group}" for place, group in enumerate(groups))
-    found = F.expr(f"CASE WHEN {name}[{len(groups)}] != '' THEN struct({fields}) END")
-    split = _evaluated_once(F.split(lines, "\n", len(groups) + 1))
-    return rows.withColumn(name, split).withColumn(name, found)
+
+    def named(parts: Column) -> Column:
+        fields = [parts[place].alias(group) for place, group in enumerate(groups)]
+        return F.when(parts[len(groups)] != "", F.struct(*fields))
+
+    return rows.withColumn(name, _once(F.split(joined, _MARK), named))
 
 
-def _evaluated_once(value: Column) -> Column:
-    """The value as a generator of exactly one row.
+def _once(value: Column, finish: Callable[[Column], Column]) -> Column:
+    """``finish(value)`` as a generator of exactly one row, which computes the value only once.
 
     Spark copies an ordinary column's expression into every filter that mentions it, which would
     repeat the parse many times. It never copies a generator.
     """
-    return F.explode(F.array(value))
+    return F.explode_outer(F.transform(F.array(value), finish))
