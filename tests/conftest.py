@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tripline.session import configure
+from tripline.session import configure, tune
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -27,11 +27,13 @@ def spark() -> Iterator[SparkSession]:
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
-    yield configure(session)
+    yield tune(configure(session))
     session.stop()
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables, at the smallest size at which every job finds something."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -17,6 +17,7 @@ from types import UnionType
 from pyspark.sql import DataFrame, SparkSession
 
 from tripline import plans, streaming
+from tripline.session import tune
 from tripline.streaming.job import StreamOptions
 
 Job = Callable[..., DataFrame]
@@ -114,7 +115,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "options" in inspect.signature(jobs[name]).parameters:
         names = [field.name for field in dataclasses.fields(StreamOptions)]
         arguments["options"] = StreamOptions(**{key: arguments.pop(key) for key in names})
-    spark = SparkSession.builder.appName(f"tripline {name}").getOrCreate()
+    spark = tune(SparkSession.builder.appName(f"tripline {name}").getOrCreate())
     result = jobs[name](spark, **arguments)
     if result_dir:
         result.write.parquet(result_dir)

@@ -17,8 +17,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
-# These apply unless the session sets its own.
-DEFAULT_SETTINGS = {
+# These only make the jobs faster. The command line applies them unless the session has its own.
+TUNING = {
     # A compressed megabyte of logs takes seconds to parse, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # The JVM never compiles a longer method, and the checks of a whole template can exceed it.
@@ -41,7 +41,12 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the operators rely on. The readers call this themselves."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
-    for name, value in DEFAULT_SETTINGS.items():
+    return spark
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply ``TUNING``, for a session that runs nothing but this library's jobs."""
+    for name, value in TUNING.items():
         spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
