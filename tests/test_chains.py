@@ -4,9 +4,10 @@ import random
 from collections import Counter
 from itertools import combinations
 
-from tests.support import add_file, at, event, frame, tuples
+from tests.support import add_file, at, event, frame, plan_of, tuples
 from tripline.operators import chains, context
 from tripline.plans.chains import attack_chains
+from tripline.sources.inputs import read_table
 from tripline.streaming.attackers import attack_chains_stream, source_profile_upsert_stream
 from tripline.streaming.job import StreamOptions
 
@@ -90,3 +91,9 @@ def test_host_readings_count_for_less_than_five_minutes(spark):
     result = context.system_metrics(events, frame(spark, "host_snapshots", readings))
     assert tuples(result, "event_id", "snapshot_id") == [(0, None), (1, 2), (2, 2), (3, None)]
     assert result.where("cpu_percent IS NOT NULL").isEmpty()
+
+
+def test_chains_are_built_from_one_scan_of_the_events(spark, sample_dir):
+    tables = [read_table(spark, sample_dir, name) for name in ("raw_events", "technique_map")]
+    plan = plan_of(chains.build_chains(*tables, chains.CHAIN_GAP))
+    assert plan.count("raw_events.parquet") == 1 and "SortMergeJoin" not in plan

@@ -61,6 +61,22 @@ def with_chain_start(candidates: DataFrame, gap: timedelta) -> DataFrame:
     return sliced.join(starts, ["slice", "source_ip"]).drop("slice")
 
 
+def _run_steps(candidates: DataFrame, gap: timedelta, *details: Column) -> DataFrame:
+    """The events per source, slice one gap long and type, with the ``run_start`` of their run.
+
+    Runs are found among these summaries, so the events are read once and never joined back.
+    """
+    sliced = window_start("event_time", gap).alias("slice")
+    summaries = candidates.distinct().groupBy("source_ip", sliced, "event_type").agg(
+        F.min(F.struct("event_time", "event_id")).alias("first"),
+        F.max("event_time").alias("ended_at"),
+        F.count("*").alias("events"),
+        *details,
+    )
+    timed = summaries.withColumn("started_at", F.col("first.event_time"))
+    return with_run_start(timed, ["source_ip"], gap)
+
+
 def _in_order_of_first_use() -> Column:
     """Aggregate over a chain's event types, one row each: the types by their ``first`` event."""
     steps = F.collect_list(F.when(F.col("event_type").isNotNull(), F.struct("first", "event_type")))
@@ -70,15 +86,16 @@ def _in_order_of_first_use() -> Column:
 def build_chains(raw_events: DataFrame, technique_map: DataFrame, gap: timedelta) -> DataFrame:
     """One row per chain with its steps, techniques, severity, duration and targets."""
     techniques = technique_map.groupBy("event_type").agg(sorted_set("technique_id").alias("used"))
+    details = (F.max("rank").alias("rank"), F.collect_set("destination_ip").alias("targets"))
     steps = (
-        with_chain_start(chain_candidates(raw_events, "event_type", "destination_ip"), gap)
-        .groupBy("started_at", "source_ip", "event_type")
+        _run_steps(chain_candidates(raw_events, "event_type", "destination_ip"), gap, *details)
+        .groupBy(F.col("run_start").alias("started_at"), "source_ip", "event_type")
         .agg(
-            F.min(F.struct("event_time", "event_id")).alias("first"),
-            F.count("*").alias("events"),
-            F.max("event_time").alias("last"),
+            F.min("first").alias("first"),
+            F.sum("events").alias("events"),
+            F.max("ended_at").alias("last"),
             F.max("rank").alias("rank"),
-            F.collect_set("destination_ip").alias("targets"),
+            sorted_union("targets").alias("targets"),
         )
     )
     identity = F.concat_ws("@", "source_ip", F.unix_micros("started_at"))
@@ -101,10 +118,10 @@ def build_chains(raw_events: DataFrame, technique_map: DataFrame, gap: timedelta
 def attack_sequences(raw_events: DataFrame, gap: timedelta) -> DataFrame:
     """Only the ``attack_sequence`` of each chain."""
     return (
-        with_chain_start(chain_candidates(raw_events, "event_type"), gap)
-        .groupBy("started_at", "source_ip", "event_type")
-        .agg(F.min(F.struct("event_time", "event_id")).alias("first"), F.count("*").alias("events"))
-        .groupBy("started_at", "source_ip")
+        _run_steps(chain_candidates(raw_events, "event_type"), gap)
+        .groupBy("run_start", "source_ip", "event_type")
+        .agg(F.min("first").alias("first"), F.sum("events").alias("events"))
+        .groupBy("run_start", "source_ip")
         .agg(F.sum("events").alias("events"), _in_order_of_first_use().alias("attack_sequence"))
         .where(F.col("events") >= MIN_CHAIN_EVENTS)
         .select("attack_sequence")

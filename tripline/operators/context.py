@@ -14,6 +14,7 @@ from tripline.operators.events import distinct_events, timed_by_source
 from tripline.operators.graph import Graph
 from tripline.operators.joins import lookup_side, union_rows
 from tripline.operators.ranges import RangeLookup
+from tripline.session import scratch_table
 
 READING_MAX_AGE = timedelta(minutes=5)
 
@@ -27,6 +28,10 @@ def related_events(raw_events: DataFrame, lookback: timedelta = HOUR) -> DataFra
         "risk_score",
         is_severe(F.col("severity")).alias("severe"),
     )
+    return _with_related(events, lookback)
+
+
+def _with_related(events: DataFrame, lookback: timedelta) -> DataFrame:
     measures = {
         "related_events": timeline.count(F.lit(True)),
         "related_severe": timeline.count(F.col("severe")),
@@ -52,6 +57,10 @@ def historical_patterns(raw_events: DataFrame) -> DataFrame:
         F.to_date("event_time").alias("event_date"),
         "event_type",
     )
+    return _daily_history(events)
+
+
+def _daily_history(events: DataFrame) -> DataFrame:
     first_shown = F.min("event_date").over(Window.partitionBy("source_ip", "event_type"))
     days = (
         events.groupBy("source_ip", "event_date", "event_type")
@@ -104,20 +113,12 @@ def system_metrics(
     raw_events: DataFrame, snapshots: DataFrame, max_age: timedelta = READING_MAX_AGE
 ) -> DataFrame:
     """For each event aimed at a monitored host, that host's latest readings, if recent enough."""
-    snapshot = F.struct("taken_at", "snapshot_id", "host_name", "cpu_percent", "memory_percent")
-    readings = snapshots.where(F.col("host_ip").isNotNull()).select(
-        F.col("host_ip").alias("destination_ip"),
-        F.col("taken_at").alias("event_time"),
-        snapshot.alias("snapshot"),
-    )
-    monitored = lookup_side(readings.select("destination_ip").distinct())
+    monitored = lookup_side(snapshots.selectExpr("host_ip AS destination_ip").distinct())
     aimed = raw_events.where(F.col("event_time").isNotNull()).join(
         monitored, "destination_ip", "left_semi"
     )
-    rows = union_rows(distinct_events(aimed, "destination_ip", "event_time"), readings.distinct())
-    trail = timeline.Trail(["destination_ip"], "event_time", max_age, closed="end")
-    measures = {"latest": timeline.greatest(F.col("snapshot"))}
-    return timeline.trailing_aggregates(rows, F.col("snapshot").isNull(), trail, measures).select(
+    events = distinct_events(aimed, "destination_ip", "event_time")
+    return _with_latest_snapshot(events, snapshots, max_age).select(
         "event_id",
         "event_time",
         "latest.snapshot_id",
@@ -128,32 +129,51 @@ def system_metrics(
     )
 
 
+def _with_latest_snapshot(events: DataFrame, snapshots: DataFrame, max_age: timedelta) -> DataFrame:
+    snapshot = F.struct("taken_at", "snapshot_id", "host_name", "cpu_percent", "memory_percent")
+    readings = snapshots.where(F.col("host_ip").isNotNull()).select(
+        F.col("host_ip").alias("destination_ip"),
+        F.col("taken_at").alias("event_time"),
+        snapshot.alias("snapshot"),
+    )
+    # In a struct, the events without a destination have a key too, which no reading shares.
+    rows = union_rows(events, readings.distinct()).withColumn("host", F.struct("destination_ip"))
+    trail = timeline.Trail(["host"], "event_time", max_age, closed="end")
+    measures = {"latest": timeline.greatest(F.col("snapshot"))}
+    return timeline.trailing_aggregates(rows, F.col("snapshot").isNull(), trail, measures)
+
+
 def gather_context(
     raw_events: DataFrame, graph: Graph, snapshots: DataFrame, reputation_list: DataFrame
 ) -> DataFrame:
-    """Each severe event with its related events, history, network, host load and reputation."""
-    severe = timed_by_source(raw_events).where(is_severe(F.col("severity")))
-    events = distinct_events(severe, "event_time", "source_ip", "destination_ip", "event_type")
-    history = historical_patterns(raw_events).select(
+    """Each severe event with its related events, history, network, host load and reputation.
+
+    The events are read and freed of repeats once, and each carries its columns through all steps.
+    """
+    shown = ("event_time", "source_ip", "destination_ip", "event_type")
+    severe = is_severe(F.col("severity")).alias("severe")
+    events = scratch_table(
+        distinct_events(timed_by_source(raw_events), *shown, "risk_score", severe)
+    ).withColumn("event_date", F.to_date("event_time"))
+    history = _daily_history(events).select(
         "source_ip", "event_date", "prior_week_events", "days_since_active"
     )
-    related = related_events(raw_events).select("event_id", "related_events", "related_severe")
-    load = system_metrics(severe, snapshots).select("event_id", "cpu_percent", "memory_percent")
     return (
-        events.transform(network_context, graph)
+        _with_latest_snapshot(_with_related(events, HOUR), snapshots, READING_MAX_AGE)
+        .transform(network_context, graph)
         .transform(enrich_reputation, reputation_list)
-        .withColumn("event_date", F.to_date("event_time"))
         .join(lookup_side(history), ["source_ip", "event_date"])
-        .join(related, "event_id")
-        .join(load, "event_id", "left")
         .select(
-            *events.columns,
-            *related.columns[1:],
+            "event_id",
+            *shown,
+            "related_events",
+            "related_severe",
             *history.columns[2:],
             "asset_key",
             "subnet",
             "firewalls",
-            *load.columns[1:],
+            "latest.cpu_percent",
+            "latest.memory_percent",
             "reputation",
             "categories",
         )
