@@ -153,7 +153,13 @@ def source_behaviour(raw_events: DataFrame) -> DataFrame:
 
 
 def fit_behaviour_clusters(behaviour: DataFrame, clusters: int) -> PipelineModel:
-    """K-means over standardised ``source_behaviour``; the model adds ``cluster_no``."""
+    """K-means over standardised ``source_behaviour``; the model adds ``cluster_no``.
+
+    Without any source, it has one centre: that of a source that did nothing.
+    """
+    if behaviour.isEmpty():
+        zeros = [F.lit(0).cast(kind).alias(name) for name, kind in behaviour.dtypes]
+        behaviour = behaviour.sparkSession.range(1).select(zeros)
     logs = "SELECT *, ln(1 + event_count) AS volume, ln(1 + targets) AS breadth FROM __THIS__"
     measures = ["volume", "breadth", "honeypot_share", "firewall_share", "severe_share"]
     stages = [

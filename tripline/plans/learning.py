@@ -74,8 +74,6 @@ def source_behaviour_clusters(
 ) -> DataFrame:
     """Group the sources into kinds of behaviour, and save the scaling and the cluster centres."""
     behaviour = materialize(learning.source_behaviour(read_table(spark, data_dir, "raw_events")))
-    if behaviour.drop("source_ip").distinct().count() < 2:
-        return behaviour.withColumn("cluster_no", F.lit(0))
     model = learning.fit_behaviour_clusters(behaviour, clusters)
     ModelStore(spark, output_root(spark, output_dir), BEHAVIOUR_MODEL).save(model)
     return model.transform(behaviour).select(*behaviour.columns, "cluster_no")
