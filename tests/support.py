@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from tripline.functions.times import utc
 from tripline.sources.files import SharedPath
-from tripline.sources.inputs import SCHEMAS
+from tripline.sources.schemas import SCHEMAS
 
 START = utc(2025, 1, 5)
 

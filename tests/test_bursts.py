@@ -1,12 +1,17 @@
 """Bursts, and connections that follow a honeypot event."""
 
-from tests.support import add_file, at, event, frame, message, tuples
+from datetime import timedelta
+
+import pyarrow.parquet as pq
+import pytest
+
+from tests.support import add_file, assert_same_rows, at, event, frame, message, run_sql, tuples
 from tripline.operators.bursts import correlate_bursts, sliding_peaks
 from tripline.sources import layouts
 from tripline.sources.tables import Table
-from tripline.sources.topic_tables import TopicTable
+from tripline.sql_definitions import job_sql
 from tripline.streaming import correlation
-from tripline.streaming.job import StreamOptions
+from tripline.streaming.job import StreamJob, StreamOptions
 
 
 def hit(offset, second, topic="honeypot-cowrie", **fields):
@@ -48,15 +53,46 @@ def test_late_events_update_a_burst_and_redeliveries_do_not(spark, tmp_path):
 def test_a_closed_burst_is_published_once_and_a_fast_clock_closes_nothing(spark, tmp_path):
     options = StreamOptions(str(tmp_path / "out"))
 
-    def counts_after(*arrivals):
+    def counts_at(second, *arrivals):
         add_file(tmp_path, "topic_messages", arrivals)
-        result = correlation.closed_bursts_stream(spark, str(tmp_path), options, threshold=1)
+        result = correlation.closed_bursts_stream(
+            spark, str(tmp_path), options, threshold=1, wait=timedelta(minutes=1), now=at(second)
+        )
         return tuples(result, "window_start", "event_count")
 
-    assert counts_after(hit(1, 0), hit(2, 1), {**hit(3, 9000), "appended_at": at(2)}) == []
-    assert counts_after(hit(2, 1), hit(4, 2), hit(5, 361)) == [(at(0), 3)]
-    assert counts_after(hit(6, 3)) == [(at(0), 3)]
-    assert TopicTable(spark, options.output_dir, "processed-security-events").read().count() == 1
+    fast = {**hit(3, 9000), "appended_at": at(2)}
+    assert counts_at(359, hit(1, 0), hit(2, 1), fast, message(9, "honeypot-cowrie", b"{")) == []
+    assert counts_at(360, hit(2, 1), hit(4, 2), hit(5, 361)) == [(at(0), 3)]
+    assert counts_at(9999, hit(4, 2), hit(6, 3), hit(7, 9001)) == [(at(0), 3), (at(9000), 2)]
+    published = spark.read.parquet(f"{options.output_dir}/topics/processed-security-events")
+    assert published.count() == 2
+    quarantine = Table(spark, options.output_dir, layouts.REJECTED_MESSAGES).read()
+    assert tuples(quarantine, "msg_offset", "reject_reason") == [
+        (6, "burst_closed"),
+        (9, "not_object"),
+    ]
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_a_backlog_gives_all_its_bursts_however_it_is_cut(spark, sample_dir, tmp_path, files):
+    deliveries = pq.read_table(f"{sample_dir}/topic_messages.parquet")
+    for part in range(files):
+        add_file(tmp_path, "topic_messages", deliveries[part::files])
+    options = StreamOptions(files_per_batch=1)
+    closed = correlation.closed_bursts_stream(spark, str(tmp_path), options)
+    assert_same_rows(closed, run_sql(job_sql()["burst_correlation_stream"], sample_dir))
+
+
+def test_a_live_job_closes_windows_as_time_passes_and_as_late_events_fill_them(spark, tmp_path):
+    job = StreamJob(spark, str(tmp_path), StreamOptions())
+    correlator = correlation.ClosingCorrelator(job, timedelta(minutes=5), threshold=1)
+    batches = {300: [hit(1, 0), hit(2, 300), hit(3, 301)], 600: [], 900: [hit(4, 1)]}
+    published = []
+    for load, (second, arrivals) in enumerate(batches.items(), 1):
+        correlator.write_batch(frame(spark, "topic_messages", arrivals), load)
+        correlator.close(at(second), load)
+        published.append([start for (start,) in tuples(correlator.published(), "window_start")])
+    assert published == [[], [at(300)], [at(0), at(300)]]
 
 
 def test_a_late_honeypot_event_flags_the_connections_of_the_hour_after_it(spark, tmp_path):

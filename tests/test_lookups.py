@@ -1,6 +1,7 @@
 """Address lookups and the join helpers."""
 
 import random
+import re
 from datetime import timedelta
 from ipaddress import IPv4Address
 
@@ -91,8 +92,20 @@ def test_a_wrong_clock_does_not_widen_the_time_filter_to_all_history(spark):
     def days(*numbers):
         return frame(spark, "time timestamp", [(at(number * 86_400),) for number in numbers])
 
-    stored = days(*range(100))
-    near = joins.near_times(stored, days(-20_000, 90), "time", margin=timedelta(days=1))
-    assert tuples(near) == tuples(days(89, 90, 91))
-    assert joins.near_times(stored, days(*range(10, 91, 2)), "time").count() == 81
-    assert joins.near_times(stored, days(), "time").isEmpty()
+    def near(others, margin=timedelta(0)):
+        ranges = joins.time_ranges(others, "time", margin)
+        assert len(ranges) <= 32
+        return set(tuples(joins.in_time_ranges(days(*range(100)), "time", ranges)))
+
+    assert near(days(-20_000, 90), timedelta(days=1)) == set(tuples(days(89, 90, 91)))
+    many = near(days(-20_000, *range(10, 91, 2)))
+    assert set(tuples(days(*range(10, 91, 2)))) <= many <= set(tuples(days(*range(10, 91))))
+    assert not near(days())
+
+
+def test_only_repeated_rows_are_shuffled_whole(spark):
+    rows = spark.range(2000).selectExpr("id % 1990 AS key", "sha1(string(id % 1990)) AS payload")
+    once = joins.without_repeats(rows, ["key"])
+    assert sorted(row.key for row in once.collect()) == list(range(1990))
+    unrepeated = plan_of(once).partition("Union")[2].partition("HashAggregate")[0]
+    assert "LeftAnti" in unrepeated and not re.search(r"\bExchange", unrepeated)

@@ -141,7 +141,10 @@ def test_derived_counters_count_all_history_and_feed_the_panels(spark, tmp_path)
         ("unknown", at(30), "low", 3),
     ]
     assert tuples(dashboard.unique_source_counter(*arguments)) == [(at(15), 1, 0), (at(30), 2, 1)]
+    dashboard.event_counters(*arguments)
+    dashboard.unique_source_counter(*arguments)
     stored = Table(spark, str(tmp_path / "out"), layouts.DERIVED_SAMPLES).read()
+    assert stored.count() == 6
     assert tuples(metrics.threat_level_distribution(stored, at(30))) == [
         ("high", 0, 1), ("low", 3, 1)
     ]

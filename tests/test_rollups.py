@@ -6,6 +6,7 @@ from tests.support import add_file, at, event, frame, tuples
 from tripline.functions.times import utc
 from tripline.operators.compliance import assess_controls
 from tripline.plans import governance, rollups
+from tripline.plans.defaults import REPORT_TIME
 from tripline.sources import layouts
 from tripline.sources.tables import KeyedTable, Table
 from tripline.streaming.job import StreamOptions
@@ -74,7 +75,7 @@ def test_the_greatest_write_wins_whichever_load_brings_it(spark, tmp_path):
 
 def test_derived_points_are_corrected_by_a_rerun_with_late_events(spark, tmp_path):
     first = event(1, 0, severity="high", risk_score=10.0)
-    for arrivals in ([first], [first, event(2, 59, severity="HIGH"), event(3, None)]):
+    for arrivals in ([first], [first, event(2, 59, severity="high"), event(3, None)]):
         add_file(tmp_path, "raw_events", arrivals)
         stored = rollups.event_points(spark, str(tmp_path), str(tmp_path))
     assert tuples(stored, "measurement", "event_count", "threat_count", "risk_score") == [
@@ -87,12 +88,14 @@ def test_a_repair_inserts_replaces_and_removes_stored_rows(spark, tmp_path):
     rows = [write(1, 0, 1), write(2, 3600, 2), write(3, 10_800, 4)]
     rows += [write(4, 0, 5, written=3600), write(5, 3600, None, DAY), write(6, 7200, 3, DAY)]
     add_file(tmp_path, "measurement_points", rows)
-    report = rollups.rollup_late_repair(spark, str(tmp_path), str(tmp_path))
-    assert tuples(report, "hour_start", "old_max", "new_max") == [
-        (at(0), 1, 5),
-        (at(3600), 2, None),
-        (at(7200), None, 3),
-    ]
+    for _ in range(2):
+        report = rollups.rollup_late_repair(spark, str(tmp_path), str(tmp_path))
+        assert tuples(report, "hour_start", "old_max", "new_max") == [
+            (at(0), 1, 5),
+            (at(3600), 2, None),
+            (at(7200), None, 3),
+        ]
+        assert spark.read.parquet(str(tmp_path / layouts.HOURLY_EVENTS.name)).count() == 6
     stored = KeyedTable(spark, str(tmp_path), layouts.HOURLY_EVENTS).read()
     assert dict(tuples(stored, "period_start", "max_events")) == {
         at(0): 5, at(7200): 3, at(10_800): 4
@@ -103,9 +106,8 @@ def test_expiry_cuts_through_a_day_and_keeps_the_limit_itself(spark, tmp_path):
     limit = 3600 - 90 * DAY
     rows = [write(n, second) for n, second in enumerate([limit - DAY, limit - 1, limit, DAY])]
     add_file(tmp_path, "measurement_points", [*rows, write(9, limit - DAY, tier="other/tier")])
-    report = governance.retention_expiry(
-        spark, str(tmp_path), str(tmp_path / "out"), as_of=at(3600)
-    )
+    for _ in range(2):
+        report = governance.retention_expiry(spark, str(tmp_path), str(tmp_path / "out"), at(3600))
 
     day = at(limit).date()
     assert tuples(report.drop("measurement")) == [
@@ -118,6 +120,58 @@ def test_expiry_cuts_through_a_day_and_keeps_the_limit_itself(spark, tmp_path):
     assert tuples(on_disk, "write_id") == [(2,), (3,), (9,)]
 
 
+def test_a_later_run_expires_stored_writes_and_names_their_files(spark, tmp_path, caplog):
+    add_file(tmp_path, "measurement_points", [write(1, 0), write(2, 2 * DAY)])
+    for days in (0, 91):
+        report = governance.retention_expiry(spark, str(tmp_path), str(tmp_path), at(days * DAY))
+    assert tuples(report, "point_date", "kept", "expired") == [
+        (at(0).date(), 0, 1),
+        (at(2 * DAY).date(), 1, 0),
+    ]
+    assert tuples(Table(spark, str(tmp_path), layouts.TIERED_WRITES).read(), "write_id") == [(2,)]
+    assert tuples(spark.read.parquet(str(tmp_path / "tiered_writes")), "write_id") == [(1,), (2,)]
+    assert "load=1/tier=hot_data/point_date=2025-01-05" in caplog.text
+
+
+def test_rollups_outlive_their_points_and_a_rerun_changes_nothing(spark, tmp_path):
+    limit, out = 1800 - 90 * DAY, tmp_path / "out"
+    rows = [write(1, limit - 1, 4), write(2, limit, 2), write(3, -366 * DAY)]
+    rows += [write(4, -366 * DAY, tier="warm_data"), write(5, -366 * DAY, tier="cold_data")]
+    add_file(tmp_path, "measurement_points", [*rows, write(6, 0, 7)])
+    add_file(tmp_path, "raw_events", [event(1, 0)] * 2)
+    for _ in range(2):
+        left = rollups.rollup_retention_end_to_end(spark, str(tmp_path), str(out), at(1800))
+        assert tuples(left, "period_start", "mean_events", "max_events", "points_left") == [
+            (at(-90 * DAY), 3.0, 4, 1),
+            (at(0), 4.0, 7, 2),
+        ]
+        stored = KeyedTable(spark, str(out), layouts.POINTS).read()
+        assert tuples(stored, "tier", "event_count") == [
+            ("cold_data", 1), ("hot_data", 1), ("hot_data", 2), ("hot_data", 7)
+        ]
+        on_disk = spark.read.parquet(str(out / "points")).where("collector IS NULL")
+        assert set(tuples(on_disk, "write_id")) == {(2,), (5,), (6,)}
+
+
+def test_a_later_report_leaves_the_earlier_months_as_they_were(spark, tmp_path):
+    add_file(tmp_path, "raw_events", [event(1, 0), event(2, 40 * DAY), event(3, 70 * DAY)])
+    add_file(tmp_path, "measurement_points", [write(1, -50 * DAY, written=0)])
+    add_file(tmp_path, "graph_nodes", [(1, at(0), "Asset", "a", None)])
+
+    def report(*as_of):
+        stored = governance.compliance_report(spark, str(tmp_path), str(tmp_path), utc(*as_of))
+        return tuples(stored, "month", "control", "checked", "exceptions")
+
+    january = report(2025, 2, 1)
+    assert {row[0] for row in january} == {"2025-01"}
+    assert ("2025-01", "retention_respected", 1, 0) in january
+    for _ in range(2):
+        both = report(2025, 3, 1)
+        assert both[: len(january)] == january and both[-1][0] == "2025-02"
+        inventories = [row[0] for row in both if row[1] == "asset_record_complete"]
+        assert inventories == ["2025-01", "2025-02"]
+
+
 def test_each_control_counts_only_the_records_that_it_applies_to(spark):
     events = [
         event(1, 0, severity="high", verdict=1, destination_ip="10.0.0.1"),
@@ -144,5 +198,6 @@ def test_each_control_counts_only_the_records_that_it_applies_to(spark):
 
 def test_the_stored_compliance_reports_cover_every_event(spark, sample_dir):
     reports = governance.compliance_report(spark, sample_dir).where("control = 'clock_integrity'")
-    events = spark.read.parquet(f"{sample_dir}/raw_events.parquet").select("event_id").distinct()
+    events = spark.read.parquet(f"{sample_dir}/raw_events.parquet")
+    events = events.where(events.ingested_at < REPORT_TIME).select("event_id").distinct()
     assert sum(checked for (checked,) in tuples(reports, "checked")) == events.count()

@@ -1,6 +1,7 @@
 """The output tables and the shared folder."""
 
 from dataclasses import replace
+from pathlib import Path
 from unittest import mock
 
 import pyarrow.parquet as pq
@@ -9,9 +10,11 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support import at, frame, message, plan_of, tuples
+from tripline.functions.times import micros
 from tripline.operators.messages import to_messages
 from tripline.session import shared_dir
 from tripline.sources import kafka
+from tripline.sources.files import SharedPath
 from tripline.sources.tables import STREAM_STRIDE, KeyedTable, Layout, Table
 from tripline.sources.topic_tables import TopicTable, latest_by_key
 
@@ -83,6 +86,50 @@ def test_compaction_leaves_the_same_rows_in_one_load(spark, tmp_path, rows):
     assert tuples(table.read()) == [("a", 2), ("c", 3)]
 
 
+def test_what_a_micro_batch_lists_and_reads_does_not_grow_with_history(spark, tmp_path):
+    layout = Layout("timed", "id int, time timestamp", key=("id",), time="time")
+    table, opened = Table(spark, str(tmp_path), layout, exclusive=True), []
+    with mock.patch.object(SharedPath, "find", autospec=True, side_effect=SharedPath.find) as find:
+        for batch in range(1, 81):
+            arrivals = frame(spark, layout.columns, [(batch, at(batch * 21_600))]).coalesce(1)
+            since_yesterday = [(micros(at((batch - 4) * 21_600)), None)]
+            opened.append(len(table.read_during(since_yesterday).inputFiles()))
+            table.append(arrivals, batch * STREAM_STRIDE)
+
+    assert not any("load=*" in call.args[1] for call in find.call_args_list)
+    assert max(opened[64:]) <= max(opened[:24]) <= 10
+    assert len(list(tmp_path.glob("timed/**/load=*"))) <= 16
+    reopened = Table(spark, str(tmp_path), layout)
+    assert tuples(reopened.read(), "id") == [(batch,) for batch in range(1, 81)]
+    assert reopened.append_new(frame(spark, layout.columns, [(1, at(21_600))])).isEmpty()
+
+
+def test_merging_keeps_versions_removals_and_replacements_across_restarts(spark, tmp_path, rows):
+    expected = {}
+    for batch in range(1, 18):
+        table, name = KeyedTable(spark, str(tmp_path), LAYOUT, exclusive=True), "abcde"[batch % 5]
+        if batch == 3:
+            table.replace(rows(("gone", 0), ("kept", 0)))
+            expected = {"kept": 0}
+        removed = rows(("gone", 0)) if batch == 10 else None
+        for _ in range(1 + (batch == 8)):
+            table.upsert(rows((name, batch)), batch * STREAM_STRIDE, replacing=removed)
+        expected[name] = batch
+    assert dict(tuples(table.read())) == expected
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 5
+
+
+def test_a_topics_stream_sees_each_message_once_and_no_empty_loads(spark, tmp_path, rows):
+    topic, sizes = TopicTable(spark, str(tmp_path), "news", exclusive=True), []
+    for batch in range(1, 18):
+        news = rows(*[("a", batch)] * (batch % 2)).coalesce(1)
+        topic.append(to_messages(news, F.col("name"), F.lit(at(0))), batch * STREAM_STRIDE)
+    writer = topic.stream(files_per_batch=4).writeStream.trigger(availableNow=True)
+    writer.foreachBatch(lambda batch, _: sizes.append(batch.count())).start().awaitTermination()
+    assert sizes == [4, 4, 1]
+    assert topic.read().count() == 9 and len(topic.read().inputFiles()) == 3
+
+
 def test_a_batch_job_never_takes_the_number_of_a_micro_batch(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), LAYOUT)
     table.append(rows(), STREAM_STRIDE - 1)
@@ -123,7 +170,11 @@ def test_published_messages_have_distinct_positions_and_the_latest_is_current(
     for load in (rows(("a", 1), ("b", 2), ("", 3)), rows(("a", 4))):
         topic.append(to_messages(load, F.col("total").cast("string"), F.lit(at(0)), F.col("name")))
     assert len(set(tuples(topic.read(), "topic", "partition_no", "msg_offset"))) == 4
-    assert tuples(latest_by_key(topic.read())) == [(None, b"3"), (b"a", b"4"), (b"b", b"2")]
+    assert tuples(latest_by_key(topic.read()), "msg_key", "msg_value") == [
+        (None, b"3"),
+        (b"a", b"4"),
+        (b"b", b"2"),
+    ]
 
 
 def test_connector_records_map_to_messages_and_back(spark):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.support import add_file, at, event, frame, line, message, tuples
 from tripline.operators import triage
+from tripline.operators.model_triage import INSTRUCTION
 from tripline.plans.triage import (
     language_model_triage,
     response_action_ledger,
@@ -13,14 +14,14 @@ from tripline.plans.triage import (
 )
 from tripline.sources import layouts
 from tripline.sources.tables import Table
-from tripline.sources.topic_tables import TopicTable, latest_by_key
+from tripline.sources.topic_tables import TopicTable
 from tripline.streaming.job import StreamOptions
 from tripline.streaming.triage import honeypot_alerts_end_to_end, triage_agent_stream
 
 # A stand-in for a generative model; its answers are made up for the test.
 SCRIPTED_MODEL = """
 def load():
-    def complete(prompt):
+    def answer(prompt):
         if "outage" in prompt:
             raise TimeoutError
         if "chatty" in prompt:
@@ -28,7 +29,7 @@ def load():
         if "overconfident" in prompt:
             return '{"threat_level": "high", "confidence": 7}'
         return '{"threat_level": "high", "confidence": 0.9}'
-    return complete
+    return lambda prompts: [answer(prompt) for prompt in prompts]
 """
 
 
@@ -87,17 +88,18 @@ def test_a_burst_that_grows_in_the_next_month_keeps_one_record_and_one_current_a
     out = str(tmp_path / "out")
     failed = [line(n, {"src_ip": "10.0.0.1", "eventid": "cowrie.login.failed"}) for n in range(11)]
     entered = [line(11, {"src_ip": "10.0.0.1", "eventid": "cowrie.login.success"}), line(12, "{")]
-    for days, arrivals in ((0, failed), (40, entered)):
+    for days, arrivals in ((0, failed), (1, [{**failed[0], "line_id": 20}]), (40, entered)):
         add_file(tmp_path, "log_lines", arrivals)
         now = at(days * 86_400)
         bursts = honeypot_alerts_end_to_end(spark, str(tmp_path), StreamOptions(out), now)
 
     assert tuples(bursts, "event_count", "threat_level", "reputation") == [
-        (12, "high", "suspicious")
+        (13, "high", "suspicious")
     ]
-    [(_, alert)] = tuples(latest_by_key(TopicTable(spark, out, "alerts-critical").read()))
+    [(alert,)] = tuples(TopicTable(spark, out, "alerts-critical").read(), "msg_value")
+    assert spark.read.parquet(f"{out}/topics/alerts-critical").count() == 2
     assert json.loads(alert)["threat_level"] == "high"
-    assert TopicTable(spark, out, "honeypot-cowrie").read().count() == 12
+    assert TopicTable(spark, out, "honeypot-cowrie").read().count() == 13
     assert tuples(Table(spark, out, layouts.REJECTED_RECORDS).read(), "record_id") == [(12,)]
 
 
@@ -142,7 +144,7 @@ def test_the_rules_step_in_where_a_prompted_model_fails(spark, tmp_path):
     docs = [{"event_type": kind, "severity": "medium"} for kind in kinds]
     add_file(tmp_path, "topic_messages", enriched(*docs))
     result = language_model_triage(spark, str(tmp_path), "scripted_model:load")
-    assert tuples(result.drop("topic", "partition_no", "rule_level")) == [
+    assert tuples(result.drop("topic", "partition_no", "rule_level", "prompt")) == [
         (0, "high", 0.9, "model", None),
         (1, "medium", 0.6, "rules", "no_answer"),
         (2, "medium", 0.6, "rules", "invalid_answer"),
@@ -150,16 +152,20 @@ def test_the_rules_step_in_where_a_prompted_model_fails(spark, tmp_path):
     ]
 
 
-def test_the_word_model_rates_events_that_state_no_severity(spark, tmp_path):
-    taught = [{"event_type": "exfiltration", "severity": "high"}] * 5
-    taught += [{"event_type": "heartbeat", "severity": "info"}] * 5
-    held_out = [
-        {"attack_types": "exfiltration,other"}, {"event_type": "heartbeat"}, {"event_type": "new"}
+def test_a_prompt_holds_the_whole_event_and_without_a_model_the_rules_say_so(spark, tmp_path):
+    docs = [
+        {"source_ip": "10.0.0.1", "severity": "high"},
+        {"source_ip": "10.0.0.1", "details": {"command": "%s " + "x" * 40_000}},
+        {"overall_status": "critical"},
     ]
-    add_file(tmp_path, "topic_messages", enriched(*held_out, *taught))
-    result = language_model_triage(spark, str(tmp_path)).where("msg_offset < 3")
-    assert tuples(result, "msg_offset", "threat_level", "rule_level", "analysed_by") == [
-        (0, "high", "low", "model"),
-        (1, "low", "low", "model"),
-        (2, "low", "low", "rules"),
+    rows = [message(offset, "enriched-events", doc, offset) for offset, doc in enumerate(docs)]
+    add_file(tmp_path, "topic_messages", rows * 2)
+    shown = ("msg_offset", "threat_level", "analysed_by", "fallback_reason", "prompt")
+    found = tuples(language_model_triage(spark, str(tmp_path)), *shown)
+    assert [row[1:4] for row in found] == [(v, "rules", "no_model") for v in ("high", "low", "low")]
+    questions = [json.loads(row[4].removeprefix(INSTRUCTION)) for row in found]
+    assert [question["event"] for question in questions] == docs
+    assert [question["context"] for question in questions[1:]] == [
+        {"source_reputation": "suspicious", "events_last_hour": 1, "severe_last_hour": 1},
+        None,
     ]

@@ -41,13 +41,15 @@ def assess_controls(
     """Per month, control and subject: the records checked, the exceptions and the verdict.
 
     Events count in the month they arrived, by feed, and writes in the month they were written,
-    by tier. The asset inventory, by criticality, counts in the month of ``as_of``.
+    by tier. The asset inventory, by criticality, counts in the month that ``as_of`` ends or lies
+    in. Nothing counts that came at ``as_of`` or later.
     """
-    assets = first_submissions(submissions, "Asset", "hostname", "address", "criticality")
+    known = submissions.where(F.col("seen_at") < as_of)
+    assets = first_submissions(known, "Asset", "hostname", "address", "criticality")
     tallies = union_rows(
-        _event_controls(raw_events, assets),
-        _asset_controls(assets, as_of),
-        _retention_controls(writes, as_of),
+        _event_controls(raw_events.where(F.col("ingested_at") < as_of), assets),
+        _asset_controls(assets, as_of - timedelta.resolution),
+        _retention_controls(writes.where(F.col("written_at") < as_of), as_of),
     )
     return tallies.withColumns(
         {

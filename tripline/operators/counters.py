@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tripline.functions.severity import severity_name, severity_rank, threat_level
 from tripline.functions.times import HOUR, floor_to, micros
 from tripline.operators.events import distinct_events, timed_by_source
-from tripline.operators.metrics import STEP, UNIQUE_SOURCES, Ticks
+from tripline.operators.joins import matching
+from tripline.operators.metrics import STEP, UNIQUE_SOURCES, Ticks, series_name
 from tripline.session import materialize
 
 _STEP = micros(STEP)
@@ -55,6 +56,22 @@ def unique_source_ips(raw_events: DataFrame, ticks: Ticks) -> DataFrame:
     )
 
 
+def source_counters(raw_events: DataFrame, ticks: Ticks) -> DataFrame:
+    """Per source with an event in the time range, null included, its events before each tick."""
+    time = F.col("event_time")
+    events = distinct_events(raw_events.where(time < ticks.end), "source_ip", "event_time")
+    arrivals = materialize(
+        events.groupBy("source_ip", _next_tick("event_time", ticks.first, ticks.last)).agg(
+            F.count("*").alias("count"), F.max(time >= ticks.end - ticks.length).alias("in_range")
+        )
+    )
+    active = arrivals.where("in_range").select("source_ip").distinct()
+    counted = matching(arrivals.drop("in_range"), active, ["source_ip"])
+    return _running_counts(counted, active, "source_ip", ticks.first, ticks.last).select(
+        "source_ip", F.timestamp_micros("tick").alias("tick"), F.col("count").alias("events_total")
+    )
+
+
 def _next_tick(time: str, first: int, last: int) -> Column:
     """The first tick that counts a time. Times outside the range are moved to its edges."""
     tick = floor_to(F.unix_micros(time), _STEP) + _STEP
@@ -86,4 +103,4 @@ def as_samples(counts: DataFrame, metric: str, value: str, labels: Sequence[str]
         F.col("tick").alias("sampled_at"),
         F.col("tick").alias("received_at"),
         F.col(value).cast("double").alias("reading"),
-    )
+    ).withColumn("series", series_name())

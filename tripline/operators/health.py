@@ -6,9 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripline.functions.json_fields import to_json
+from tripline.functions.json_fields import WRITE_OPTIONS, to_json
 from tripline.functions.times import seconds_between
 from tripline.functions.values import finite
+from tripline.operators.messages import to_messages
 from tripline.operators.timeline import with_previous
 from tripline.session import materialize
 
@@ -108,6 +109,29 @@ def health_report() -> Column:
     )
 
 
+def report_messages(reports: DataFrame) -> DataFrame:
+    """``host_health`` rows as messages, keyed by their snapshot and timed by its receipt."""
+    return to_messages(reports, health_report(), "received_at", F.col("snapshot_id").cast("string"))
+
+
+def read_reports(rows: DataFrame, report: str, *carried: str) -> DataFrame:
+    """The snapshot, load and verdict that a column of published reports holds."""
+    fields = """snapshot_id bigint, host_name string, timestamp timestamp, overall_status string,
+        system struct<cpu_percent double, memory_percent double>,
+        services map<string, struct<healthy boolean>>"""
+    failed = F.map_keys(F.map_filter("services", lambda _, state: ~state["healthy"]))
+    parsed = F.inline(F.array(F.from_json(report, fields, WRITE_OPTIONS)))
+    return rows.select(parsed, *carried).select(
+        "snapshot_id",
+        "host_name",
+        F.col("timestamp").alias("taken_at"),
+        "system.*",
+        F.sort_array(failed).alias("failed_services"),
+        "overall_status",
+        *carried,
+    )
+
+
 def _once_each(snapshots: DataFrame, column: str) -> DataFrame:
     """One column of each snapshot, without the resends."""
     return snapshots.select("host_name", *SNAPSHOT_ORDER, column).distinct()

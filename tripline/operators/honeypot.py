@@ -7,13 +7,14 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripline.functions.json_fields import as_int, as_text, may_mention
+from tripline.functions.json_fields import as_int, as_text, may_mention, with_fields
 from tripline.functions.text import printed, trimmed
 from tripline.functions.times import iso_time
 from tripline.operators.messages import field
-from tripline.operators.parsing import Fields, with_json_object
+from tripline.operators.parsing import Fields, quote_fractions, with_json_object
 
 FEED = "cowrie"
+SERVICE_FEED = "dionaea"
 
 # The honeypot's event ids; they match in any case.
 LOGIN_SUCCESS = "cowrie.login.success"
@@ -51,19 +52,18 @@ def honeypot_severity(event_id: Column) -> Column:
     )
 
 
-def normalize_cowrie(log_lines: DataFrame) -> DataFrame:
+def normalize_cowrie(log_lines: DataFrame, trust_clock: bool = False) -> DataFrame:
     """Add the fields of a graded event to each shell-honeypot line, or a ``reject_reason``.
 
-    Events are timed by their receipt, as a sensor's clock is not to be trusted. Defaults fill
-    absent fields only: an explicit null stays null.
+    Events are timed by their receipt, unless ``trust_clock`` lets a line's own time come first.
+    Defaults fill absent fields only: an explicit null stays null.
     """
-    fields = Fields(
-        texts=("src_ip", "src_port", "username", "password", "session", "eventid"),
-        variants=("dst_port", "input"),
-    )
+    texts = ["src_ip", "src_port", "username", "password", "session", "eventid"]
+    fields = Fields(texts + ["timestamp"] * trust_clock, variants=("dst_port", "input"))
+    stated = iso_time(field("timestamp")) if trust_clock else F.lit(None)
     port, command = field("dst_port"), field("input")
     columns = {
-        "event_time": F.col("received_at"),
+        "event_time": F.coalesce(stated, "received_at"),
         "honeypot_type": F.lit(FEED),
         "source_ip": field("src_ip"),
         "source_port": as_int(field("src_port")),
@@ -79,6 +79,22 @@ def normalize_cowrie(log_lines: DataFrame) -> DataFrame:
     return parse_json_logs(cowrie_lines(log_lines), fields).withColumns(columns).drop("doc")
 
 
+def timed_documents(lines: DataFrame) -> DataFrame:
+    """Add each JSON line as a ``document`` whose ``timestamp`` is valid, or a ``reject_reason``.
+
+    A line that states no ISO time gets that of its receipt, and keeps its other fields.
+    """
+    text = trimmed(F.col("line_text"))
+    is_timed = iso_time(as_text(field("timestamp"))).isNotNull()
+    retimed = with_fields(quote_fractions(text), F.col("doc"), ["timestamp"])
+    return (
+        parse_json_logs(lines, Fields(variants=["timestamp"]))
+        .withColumn("timestamp", F.col("received_at"))
+        .withColumn("document", F.when(is_timed, text).otherwise(retimed))
+        .drop("doc", "timestamp")
+    )
+
+
 def with_message_key(events: DataFrame) -> DataFrame:
     """Add ``<source>_<time>``, a key that spreads even one busy source over all partitions."""
     stamp = F.date_format("event_time", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")

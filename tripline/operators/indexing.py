@@ -93,3 +93,15 @@ def search_text(docs: DataFrame, terms: Sequence[str], column: str = "raw_log")
         raise ValueError(f"Search terms must be words of ASCII letters and digits: {terms}")
     hits = [F.regexp_count(column, F.lit(f"(?i)(?<![a-z0-9]){word}(?![a-z0-9])")) for word in words]
     return docs.where(F.array_min(F.array(*hits)) > 0).withColumn("term_hits", sum(hits))
+
+
+def summarize_hits(hits: DataFrame) -> DataFrame:
+    """Per index: its hits, those with coordinates, and the time and least raw log of the newest."""
+    age = (F.isnull("event_time"), -F.unix_micros("event_time"))
+    newest = F.min(F.struct(*age, F.isnull("raw_log"), "raw_log"))
+    return hits.groupBy("index_name").agg(
+        F.count("*").alias("total_hits"),
+        F.count("latitude").alias("located_hits"),
+        F.max("event_time").alias("newest_time"),
+        newest["raw_log"].alias("newest_raw_log"),
+    )

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
+from itertools import starmap
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.times import DAY, floor_to, micros
@@ -14,6 +15,9 @@ from tripline.session import materialize
 BROADCAST_LIMIT_BYTES = 64 * 2**20
 PARTNERS_PER_SHARD = 1000
 
+# The first and the last microsecond of a stretch of time; it is endless without the last.
+TimeRange = tuple[int, int | None]
+
 _HASH_ENTRY_BYTES = 32
 _MAX_TIME_RANGES = 32
 
@@ -71,49 +75,50 @@ def _filter_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], how
     return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys], how)
 
 
-def near_times(
-    rows: DataFrame, others: DataFrame, time: str, margin: timedelta = timedelta(0)
-) -> DataFrame:
-    """At least the rows whose ``time`` is within ``margin`` of a ``time`` in ``others``.
+def without_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once, where rows with equal keys are copies and few keys are repeated.
+
+    The repeated keys are found from the key columns alone. As long as they can be broadcast, all
+    other rows pass without a shuffle, however wide they are.
+    """
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
+    repeated = lookup_side(counts.where("_copies > 1"))
+    return not_matching(rows, repeated, keys).union(matching(rows, repeated, keys).distinct())
 
-    The filter is a short list of constant ranges, so a scan skips all other files. There is one
-    range per day of ``others``, which keeps one wrong clock from selecting all history, or a
-    single range if there are many days.
+
+def time_ranges(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> list[TimeRange]:
+    """A few ranges that hold every time within ``margin`` of a ``time`` in ``rows``.
+
+    There is one per day, and of very many days the closest share one. So a wrong clock never
+    selects the history between its time and the right ones.
     """
     at = F.unix_micros(F.col(time).cast("timestamp"))
-    extent = (F.min(at).alias("low"), F.max(at).alias("high"))
-    timed = others.where(at.isNotNull())
-    ranges = timed.groupBy(floor_to(at, micros(DAY))).agg(*extent).take(_MAX_TIME_RANGES + 1)
-    if len(ranges) > _MAX_TIME_RANGES:
-        ranges = timed.agg(*extent).take(1)
-    kind = rows.schema[time].dataType
-    tests = [
-        F.col(time).between(
-            F.timestamp_micros(F.lit(found.low - micros(margin))).cast(kind),
-            F.timestamp_micros(F.lit(found.high + micros(margin))).cast(kind),
+    days = (
+        rows.where(at.isNotNull())
+        .groupBy(floor_to(at, micros(DAY)))
+        .agg(F.min(at).alias("low"), F.max(at).alias("high"))
+    )
+    found = days.take(_MAX_TIME_RANGES + 1)
+    if len(found) > _MAX_TIME_RANGES:
+        in_order, by_gap = Window.orderBy("low"), Window.orderBy(F.desc("gap"), "low")
+        found = (
+            days.withColumn("gap", F.col("low").cast("double") - F.lag("high").over(in_order))
+            .withColumn("is_cut", F.row_number().over(by_gap) < _MAX_TIME_RANGES)
+            .withColumn("range", F.count_if("is_cut").over(in_order))
+            .groupBy("range")
+            .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+            .collect()
         )
-        for found in ranges
-    ]
-    return rows.where(reduce(or_, tests, F.lit(False)))
+    return [(one.low - micros(margin), one.high + micros(margin)) for one in found]
 
 
-def from_time_on(
-    rows: DataFrame,
-    starts: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    margin: timedelta = timedelta(0),
-) -> DataFrame:
-    """The rows of each key in ``starts`` from ``margin`` before its ``since`` on, with ``since``.
+def in_time_ranges(rows: DataFrame, time: str, ranges: Sequence[TimeRange]) -> DataFrame:
+    """The rows whose ``time`` is in any of the ranges, by a filter that lets a scan skip files."""
 
-    The earliest start also becomes a constant filter, so a scan skips all older files. Pass the
-    starts through ``lookup_side``.
-    """
-    recent = rows.where(F.col(time) >= earliest_start(starts) - margin)
-    return recent.join(starts, list(keys)).where(F.col(time) >= F.col("since") - margin)
+    def moment(microseconds: int) -> Column:
+        return F.timestamp_micros(F.lit(microseconds)).cast(rows.schema[time].dataType)
 
+    def holds(low: int, high: int | None) -> Column:
+        return (F.col(time) >= moment(low)) & (high is None or F.col(time) <= moment(high))
 
-def earliest_start(starts: DataFrame) -> Column:
-    """The least ``since`` as a constant, which a scan can use; null if there is none."""
-    earliest = starts.agg(F.min(F.unix_micros("since"))).first()[0]
-    return F.timestamp_micros(F.lit(earliest).cast("bigint"))
+    return rows.where(reduce(or_, starmap(holds, ranges), F.lit(False)))

@@ -59,20 +59,23 @@ def is_series(metric: str, labels: Mapping[str, str] | None = None) -> Column:
     return selected
 
 
-def series_samples(rows: DataFrame, *carried: Column | str) -> DataFrame:
-    """One sample per ``series`` and ``sampled_at``: the greatest finite ``reading``.
-
-    A series is written ``metric{a=x,b=y}``. ``carried`` columns, such as single labels, stay
-    with it through the operators below.
-    """
+def series_name() -> Column:
+    """A row's metric and labels, written ``metric{a=x,b=y}``."""
     pairs = F.transform(
         F.sort_array(F.map_entries("label_set")),
         lambda pair: F.when(pair["value"] != "", F.concat_ws("=", pair["key"], pair["value"])),
     )
-    name = F.concat("metric", F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+    return F.concat("metric", F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+
+
+def series_samples(rows: DataFrame, *carried: Column | str) -> DataFrame:
+    """One sample per ``series`` and ``sampled_at``: the greatest finite ``reading``.
+
+    ``carried`` columns, such as single labels, stay with the series through the operators below.
+    """
     return (
         rows.where(F.col("reading").isNotNull())
-        .groupBy(name.alias("series"), *carried, "sampled_at")
+        .groupBy(series_name().alias("series"), *carried, "sampled_at")
         .agg(F.max("reading").alias("reading"))
     )
 
@@ -229,12 +232,17 @@ def threat_level_distribution(rows: DataFrame, now: datetime) -> DataFrame:
 
 
 def top_source_ips(rows: DataFrame, ticks: Ticks, places: int, span: timedelta = HOUR) -> DataFrame:
-    """The sources with the highest event rate at each tick.
+    """The sources with the highest rate of the event counter at each tick."""
+    source = label("source_ip").alias("source_ip")
+    samples = series_samples(rows.where(is_series(EVENTS_TOTAL)), source)
+    return rank_sources(samples, ticks, places, span)
+
+
+def rank_sources(samples: DataFrame, ticks: Ticks, places: int, span: timedelta) -> DataFrame:
+    """The first places at each tick by the rate of samples that carry a ``source_ip``.
 
     Rates are taken per series and only then summed, as one series' reset would spoil a sum.
     """
-    source = label("source_ip").alias("source_ip")
-    samples = series_samples(rows.where(is_series(EVENTS_TOTAL)), source)
     # Spark keeps only each task's best few per tick before it shuffles for this window.
     ranking = Window.partitionBy("tick").orderBy(
         F.round("events_per_second", 9).desc(), F.asc_nulls_last("source_ip")

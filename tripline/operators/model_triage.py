@@ -1,27 +1,28 @@
 """Triage by a language model, with the rules as the fallback.
 
-A model turns a table of distinct ``prompt`` texts into one that also has their ``answer``: a JSON
-object with a ``threat_level`` and a ``confidence``. Events hold text that attackers wrote, so an
-answer is checked strictly and can never ask for an automatic response.
+The model is to answer each prompt with a JSON object that has a ``threat_level`` and a
+``confidence``. Events hold text that attackers wrote, so an answer is checked strictly and can
+never ask for an automatic response.
 """
 
 import logging
 from collections.abc import Iterator
+from itertools import batched
 from pkgutil import resolve_name
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tripline.functions.json_fields import as_number
-from tripline.functions.severity import is_severe, severity_rank, threat_level
+from tripline.functions.json_fields import as_number, to_json
+from tripline.functions.severity import is_severe
 from tripline.functions.times import HOUR
 from tripline.operators import timeline
 from tripline.operators.enrichment import builtin_reputation
-from tripline.operators.joins import lookup_side, union_rows
+from tripline.operators.messages import MESSAGE_ID
 from tripline.operators.parsing import Fields, with_json_object
 from tripline.operators.triage import classify_threat
-from tripline.session import materialize
 
 LEVELS = ("low", "medium", "high")
 INSTRUCTION = (
@@ -29,129 +30,71 @@ INSTRUCTION = (
     'with one JSON object: {"threat_level": "low", "medium" or "high", "confidence": 0 to 1}.\n'
 )
 
-_WORD = r"[a-z][a-z_]++(?!\":)"
-
 
 def with_prompts(events: DataFrame) -> DataFrame:
-    """Add a ``prompt`` that describes each event and what its source did in the hour before.
+    """Add a ``prompt`` to stored events: the instruction, the whole event, and its context.
 
-    It names no address or time, so the many events that look alike cost one question.
+    The context is the source's reputation and what it did in the hour before.
     """
-    has_source = F.col("source_ip").isNotNull()
     trail = timeline.Trail(["source_ip"], "appended_at", HOUR, closed="start")
     measures = {
-        "earlier": timeline.count(F.lit(True)),
-        "earlier_severe": timeline.count(is_severe(F.col("severity"))),
+        "events_last_hour": timeline.count(F.lit(True)),
+        "severe_last_hour": timeline.count(is_severe(F.col("severity"))),
     }
-    described = events.withColumn("status", F.get_json_object("event", "$.overall_status"))
-    described = materialize(described.drop("event", "msg_key", "msg_value"))
-    in_context = union_rows(
-        timeline.trailing_aggregates(described.where(has_source), F.lit(True), trail, measures),
-        described.where(~has_source),
-    )
-    last_hour = (
-        F.when(F.col("earlier_severe") > 0, "hostile")
-        .when(F.col("earlier") > 0, "active")
-        .when(has_source, "quiet")
+    sourced = events.where("source_ip IS NOT NULL")
+    narrow = sourced.select(*MESSAGE_ID, "source_ip", "appended_at", "severity")
+    reputation = builtin_reputation(F.col("source_ip"))["reputation"].alias("source_reputation")
+    contexts = timeline.trailing_aggregates(narrow, F.lit(True), trail, measures).select(
+        *MESSAGE_ID, to_json(reputation, *measures).alias("context")
     )
-    facts = F.struct(
-        F.coalesce("event_type", "attack_types").alias("activity"),
-        F.coalesce("severity", "severity_levels").alias("severity"),
-        F.col("status").alias("host_status"),
-        F.when(has_source, builtin_reputation(F.col("source_ip"))["reputation"]).alias("source"),
-        last_hour.alias("source_last_hour"),
-    )
-    return in_context.withColumn("prompt", F.to_json(facts))
+    question = F.format_string('{"event":%s,"context":%s}', "event", "context")
+    in_context = events.join(contexts, list(MESSAGE_ID), "left")
+    return in_context.withColumn("prompt", F.concat(F.lit(INSTRUCTION), question)).drop("event")
 
 
-def ask_prompted_model(prompts: DataFrame, model: str) -> DataFrame:
-    """Answers from a generative model, of which each task loads its own instance.
+def ask_model(prompted: DataFrame, model: str, batch_size: int = 32) -> DataFrame:
+    """Add the ``answer`` of a generative model, of which each task loads its own instance.
 
-    ``model`` is ``package.module:name`` of a function that the executors can import. It returns
-    a function from a prompt to the model's answer. A prompt on which that raises gets none.
+    ``model`` is ``package.module:name`` of a function that the executors can import. It returns a
+    function from a list of at most ``batch_size`` prompts to the list of their answers. If that
+    raises, the prompts are tried one by one, and those on which it raises again get no answer.
     """
-    instruction = INSTRUCTION
 
-    def answer_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def answer_all(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         complete = resolve_name(model)()
 
-        def answer(prompt: str) -> str | None:
+        def answer(prompts: list[str]) -> list[str | None]:
             try:
-                return str(complete(instruction + prompt))
+                return [str(one) for one, _ in zip(complete(prompts), prompts, strict=True)]
             except Exception:
-                logging.getLogger(__name__).exception("The model failed on %s", prompt)
-                return None
-
-        for batch in batches:
-            yield batch.assign(answer=batch["prompt"].map(answer))
+                logging.getLogger(__name__).exception("The model failed")
+                return [answer([one])[0] for one in prompts] if len(prompts) > 1 else [None]
 
-    tasks = prompts.sparkSession.sparkContext.defaultParallelism
-    return prompts.repartition(tasks).mapInPandas(answer_all, "prompt string, answer string")
+        for frame in frames:
+            batches = map(list, batched(frame["prompt"], batch_size))
+            yield frame.assign(answer=[one for batch in batches for one in answer(batch)])
 
+    tasks = prompted.sparkSession.sparkContext.defaultParallelism
+    schema = StructType([*prompted.schema, StructField("answer", StringType())])
+    return prompted.repartition(tasks, *MESSAGE_ID).mapInPandas(answer_all, schema)
 
-def ask_word_model(prompts: DataFrame, examples: DataFrame) -> DataFrame:
-    """Answers from one unigram language model per threat level, with add-one smoothing.
 
-    The models are learned from the prompts of the ``examples`` that state a severity. The level
-    whose model makes a prompt most likely wins. A prompt without a known word gets no answer.
-    """
-    word = F.explode(F.regexp_extract_all(F.lower("prompt"), F.lit(_WORD), 0)).alias("word")
-    counts = materialize(
-        examples.where(severity_rank(F.col("severity")) > 0)
-        .select(word, threat_level(F.col("severity")).alias("level"))
-        .groupBy("word")
-        .agg(*[(F.count_if(F.col("level") == level) + 1).alias(level) for level in LEVELS])
-    )
-    totals = counts.agg(*[F.sum(level).alias(level) for level in LEVELS]).first()
-    likelihoods = [
-        F.struct(
-            F.sum(F.log(F.col(level) / (totals[level] or 1))).alias("log"),
-            F.lit(level).alias("level"),
-        )
-        for level in LEVELS
-    ]
-    best = F.array_max("likelihoods")
-    odds = F.aggregate(
-        "likelihoods", F.lit(0.0), lambda total, one: total + F.exp(one["log"] - best["log"])
-    )
-    answer = F.struct(best["level"].alias("threat_level"), F.round(1 / odds, 4).alias("confidence"))
-    return (
-        prompts.select("prompt", word)
-        .join(lookup_side(counts), "word")
-        .groupBy("prompt")
-        .agg(F.array(*likelihoods).alias("likelihoods"))
-        .select("prompt", F.to_json(answer).alias("answer"))
-    )
-
-
-def apply_answers(prompted: DataFrame, answers: DataFrame) -> DataFrame:
+def apply_answers(answered: DataFrame) -> DataFrame:
     """Give each event the model's verdict if that is valid, and otherwise that of the rules."""
     fields = Fields(["threat_level", "confidence"])
-    parsed = with_json_object(answers, "doc", F.col("answer"), fields)
     level, confidence = F.col("doc.threat_level"), as_number(F.col("doc.confidence"))
-    verdict = F.when(
-        level.isin(*LEVELS) & confidence.between(0, 1),
-        F.struct(level, confidence.alias("confidence")),
-    )
-    verdicts = parsed.where(F.col("answer").isNotNull()).select(
-        "prompt", verdict.alias("verdict"), F.lit(True).alias("answered")
-    )
-
-    def decided(name: str) -> Column:
-        return F.coalesce(f"verdict.{name}", f"analysis.{name}")
-
-    by_rules = F.col("verdict").isNull()
-    reason = F.when(F.col("answered"), "invalid_answer").otherwise("no_answer")
-    return (
-        classify_threat(prompted)
-        .join(lookup_side(verdicts), "prompt", "left")
-        .withColumns(
-            {
-                "threat_level": decided("threat_level"),
-                "confidence": decided("confidence"),
-                "rule_level": F.col("analysis.threat_level"),
-                "analysed_by": F.when(by_rules, "rules").otherwise("model"),
-                "fallback_reason": F.when(by_rules, reason),
-            }
-        )
+    is_valid = (level.isin(*LEVELS) & confidence.between(0, 1)).eqNullSafe(True)
+
+    def decided(name: str, by_model: Column) -> Column:
+        return F.when(is_valid, by_model).otherwise(F.col(f"analysis.{name}"))
+
+    reason = F.when(F.col("answer").isNull(), "no_answer").otherwise("invalid_answer")
+    return classify_threat(with_json_object(answered, "doc", F.col("answer"), fields)).withColumns(
+        {
+            "threat_level": decided("threat_level", level),
+            "confidence": decided("confidence", confidence),
+            "rule_level": F.col("analysis.threat_level"),
+            "analysed_by": F.when(is_valid, "model").otherwise("rules"),
+            "fallback_reason": F.when(~is_valid, reason),
+        }
     )

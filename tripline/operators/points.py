@@ -7,11 +7,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripline.functions.severity import is_severe
+from tripline.functions.severity import threat_level
 from tripline.functions.times import DAY, HOUR, window_start
 from tripline.functions.values import mapped
 from tripline.operators.events import distinct_events
-from tripline.operators.joins import union_rows
+from tripline.operators.joins import matching, not_matching, union_rows
 
 HOT_TIER = "hot_data"
 WARM_TIER = "warm_data"
@@ -39,6 +39,9 @@ POINT_KEY = (
 )
 POINT_FIELDS = ("event_count", "threat_count", "risk_score")
 
+# The bits in which Spark numbers the rows of a task, and enough bits to number the tasks.
+_ROW_BITS, _TASK_BITS = 33, 20
+
 
 def latest_points(writes: DataFrame) -> DataFrame:
     """One row per point, with the fields of its greatest ``write_id``, nulls included."""
@@ -49,23 +52,20 @@ def latest_points(writes: DataFrame) -> DataFrame:
 
 
 def points_from_events(raw_events: DataFrame, period: timedelta) -> DataFrame:
-    """The two hot measurements per ``period``: all events, and the severe ones as threats.
-
-    A point's ``write_id`` is its count, so one made from more events supersedes one from fewer.
-    """
+    """The two hot measurements per ``period``: all events, and from medium up the threats."""
     events = distinct_events(
         raw_events.where(F.col("event_time").isNotNull()),
         window_start("event_time", period).alias("point_time"),
         "source_type",
         "event_type",
-        F.lower("severity").alias("severity"),
+        "severity",
         "risk_score",
     )
     volumes = events.groupBy("point_time", "source_type", "severity").agg(
         F.lit("events").alias("measurement"), F.count("*").alias("event_count")
     )
     threats = (
-        events.where(is_severe(F.col("severity")))
+        events.where(threat_level(F.col("severity")) != "low")
         .withColumnsRenamed({"event_type": "threat_type", "source_type": "threat_source"})
         .groupBy("point_time", "threat_type", "threat_source")
         .agg(
@@ -75,11 +75,25 @@ def points_from_events(raw_events: DataFrame, period: timedelta) -> DataFrame:
         )
     )
     return union_rows(volumes, threats).withColumns(
-        {
-            "tier": F.lit(HOT_TIER),
-            "collector": F.lit(EVENT_COLLECTOR),
-            "write_id": F.coalesce("event_count", "threat_count"),
-        }
+        {"tier": F.lit(HOT_TIER), "collector": F.lit(EVENT_COLLECTOR)}
+    )
+
+
+def correcting_writes(wanted: DataFrame, written: DataFrame, now: datetime) -> DataFrame:
+    """The writes that turn the points of earlier ones into the ``wanted`` points.
+
+    Their ids are above all earlier ones. Within the times that ``wanted`` has points for, one that
+    is no longer wanted is written without fields. Points of other times stay.
+    """
+    stored = latest_points(written).dropna(how="all", subset=list(POINT_FIELDS))
+    changed = not_matching(wanted, stored, (*POINT_KEY, *POINT_FIELDS))
+    times = wanted.select("point_time").distinct()
+    withdrawn = not_matching(matching(stored, times, ["point_time"]), wanted, POINT_KEY)
+    row_in_task = F.monotonically_increasing_id() % 2**_ROW_BITS
+    first_id = (written.agg(F.max("write_id")).first()[0] or 0) + 1
+    write_id = first_id + F.shiftleft(row_in_task, _TASK_BITS) + F.spark_partition_id()
+    return union_rows(changed, withdrawn.select(*POINT_KEY)).withColumns(
+        {"write_id": write_id, "written_at": F.lit(now)}
     )
 
 
@@ -109,11 +123,15 @@ class Rollup:
         """Add the ``period_start`` of each point."""
         return points.withColumn("period_start", window_start("point_time", self.period))
 
-    def apply(self, points: DataFrame) -> DataFrame:
-        """One row per period and tags that has a point with any of the fields."""
+    def counted(self, points: DataFrame) -> DataFrame:
+        """The points that have any of the fields, with their ``period_start``."""
         fields = sorted({field for _, field in self.outputs.values()})
+        return self.with_period(points.dropna(how="all", subset=fields))
+
+    def apply(self, points: DataFrame) -> DataFrame:
+        """One row per period and tags that has a counted point."""
         return (
-            self.with_period(points.dropna(how="all", subset=fields))
+            self.counted(points)
             .groupBy(*self.key)
             .agg(*[take(field).alias(name) for name, (take, field) in self.outputs.items()])
         )

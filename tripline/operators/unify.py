@@ -13,10 +13,14 @@ from tripline.operators.parsing import Fields
 # The fields in which the feeds state the type and the source of an event; the first one set wins.
 TYPE_FIELDS = ("event_type", "eventid", "attack_type", "action")
 SOURCE_FIELDS = ("source_ip", "src_ip")
+# The columns of ``raw_events`` that are left null.
+UNSTATED_COLUMNS = ("username", "risk_score", "verdict")
+
+_PARTITION_BITS, _OFFSET_BITS = 15, 44
 
 
 def unify_events(messages: DataFrame) -> DataFrame:
-    """Add the event table's columns to each raw message, or a ``reject_reason``."""
+    """Add the columns of ``raw_events`` to each raw message, or a ``reject_reason``."""
 
     def first_of(*names: str) -> Column:
         return F.coalesce(*map(field, names))
@@ -29,6 +33,9 @@ def unify_events(messages: DataFrame) -> DataFrame:
         variants=["geolocation"],
     )
     columns = {
+        **dict.fromkeys(UNSTATED_COLUMNS, F.lit(None)),
+        "event_id": _event_id(),
+        "ingested_at": F.col("appended_at"),
         "event_time": F.coalesce(iso_time(field("timestamp")), "appended_at"),
         "source_type": F.substring_index("topic", "-", 1),
         "event_type": first_of(*TYPE_FIELDS),
@@ -43,3 +50,15 @@ def unify_events(messages: DataFrame) -> DataFrame:
         .withColumn("month", month_of("event_time"))
         .drop("text", "doc")
     )
+
+
+def _event_id() -> Column:
+    """A message's topic, partition and offset side by side in one number, so it never changes.
+
+    A position that does not fit gets a hash instead, which is negative and so meets no other id.
+    """
+    topic = F.array_position(F.lit(list(topics.RAW)), F.col("topic"))
+    partition, offset = F.col("partition_no"), F.col("msg_offset")
+    fits = partition.between(0, 2**_PARTITION_BITS - 1) & offset.between(0, 2**_OFFSET_BITS - 1)
+    packed = F.shiftleft(F.shiftleft(topic, _PARTITION_BITS) + partition, _OFFSET_BITS) + offset
+    return F.when(fits, packed).otherwise(F.xxhash64(topic, partition, offset).bitwiseOR(-(2**63)))

@@ -20,7 +20,7 @@ def attack_chains(
     techniques = read_table(spark, data_dir, "technique_map")
     table = Table(spark, output_root(spark, output_dir), layouts.ATTACK_CHAINS)
     with cached(chains.build_chains(raw_events, techniques, gap)) as found:
-        table.replace(found.repartitionByRange(*table.layout.sort_by))
+        table.replace(found)
     return table.read()
 
 

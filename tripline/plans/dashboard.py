@@ -2,17 +2,21 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.times import DAY, HOUR
 from tripline.operators import alerts, counters, metrics
+from tripline.operators.joins import union_rows
 from tripline.operators.metrics import EVENTS_TOTAL, UNIQUE_SOURCES, Ticks
-from tripline.plans.defaults import DASHBOARD_TIME
+from tripline.plans.defaults import DASHBOARD_TIME, EVENT_DASHBOARD_TIME
 from tripline.session import materialize, output_root
 from tripline.sources import layouts
 from tripline.sources.inputs import read_table
-from tripline.sources.tables import Table
+from tripline.sources.tables import KeyedTable
+
+# The counters per source have a metric of their own, so that no total counts their events again.
+EVENTS_BY_SOURCE = "security_events_by_source"
 
 
 def panel_event_volume(
@@ -97,7 +101,7 @@ def event_counters(
     samples = counters.as_samples(
         counts, EVENTS_TOTAL, "events_total", ("severity", "threat_level")
     )
-    Table(spark, output_root(spark, output_dir), layouts.DERIVED_SAMPLES).append(samples)
+    KeyedTable(spark, output_root(spark, output_dir), layouts.DERIVED_SAMPLES).merge(samples)
     return counts
 
 
@@ -112,5 +116,65 @@ def unique_source_counter(
     raw_events = read_table(spark, data_dir, "raw_events")
     counts = materialize(counters.unique_source_ips(raw_events, Ticks(now, length)))
     samples = counters.as_samples(counts, UNIQUE_SOURCES, "unique_source_ips")
-    Table(spark, output_root(spark, output_dir), layouts.DERIVED_SAMPLES).append(samples)
+    KeyedTable(spark, output_root(spark, output_dir), layouts.DERIVED_SAMPLES).merge(samples)
     return counts
+
+
+def event_dashboard_end_to_end(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    now: datetime = EVENT_DASHBOARD_TIME,
+    places: int = 10,
+) -> DataFrame:
+    """Store the counters that the events give, then compute all panels and both rules from them.
+
+    Returns each ``panel``'s ``reading`` per ``label`` and ``tick``, and the ``alert_state`` of
+    those that a rule watches.
+    """
+    raw_events, day = read_table(spark, data_dir, "raw_events"), Ticks(now, DAY)
+    store = KeyedTable(spark, output_root(spark, output_dir), layouts.DERIVED_SAMPLES)
+    store.merge(_counter_samples(raw_events, now))
+    rows = store.read_during([(day.first, day.last)])
+
+    def samples(metric: str, *carried: Column) -> DataFrame:
+        return metrics.series_samples(rows.where(metrics.is_series(metric)), *carried)
+
+    def watched(panel: str, rule: alerts.AlertRule) -> DataFrame:
+        labelled = samples(rule.metric, metrics.label("severity").alias("label"))
+        values = materialize(alerts.rule_values(labelled, rule).where(F.col("tick") <= now))
+        tested = values.where(F.col("label").eqNullSafe(rule.labels.get("severity")))
+        states = alerts.raise_alerts(tested, rule).select("series", "tick", "alert_state")
+        return values.join(states, ["series", "tick"], "left").selectExpr(
+            f"'{panel}' AS panel", "label", "tick", "alert_value AS reading", "alert_state"
+        )
+
+    source = F.when(metrics.label("blank").isNull(), metrics.label("source_ip")).otherwise("")
+    by_source = samples(EVENTS_BY_SOURCE, source.alias("source_ip"))
+    return union_rows(
+        watched("event_volume", alerts.HIGH_THREAT_EVENTS),
+        watched("new_sources", alerts.ANOMALOUS_IP_ACTIVITY),
+        metrics.threat_level_distribution(rows, now)
+        .selectExpr("'threat_levels' AS panel", "threat_level AS label", "total AS reading")
+        .withColumn("tick", F.lit(now)),
+        metrics.rank_sources(by_source, Ticks(now), places, HOUR).selectExpr(
+            "'top_sources' AS panel", "source_ip AS label", "tick", "events_per_second AS reading"
+        ),
+    )
+
+
+def _counter_samples(raw_events: DataFrame, now: datetime) -> DataFrame:
+    """A day of the event counter and the count of sources, and an hour of each source's counter.
+
+    An empty label is no label, so the label ``blank`` tells an empty address from a missing one.
+    """
+    day = Ticks(now, DAY)
+    totals = counters.event_counters(raw_events, day)
+    sources = counters.unique_source_ips(raw_events, day)
+    by_source = counters.source_counters(raw_events, Ticks(now, HOUR))
+    by_source = by_source.withColumn("blank", F.when(F.col("source_ip") == "", "true"))
+    return union_rows(
+        counters.as_samples(totals, EVENTS_TOTAL, "events_total", ("severity", "threat_level")),
+        counters.as_samples(sources, UNIQUE_SOURCES, "unique_source_ips"),
+        counters.as_samples(by_source, EVENTS_BY_SOURCE, "events_total", ("source_ip", "blank")),
+    )

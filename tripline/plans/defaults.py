@@ -8,6 +8,8 @@ from tripline.functions.times import utc
 
 # The end of the dashboard's time range.
 DASHBOARD_TIME = utc(2025, 1, 14, 23)
+# The same for the dashboard that is computed from stored events.
+EVENT_DASHBOARD_TIME = utc(2025, 1, 14, 17)
 # The time as of which retention and compliance are judged.
 REPORT_TIME = utc(2025, 1, 15)
 # Jobs that load in two steps take what arrived before this first.

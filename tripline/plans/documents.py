@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripline import topics
 from tripline.functions.json_fields import may_mention
 from tripline.operators import delivery, indexing
 from tripline.operators.conform import FIREWALL, HONEYPOT, SIEM, conform
+from tripline.operators.drift import field_drift
 from tripline.operators.firewall import traffic_by_rule
+from tripline.operators.joins import without_repeats
 from tripline.operators.messages import MESSAGE_ID
 from tripline.operators.rejects import accepted
 from tripline.session import output_root
@@ -22,23 +25,28 @@ CHECKED_PATTERNS = ("honeypot-cowrie-*", "honeypot-*", "firewall-*", "siem-*", "
 DROPPER_TERMS = ("wget", "chmod")
 
 
+def _messages(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
+    """The messages of some topics, without redeliveries."""
+    deliveries = read_table(spark, data_dir, "topic_messages").where(F.col("topic").isin(*names))
+    return without_repeats(deliveries, MESSAGE_ID)
+
+
 def honeypot_docs_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the honeypot documents, and name the field that makes one unacceptable."""
-    return conform(read_table(spark, data_dir, "topic_messages"), HONEYPOT).distinct()
+    return conform(_messages(spark, data_dir, HONEYPOT.topics), HONEYPOT)
 
 
 def firewall_docs_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the firewall documents, and name the field that makes one unacceptable."""
-    return conform(read_table(spark, data_dir, "topic_messages"), FIREWALL).distinct()
+    return conform(_messages(spark, data_dir, FIREWALL.topics), FIREWALL)
 
 
 def siem_docs_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the SIEM documents, and name the field that makes one unacceptable."""
     return (
-        conform(read_table(spark, data_dir, "topic_messages"), SIEM)
+        conform(_messages(spark, data_dir, SIEM.topics), SIEM)
         .withColumn("indicators", F.size("indicators"))
         .withColumnRenamed("indicators", "indicator_count")
-        .distinct()
     )
 
 
@@ -50,7 +58,7 @@ def index_latest_document(
 ) -> DataFrame:
     """Index the raw topics, then give each index pattern's hit count and newest document."""
     root = output_root(spark, output_dir)
-    prepared = indexing.prepare_for_index(read_table(spark, data_dir, "topic_messages").distinct())
+    prepared = indexing.prepare_for_index(_messages(spark, data_dir, topics.RAW))
     Table(spark, root, layouts.INDEXES).append_unseen(accepted(prepared))
     return indexing.latest_documents(read_index(spark, root, *patterns), patterns)
 
@@ -67,6 +75,22 @@ def index_text_search(
     return hits.select(*MESSAGE_ID, "event_time", "source_ip", "term_hits").distinct()
 
 
+def search_indexes(
+    spark: SparkSession, index_dir: str, pattern: str = "*", terms: Sequence[str] = ()
+) -> DataFrame:
+    """Find the documents of the matching stored indexes whose raw log holds all of the words.
+
+    ``index_dir`` is the output folder of an indexing job. Nothing else is read.
+    """
+    docs = read_index(spark, index_dir, pattern)
+    return indexing.search_text(docs, terms) if terms else docs.withColumn("term_hits", F.lit(0))
+
+
+def document_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fields and types that each monthly index is sent, and which its template lacks."""
+    return field_drift(_messages(spark, data_dir, topics.RAW))
+
+
 def firewall_rule_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report daily connections, blocks and bytes for each firewall vendor and rule."""
     return traffic_by_rule(conform(read_table(spark, data_dir, "topic_messages"), FIREWALL))

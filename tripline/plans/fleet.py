@@ -3,12 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripline import topics
 from tripline.operators import health
 from tripline.operators.health import SERVICES, Service
-from tripline.operators.messages import to_messages
 from tripline.session import materialize, output_root
 from tripline.sources.inputs import read_table
 from tripline.sources.topic_tables import TopicTable
@@ -23,9 +21,7 @@ def fleet_health_reports(
     """Judge every host snapshot, and publish its health report unless that was done before."""
     checked = health.service_health(read_table(spark, data_dir, "host_snapshots"), services)
     reports = health.host_health(materialize(checked.distinct()))
-    messages = to_messages(
-        reports, health.health_report(), "received_at", key=F.col("snapshot_id").cast("string")
-    )
+    messages = health.report_messages(reports)
     TopicTable(spark, output_root(spark, output_dir), topics.ENRICHED).append_unseen(messages)
     return reports.select(
         "snapshot_id",

@@ -1,7 +1,7 @@
 """Keeping data no longer than allowed, and reporting on the controls."""
 
 from collections.abc import Mapping
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripline.functions.values import mapped
 from tripline.operators import points
 from tripline.operators.compliance import assess_controls
-from tripline.operators.joins import union_rows
+from tripline.operators.joins import not_matching, union_rows
 from tripline.plans import defaults
 from tripline.session import output_root
 from tripline.sources import layouts
@@ -20,8 +20,7 @@ from tripline.sources.tables import Table
 def expire_writes(store: Table, as_of: datetime) -> None:
     """Take the writes that are past their tier's retention out of a store by tier and day.
 
-    Days before the limit are emptied without being read; only a day that the limit cuts through
-    is rewritten.
+    Days before the limit are emptied, and only a day that the limit cuts through is rewritten.
     """
     cutoffs = points.retention_cutoffs(as_of)
 
@@ -30,8 +29,10 @@ def expire_writes(store: Table, as_of: datetime) -> None:
         return stored["tier"] in cutoffs and day_start < cutoffs[stored["tier"]]
 
     cutoff, day = mapped(F.col("tier"), cutoffs), F.col("point_date")
-    cut_through = store.read().where((day == F.to_date(cutoff)) & (day < cutoff))
-    store.replace(points.apply_retention(cut_through, as_of), covers=is_due)
+    due = store.read(within=is_due)
+    if not due.where(F.col("point_time") < cutoff).isEmpty():
+        cut_through = due.where(day == F.to_date(cutoff))
+        store.replace(points.apply_retention(cut_through, as_of), covers=is_due)
     store.purge()
 
 
@@ -41,23 +42,30 @@ def retention_expiry(
     output_dir: str | None = None,
     as_of: datetime = defaults.REPORT_TIME,
 ) -> DataFrame:
-    """Store the writes by tier and day, expire the old ones, and report what stayed and went."""
+    """Store the writes by tier and day, expire the old ones, and report what stayed and went.
+
+    A later run adds only the writes that are neither stored nor expired. Expired files are deleted
+    if this run wrote them; those of earlier runs are never read again, and are logged for the
+    store's owner to delete.
+    """
     writes = read_table(spark, data_dir, "measurement_points").withColumn(
         "point_date", F.to_date("point_time")
     )
     store = Table(spark, output_root(spark, output_dir), layouts.TIERED_WRITES)
-    store.replace(writes.hint("rebalance", "tier", "point_date"))
+    offered = writes if store.is_new() else points.apply_retention(writes, as_of)
+    unseen = not_matching(offered, store.read_near(offered), store.layout.key)
+    store.append(unseen.hint("rebalance", *store.layout.partition_by))
     expire_writes(store, as_of)
-    kept = store.read().withColumn("kept_time", F.col("point_time"))
+    kept = store.read()
+    gone = not_matching(writes, kept, store.layout.key).withColumn("gone", F.lit(True))
     return (
-        union_rows(writes.withColumn("offered", F.lit(True)), kept)
+        union_rows(gone, kept.withColumn("kept_time", F.col("point_time")))
         .groupBy("tier", "measurement", "point_date")
         .agg(
             F.count("kept_time").alias("kept"),
-            (F.count("offered") - F.count("kept_time")).alias("expired"),
+            F.count("gone").alias("expired"),
             F.min("kept_time").alias("oldest_kept"),
         )
-        .where("kept + expired > 0")
     )
 
 
@@ -66,8 +74,14 @@ def compliance_report(
     data_dir: str,
     output_dir: str | None = None,
     as_of: datetime = defaults.REPORT_TIME,
+    first_month: str | None = None,
 ) -> DataFrame:
-    """Store monthly reports on how well logging, review, inventory and retention meet targets."""
+    """Store monthly reports on how well logging, review, inventory and retention meet targets.
+
+    The period runs from ``first_month``, given as ``yyyy-MM``, up to ``as_of``, and only its
+    reports are replaced. By default it is the month that ``as_of`` ends or lies in, and any earlier
+    ones that have no report yet. Returns all stored reports.
+    """
     findings = assess_controls(
         read_table(spark, data_dir, "raw_events"),
         read_table(spark, data_dir, "measurement_points"),
@@ -75,5 +89,10 @@ def compliance_report(
         as_of,
     )
     reports = Table(spark, output_root(spark, output_dir), layouts.COMPLIANCE_REPORTS)
+    if first_month:
+        findings = findings.where(F.col("month") >= first_month)
+    else:
+        closed = reports.read().where(F.col("month") < f"{as_of - timedelta.resolution:%Y-%m}")
+        findings = not_matching(findings, closed, ["month"])
     reports.replace(findings)
     return reports.read()

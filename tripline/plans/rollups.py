@@ -11,10 +11,13 @@ from tripline.operators.joins import matching, union_rows
 from tripline.operators.summary import coarser_summary, summarize_events
 from tripline.plans import defaults
 from tripline.session import materialize, output_root
-from tripline.sources import layouts
+from tripline.sources import layouts, time_series
 from tripline.sources.inputs import read_table
 from tripline.sources.tables import KeyedTable
 
+# The stretch of time whose events make one derived point.
+POINT_PERIOD = timedelta(minutes=1)
+
 
 def events_summary_rebuild(
     spark: SparkSession,
@@ -65,17 +68,50 @@ def event_points(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    period: timedelta = timedelta(minutes=1),
+    period: timedelta = POINT_PERIOD,
 ) -> DataFrame:
     """Derive the event and threat points that the rollups read, for feeds without a collector.
 
-    They are merged into the point table, so a rerun with late events corrects them.
+    They are stored as writes, which the rollup jobs read if this job's output folder is their data
+    folder. A rerun writes only the points that have changed, upwards or downwards.
     """
-    derived = points.points_from_events(read_table(spark, data_dir, "raw_events"), period)
-    table = KeyedTable(spark, output_root(spark, output_dir), layouts.POINTS)
-    table.merge(derived, points.latest_points)
-    stored = table.read().where(F.col("collector") == points.EVENT_COLLECTOR)
-    return stored.drop("tier", "collector", "write_id")
+    wanted = points.points_from_events(read_table(spark, data_dir, "raw_events"), period)
+    writes = time_series.write_derived_points(spark, output_root(spark, output_dir), wanted)
+    current = points.latest_points(writes).dropna(how="all", subset=list(points.POINT_FIELDS))
+    return current.drop("tier", "collector", "write_id")
+
+
+def rollup_retention_end_to_end(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = defaults.REPORT_TIME,
+) -> DataFrame:
+    """Run the time-series store: load given and derived points, roll them up, and expire both.
+
+    Every step can be repeated, so a stopped run is simply run again. The result is that of
+    ``expire_time_series``.
+    """
+    root = output_root(spark, output_dir)
+    wanted = points.points_from_events(read_table(spark, data_dir, "raw_events"), POINT_PERIOD)
+    derived = time_series.write_derived_points(spark, root, wanted)
+    writes = read_table(spark, data_dir, "measurement_points").unionByName(derived)
+    store = time_series.TimeSeriesStore(spark, root)
+    store.load(writes)
+    store.expire(as_of)
+    return store.rollup_rows()
+
+
+def expire_time_series(
+    spark: SparkSession, store_dir: str, as_of: datetime = defaults.REPORT_TIME
+) -> DataFrame:
+    """Expire the points of every tier and both rollups in the output folder of a rollup job.
+
+    Returns each rollup row that is left, with the number of its points that are.
+    """
+    store = time_series.TimeSeriesStore(spark, store_dir)
+    store.expire(as_of)
+    return store.rollup_rows()
 
 
 def rollup_late_repair(
@@ -83,8 +119,8 @@ def rollup_late_repair(
 ) -> DataFrame:
     """Repair the hourly rollups that missed late or corrected points, and report old and new.
 
-    A missing rollup is first made as it stood at each hour's close. Only the groups with a late
-    write are computed again.
+    The old figures are those of each hour's close, whatever has been stored since, and a missing
+    rollup is first made of those. Only the groups with a late write are computed again.
     """
     rollup = points.HOURLY_EVENT_STATS
     writes = rollup.with_period(
@@ -96,9 +132,10 @@ def rollup_late_repair(
         table.upsert(rollup.apply(points.latest_points(writes.where(~late))))
 
     groups = materialize(writes.where(late).groupBy(*rollup.key).count())
-    old = matching(table.read(), groups, rollup.key)
-    repaired = rollup.apply(points.latest_points(matching(writes, groups, rollup.key)))
-    table.upsert(repaired, replacing=old)
+    affected = materialize(matching(writes, groups, rollup.key))
+    old = rollup.apply(points.latest_points(affected.where(~late)))
+    repaired = rollup.apply(points.latest_points(affected))
+    table.upsert(repaired, replacing=matching(table.read_near(groups), groups, rollup.key))
     new = matching(table.read(), groups, rollup.key)
 
     figures = union_rows(

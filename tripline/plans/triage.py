@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.operators import model_triage, triage
+from tripline.operators.joins import without_repeats
 from tripline.operators.messages import MESSAGE_ID
 from tripline.operators.rejects import accepted, split_rejects
-from tripline.session import materialize, output_root
+from tripline.session import output_root, scratch_table
 from tripline.sources import layouts
 from tripline.sources.inputs import read_table
 from tripline.sources.tables import KeyedTable, Table
@@ -62,17 +63,18 @@ def language_model_triage(
 ) -> DataFrame:
     """Have a language model rate each correlated or enriched event in its context.
 
-    ``model`` names a function as ``package.module:name``; see ``ask_prompted_model``. Without it,
-    a small word model is learned from the events that state a severity. The rules decide wherever
-    the model fails or gives no valid answer.
+    ``model`` names a function as ``package.module:name``; see ``ask_model``. The rules decide
+    wherever it fails or gives no valid answer. No model comes with the library: without one the
+    rules decide everything, for the reason ``no_model``. Each event's prompt is returned too.
     """
-    messages = read_table(spark, data_dir, "topic_messages").distinct()
-    prompted = materialize(model_triage.with_prompts(accepted(triage.read_triage_events(messages))))
-    prompts = prompted.select("prompt").distinct()
+    deliveries = read_table(spark, data_dir, "topic_messages")
+    triaged = deliveries.where(F.col("topic").isin(*triage.TRIAGED_TOPICS))
+    events = accepted(triage.read_triage_events(without_repeats(triaged, MESSAGE_ID)))
+    prompted = model_triage.with_prompts(scratch_table(events.drop("msg_key", "msg_value")))
     if model:
-        answers = model_triage.ask_prompted_model(prompts, model)
+        verdicts = model_triage.apply_answers(model_triage.ask_model(prompted, model))
     else:
-        answers = model_triage.ask_word_model(prompts, examples=prompted)
-    return model_triage.apply_answers(prompted, answers).select(
-        *MESSAGE_ID, "threat_level", "confidence", "rule_level", "analysed_by", "fallback_reason"
-    )
+        unasked = model_triage.apply_answers(prompted.withColumn("answer", F.lit("")))
+        verdicts = unasked.withColumn("fallback_reason", F.lit("no_model"))
+    shown = ("threat_level", "confidence", "rule_level", "analysed_by", "fallback_reason", "prompt")
+    return verdicts.select(*MESSAGE_ID, *shown)

@@ -1,9 +1,24 @@
-"""The few folder operations that Spark's readers and writers do not offer."""
+"""Streams of files, and the few folder operations that Spark's readers and writers lack."""
 
 from copy import copy
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+# A stream takes a long backlog in micro-batches of this size, so that a failure loses only one.
+MAX_BATCH_BYTES = 256 * 2**30
+
+
+def file_stream(
+    spark: SparkSession, columns: str, files_per_batch: int | None = None
+) -> DataStreamReader:
+    """A reader that takes every file once, however old it is, in micro-batches of bounded size."""
+    # By default Spark would ignore a file that is added with a week-old modification time.
+    reader = spark.readStream.schema(columns).option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
 
 
 class SharedPath:

@@ -1,66 +1,45 @@
-"""The input tables: their declared schemas, and readers for batch and stream.
+"""Readers of the input tables, for batch and stream.
 
-Each table is a Parquet file or folder called ``<name>.parquet`` in one data folder.
+A table is a Parquet file or folder called ``<name>.parquet`` in a data folder. A job's output
+folder is one too: its topics are read as ``topic_messages``, its event table as ``raw_events``,
+and the points and counters that it derived as ``measurement_points`` and ``metric_samples``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripline.functions.values import finite
+from tripline.operators.joins import union_rows
 from tripline.session import configure
-from tripline.sources.files import SharedPath
+from tripline.sources import layouts
+from tripline.sources.files import SharedPath, file_stream
+from tripline.sources.schemas import SCHEMAS, empty_table
+from tripline.sources.tables import KeyedTable, Table
+from tripline.sources.topic_tables import TOPICS_FOLDER, TopicTable
 
-# A stream takes a long backlog in micro-batches of this size, so that a failure loses only one.
-MAX_BATCH_BYTES = 256 * 2**30
-
-SCHEMAS = {
-    "log_lines": """
-        line_id bigint, received_at timestamp, host_name string, feed string, line_text string""",
-    "syslog_payloads": "payload_id bigint, received_at timestamp, transport string, payload binary",
-    "topic_messages": """
-        msg_offset bigint, topic string, partition_no int, appended_at timestamp,
-        msg_key binary, msg_value binary""",
-    "raw_events": """
-        event_id bigint, event_time timestamp, ingested_at timestamp, source_type string,
-        event_type string, severity string, source_ip string, destination_ip string,
-        country string, username string, risk_score double, verdict int""",
-    "measurement_points": """
-        write_id bigint, written_at timestamp, tier string, measurement string,
-        point_time timestamp, collector string, source_type string, severity string,
-        threat_type string, threat_source string, event_count bigint, threat_count bigint,
-        risk_score double""",
-    "metric_samples": """
-        metric string, label_set map<string,string>, sampled_at timestamp, received_at timestamp,
-        reading double""",
-    "host_snapshots": """
-        snapshot_id bigint, host_name string, host_ip string, taken_at timestamp,
-        received_at timestamp, cpu_percent double, memory_percent double, disk_percent double,
-        load_average array<double>, probes array<struct<port int, port_open boolean>>,
-        processes array<struct<process_name string, cmdline array<string>>>""",
-    "graph_nodes": """
-        submission_id bigint, seen_at timestamp, node_label string, node_key string,
-        props map<string,string>""",
-    "graph_edges": """
-        edge_id bigint, seen_at timestamp, src_label string, src_key string, rel string,
-        dst_label string, dst_key string""",
-    "geo_ranges": """
-        ip_start bigint, ip_end bigint, country string, city string, latitude double,
-        longitude double""",
-    "cidr_reputation": """
-        list_position bigint, cidr string, reputation string, categories array<string>,
-        confidence double""",
-    "technique_map": "event_type string, technique_id string",
+# The stored tables that have an input table's columns.
+_STORED = {
+    "raw_events": (Table, layouts.UNIFIED_EVENTS),
+    "measurement_points": (Table, layouts.DERIVED_WRITES),
+    "metric_samples": (KeyedTable, layouts.DERIVED_SAMPLES),
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, with NaN and infinite numbers read as null."""
-    reader = configure(spark).read.schema(SCHEMAS[name])
-    return _finite_numbers(reader.parquet(f"{data_dir}/{name}.parquet"))
+    parts = [
+        table.read().select(StructType.fromDDL(SCHEMAS[name]).names)
+        for table in _stored_tables(spark, data_dir, name)
+    ]
+    given = f"{data_dir}/{name}.parquet"
+    if not parts or SharedPath(spark, given).exists():
+        parts.append(configure(spark).read.schema(SCHEMAS[name]).parquet(given))
+    return _finite_numbers(union_rows(*parts))
 
 
 def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table that a job can do without; empty if it is missing."""
+    """A lookup table that a job can do without; empty if it is missing."""
     if SharedPath(spark, f"{data_dir}/{name}.parquet").exists():
         return read_table(spark, data_dir, name)
     return empty_table(spark, SCHEMAS[name])
@@ -70,22 +49,27 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of its files: those present, then those added later."""
-    # By default Spark would ignore a file that is added with a week-old modification time.
-    reader = configure(spark).readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    reader = file_stream(configure(spark), SCHEMAS[name], files_per_batch)
     path = f"{data_dir}/{name}.parquet"
-    if SharedPath(spark, path).is_file():
+    if stored := _stored_tables(spark, data_dir, name):
+        folder = f"{TOPICS_FOLDER}/*" if name == "topic_messages" else stored[0].layout.name
+        path = f"{data_dir}/{{{name}.parquet,{folder}/load=*}}"
+        reader = reader.option("recursiveFileLookup", True)
+    elif SharedPath(spark, path).is_file():
         # A stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = f"{data_dir}/{{{name}.parquet}}"
     return _finite_numbers(reader.parquet(path))
 
 
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """No rows, in a form that lets Spark drop the joins and unions they take part in."""
-    return spark.createDataFrame([], schema).limit(0)
+def _stored_tables(spark: SparkSession, data_dir: str, name: str) -> list[Table]:
+    """What other jobs have stored of an input table in this folder."""
+    if name == "topic_messages":
+        topics = SharedPath(spark, f"{data_dir}/{TOPICS_FOLDER}").find("*")
+        return [TopicTable(spark, data_dir, topic) for topic in topics]
+    kind, layout = _STORED.get(name, (None, None))
+    if kind and SharedPath(spark, f"{data_dir}/{layout.name}").exists():
+        return [kind(spark, data_dir, layout)]
+    return []
 
 
 def _finite_numbers(rows: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from dataclasses import replace
 
 from tripline.operators.messages import MESSAGE_ID
 from tripline.operators.points import DAILY_THREAT_TRENDS, HOURLY_EVENT_STATS, POINT_KEY, WARM_TIER
+from tripline.operators.profiles import merge_profiles
 from tripline.operators.summary import SUMMARY_KEY
-from tripline.sources.inputs import SCHEMAS
+from tripline.sources.schemas import SCHEMAS
 from tripline.sources.tables import Layout
 
 _MESSAGE_ID = "topic string, partition_no int, msg_offset bigint"
@@ -31,7 +32,14 @@ REJECTED_MESSAGES = Layout(
     key=MESSAGE_ID,
     time="appended_at",
 )
-REJECTED_EVENTS = Layout("quarantine/events", f"{SCHEMAS['raw_events']}, reject_reason string")
+REJECTED_EVENTS = Layout(
+    "quarantine/events", f"{SCHEMAS['raw_events']}, reject_reason string", time="ingested_at"
+)
+REJECTED_LINES = Layout(
+    "quarantine/lines",
+    "feed string, log_date date, line_text string, reject_reason string",
+    time="log_date",
+)
 
 # Logs and documents.
 
@@ -39,6 +47,7 @@ ARCHIVE = Layout(
     "archive",
     """origin string, record_id bigint, tag string, parsed boolean, event_time timestamp,
     source_type string, data_classification string, topic string, record string""",
+    time="event_time",
     partition_by=("tag",),
     format="json",
 )
@@ -68,12 +77,11 @@ INDEXES = replace(
 )
 UNIFIED_EVENTS = Layout(
     "events",
-    f"""{_MESSAGE_ID}, appended_at timestamp, event_time timestamp, source_type string,
-    event_type string, severity string, source_ip string, destination_ip string, country string,
-    month string""",
+    f"{_MESSAGE_ID}, {SCHEMAS['raw_events']}, month string",
     key=MESSAGE_ID,
-    time="appended_at",
+    time="ingested_at",
     partition_by=("month",),
+    streamed=True,
 )
 
 # Correlation and triage.
@@ -104,6 +112,7 @@ ALLOWED_INTRUDERS = Layout(
     f"""{_MESSAGE_ID}, event_time timestamp, source_ip string, destination_ip string,
     honeypot_events bigint, last_honeypot_time timestamp""",
     key=MESSAGE_ID,
+    time="event_time",
 )
 
 ANALYSIS = """struct<threat_level string, confidence double, attack_category string,
@@ -126,8 +135,9 @@ BURST_NOTICE = """window_start timestamp, window_end timestamp, source_ip string
     event_count bigint, severity_levels string, attack_types string"""
 BURST_TRAINING = Layout(
     "training/bursts",
-    f"message_key string, event struct<{BURST_NOTICE}>, {_RATED_VERDICT}",
-    key=("message_key",),
+    f"message_key string, window_start timestamp, event struct<{BURST_NOTICE}>, {_RATED_VERDICT}",
+    key=("message_key", "window_start"),
+    time="window_start",
     partition_by=("index_name",),
 )
 EVENT_TRAINING = Layout(
@@ -162,11 +172,16 @@ POINTS = Layout(
     write_id bigint, event_count bigint, threat_count bigint, risk_score double""",
     key=POINT_KEY,
     time="point_time",
+    partition_by=("tier",),
     sort_by=("point_time",),
+    monthly=True,
 )
+DERIVED_WRITES = Layout("derived_writes", SCHEMAS["measurement_points"], streamed=True)
 TIERED_WRITES = Layout(
     "tiered_writes",
     f"{SCHEMAS['measurement_points']}, point_date date",
+    key=("write_id",),
+    time="point_date",
     partition_by=("tier", "point_date"),
 )
 HOURLY_EVENTS = Layout(
@@ -175,6 +190,7 @@ HOURLY_EVENTS = Layout(
     max_events bigint""",
     key=HOURLY_EVENT_STATS.key,
     time="period_start",
+    monthly=True,
 )
 DAILY_THREATS = Layout(
     f"{WARM_TIER}/daily_threats",
@@ -182,8 +198,14 @@ DAILY_THREATS = Layout(
     avg_risk double""",
     key=DAILY_THREAT_TRENDS.key,
     time="period_start",
+    monthly=True,
+)
+DERIVED_SAMPLES = Layout(
+    "metric_samples",
+    f"{SCHEMAS['metric_samples']}, series string",
+    key=("metric", "series", "sampled_at"),
+    time="sampled_at",
 )
-DERIVED_SAMPLES = Layout("metric_samples", SCHEMAS["metric_samples"], partition_by=("metric",))
 SOURCE_SKETCHES = Layout(
     "source_sketches",
     "event_date date, country string, sketch binary",
@@ -196,12 +218,14 @@ SOURCE_SKETCHES = Layout(
 WATCHED_SAMPLES = Layout(
     "state/watched_samples",
     "alert_name string, series string, sampled_at timestamp, reading double",
+    time="sampled_at",
 )
 ALERT_HISTORY = Layout(
     "alert_history",
     """alert_name string, series string, active_at timestamp, fired_at timestamp,
     resolved_at timestamp, peak_value double, alert_severity string, summary string""",
-    key=("alert_name", "series", "active_at"),
+    key=("alert_name", "series", "active_at", "resolved_at"),
+    time="resolved_at",
 )
 HOST_STATUSES = Layout(
     "state/host_statuses",
@@ -214,6 +238,10 @@ HEALTH_HISTORY = Layout(
     """snapshot_id bigint, host_name string, changed_at timestamp, old_status string,
     new_status string""",
     key=("host_name", "changed_at", "snapshot_id"),
+    time="changed_at",
+)
+LATEST_STATUSES = Layout(
+    "state/latest_statuses", "host_name string, overall_status string", key=("host_name",)
 )
 
 # Chains and profiles of sources.
@@ -229,7 +257,8 @@ CHAINED_EVENTS = _seen_events("chained_events", "rank int")
 SOURCE_RUNS = Layout(
     "source_runs",
     "source_ip string, started_at timestamp, ended_at timestamp, event_count bigint, rank int",
-    key=("source_ip", "started_at"),
+    key=("source_ip", "started_at", "ended_at"),
+    time="ended_at",
     sort_by=("started_at", "source_ip"),
 )
 PROFILED_EVENTS = _seen_events(
@@ -241,6 +270,7 @@ SOURCE_PROFILES = Layout(
     last_event_id bigint, last_event_type string, severity string, max_risk double,
     source_types array<string>""",
     key=("source_ip",),
+    combine=merge_profiles,
 )
 
 # The entity graph.
@@ -277,7 +307,7 @@ COMPLIANCE_REPORTS = Layout(
     "compliance_reports",
     """month string, control string, subject string, checked bigint, exceptions bigint,
     compliance double, target double, passed boolean""",
-    partition_by=("month",),
+    partition_by=("month", "control"),
 )
 THREAT_MODEL_QUALITY = Layout(
     "models/threat_quality",

@@ -3,24 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripline.session import configure
-from tripline.sources.files import SharedPath
-from tripline.sources.inputs import empty_table
+from tripline.sources.files import SharedPath, file_stream
+from tripline.sources.schemas import empty_table
 
 # Matches auth.log, auth.log.1, auth.log.2.gz, cowrie.json.2025-01-05 and the like.
 LOG_FILE_PATTERN = "*.{log,json,txt}*"
 
 
 def read_log_lines(
-    spark: SparkSession, log_dir: str, pattern: str = LOG_FILE_PATTERN, streaming: bool = False
+    spark: SparkSession,
+    log_dir: str,
+    pattern: str = LOG_FILE_PATTERN,
+    streaming: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The whole lines of the matching files in ``<log_dir>/feed=<feed>/log_date=<day>/``.
 
     Compressed files are recognised by their suffix. A stream reads each file once, so a file
-    must be complete when it appears.
+    must be complete when it appears. A byte-order mark that opens a file is no part of its text.
     """
     columns = "value string, feed string, log_date date"
+    configure(spark)
     if streaming or SharedPath(spark, log_dir).find("feed=*"):
-        reader = configure(spark).readStream if streaming else configure(spark).read
+        reader = file_stream(spark, columns, files_per_batch) if streaming else spark.read
         lines = reader.schema(columns).text(log_dir, lineSep="\n", pathGlobFilter=pattern)
     else:
         lines = empty_table(spark, columns)

@@ -4,6 +4,10 @@ A table is a folder of numbered loads, ``<table>/load=7/...``. Spark writes a lo
 folder, which is then renamed, so a load is there entirely or not at all. A stream numbers its
 loads by micro-batch, and a replayed batch finds its load present and skips it. Nothing is ever
 overwritten: a later load hides what it replaces. A table has one writer at a time.
+
+While a stream runs, every eight loads are merged into one, every eight of those again, and so on.
+Merged loads are divided by day, and a micro-batch opens only the days that it needs. So its cost
+does not grow with the table's history.
 """
 
 import logging
@@ -11,26 +15,49 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import timedelta
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripline.functions.json_fields import WRITE_OPTIONS
-from tripline.operators.joins import matching, near_times, not_matching, union_rows
+from tripline.functions.times import micros, month_of
+from tripline.operators.joins import (
+    TimeRange,
+    in_time_ranges,
+    lookup_side,
+    matching,
+    not_matching,
+    time_ranges,
+    union_rows,
+)
 from tripline.session import cached, configure, settings
 from tripline.sources.files import SharedPath
-from tripline.sources.inputs import empty_table
+from tripline.sources.loads import (
+    MERGED_FOLDER,
+    MERGES,
+    REPLACES,
+    Folder,
+    Load,
+    current_folders,
+    list_loads,
+    unmerged,
+)
+from tripline.sources.schemas import empty_table
 
 # Micro-batches take the multiples of this as load numbers, and batch jobs the numbers between.
 # So a batch job can repair a stopped stream's table, and the stream can go on afterwards.
 STREAM_STRIDE = 1000
+LOADS_PER_MERGE = 8
 
+# Where days bound what is read, no more micro-batches than this are ever rewritten at once.
+_MAX_MERGED_BATCHES = LOADS_PER_MERGE**4
 # Unlike Spark's default, this encoding has the statistics that let time filters skip files.
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _FORMAT_OPTIONS = {"parquet": {}, "json": WRITE_OPTIONS}
-_REPLACES = "_REPLACES"
+
+# Picks partitions by their values.
+PartitionTest = Callable[[Mapping[str, str]], bool]
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +67,10 @@ class Layout:
     """What a table holds and how its files are arranged.
 
     ``time`` names a column on which rows with equal ``key`` always agree. Looking for stored
-    keys then only reads the files around the times in question. Partition values are never null.
+    keys then only reads the files around the times in question. ``monthly`` also partitions by its
+    ``month``. Partition values are never null. ``sort_by`` orders each load across all its files.
+    The loads of a ``streamed`` table are never deleted, as other jobs may not have read them yet.
+    With ``combine``, a keyed table's row is made of all that were upserted for its key.
     """
 
     name: str
@@ -50,49 +80,79 @@ class Layout:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     format: str = "parquet"
+    monthly: bool = False
+    streamed: bool = False
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
 
 class Table:
-    """A table whose loads add rows or replace partitions."""
+    """A table whose loads add rows or replace partitions.
 
-    def __init__(self, spark: SparkSession, root: str, layout: Layout):
+    An ``exclusive`` object is the table's only writer, and so lists its folders only once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, layout: Layout, exclusive: bool = False):
         self.spark = configure(spark)
         self.layout = layout
         self.path = SharedPath(spark, f"{root}/{layout.name}")
         self.schema = StructType.fromDDL(layout.columns)
+        self._partition_by = (*layout.partition_by, *["month"] * layout.monthly)
         self._own_loads: set[int] = set()
+        self._listed = self._list_all() if exclusive else None
 
     def loads(self) -> list[int]:
         """The numbers of the stored loads in ascending order."""
-        return sorted(map(_load_number, self.path.find("load=*")))
+        return [load.number for load in self._loads()]
 
     def is_new(self, before: int | None = None) -> bool:
         """Whether the table has no load at all, or none before the given one."""
-        return not any(before is None or load < before for load in self.loads())
+        return not self._loads(before)
+
+    def read(self, before: int | None = None, within: PartitionTest | None = None) -> DataFrame:
+        """The rows of all or some partitions, now or before a load. A missing table has none."""
+        folders = current_folders(self._loads(before))
+        return self._rows([one for one in folders if within is None or within(one.values)])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows, now or as they were before a load. A missing table has none."""
-        return self._scan(self._current_folders(before)).drop("load")
+    def read_during(self, ranges: Sequence[TimeRange], before: int | None = None) -> DataFrame:
+        """The rows whose time is in any of the ranges."""
+        folders = [one for one in current_folders(self._loads(before)) if one.may_hold(ranges)]
+        return in_time_ranges(self._rows(folders), self.layout.time, ranges)
 
     def read_near(
         self, rows: DataFrame, before: int | None = None, margin: timedelta = timedelta(0)
     ) -> DataFrame:
         """At least the stored rows whose time is within ``margin`` of that of one of ``rows``."""
-        stored = self.read(before)
         if self.layout.time is None or self.is_new(before):
-            return stored
-        return near_times(stored, rows, self.layout.time, margin)
+            return self.read(before)
+        return self.read_during(time_ranges(rows, self.layout.time, margin), before)
+
+    def read_since(
+        self, starts: DataFrame, before: int | None = None, margin: timedelta = timedelta(0)
+    ) -> DataFrame:
+        """The rows of each key in ``starts`` from ``margin`` before its ``since`` on, with that.
+
+        The other columns of ``starts`` are its key. Pass it through ``lookup_side``.
+        """
+        earliest = starts.agg(F.min(F.unix_micros("since"))).first()[0]
+        ranges = [] if earliest is None else [(earliest - micros(margin), None)]
+        return (
+            self.read_during(ranges, before)
+            .join(starts, starts.drop("since").columns)
+            .where(F.col(self.layout.time) >= F.col("since") - margin)
+        )
 
     def read_load(self, load: int) -> DataFrame:
-        """The rows that one load brought."""
-        return self._scan([f"load={load}"]).drop("load")
+        """The rows that one load brought or made current."""
+        folder = Folder(f"load={load}", load)
+        return self._rows([folder] if (self.path / folder.path).exists() else [])
 
     def append(self, rows: DataFrame, load: int | None = None) -> int:
         """Store the rows as the given load unless it is present, or as the next; return which."""
         if load is None:
             load = self._next_load()
         if not (self.path / f"load={load}").exists():
-            self._commit(self._stage(rows, load), load)
+            self._merge_before(load)
+            self._commit(self._stage(self._complete(rows, load)), load)
         return load
 
     def append_new(self, rows: DataFrame, load: int | None = None) -> DataFrame:
@@ -104,70 +164,107 @@ class Table:
         return self.append_unseen(rows.select(stored_columns).distinct(), load)
 
     def append_unseen(self, rows: DataFrame, load: int | None = None) -> DataFrame:
-        """Like ``append_new``, for rows that hold no copies among themselves."""
+        """Like ``append_new``, for rows that hold no copies among themselves.
+
+        Only their keys are shuffled, unless very many of them are stored already.
+        """
         if self.is_new(load):
             return self.read_load(self.append(rows, load))
+        key = self.layout.key
         with cached(rows):
-            unseen = not_matching(rows, self.read_near(rows, load), self.layout.key)
-            return self.read_load(self.append(unseen, load))
+            seen = lookup_side(matching(self.read_near(rows, load).select(*key), rows, key))
+            return self.read_load(self.append(not_matching(rows, seen, key), load))
 
-    def replace(
-        self, rows: DataFrame, covers: Callable[[Mapping[str, str]], bool] | None = None
-    ) -> None:
+    def replace(self, rows: DataFrame, covers: PartitionTest | None = None) -> None:
         """Replace the partitions that ``rows`` fall into, or without partitions the whole table.
 
-        ``covers`` is given each stored partition's values. Those it picks are replaced even if
-        no row falls into them, and so become empty.
+        The stored partitions that ``covers`` picks are replaced even if no row falls into them,
+        and so become empty.
         """
         load = self._next_load()
-        staged = self._stage(rows, load)
-        (staged / _REPLACES).make_folder()
-        for partition in set(map(_partition, self._all_folders())):
-            if partition and covers and covers(_partition_values(partition)):
+        staged = self._stage(self._complete(rows, load))
+        (staged / REPLACES).make_folder()
+        stored = {one.partition: one.values for one in current_folders(self._loads())}
+        for partition, values in stored.items():
+            if partition and covers and covers(values):
                 (staged / partition).make_folder()
         self._commit(staged, load)
 
     def compact(self) -> None:
         """Rewrite the table as one load, which reads faster than many small ones."""
-        if len(self.loads()) > 1:
+        if len(self._loads()) > 1:
             self.replace(self.read(), covers=lambda partition: True)
 
     def purge(self) -> list[str]:
-        """Delete the replaced folders that this object wrote itself.
+        """Delete the replaced and merged folders that this object wrote itself.
 
         Those of earlier runs are no longer read either. They are logged and returned, for the
         table's owner to delete.
         """
-        left = []
-        for folder in sorted(set(self._all_folders()) - set(self._current_folders())):
-            if _load_number(folder) in self._own_loads:
-                (self.path / folder).delete()
-            else:
-                left.append(f"{self.path}/{folder}")
-                log.warning("No longer read, and safe to delete: %s", left[-1])
+        loads, left = self._loads(), []
+        current = set(current_folders(loads))
+        standing = {load.number: load for load in unmerged(loads)}
+        for load in loads:
+            hidden = [one for one in load.folders if one not in current]
+            for path in (one.path for one in (hidden if load.number in standing else [load])):
+                if load.number in self._own_loads:
+                    (self.path / path).delete()
+                else:
+                    left.append(f"{self.path}/{path}")
+                    log.warning("No longer read, and safe to delete: %s", left[-1])
+        if self._listed is not None:
+            self._listed = [
+                replace(load, folders=tuple(one for one in load.folders if one in current))
+                for load in standing.values()
+            ]
         return left
 
+    def _loads(self, before: int | None = None) -> list[Load]:
+        loads = self._list_all() if self._listed is None else self._listed
+        return [load for load in loads if before is None or load.number < before]
+
+    def _list_all(self) -> list[Load]:
+        found = self._list("load=*") + self._list(f"{MERGED_FOLDER}/load=*")
+        return sorted(found, key=lambda load: load.number)
+
+    def _list(self, pattern: str) -> list[Load]:
+        by_day = pattern.startswith(MERGED_FOLDER) and self.layout.time is not None
+        return list_loads(self.path, pattern, self._partition_by, by_day)
+
     def _next_load(self) -> int:
         following = max(self.loads(), default=0) + 1
         return following if following % STREAM_STRIDE else following + 1
 
-    def _all_folders(self) -> list[str]:
-        """One folder per load and partition, oldest first."""
-        pattern = "/".join(f"{column}=*" for column in ("load", *self.layout.partition_by))
-        return sorted(self.path.find(pattern), key=_load_number)
-
-    def _current_folders(self, before: int | None = None) -> list[str]:
-        """Each partition's folders from the last load that replaced it on."""
-        folders = [
-            one for one in self._all_folders() if before is None or _load_number(one) < before
-        ]
-        replacing = set(map(_load_number, self.path.find(f"load=*/{_REPLACES}")))
-        since = {
-            _partition(one): load for one in folders if (load := _load_number(one)) in replacing
-        }
-        return [one for one in folders if _load_number(one) >= since.get(_partition(one), 0)]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _merge_before(self, load: int) -> None:
+        """If it is a micro-batch's turn, merge the loads before it, which are never replayed."""
+        batch, between = divmod(load, STREAM_STRIDE)
+        span, most = 1, min(batch, _MAX_MERGED_BATCHES) if self.layout.time else batch
+        while not between and span < most and batch % (span * LOADS_PER_MERGE) == 0:
+            span *= LOADS_PER_MERGE
+        if span == 1 or load - 1 in self.loads():
+            return
+        loads = self._loads(load)
+        replaced = [one.number + 1 for one in loads if one.replaces]
+        first = max([load - span * STREAM_STRIDE, *replaced])
+        folders = [one for one in current_folders(loads) if one.load >= first]
+        if len({one.load for one in folders}) > 1:
+            if not self.layout.streamed:
+                # What the last merge hid goes only now, so that readers had time to finish.
+                self.purge()
+            staged = self._stage(self._versions(folders), by_day=self.layout.time is not None)
+            (staged / f"{MERGES}{first}").make_folder()
+            (self.path / MERGED_FOLDER).make_folder()
+            self._commit(staged, load - 1, f"{MERGED_FOLDER}/")
+
+    def _rows(self, folders: Sequence[Folder]) -> DataFrame:
+        """What a reader sees of some folders."""
+        return self._versions(folders)
+
+    def _versions(self, folders: Sequence[Folder]) -> DataFrame:
+        """What a load must hold to stand for some folders."""
+        return self._scan(folders).drop("load")
+
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
         columns = f"{self.layout.columns}, load bigint"
         if not folders:
             return empty_table(self.spark, columns)
@@ -177,32 +274,44 @@ class Table:
             for name in self.layout.partition_by
             if self.schema[name].dataType.typeName() == "string"
         }
-        return (
+        scans = [
             self.spark.read.schema(columns)
-            .option("basePath", str(self.path))
-            .load([f"{self.path}/{folder}" for folder in folders], self.layout.format)
+            .option("basePath", str(base))
+            .load(paths, self.layout.format)
             .selectExpr(*[restored.get(name, name) for name in self.schema.names], "load")
-        )
+            for base, merged in ((self.path, False), (self.path / MERGED_FOLDER, True))
+            if (paths := [f"{self.path}/{one.path}" for one in folders if one.is_merged == merged])
+        ]
+        return union_rows(*scans)
 
     def _complete(self, rows: DataFrame, load: int) -> DataFrame:
         """Add any columns that the table fills in itself."""
         return rows
 
-    def _stage(self, rows: DataFrame, load: int) -> SharedPath:
+    def _stage(self, rows: DataFrame, by_day: bool = False) -> SharedPath:
         layout = self.layout
         declared = [f"CAST({one.name} AS {one.dataType.simpleString()})" for one in self.schema]
-        rows = self._complete(rows, load).selectExpr(*declared)
-        if layout.sort_by:
-            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
+        rows, partition_by, order = rows.selectExpr(*declared), self._partition_by, layout.sort_by
+        if layout.monthly:
+            rows = rows.withColumn("month", month_of(layout.time))
+        if by_day:
+            rows = rows.withColumn("day", F.to_date(layout.time))
+            partition_by, order = (*partition_by, "day"), order or (layout.time, *layout.key)
+        if order:
+            rows = rows.repartitionByRange(*partition_by, *order)
+            rows = rows.sortWithinPartitions(*partition_by, *order)
         folder = self.path / f"_staging/{uuid.uuid4().hex}"
-        writer = rows.write.partitionBy(*layout.partition_by)
+        writer = rows.write.partitionBy(*partition_by)
         with settings(rows.sparkSession, _WRITE_SETTINGS):
             writer.save(str(folder), layout.format, **_FORMAT_OPTIONS[layout.format])
         return folder
 
-    def _commit(self, staged: SharedPath, load: int) -> None:
-        staged.rename(self.path / f"load={load}")
+    def _commit(self, staged: SharedPath, load: int, parent: str = "") -> None:
+        path = f"{parent}load={load}"
+        staged.rename(self.path / path)
         self._own_loads.add(load)
+        if self._listed is not None:
+            self._listed = sorted(self._listed + self._list(path), key=lambda one: one.number)
 
 
 class KeyedTable(Table):
@@ -211,28 +320,9 @@ class KeyedTable(Table):
     Null equals null in keys. All versions of a row must fall into the same partition.
     """
 
-    def __init__(self, spark: SparkSession, root: str, layout: Layout):
-        super().__init__(spark, root, replace(layout, columns=f"{layout.columns}, removed boolean"))
-
-    def read(self, before: int | None = None, lasting: Column | None = None) -> DataFrame:
-        """The current rows, now or as they were before a load.
-
-        ``lasting`` is a filter that a row, once it passes, also passes in all later versions. It
-        is applied to the files; otherwise only filters on the key and the partitions are.
-        """
-        folders = self._current_folders(before)
-        rows = self._scan(folders)
-        if lasting is not None:
-            rows = rows.where(lasting)
-        if len(folders) > len(set(map(_partition, folders))):
-            versions = Window.partitionBy(*self.layout.key, *self.layout.partition_by)
-            age = F.row_number().over(versions.orderBy(F.desc("load")))
-            rows = rows.withColumn("_age", age).where("_age = 1")
-        return rows.where("NOT removed").drop("load", "removed", "_age")
-
-    def read_load(self, load: int) -> DataFrame:
-        """The rows that one load made current."""
-        return super().read_load(load).where("NOT removed").drop("removed")
+    def __init__(self, spark: SparkSession, root: str, layout: Layout, exclusive: bool = False):
+        columns = f"{layout.columns}, removed boolean"
+        super().__init__(spark, root, replace(layout, columns=columns), exclusive)
 
     def upsert(
         self, rows: DataFrame, load: int | None = None, replacing: DataFrame | None = None
@@ -245,36 +335,49 @@ class KeyedTable(Table):
         if replacing is None or self.is_new(load):
             self.append(rows, load)
             return
-        with cached(rows):
+        with cached(rows), cached(replacing):
             gone = not_matching(replacing, rows, self.layout.key).withColumn("removed", F.lit(True))
-            self.append(union_rows(rows.withColumn("removed", F.lit(False)), gone), load)
+            changed = self._changed(rows, replacing).withColumn("removed", F.lit(False))
+            self.append(union_rows(changed, gone), load)
 
     def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: int | None = None
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        load: int | None = None,
     ) -> None:
-        """Upsert ``rows``, one per key, each combined with the stored row of its key.
+        """Upsert those of ``rows``, one per key, that change what is stored.
 
-        ``combine`` takes the new and the stored rows together and leaves one per key.
+        ``combine`` takes the new and the stored rows together and leaves one per key. Without it
+        the new ones win.
         """
         if self.is_new(load):
             self.upsert(rows, load)
             return
         with cached(rows):
             stored = matching(self.read_near(rows, load), rows, self.layout.key)
-            self.upsert(combine(rows.unionByName(stored)), load)
-
-    def _complete(self, rows: DataFrame, load: int) -> DataFrame:
-        return rows if "removed" in rows.columns else rows.withColumn("removed", F.lit(False))
+            with cached(stored):
+                merged = combine(rows.unionByName(stored)) if combine else rows
+                self.upsert(self._changed(merged, stored), load)
 
+    def _changed(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """The rows that are not stored as they are. Maps cannot be compared and are left out."""
+        fields = [one for one in self.schema[:-1] if one.dataType.typeName() != "map"]
+        return not_matching(rows, stored, [one.name for one in fields])
 
-def _load_number(folder: str) -> int:
-    return int(folder.partition("/")[0].removeprefix("load="))
-
-
-def _partition(folder: str) -> str:
-    return folder.partition("/")[2]
+    def _rows(self, folders: Sequence[Folder]) -> DataFrame:
+        return self._versions(folders).where("NOT removed").drop("removed")
 
+    def _versions(self, folders: Sequence[Folder]) -> DataFrame:
+        rows = self._scan(folders)
+        partitions = {one.partition for one in folders}
+        if len({(one.load, one.partition) for one in folders}) == len(partitions):
+            return rows.drop("load")
+        if self.layout.combine:
+            return self.layout.combine(rows).withColumn("removed", F.lit(False))
+        versions = Window.partitionBy(*self.layout.key, *self.layout.partition_by)
+        age = F.row_number().over(versions.orderBy(F.desc("load")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("load", "_age")
 
-def _partition_values(partition: str) -> dict[str, str]:
-    pairs = (level.split("=", 1) for level in partition.split("/"))
-    return {column: unquote(value) for column, value in pairs}
+    def _complete(self, rows: DataFrame, load: int) -> DataFrame:
+        return rows if "removed" in rows.columns else rows.withColumn("removed", F.lit(False))

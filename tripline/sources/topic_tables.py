@@ -1,11 +1,15 @@
 """Topics kept as tables, in the same shape as the input table ``topic_messages``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tripline import topics
 from tripline.functions.json_fields import WRITE_OPTIONS
-from tripline.sources.inputs import SCHEMAS
-from tripline.sources.tables import Layout, Table
+from tripline.sources.files import SharedPath, file_stream
+from tripline.sources.schemas import SCHEMAS
+from tripline.sources.tables import Layout, PartitionTest, Table
+
+TOPICS_FOLDER = "topics"
 
 # An offset is the load's number followed by this many bits that number its messages.
 _ROW_BITS = 28
@@ -14,16 +18,34 @@ _ROW_BITS = 28
 class TopicTable(Table):
     """The messages published to one topic. It takes the rows of ``to_messages``."""
 
-    def __init__(self, spark: SparkSession, root: str, topic: str):
+    def __init__(self, spark: SparkSession, root: str, topic: str, exclusive: bool = False):
         layout = Layout(
-            f"topics/{topic}", SCHEMAS["topic_messages"], key=("msg_key",), time="appended_at"
+            f"{TOPICS_FOLDER}/{topic}",
+            SCHEMAS["topic_messages"],
+            key=("msg_key",),
+            time="appended_at",
+            streamed=True,
         )
-        super().__init__(spark, root, layout)
+        super().__init__(spark, root, layout, exclusive)
         self.topic = topic
 
-    def stream(self) -> DataFrame:
-        """The topic's messages as a stream, for the next stage of a job."""
-        return self.spark.readStream.schema(self.schema).parquet(f"{self.path}/load=*")
+    def read(self, before: int | None = None, within: PartitionTest | None = None) -> DataFrame:
+        """The topic's messages; of the ``topics.UPSERTED``, only the current one of each key."""
+        messages = super().read(before, within)
+        has_versions = self.topic in topics.UPSERTED and len(self.loads()) > 1
+        return latest_by_key(messages) if has_versions else messages
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """Every message as it is published, in micro-batches of bounded size."""
+        reader = file_stream(self.spark, self.layout.columns, files_per_batch)
+        return reader.parquet(f"{self.path}/load=*")
+
+    def _commit(self, staged: SharedPath, load: int, parent: str = "") -> None:
+        """Keep no load without messages, as every stream of the topic would list it for ever."""
+        if self.spark.read.schema(self.schema).parquet(str(staged)).isEmpty():
+            staged.delete()
+        else:
+            super()._commit(staged, load, parent)
 
     def _complete(self, rows: DataFrame, load: int) -> DataFrame:
         """Give each message its own partition and offset. Offsets grow from load to load."""
@@ -37,8 +59,10 @@ class TopicTable(Table):
 
 
 def latest_by_key(messages: DataFrame) -> DataFrame:
-    """The current value of each key, for a topic on which a later message corrects an earlier."""
-    return messages.groupBy("msg_key").agg(F.max_by("msg_value", "msg_offset").alias("msg_value"))
+    """The last message of each key, and all messages without one."""
+    own_place = F.when(F.col("msg_key").isNull(), F.struct("partition_no", "msg_offset"))
+    versions = Window.partitionBy("msg_key", own_place).orderBy(F.desc("msg_offset"))
+    return messages.withColumn("_age", F.row_number().over(versions)).where("_age = 1").drop("_age")
 
 
 def published_records(messages: DataFrame, columns: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tripline.functions.severity import severity_name
 from tripline.operators import chains, profiles
 from tripline.operators.chains import CHAIN_GAP
 from tripline.operators.events import timed_by_source
-from tripline.operators.joins import earliest_start
+from tripline.operators.joins import lookup_side
 from tripline.sources import layouts
 from tripline.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
@@ -31,9 +31,7 @@ def attack_chains_stream(
     def write_batch(batch: DataFrame, load: int) -> None:
         arrivals = seen.append_new(batch, load)
         starts = arrivals.groupBy("source_ip").agg((F.min("event_time") - gap).alias("since"))
-        # Runs only ever grow, so one that ends late enough always will.
-        recent = runs.read(before=load, lasting=F.col("ended_at") >= earliest_start(starts))
-        in_reach = recent.join(starts, "source_ip").where("ended_at >= since").drop("since")
+        in_reach = runs.read_since(lookup_side(starts), before=load).drop("since")
         pieces = chains.slice_runs(arrivals, gap).drop("slice").unionByName(in_reach)
         runs.upsert(chains.merge_runs(pieces, gap), load, replacing=in_reach)
 
@@ -51,14 +49,17 @@ def attack_chains_stream(
 def source_profile_upsert_stream(
     spark: SparkSession, data_dir: str, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Keep one current profile per source address; a repeated event counts once, however late."""
+    """Keep one current profile per source address; a repeated event counts once, however late.
+
+    The table combines the parts of a profile itself, so a micro-batch reads no profiles.
+    """
     job = StreamJob(spark, data_dir, options)
     seen = job.table(layouts.PROFILED_EVENTS)
     table = job.keyed_table(layouts.SOURCE_PROFILES)
 
     def write_batch(batch: DataFrame, load: int) -> None:
         arrivals = seen.append_new(batch, load)
-        table.merge(profiles.profile_sources(arrivals), profiles.merge_profiles, load)
+        table.upsert(profiles.profile_sources(arrivals), load)
 
     events = timed_by_source(job.source("raw_events")).select(seen.schema.names)
     job.add_stage("source_profiles", events, write_batch)

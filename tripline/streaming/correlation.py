@@ -1,56 +1,100 @@
 """Continuous correlation: bursts on the honeypots, and intruders that a firewall let in."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline import topics
 from tripline.functions.json_fields import to_json
-from tripline.functions.times import HOUR
+from tripline.functions.times import DAY, HOUR, micros, window_start
 from tripline.operators import bursts, intruders
 from tripline.operators.bursts import BURST_THRESHOLD, BURST_WINDOW
 from tripline.operators.events import timed_by_source
-from tripline.operators.joins import lookup_side
+from tripline.operators.joins import lookup_side, matching, not_matching
 from tripline.operators.messages import MESSAGE_ID, to_messages
 from tripline.operators.rejects import accepted, split_rejects
 from tripline.session import cached
 from tripline.sources import layouts
-from tripline.sources.topic_tables import TopicTable, latest_by_key, published_records
+from tripline.sources.topic_tables import published_records
 from tripline.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
-
-def _burst_messages(notices: DataFrame) -> DataFrame:
-    key = F.concat_ws("_", "source_ip", F.unix_micros("window_start"))
-    return to_messages(notices, to_json(*notices.columns), "window_end", key)
-
-
-def _current_bursts(topic: TopicTable) -> DataFrame:
-    return published_records(latest_by_key(topic.read()), layouts.BURST_NOTICE).drop("message_key")
-
-
-def add_burst_stage(
-    job: StreamJob, messages: DataFrame, window: timedelta, threshold: int
-) -> TopicTable:
-    """Add the stage that correlates the honeypot topic's messages, and return the burst topic.
-
-    A burst is published as soon as it passes the threshold, and again under the same key
-    whenever more of its events arrive.
-    """
-    seen = job.table(layouts.CORRELATED_EVENTS)
-    tallies = job.keyed_table(layouts.WINDOW_TALLIES)
-    quarantine = job.table(layouts.REJECTED_MESSAGES)
-    topic = job.topic(topics.BURSTS)
-
-    def write_batch(batch: DataFrame, load: int) -> None:
-        with split_rejects(batch, "msg_value") as (events, rejects):
-            arrivals = seen.append_new(timed_by_source(events), load)
-            quarantine.append_new(rejects, load)
-        tallies.merge(bursts.tally_windows(arrivals, window), bursts.merge_tallies, load)
-        topic.append(_burst_messages(bursts.bursts_among(tallies.read_load(load), threshold)), load)
-
-    job.add_stage("burst_correlation", bursts.read_security_events(messages), write_batch)
-    return topic
+# Telemetry can take this long to arrive.
+MAX_LATENESS = 2 * DAY
+
+
+def _burst_key(start: Column | str) -> Column:
+    return F.concat_ws("_", "source_ip", F.unix_micros(start))
+
+
+class BurstCorrelator:
+    """Counts the honeypot topic's events per source and window, in a job's tables."""
+
+    def __init__(self, job: StreamJob, window: timedelta, threshold: int):
+        self.topic = job.topic(topics.BURSTS)
+        self._seen = job.table(layouts.CORRELATED_EVENTS)
+        self._tallies = job.keyed_table(layouts.WINDOW_TALLIES)
+        self._quarantine = job.table(layouts.REJECTED_MESSAGES)
+        self._window = window
+        self._threshold = threshold
+
+    def write_batch(self, messages: DataFrame, load: int) -> None:
+        """Publish a burst once it passes the threshold, and under the same key as it grows."""
+        self._count(bursts.read_security_events(messages), load)
+        self.topic.append(self._messages(self._tallies.read_load(load)), load)
+
+    def published(self) -> DataFrame:
+        """The current record of each published burst."""
+        return published_records(self.topic.read(), layouts.BURST_NOTICE).drop("message_key")
+
+    def _count(self, parsed: DataFrame, load: int) -> None:
+        with split_rejects(parsed, "msg_value") as (events, rejects):
+            arrivals = self._seen.append_new(timed_by_source(events), load)
+            self._quarantine.append_new(rejects, load)
+        counted = bursts.tally_windows(arrivals, self._window)
+        self._tallies.merge(counted, bursts.merge_tallies, load)
+
+    def _messages(self, tallies: DataFrame) -> DataFrame:
+        notices = bursts.bursts_among(tallies, self._threshold)
+        body = to_json(*notices.columns)
+        return to_messages(notices, body, "window_end", _burst_key("window_start"))
+
+
+class ClosingCorrelator(BurstCorrelator):
+    """Publishes each burst only once, when it is told that the burst's window has closed."""
+
+    _closed_until: int | None = None
+
+    def write_batch(self, messages: DataFrame, load: int) -> None:
+        """Count the messages, but quarantine those that are new to a burst already published."""
+        with cached(bursts.read_security_events(messages)) as parsed:
+            events = timed_by_source(accepted(parsed))
+            start = window_start("event_time", self._window)
+            joining = not_matching(events, self._seen.read_near(events, load), MESSAGE_ID).select(
+                *MESSAGE_ID,
+                _burst_key(start).cast("binary").alias("msg_key"),
+                (start + self._window).alias("appended_at"),
+            )
+            late = matching(joining, self.topic.read_near(joining, load), ["msg_key"])
+            reasons = lookup_side(late.select(*MESSAGE_ID, F.lit("burst_closed").alias("_late")))
+            marked = parsed.join(reasons, list(MESSAGE_ID), "left")
+            reason = F.coalesce("reject_reason", "_late")
+            self._count(marked.withColumn("reject_reason", reason), load)
+
+    def close(self, until: datetime, load: int | None = None) -> None:
+        """Publish the bursts that are not yet published, of the windows that end by ``until``.
+
+        The first call looks at all windows. Later ones need only those that have closed since,
+        and those that the micro-batch of ``load`` changed.
+        """
+        last_start = micros(until - self._window)
+        if self._closed_until is None or load is None:
+            tallies = self._tallies.read()
+        else:
+            newly_closed = self._tallies.read_during([(self._closed_until, last_start)])
+            tallies = newly_closed.union(self._tallies.read_load(load))
+        self.topic.append_new(self._messages(tallies.where(F.col("window_end") <= until)), load)
+        self._closed_until = last_start
 
 
 def burst_correlation_stream(
@@ -65,9 +109,10 @@ def burst_correlation_stream(
     Events count however late they come. Returns the current record of each burst.
     """
     job = StreamJob(spark, data_dir, options)
-    topic = add_burst_stage(job, job.source("topic_messages"), window, threshold)
+    correlator = BurstCorrelator(job, window, threshold)
+    job.add_stage("burst_correlation", _honeypot_messages(job), correlator.write_batch)
     job.run()
-    return _current_bursts(topic)
+    return correlator.published()
 
 
 def closed_bursts_stream(
@@ -76,34 +121,34 @@ def closed_bursts_stream(
     options: StreamOptions = CATCH_UP,
     window: timedelta = BURST_WINDOW,
     threshold: int = BURST_THRESHOLD,
-    wait: timedelta = timedelta(minutes=1),
+    wait: timedelta = MAX_LATENESS,
+    now: datetime | None = None,
 ) -> DataFrame:
     """Publish each burst exactly once, when its window closes, for readers that take no updates.
 
-    A window closes once an event ``wait`` past its end has been seen, and what comes later is
-    not counted. Nor is an event dated more than ``wait`` after its arrival, as one fast clock
-    would otherwise close every window early.
+    A window closes ``wait`` after its end by the job's own clock, which ``now`` can fix, and never
+    while a backlog is left. So neither a sender's clock nor the order of the files closes it early.
+    A message that comes after its burst was published is quarantined as ``burst_closed``. Any other
+    counts, however late, and can still make a burst.
     """
     job = StreamJob(spark, data_dir, options)
-    topic = job.topic(topics.BURSTS)
-    events = (
-        accepted(bursts.read_security_events(job.source("topic_messages")))
-        .transform(timed_by_source)
-        .where(F.col("event_time") <= F.col("appended_at") + wait)
-        .select(*MESSAGE_ID, "event_time", "source_ip", "event_type", "severity")
-        .withWatermark("event_time", f"{wait.total_seconds():f} seconds")
-        .dropDuplicates([*MESSAGE_ID, "event_time"])
-    )
-
-    def write_batch(notices: DataFrame, load: int) -> None:
-        with cached(notices):
-            # Window state is only saved for a batch that is read, so read a replayed one too.
-            notices.count()
-            topic.append(_burst_messages(notices), load)
-
-    job.add_stage("closed_bursts", bursts.correlate_bursts(events, window, threshold), write_batch)
-    job.run()
-    return _current_bursts(topic)
+    correlator = ClosingCorrelator(job, window, threshold)
+
+    def close(load: int | None = None) -> None:
+        correlator.close((now or datetime.now(timezone.utc)) - wait, load)
+
+    def write_batch(messages: DataFrame, load: int) -> None:
+        correlator.write_batch(messages, load)
+        if job.is_live:
+            close(load)
+
+    job.add_stage("closed_bursts", _honeypot_messages(job), write_batch)
+    job.run(on_caught_up=close)
+    return correlator.published()
+
+
+def _honeypot_messages(job: StreamJob) -> DataFrame:
+    return job.source("topic_messages").where(F.col("topic") == topics.COWRIE)
 
 
 def honeypot_then_firewall_stream(

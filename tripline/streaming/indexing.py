@@ -7,32 +7,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline import topics
-from tripline.operators import conform
+from tripline.operators import conform, summary
 from tripline.operators.indexing import index_name, is_refusal, prepare_for_index
-from tripline.operators.joins import union_rows
+from tripline.operators.joins import union_rows, without_repeats
 from tripline.operators.messages import MESSAGE_ID, message_key
 from tripline.operators.rejects import split_rejects
-from tripline.operators.unify import unify_events
+from tripline.operators.unify import UNSTATED_COLUMNS, unify_events
 from tripline.sources import layouts
-from tripline.sources.tables import Layout, Table
-from tripline.streaming.ingest import add_firewall_stage
+from tripline.sources.inputs import read_optional_table
+from tripline.sources.log_files import LOG_FILE_PATTERN, read_log_lines
+from tripline.sources.tables import Layout
+from tripline.streaming.ingest import add_firewall_stage, add_log_file_stage
 from tripline.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
 
+class Filer:
+    """Stores each raw message once: prepared in a job's ``table``, or in its ``quarantine``."""
+
+    def __init__(self, job: StreamJob, prepare: Callable[[DataFrame], DataFrame], layout: Layout):
+        self.table = job.table(layout)
+        self.quarantine = job.table(layouts.REJECTED_MESSAGES)
+        self._prepare = prepare
+
+    def write_batch(self, messages: DataFrame, load: int) -> None:
+        """File messages among which there is no redelivery."""
+        with split_rejects(self._prepare(messages), "msg_value") as (good, rejects):
+            self.table.append_unseen(good, load)
+            self.quarantine.append_unseen(rejects, load)
+
+
 def _add_filing_stage(
-    job: StreamJob, messages: DataFrame, prepare: Callable[[DataFrame], DataFrame], layout: Layout
-) -> tuple[Table, Table]:
-    """Add a stage that stores each raw message once: prepared in the table, or in quarantine."""
-    table = job.table(layout)
-    quarantine = job.table(layouts.REJECTED_MESSAGES)
+    job: StreamJob, prepare: Callable[[DataFrame], DataFrame], layout: Layout
+) -> Filer:
+    """Add a stage that files what the broker delivers on the raw topics."""
+    filer = Filer(job, prepare, layout)
 
-    def write_batch(batch: DataFrame, load: int) -> None:
-        with split_rejects(prepare(batch.distinct()), "msg_value") as (good, rejects):
-            table.append_unseen(good, load)
-            quarantine.append_unseen(rejects, load)
+    def write_batch(deliveries: DataFrame, load: int) -> None:
+        filer.write_batch(without_repeats(deliveries, MESSAGE_ID), load)
 
-    job.add_stage(layout.name, messages.where(F.col("topic").isin(*topics.RAW)), write_batch)
-    return table, quarantine
+    raw = job.source("topic_messages").where(F.col("topic").isin(*topics.RAW))
+    job.add_stage(layout.name, raw, write_batch)
+    return filer
 
 
 def topic_indexer_stream(
@@ -43,16 +58,15 @@ def topic_indexer_stream(
     Unreadable messages and documents with a field of the wrong type are quarantined.
     """
     job = StreamJob(spark, data_dir, options)
-    messages = job.source("topic_messages")
-    indexes, quarantine = _add_filing_stage(job, messages, prepare_for_index, layouts.INDEXES)
+    filer = _add_filing_stage(job, prepare_for_index, layouts.INDEXES)
     job.run()
-    indexed = indexes.read().select(
+    indexed = filer.table.read().select(
         *MESSAGE_ID,
         F.lit("indexed").alias("outcome"),
         "index_name",
         F.col("kafka_metadata.key").alias("message_key"),
     )
-    rejected = quarantine.read().select(
+    rejected = filer.quarantine.read().select(
         *MESSAGE_ID,
         F.when(is_refusal(), "refused").otherwise("unreadable").alias("outcome"),
         message_key().alias("message_key"),
@@ -68,12 +82,12 @@ def firewall_index_end_to_end(
     Returns, from what was stored, how many events of each severity every index took and refused.
     """
     job = StreamJob(spark, data_dir, options)
-    published = add_firewall_stage(job).stream()
     prepare = partial(prepare_for_index, templates=[conform.PARSED_FIREWALL])
-    indexes, quarantine = _add_filing_stage(job, published, prepare, layouts.FIREWALL_INDEXES)
+    filer = Filer(job, prepare, layouts.FIREWALL_INDEXES)
+    job.follow(add_firewall_stage(job), filer.write_batch)
     job.run()
-    indexed = indexes.read().select("index_name", "document", "event_time")
-    refused = quarantine.read().select(
+    indexed = filer.table.read().select("index_name", "document", "event_time")
+    refused = filer.quarantine.read().select(
         index_name().alias("index_name"),
         F.col("msg_value").cast("string").alias("document"),
         "reject_reason",
@@ -94,7 +108,48 @@ def unified_event_load_stream(
 ) -> DataFrame:
     """Merge the differently shaped raw topics into one typed event table, divided by month."""
     job = StreamJob(spark, data_dir, options)
-    messages = job.source("topic_messages")
-    events, _ = _add_filing_stage(job, messages, unify_events, layouts.UNIFIED_EVENTS)
+    events = _add_filing_stage(job, unify_events, layouts.UNIFIED_EVENTS).table
+    job.run()
+    return events.read().drop("event_id", "ingested_at", *UNSTATED_COLUMNS, "month")
+
+
+def topic_summary_end_to_end(
+    spark: SparkSession, data_dir: str, options: StreamOptions = CATCH_UP
+) -> DataFrame:
+    """Carry the raw topics through the event table into the hourly summary, and return that."""
+    job = StreamJob(spark, data_dir, options)
+    events = _add_filing_stage(job, unify_events, layouts.UNIFIED_EVENTS).table
+    table = job.keyed_table(layouts.EVENTS_SUMMARY)
+
+    def summarize(arrivals: DataFrame, load: int) -> None:
+        table.merge(summary.summarize_events(arrivals), summary.merge_summaries, load)
+
+    job.follow(events, summarize)
+    job.run()
+    return summary.events_summary(table.read()).drop("risk_score")
+
+
+def index_log_files(
+    spark: SparkSession,
+    log_dir: str,
+    data_dir: str | None = None,
+    options: StreamOptions = CATCH_UP,
+    pattern: str = LOG_FILE_PATTERN,
+) -> DataFrame:
+    """Carry the honeypots' rotated log files through their topics into the monthly indexes.
+
+    ``data_dir`` holds the geo table; without one, events have no location. Lines that are no JSON
+    object and refused documents are quarantined. Returns the indexed documents.
+    """
+    job = StreamJob(spark, log_dir, options)
+    lines = read_log_lines(spark, log_dir, pattern, True, options.files_per_batch)
+    geo_ranges = read_optional_table(spark, data_dir or log_dir, "geo_ranges")
+    shell, services = add_log_file_stage(job, lines, geo_ranges)
+    filer = Filer(job, prepare_for_index, layouts.INDEXES)
+
+    def file_both(messages: DataFrame, load: int) -> None:
+        filer.write_batch(messages.union(services.read_load(load)), load)
+
+    job.follow(shell, file_both)
     job.run()
-    return events.read().drop("appended_at", "month")
+    return filer.table.read()

@@ -8,7 +8,14 @@ from tripline import topics
 from tripline.functions.json_fields import to_json
 from tripline.operators.enrichment import enrich_geo, geo_lookup
 from tripline.operators.firewall import parse_firewall_logs
-from tripline.operators.honeypot import normalize_cowrie, with_message_key
+from tripline.operators.honeypot import (
+    FEED,
+    SERVICE_FEED,
+    normalize_cowrie,
+    timed_documents,
+    with_message_key,
+)
+from tripline.operators.joins import union_rows
 from tripline.operators.messages import to_messages
 from tripline.operators.rejects import split_rejects, with_outcome
 from tripline.operators.shipping import ROUTES, ship_records
@@ -28,16 +35,20 @@ FIREWALL_EVENT = """payload_id bigint, timestamp timestamp, firewall_vendor stri
     destination_port bigint, action string, severity string, raw_log string"""
 
 
-def add_honeypot_stage(job: StreamJob, geo_ranges: DataFrame) -> TopicTable:
-    """Add the stage that publishes shell-honeypot events, and return their topic."""
-    topic = job.topic(topics.COWRIE)
-    quarantine = job.table(layouts.REJECTED_RECORDS)
-    events = (
-        normalize_cowrie(job.source("log_lines"))
+def _honeypot_events(lines: DataFrame, geo_ranges: DataFrame, trust_clock=False) -> DataFrame:
+    return (
+        normalize_cowrie(lines, trust_clock)
         .transform(enrich_geo, geo_lookup(geo_ranges))
         .transform(with_message_key)
         .withColumnRenamed("event_time", "timestamp")
     )
+
+
+def add_honeypot_stage(job: StreamJob, geo_ranges: DataFrame) -> TopicTable:
+    """Add the stage that publishes shell-honeypot events, and return their topic."""
+    topic = job.topic(topics.COWRIE)
+    quarantine = job.table(layouts.REJECTED_RECORDS)
+    events = _honeypot_events(job.source("log_lines"), geo_ranges)
     body = to_json(*StructType.fromDDL(HONEYPOT_EVENT).names)
 
     def write_batch(batch: DataFrame, load: int) -> None:
@@ -67,6 +78,33 @@ def honeypot_ingest_stream(
     )
 
 
+def add_log_file_stage(job: StreamJob, lines: DataFrame, geo_ranges: DataFrame) -> list[TopicTable]:
+    """Add the stage that publishes ``read_log_lines`` of both honeypots, and return their topics.
+
+    A file does not tell when a line was received, so the start of its day stands in for that, and
+    documents are timed by the line's own clock wherever it can be read.
+    """
+    published = {FEED: job.topic(topics.COWRIE), SERVICE_FEED: job.topic(topics.DIONAEA)}
+    quarantine = job.table(layouts.REJECTED_LINES)
+    body = to_json(*(one for one in StructType.fromDDL(HONEYPOT_EVENT).names if one != "line_id"))
+    kept = [*quarantine.schema.names, "received_at", "document"]
+
+    def write_batch(batch: DataFrame, load: int) -> None:
+        with split_rejects(batch, "line_text") as (good, rejects):
+            for feed, topic in published.items():
+                own = good.where(F.col("feed") == feed)
+                key = F.col("message_key")
+                topic.append(to_messages(own, F.col("document"), "received_at", key), load)
+            quarantine.append(rejects, load)
+
+    received = lines.withColumn("received_at", F.col("log_date").cast("timestamp"))
+    shell = _honeypot_events(received, geo_ranges, trust_clock=True).withColumn("document", body)
+    services = timed_documents(received.where(F.col("feed") == SERVICE_FEED))
+    documents = union_rows(shell.select(*kept, "message_key"), services.select(kept))
+    job.add_stage("log_files", documents, write_batch)
+    return list(published.values())
+
+
 def add_firewall_stage(job: StreamJob) -> TopicTable:
     """Add the stage that publishes firewall events, and return their topic."""
     topic = job.topic(topics.PALOALTO)

@@ -32,7 +32,8 @@ class StreamOptions:
     ``checkpoint_dir`` holds the positions to resume from, by default inside the output folder.
     With an ``interval`` such as ``"5 seconds"`` the job runs until it is stopped; without one it
     processes what has arrived and returns. ``files_per_batch`` bounds a micro-batch.
-    ``compact`` rewrites each of the job's tables as one load once it has caught up.
+    ``compact`` rewrites the job's tables as one load each once it has caught up, but for those
+    that other jobs may stream.
     """
 
     output_dir: str | None = None
@@ -46,16 +47,20 @@ CATCH_UP = StreamOptions()
 
 
 class StreamJob:
-    """The stages of one job, each a stream and the function that writes its micro-batches."""
+    """The stages of one job, each a stream and the functions that write its micro-batches.
+
+    ``is_live`` tells them whether the job has worked off the backlog that it found.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, options: StreamOptions):
         self.spark = spark
         self.root = output_root(spark, options.output_dir)
+        self.is_live = False
         self._data_dir = data_dir
         self._options = options
         self._checkpoints = SharedPath(spark, options.checkpoint_dir or f"{self.root}/_checkpoints")
         self._writers = SharedPath(spark, f"{self.root}/_writers")
-        self._stages: dict[str, tuple[DataFrame, BatchWriter]] = {}
+        self._stages: dict[str, tuple[DataFrame, list[BatchWriter]]] = {}
         self._tables: list[Table] = []
 
     def source(self, table: str) -> DataFrame:
@@ -64,38 +69,45 @@ class StreamJob:
 
     def table(self, layout: Layout) -> Table:
         """One of the job's tables whose loads add up."""
-        table = Table(self.spark, self.root, layout)
+        table = Table(self.spark, self.root, layout, exclusive=True)
         self._tables.append(table)
         return table
 
     def keyed_table(self, layout: Layout) -> KeyedTable:
         """One of the job's tables with a current row per key."""
-        table = KeyedTable(self.spark, self.root, layout)
+        table = KeyedTable(self.spark, self.root, layout, exclusive=True)
         self._tables.append(table)
         return table
 
     def topic(self, name: str) -> TopicTable:
         """One of the topics that the job publishes to."""
-        return TopicTable(self.spark, self.root, name)
+        return TopicTable(self.spark, self.root, name, exclusive=True)
 
     def add_stage(self, name: str, stream: DataFrame, write_batch: BatchWriter) -> None:
         """Add a stage after those whose output it reads."""
-        self._stages[name] = (stream, write_batch)
+        self._stages[name] = (stream, [write_batch])
+
+    def follow(self, table: Table, write_batch: BatchWriter) -> None:
+        """Hand on what each micro-batch of the last stage stores in a table, in that same batch."""
+        _, writers = list(self._stages.values())[-1]
+        writers.append(lambda _, load: write_batch(table.read_load(load), load))
 
-    def run(self) -> None:
-        """Catch up stage by stage, or with an interval run all stages until one of them ends."""
+    def run(self, on_caught_up: Callable[[], object] | None = None) -> None:
+        """Catch up stage by stage. With an interval, then run all stages until one ends."""
         self._check_output_is_ours()
-        interval, compact = self._options.interval, self._options.compact
-        if compact or not interval:
-            for name in self._stages:
-                self._run_together([name], availableNow=True)
-        if compact:
+        for name in self._stages:
+            self._run_together([name], availableNow=True)
+        if on_caught_up:
+            on_caught_up()
+        if self._options.compact:
             # Only now is no batch left that would be replayed from the separate loads.
             for table in self._tables:
-                table.compact()
-                table.purge()
-        if interval:
-            self._run_together(self._stages, processingTime=interval)
+                if not table.layout.streamed:
+                    table.compact()
+                    table.purge()
+        if self._options.interval:
+            self.is_live = True
+            self._run_together(self._stages, processingTime=self._options.interval)
 
     def _run_together(self, names: Iterable[str], **trigger: str | bool) -> None:
         running: list[StreamingQuery] = []
@@ -109,11 +121,12 @@ class StreamJob:
                 query.stop()
 
     def _writer(self, name: str) -> DataStreamWriter:
-        stream, write_batch = self._stages[name]
+        stream, writers = self._stages[name]
 
         def claim_and_write(batch: DataFrame, batch_id: int) -> None:
             (self._writers / name).make_folder()
-            write_batch(batch, (batch_id + 1) * STREAM_STRIDE)
+            for write_batch in writers:
+                write_batch(batch, (batch_id + 1) * STREAM_STRIDE)
 
         writer = stream.writeStream.foreachBatch(claim_and_write)
         return writer.option("checkpointLocation", str(self._checkpoints / name))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripline.operators import alerts, health
 from tripline.operators.alerts import STANDARD_RULES, AlertRule
 from tripline.operators.health import SERVICES, Service
-from tripline.operators.joins import from_time_on, lookup_side, union_rows
+from tripline.operators.joins import lookup_side, union_rows
 from tripline.sources import layouts
 from tripline.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
@@ -39,10 +39,10 @@ def alert_rules_stream(
         ]
         samples.append(union_rows(*watched), load)
         changed = samples.read_load(load).groupBy(*_WATCH).agg(F.min("sampled_at").alias("since"))
-        outdated = history.read(before=load).join(changed, _WATCH).where("resolved_at >= since")
+        outdated = history.read_since(lookup_side(changed), before=load)
         restarts = changed.union(outdated.select(*_WATCH, "active_at"))
         starts = lookup_side(restarts.groupBy(*_WATCH).agg(F.min("since").alias("since")))
-        needed = from_time_on(samples.read(), starts, _WATCH, "sampled_at", longest_span)
+        needed = samples.read_since(starts, margin=longest_span)
         episodes = union_rows(*[_episodes_since(needed, rule) for rule in rules])
         history.upsert(episodes, load, replacing=outdated)
 
@@ -75,25 +75,36 @@ def health_transitions_stream(
     job = StreamJob(spark, data_dir, options)
     statuses = job.table(layouts.HOST_STATUSES)
     history = job.keyed_table(layouts.HEALTH_HISTORY)
+    latest = job.keyed_table(layouts.LATEST_STATUSES)
 
     def write_batch(batch: DataFrame, load: int) -> None:
         arrivals = statuses.append_new(batch, load)
         starts = lookup_side(arrivals.groupBy("host_name").agg(F.min("taken_at").alias("since")))
-        recorded = history.read(before=load).join(starts, "host_name")
-        last_change = F.max(F.struct("changed_at", "snapshot_id", "new_status"))
-        status_until_then = (
-            recorded.where("changed_at < since")
-            .groupBy("host_name", "since")
-            .agg(last_change.alias("last"))
-            .select("host_name", "since", "last.*")
-            .withColumnsRenamed({"changed_at": "taken_at", "new_status": "overall_status"})
-        )
-        recent = from_time_on(statuses.read(), starts, ["host_name"], "taken_at")
-        changes = health.status_changes(recent.unionByName(status_until_then))
-        redone = F.col("changed_at") >= F.col("since")
-        history.upsert(changes.where(redone), load, replacing=recorded.where(redone))
+        outdated = history.read_since(starts, before=load)
+        recent = statuses.read_since(starts)
+        until_then = _status_before(starts, outdated, latest.read(before=load))
+        changes = health.status_changes(union_rows(recent, until_then))
+        history.upsert(changes.where("changed_at >= since"), load, replacing=outdated)
+        last_status = F.max_by("overall_status", F.struct(*health.SNAPSHOT_ORDER))
+        latest.upsert(recent.groupBy("host_name").agg(last_status.alias("overall_status")), load)
 
     reports = health.host_health(health.service_health(job.source("host_snapshots"), services))
     job.add_stage("health_transitions", reports.select(statuses.schema.names), write_batch)
     job.run()
     return history.read()
+
+
+def _status_before(starts: DataFrame, later_changes: DataFrame, latest: DataFrame) -> DataFrame:
+    """Each host's status just before its ``since``: what its next change ended, else its latest."""
+    next_change = F.min(F.struct("changed_at", "snapshot_id", "old_status")).alias("next")
+    return (
+        starts.join(latest, "host_name")
+        .join(later_changes.groupBy("host_name").agg(next_change), "host_name", "left")
+        .selectExpr(
+            "host_name",
+            "since",
+            "since - INTERVAL 1 MICROSECOND AS taken_at",
+            "if(next IS NULL, overall_status, next.old_status) AS overall_status",
+        )
+        .where("overall_status IS NOT NULL")
+    )

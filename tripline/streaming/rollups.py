@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.operators import points, summary
-from tripline.operators.joins import matching, not_matching
 from tripline.sources import layouts
 from tripline.sources.tables import Layout
+from tripline.sources.time_series import roll_up_again
 from tripline.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
 
@@ -32,21 +32,13 @@ def events_summary_stream(
 
 
 def _keep_rollup(job: StreamJob, rollup: points.Rollup, layout: Layout) -> DataFrame:
-    """Merge arriving writes into their points, and roll up again the groups that they touch.
-
-    A rewrite can lower a maximum or empty a group, so rollups cannot simply be added to.
-    """
+    """Merge arriving writes into their points, and roll up again the groups that they change."""
     stored = job.keyed_table(layouts.POINTS)
     table = job.keyed_table(layout)
 
     def write_batch(writes: DataFrame, load: int) -> None:
         stored.merge(points.latest_points(writes), points.latest_points, load)
-        changed = rollup.with_period(stored.read_load(load))
-        earlier = rollup.with_period(stored.read_near(changed, before=load, margin=rollup.period))
-        groups = changed.select(*rollup.key).distinct()
-        unchanged = not_matching(matching(earlier, groups, rollup.key), changed, points.POINT_KEY)
-        outdated = matching(table.read_near(changed, before=load), groups, rollup.key)
-        table.upsert(rollup.apply(changed.unionByName(unchanged)), load, replacing=outdated)
+        roll_up_again(rollup, stored, table, stored.read_load(load), load)
 
     selected = rollup.select_writes(job.source("measurement_points"))
     job.add_stage(f"{rollup.measurement}_rollup", selected, write_batch)

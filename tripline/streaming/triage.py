@@ -1,19 +1,23 @@
 """Continuous triage: an alert and a training record for every event."""
 
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline import topics
-from tripline.operators import triage
+from tripline.operators import health, triage
 from tripline.operators.bursts import BURST_THRESHOLD, BURST_WINDOW
-from tripline.operators.messages import MESSAGE_ID, message_identity, to_messages
+from tripline.operators.health import SERVICES, Service
+from tripline.operators.joins import not_matching
+from tripline.operators.messages import MESSAGE_ID, message_identity, message_key, to_messages
 from tripline.operators.rejects import split_rejects
 from tripline.sources import layouts
 from tripline.sources.inputs import read_optional_table
-from tripline.sources.topic_tables import latest_by_key, published_records
-from tripline.streaming.correlation import add_burst_stage
+from tripline.sources.topic_tables import published_records
+from tripline.streaming.correlation import BurstCorrelator
 from tripline.streaming.ingest import add_honeypot_stage
 from tripline.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
@@ -22,6 +26,32 @@ def _batch_time(now: datetime | None) -> Column:
     return F.lit(now or datetime.now(timezone.utc))
 
 
+class TriageAgent:
+    """Writes a training record for each event, and from ``min_level`` up an alert.
+
+    Alerts are made from the stored records, so the two agree even across a restart.
+    """
+
+    def __init__(
+        self, job: StreamJob, identity: Column, clock: Callable[[], Column], min_level: str = "low"
+    ):
+        self.training = job.table(layouts.MESSAGE_TRAINING)
+        self.alerts = job.topic(topics.ALERTS)
+        self._quarantine = job.table(layouts.REJECTED_MESSAGES)
+        self._identity = identity
+        self._clock = clock
+        self._min_level = min_level
+
+    def write_batch(self, batch: DataFrame, load: int) -> None:
+        """Triage the rows of ``read_triage_events``, and quarantine the unreadable ones."""
+        with split_rejects(batch, "msg_value") as (events, rejects):
+            triaged = triage.triage(events, self._identity, self._clock())
+            recorded = self.training.append_new(triage.build_training_records(triaged), load)
+            self._quarantine.append_new(rejects, load)
+        urgent = triage.build_alerts(recorded, self._min_level)
+        self.alerts.append(to_messages(urgent, F.col("alert"), "ts", message_identity()), load)
+
+
 def triage_agent_stream(
     spark: SparkSession,
     data_dir: str,
@@ -33,26 +63,14 @@ def triage_agent_stream(
     """Triage the correlated and enriched events, and return the verdict on each.
 
     Every document gets a training record, and from ``min_level`` up an alert. They are timed
-    ``now``, by default the time of their micro-batch. Alerts are made from the stored records,
-    so the two agree even across a restart.
+    ``now``, by default the time of their micro-batch.
     """
     job = StreamJob(spark, data_dir, options)
-    training = job.table(layouts.MESSAGE_TRAINING)
-    alerts = job.topic(topics.ALERTS)
-    quarantine = job.table(layouts.REJECTED_MESSAGES)
-
-    def write_batch(batch: DataFrame, load: int) -> None:
-        with split_rejects(batch, "msg_value") as (events, rejects):
-            triaged = triage.triage(events, message_identity(), _batch_time(now))
-            recorded = training.append_new(triage.build_training_records(triaged), load)
-            quarantine.append_new(rejects, load)
-        urgent = triage.build_alerts(recorded, min_level)
-        alerts.append(to_messages(urgent, F.col("alert"), "ts", message_identity()), load)
-
+    agent = TriageAgent(job, message_identity(), partial(_batch_time, now), min_level)
     messages = triage.read_triage_events(job.source("topic_messages"), rate_bursts)
-    job.add_stage("triage", messages, write_batch)
+    job.add_stage("triage", messages, agent.write_batch)
     job.run()
-    return triage.flatten_verdict(training.read()).select(
+    return triage.flatten_verdict(agent.training.read()).select(
         *MESSAGE_ID,
         "threat_level",
         "confidence",
@@ -76,27 +94,30 @@ def honeypot_alerts_end_to_end(
 ) -> DataFrame:
     """Run ingest, burst correlation and triage as one job, from raw lines to alerts.
 
-    Each stage reads the topic of the one before. A burst that grows replaces its training
-    record, which is filed by the month of its window. Its alert is then published again under the
-    same key and action id.
+    Each stage reads the topic of the one before. A burst has one training record, which is filed
+    by the month of its window, and one alert. Growth updates the record. The alert is only
+    replaced if the burst's analysis changes, and then keeps its key and action id.
     """
     job = StreamJob(spark, data_dir, options)
+    correlator = BurstCorrelator(job, BURST_WINDOW, BURST_THRESHOLD)
     training = job.keyed_table(layouts.BURST_TRAINING)
     alerts = job.topic(topics.ALERTS)
-    key = F.col("message_key")
+    key, verdict = F.col("message_key"), ["message_key", "analysis"]
 
-    def write_batch(batch: DataFrame, load: int) -> None:
-        notices = published_records(latest_by_key(batch), layouts.BURST_NOTICE)
+    def triage_bursts(batch: DataFrame, load: int) -> None:
+        notices = published_records(batch, layouts.BURST_NOTICE)
         event = F.struct(*notices.drop("message_key").columns)
         events = notices.withColumns({"event": event, **triage.burst_as_event()})
-        triaged = triage.triage(events, key, _batch_time(now))
+        alerted = training.read_near(notices, load).select(*verdict, F.col("ts").alias("since"))
+        events = triage.classify_threat(events).join(alerted, verdict, "left")
+        triaged = triage.triage(events, key, F.coalesce("since", _batch_time(now)))
         training.upsert(triage.build_training_records(triaged, "window_start"), load)
-        urgent = triage.build_alerts(training.read_load(load))
-        alerts.append(to_messages(urgent, F.col("alert"), "ts", key), load)
+        news = triage.build_alerts(not_matching(training.read_load(load), alerted, verdict))
+        alerts.append(to_messages(news, F.col("alert"), "ts", key), load)
 
     published = add_honeypot_stage(job, read_optional_table(spark, data_dir, "geo_ranges"))
-    bursts = add_burst_stage(job, published.stream(), BURST_WINDOW, BURST_THRESHOLD)
-    job.add_stage("burst_triage", bursts.stream(), write_batch)
+    job.follow(published, correlator.write_batch)
+    job.follow(correlator.topic, triage_bursts)
     job.run()
     return triage.flatten_verdict(training.read()).select(
         "event.window_start",
@@ -109,3 +130,32 @@ def honeypot_alerts_end_to_end(
         "description",
         "threat_intelligence.reputation",
     )
+
+
+def health_triage_end_to_end(
+    spark: SparkSession,
+    data_dir: str,
+    options: StreamOptions = CATCH_UP,
+    services: Sequence[Service] = SERVICES,
+) -> DataFrame:
+    """Run the fleet monitor and the triage agent as one job, from host snapshots to alerts.
+
+    Each snapshot's report is published once, and triaged as of its receipt. Returns the report in
+    each stored training record beside the verdict in its stored alert.
+    """
+    job = StreamJob(spark, data_dir, options)
+    reports = job.topic(topics.ENRICHED)
+    identity = F.concat(F.lit("snapshot/"), message_key())
+    agent = TriageAgent(job, identity, lambda: F.col("appended_at"))
+    judged = health.host_health(health.service_health(job.source("host_snapshots"), services))
+    job.add_stage("health_reports", health.report_messages(judged), reports.append_new)
+    job.follow(reports, lambda rows, load: agent.write_batch(triage.read_triage_events(rows), load))
+    job.run()
+
+    records = agent.training.read().withColumn("message_key", message_identity())
+    verdict = f"analysis {layouts.ANALYSIS}, actions {layouts.ACTIONS}"
+    alerts = triage.flatten_verdict(published_records(agent.alerts.read(), verdict)).select(
+        "message_key", "threat_level", "confidence", "attack_category", "priority", "action_id"
+    )
+    reported = health.read_reports(records, "event", "index_name", "message_key")
+    return reported.join(alerts, "message_key").drop("message_key")

@@ -16,3 +16,6 @@ ENRICHED = "enriched-events"
 PREDICTIONS = "ml-predictions"
 ALERTS = "alerts-critical"
 RESPONSES = "response-actions"
+
+# On these topics a message replaces the earlier ones of its key.
+UPSERTED = (BURSTS, ALERTS)
