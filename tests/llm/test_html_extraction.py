@@ -27,6 +27,10 @@ LAYOUTS = {
         cookies.</span><button>Fine</button></div><div><h1>{title}</h1>{paragraphs}<div>{bar}</div>
         </div><div><h3>More</h3><ul>{links}</ul></div><div><div><b>Reader</b><p>{short}</p></div>
         <div><b>Guest</b><p>{short}</p></div></div><div><i>All</i> <i>rights</i> reserved</div>""",
+    "wordy": """<div><p>{short}</p></div><div>{bar}</div><div><h1>{title}</h1>{paragraphs}</div>
+        <div><p>{other}</p></div><section id="reader-comments"><p>{other}{other}</p></section>""",
+    "bare": """<div>{bar}</div><div><div><h1>{title}</h1>{bare_divs}</div><div><div>{short}</div>
+        <div>{short}</div></div></div><div>{short}</div>""",
     "table": """<table><tr><td colspan=2>{bar}<tr><td><ul>{links}</ul>
         <td><h1>{title}</h1>{paragraphs}<tr><td><font size=1>Small print</font></table>""",
     "flat": """<div>{bar}</div><h1>{title}</h1>{paragraphs}<ul>{links}</ul>
@@ -46,6 +50,7 @@ def test_the_whole_article_and_nothing_else_is_extracted(layout):
             title="A title",
             paragraphs="".join(f"<p>{block}</p>" for block in blocks),
             divs="".join(f'<div class="text">{block}</div>' for block in blocks),
+            bare_divs="".join(f"<div>{block}</div>" for block in blocks),
             other=prose(seed, 150, "de"),
             short=prose(seed, 25, "de"),
             links=LINKS,
@@ -65,6 +70,8 @@ def test_the_whole_article_and_nothing_else_is_extracted(layout):
         ("<pre><code>x <span class=comment># why</span></code></pre>", "x # why"),
         ("<p>a&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;<![odd]>", "a\ufffdA"),
         ("<nav><a href=x>Home</a><article><h1>Title</h1><p>Text", "Title\nText"),
+        ("<p>a" + "<!-- never closed>" * 50_000, "a"),
+        ("<p>cut off <a hre", "cut off"),
         ("<nav>Home</nav><footer>Imprint</footer>", ""),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000, "deep"),
     ],

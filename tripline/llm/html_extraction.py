@@ -26,6 +26,8 @@ _LANDMARK_BONUS = 4
 # A line with less of its text outside links is a link, and this many in a row are a menu.
 _LEAST_PLAIN_SHARE = 0.3
 _MENU_LINES = 3
+# The containers that stand for the whole page.
+_PAGE_TAGS = ("", "html", "body")
 
 
 class _Rated(NamedTuple):
@@ -132,17 +134,20 @@ def _content_region(rated: list[_Rated]) -> list[_Rated]:
     if main.article:
         return [one for one in rated if one.place in main.article.lines]
 
-    # Without an article element, the text may go on in containers of the same make.
-    is_distinctive = bool(main.classes) or main.tag == "section"
-    proven = {main, *(container for one, container in zip(rated, containers) if one.is_solid)}
+    proven = {container for one, container in zip(rated, containers) if one.is_solid}
+    # Solid text vouches for its container, and a title for all in the element that it opens.
+    parent = (main.parent or main).container
+    is_titled = parent.tag not in _PAGE_TAGS and any(
+        one.place == parent.lines.start and one.line.block.tag == "h1" for one in rated
+    )
     own = [
         at
-        for at, container in enumerate(containers)
-        if container.path == main.path and (is_distinctive or container in proven)
+        for at, other in enumerate(containers)
+        if _is_part(other, main, is_titled or other in proven)
     ]
 
     def continues(one: _Rated) -> bool:
-        is_prose = one.line.block.tag != "div" and main.tag not in ("", "html", "body")
+        is_prose = one.line.block.tag != "div" and main.tag not in _PAGE_TAGS
         return one.place in main.lines and (one.is_solid or (one.is_dense and is_prose))
 
     start, end = own[0], own[-1] + 1
@@ -155,6 +160,20 @@ def _content_region(rated: list[_Rated]) -> list[_Rated]:
     return rated[start:end]
 
 
+def _is_part(other: Element, main: Element, is_vouched_for: bool) -> bool:
+    """Whether a container holds more of the article, which lacks an element of its own.
+
+    It must be made like the main one. If no class tells what that is, it must also be its sibling,
+    and be vouched for. A nameless container that has the title itself is the whole article.
+    """
+    if other is main or other.path != main.path:
+        return other is main
+    if main.classes or main.tag == "section":
+        return True
+    is_sibling = other.parent.container is main.parent.container
+    return is_sibling and is_vouched_for and "h1" not in main.landmarks
+
+
 def _without_menus(lines: list[Line]) -> Iterator[str]:
     """The texts, but for lists of links and bars of them. A lone link in a paragraph stays."""
 

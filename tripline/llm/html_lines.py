@@ -28,11 +28,12 @@ FURNITURE_ROLES = frozenset(
     search""".split()
 )
 FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment commentlist comments consent cookie cookies copyright disclaimer disqus foot footer gdpr
-    header masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related replies reply respond share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb
+    breadcrumbs comment commentlist comments consent cookie cookies copyright crumbs disclaimer
+    disqus feedback foot footer ftr gdpr hdr header login masthead menu modal nav navbar navigation
+    newsletter notice notification overlay pager pagination paywall popular popup promo promotion
+    rail recommended related replies reply respond responses share sharing side sidebar signup
+    social sponsor sponsored subscribe toolbar topbar trending widget""".split()
 )
 
 # The open elements that a start tag closes, as their end tags may be left out.
@@ -136,6 +137,11 @@ class _LineReader(HTMLParser):
             if self._top.is_link:
                 self._link_characters += len(" ".join(data.split()))
 
+    def parse_comment(self, start: int, report: bool = True) -> int:
+        """As in a browser, a comment that is never closed runs to the end of the page."""
+        end = super().parse_comment(start, report)
+        return end if end >= 0 else len(self.rawdata)
+
     def parse_marked_section(self, start: int, report: bool = True) -> int:
         """Skip ``<![...]>`` as browsers do; the base class fails on a keyword it does not know."""
         return self.parse_bogus_comment(start, report)
@@ -222,9 +228,10 @@ def _is_furniture(parent: Element, tag: str, attrs: dict[str, str | None]) -> bo
         return False
     signs = {tag} & FURNITURE_TAGS
     if attrs:
-        # The id of a section is usually made from its heading, and can hold any word.
+        # A long id of a section is usually made from its heading, and can hold any word.
         name = attrs.get("id") or ""
-        names = f"{attrs.get('class') or ''} {'' if tag == 'section' and '-' in name else name}"
+        is_slug = tag == "section" and name.count("-") > 1
+        names = f"{attrs.get('class') or ''} {'' if is_slug else name}"
         words = _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))
         signs |= FURNITURE_WORDS.intersection(map(str.lower, words))
         signs |= FURNITURE_ROLES & {attrs.get("role")}
