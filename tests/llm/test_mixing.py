@@ -15,7 +15,7 @@ from tripline.llm.splitting_tree import hypergeometric, split_quotas
 
 COLUMNS = "doc_id long, source string, text string"
 QUOTAS = "source_no int, blocks long"
-SMALL = {"block_words": 50, "shard_words": 2000, "slice_rows": 40}
+SMALL = {"block_words": 50, "shard_words": 2000}
 
 
 def corpus():

@@ -49,15 +49,13 @@ def plan_mix(
     max_epochs: int = 3,
     block_words: int = 4096,
     shard_words: int = 2**23,
-    slice_rows: int = 100_000,
     seed: int = 42,
 ) -> MixPlan:
     """Plan a mix of ``share`` times all words of ``docs``, by the ``weight`` of each ``source``.
 
     No target exceeds ``max_epochs`` times its source's size; the excess goes to the other sources
     by weight. Documents are taken whole, and within a source equally often, give or take one. A
-    source misses its target by at most half a document, and usually by a few words. No task orders
-    more than about ``slice_rows`` documents of a source at once.
+    source misses its target by at most half a document, and usually by a few words.
 
     Null is a source like any other. A source without a positive weight gets nothing, and repeated
     weights add up. A null or blank text has size 0 and is never drawn. Repeated rows and rows with
@@ -73,7 +71,7 @@ def plan_mix(
     budget = share * (all_words or 0)
     targets = scratch_table(_capped_targets(sources.where(wanted), budget, max_epochs))
 
-    stream = scratch_table(_permuted_streams(sized, targets, slice_rows, seed))
+    stream = scratch_table(_permuted_streams(sized, targets, seed))
     quotas = targets.select("source_no", F.ceil(F.col("target") / block_words).alias("blocks"))
     blocks = split_quotas(quotas, max(1, ceil(budget / shard_words)), seed)
     draws = (
@@ -153,13 +151,11 @@ def _capped_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataF
     )
 
 
-def _permuted_streams(
-    sized: DataFrame, targets: DataFrame, slice_rows: int, seed: int
-) -> DataFrame:
+def _permuted_streams(sized: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     """Each source's documents, epoch after epoch, with the word at which each one ``start``s.
 
     An epoch is dealt into slices that are ordered independently, and only the slices' totals are
-    added up per source.
+    added up per source. Both steps see only about the square root of a source's documents at once.
     """
     epochs = F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("source_size")).cast("int") - 1)
     place = ["source_no", "epoch", "slice"]
@@ -168,7 +164,7 @@ def _permuted_streams(
         .join(F.broadcast(targets.where("target > 0")), "origin")
         .withColumn("epoch", F.explode(epochs))
         .withColumn("lot", F.xxhash64(F.lit(seed), "key", "repeat", "epoch"))
-        .withColumn("slice", F.pmod("lot", F.ceil(F.col("n_docs") / slice_rows)))
+        .withColumn("slice", F.pmod("lot", F.ceil(F.sqrt("n_docs"))))
         .select(*place, "lot", "key", "repeat", "repeats", "size", "target")
     )
     by_source = Window.partitionBy("source_no").orderBy("epoch", "slice")
