@@ -32,9 +32,11 @@ def split_quotas(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
         nodes = nodes.select(F.inline(children)).where("low < high")
         if level % _LEVELS_PER_SHUFFLE == 0:
             nodes = nodes.repartition(nodes.sparkSession.sparkContext.defaultParallelism, "low")
-    return nodes.selectExpr("low AS shard", "inline(quotas)").selectExpr(
+    blocks = nodes.selectExpr("low AS shard", "inline(quotas)").selectExpr(
         "source_no", "explode(sequence(first, first + blocks - 1)) AS block", "shard"
     )
+    # All this grew from one row, so Spark would take it for small and broadcast it in a join.
+    return blocks.hint("merge")
 
 
 def hypergeometric(marked: Column, total: Column, drawn: Column, lot: Column) -> Column:
