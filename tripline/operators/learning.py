@@ -11,7 +11,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -155,17 +155,26 @@ def source_behaviour(raw_events: DataFrame) -> DataFrame:
 def fit_behaviour_clusters(behaviour: DataFrame, clusters: int) -> PipelineModel:
     """K-means over standardised ``source_behaviour``; the model adds ``cluster_no``.
 
-    Without any source, it has one centre: that of a source that did nothing.
+    Spark fits no more centres than there are distinct vectors, and no fewer than two. So if all
+    sources are alike, which scales them to zero, the model gets a second centre that stays empty.
+    No sources at all count as one that did nothing.
     """
+    spark = behaviour.sparkSession
     if behaviour.isEmpty():
         zeros = [F.lit(0).cast(kind).alias(name) for name, kind in behaviour.dtypes]
-        behaviour = behaviour.sparkSession.range(1).select(zeros)
+        behaviour = spark.range(1).select(zeros)
     logs = "SELECT *, ln(1 + event_count) AS volume, ln(1 + targets) AS breadth FROM __THIS__"
     measures = ["volume", "breadth", "honeypot_share", "firewall_share", "severe_share"]
     stages = [
         SQLTransformer(statement=logs),
         VectorAssembler(inputCols=measures, outputCol="measures"),
         StandardScaler(inputCol="measures", outputCol="features", withMean=True),
-        KMeans(k=clusters, seed=1, maxIter=100, tol=1e-3, predictionCol="cluster_no"),
     ]
-    return Pipeline(stages=stages).fit(behaviour)
+    scaling = Pipeline(stages=stages).fit(behaviour)
+    vectors = scaling.transform(behaviour).select("features")
+    if not scaling.stages[-1].std.toArray().any():
+        spare = array_to_vector(F.array_repeat(F.lit(1.0), len(measures)))
+        vectors = vectors.union(spark.range(1).select(spare))
+    kinds = vectors.distinct().limit(clusters).count()
+    k_means = KMeans(k=kinds, seed=1, maxIter=100, tol=1e-3, predictionCol="cluster_no")
+    return PipelineModel([*scaling.stages, k_means.fit(vectors)])
