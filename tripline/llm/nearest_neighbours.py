@@ -124,10 +124,11 @@ def search(
 
     The score is the inner product, summed in order in doubles, and ties go to the smaller id. A
     query visits more than ``leaf_visits`` leaves if they hold too few rows. Neighbouring leaves
-    are searched together in shards of about ``shard_rows``; a crowded leaf, or a shard with many
-    queries, is split over several tasks.
+    are searched together in shards of about ``shard_rows``, or fewer if cores would be left idle. A
+    crowded leaf, or a shard with many queries, is split over several tasks.
     """
-    shard_of = (np.cumsum(index.leaf_rows) - index.leaf_rows) // shard_rows
+    per_core = index.leaf_rows.sum() // queries.sparkSession.sparkContext.defaultParallelism + 1
+    shard_of = (np.cumsum(index.leaf_rows) - index.leaf_rows) // min(shard_rows, per_core)
     shared = broadcast_model(queries.sparkSession, (index.tree, index.leaf_rows.tolist(), shard_of))
 
     def visits_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
