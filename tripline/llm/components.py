@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripline.operators.graph_algorithms import connected_components
-from tripline.session import scratch_table
+from tripline.session import configure, scratch_table
 
 
 class Forest:
@@ -31,8 +31,9 @@ def with_leaders(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``leader`` to each stored ``node``: the least ``candidate`` that its links reach.
 
     The links have the columns ``src`` and ``dst``. Only linked nodes take part in the election,
-    which is pre-aggregated, so a group may be of any size.
+    which is pre-aggregated, and the session splits skewed joins. So a group may be of any size.
     """
+    configure(nodes.sparkSession)
     members = connected_components(links).withColumnRenamed("key", "node")
     elected = (
         members.join(nodes.select("node", "candidate"), "node")

@@ -117,13 +117,14 @@ def redact(text: Column, secrets: Column, placeholder: str = PLACEHOLDER) -> Col
 
     A text without findings, be it null, is unchanged.
     """
+    scanned = F.make_valid_utf8(text)
     reached = running(secrets.end, F.greatest)
-    upcoming = F.concat(secrets.start, F.array(F.length(text)))
+    upcoming = F.concat(secrets.start, F.array(F.length(scanned)))
     gaps = F.filter(
         F.zip_with(reached, upcoming, lambda a, b: F.struct(a.alias("start"), b.alias("end"))),
         lambda gap, place: (gap.start < gap.end) | (place == 0) | (place == F.size(secrets)),
     )
-    redacted = F.array_join(substrings(text, gaps), placeholder)
+    redacted = F.array_join(let(scanned, lambda whole: substrings(whole, gaps)), placeholder)
     return F.when(F.size(secrets) > 0, redacted).otherwise(text)
 
 
