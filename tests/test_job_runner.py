@@ -61,3 +61,16 @@ def test_a_job_resumes_after_compaction_but_not_without_its_positions(spark, tmp
         relay(spark, tmp_path, replace(options, checkpoint_dir=str(tmp_path / "new")))[0].run()
     with pytest.raises(ValueError, match="cannot resume"):
         relay(spark, tmp_path, options, name="another job")[0].run()
+
+
+@pytest.mark.parametrize("unfollowed, kept", [(False, 17), (True, 10)])
+def test_merged_topic_loads_go_only_if_no_job_follows(spark, tmp_path, unfollowed, kept):
+    for offset in range(17):
+        add_file(tmp_path, "topic_messages", [message(offset, "any", offset)])
+    options = StreamOptions(str(tmp_path / "out"), files_per_batch=1, unfollowed=unfollowed)
+    job = StreamJob(spark, str(tmp_path), options)
+    topic = job.topic("relayed")
+    job.add_stage("relay", job.source("topic_messages"), topic.append)
+    job.run()
+    assert len(list(tmp_path.glob("out/topics/relayed/load=*"))) == kept
+    assert sorted(int(value) for (value,) in tuples(topic.read(), "msg_value")) == list(range(17))

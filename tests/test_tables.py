@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import at, frame, message, plan_of, tuples
 from tripline.functions.times import micros
 from tripline.operators.messages import to_messages
-from tripline.session import shared_dir
+from tripline.session import settings, shared_dir
 from tripline.sources import kafka
 from tripline.sources.files import SharedPath
 from tripline.sources.tables import STREAM_STRIDE, KeyedTable, Layout, Table
@@ -150,6 +150,15 @@ def test_files_are_divided_and_ordered_as_the_layout_says(spark, tmp_path, rows)
     assert pq.ParquetFile(file).read().to_pydict() == {"total": [1, 3]}
 
 
+def test_the_files_of_an_ordered_load_do_not_overlap(spark, tmp_path):
+    table = Table(spark, str(tmp_path), replace(LAYOUT, sort_by=("total",)))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.append(spark.range(1000).selectExpr("'a' AS name", "id * 7 % 1000 AS total"))
+    files = sorted(tmp_path.glob("counts/load=1/*.parquet"))
+    totals = [total for file in files for total in pq.ParquetFile(file).read()["total"].to_pylist()]
+    assert len(files) > 1 and totals == list(range(1000))
+
+
 def test_a_purge_deletes_only_what_the_same_run_wrote(spark, tmp_path, rows):
     layout = replace(LAYOUT, partition_by=("name",))
     Table(spark, str(tmp_path), layout).replace(rows(("a", 1)))

@@ -1,8 +1,11 @@
 """Attack chains: runs of one source's events without a long pause."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 from fractions import Fraction
+from functools import reduce
 from math import ceil
+from operator import or_
 
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +15,7 @@ from tripline.functions.severity import severity_name, severity_rank
 from tripline.functions.times import seconds_between, window_start
 from tripline.functions.values import sorted_set, sorted_union
 from tripline.operators.events import timed_by_ipv4_source
-from tripline.operators.joins import lookup_side
+from tripline.operators.joins import TimeRange, lookup_side
 from tripline.operators.timeline import with_previous, with_run_start
 from tripline.session import materialize
 
@@ -51,6 +54,16 @@ def merge_runs(runs: DataFrame, gap: timedelta) -> DataFrame:
     )
 
 
+def overlapping(runs: DataFrame, ranges: Sequence[TimeRange]) -> DataFrame:
+    """The runs that reach into any of the ranges, by a filter that lets a scan skip the others."""
+    tests = [
+        (F.col("ended_at") >= F.timestamp_micros(F.lit(low)))
+        & (F.col("started_at") <= F.timestamp_micros(F.lit(high)))
+        for low, high in ranges
+    ]
+    return runs.where(reduce(or_, tests, F.lit(False)))
+
+
 def with_chain_start(candidates: DataFrame, gap: timedelta) -> DataFrame:
     """Each event of ``chain_candidates`` once, with the ``started_at`` of its run."""
     events = candidates.distinct()

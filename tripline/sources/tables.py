@@ -69,7 +69,7 @@ class Layout:
     ``time`` names a column on which rows with equal ``key`` always agree. Looking for stored
     keys then only reads the files around the times in question. ``monthly`` also partitions by its
     ``month``. Partition values are never null. ``sort_by`` orders each load across all its files.
-    The loads of a ``streamed`` table are never deleted, as other jobs may not have read them yet.
+    A ``streamed`` table keeps its original loads, as other jobs may not have read them yet.
     With ``combine``, a keyed table's row is made of all that were upserted for its key.
     """
 
@@ -205,6 +205,8 @@ class Table:
         current = set(current_folders(loads))
         standing = {load.number: load for load in unmerged(loads)}
         for load in loads:
+            if self.layout.streamed and load.merges_from is None:
+                continue
             hidden = [one for one in load.folders if one not in current]
             for path in (one.path for one in (hidden if load.number in standing else [load])):
                 if load.number in self._own_loads:
@@ -248,9 +250,8 @@ class Table:
         first = max([load - span * STREAM_STRIDE, *replaced])
         folders = [one for one in current_folders(loads) if one.load >= first]
         if len({one.load for one in folders}) > 1:
-            if not self.layout.streamed:
-                # What the last merge hid goes only now, so that readers had time to finish.
-                self.purge()
+            # What the last merge hid goes only now, so that readers had time to finish.
+            self.purge()
             staged = self._stage(self._versions(folders), by_day=self.layout.time is not None)
             (staged / f"{MERGES}{first}").make_folder()
             (self.path / MERGED_FOLDER).make_folder()

@@ -40,6 +40,9 @@ class TopicTable(Table):
         reader = file_stream(self.spark, self.layout.columns, files_per_batch)
         return reader.parquet(f"{self.path}/load=*")
 
+    def compact(self) -> None:
+        """Leave the loads to be merged, which unlike a rewrite keeps the messages' offsets."""
+
     def _commit(self, staged: SharedPath, load: int, parent: str = "") -> None:
         """Keep no load without messages, as every stream of the topic would list it for ever."""
         if self.spark.read.schema(self.schema).parquet(str(staged)).isEmpty():

@@ -9,7 +9,7 @@ from tripline.functions.severity import severity_name
 from tripline.operators import chains, profiles
 from tripline.operators.chains import CHAIN_GAP
 from tripline.operators.events import timed_by_source
-from tripline.operators.joins import lookup_side
+from tripline.operators.joins import matching, time_ranges
 from tripline.sources import layouts
 from tripline.streaming.job import CATCH_UP, StreamJob, StreamOptions
 
@@ -30,8 +30,10 @@ def attack_chains_stream(
 
     def write_batch(batch: DataFrame, load: int) -> None:
         arrivals = seen.append_new(batch, load)
-        starts = arrivals.groupBy("source_ip").agg((F.min("event_time") - gap).alias("since"))
-        in_reach = runs.read_since(lookup_side(starts), before=load).drop("since")
+        sources = arrivals.select("source_ip").distinct()
+        ranges = time_ranges(arrivals, "event_time", gap)
+        ending_later = runs.read_during([(low, None) for low, _ in ranges], before=load)
+        in_reach = matching(chains.overlapping(ending_later, ranges), sources, ["source_ip"])
         pieces = chains.slice_runs(arrivals, gap).drop("slice").unionByName(in_reach)
         runs.upsert(chains.merge_runs(pieces, gap), load, replacing=in_reach)
 

@@ -7,7 +7,7 @@ numbered by its batch, so a batch that is replayed after a failure is not writte
 """
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -33,7 +33,8 @@ class StreamOptions:
     With an ``interval`` such as ``"5 seconds"`` the job runs until it is stopped; without one it
     processes what has arrived and returns. ``files_per_batch`` bounds a micro-batch.
     ``compact`` rewrites the job's tables as one load each once it has caught up, but for those
-    that other jobs may stream.
+    that other jobs may stream. ``unfollowed`` promises that none does, so that the job's topics and
+    event table need not keep their original loads beside the merged ones.
     """
 
     output_dir: str | None = None
@@ -41,6 +42,7 @@ class StreamOptions:
     interval: str | None = None
     files_per_batch: int | None = None
     compact: bool = False
+    unfollowed: bool = False
 
 
 CATCH_UP = StreamOptions()
@@ -69,19 +71,15 @@ class StreamJob:
 
     def table(self, layout: Layout) -> Table:
         """One of the job's tables whose loads add up."""
-        table = Table(self.spark, self.root, layout, exclusive=True)
-        self._tables.append(table)
-        return table
+        return self._adopt(Table(self.spark, self.root, layout, exclusive=True))
 
     def keyed_table(self, layout: Layout) -> KeyedTable:
         """One of the job's tables with a current row per key."""
-        table = KeyedTable(self.spark, self.root, layout, exclusive=True)
-        self._tables.append(table)
-        return table
+        return self._adopt(KeyedTable(self.spark, self.root, layout, exclusive=True))
 
     def topic(self, name: str) -> TopicTable:
         """One of the topics that the job publishes to."""
-        return TopicTable(self.spark, self.root, name, exclusive=True)
+        return self._adopt(TopicTable(self.spark, self.root, name, exclusive=True))
 
     def add_stage(self, name: str, stream: DataFrame, write_batch: BatchWriter) -> None:
         """Add a stage after those whose output it reads."""
@@ -109,6 +107,12 @@ class StreamJob:
             self.is_live = True
             self._run_together(self._stages, processingTime=self._options.interval)
 
+    def _adopt[Kind: Table](self, table: Kind) -> Kind:
+        if self._options.unfollowed:
+            table.layout = replace(table.layout, streamed=False)
+        self._tables.append(table)
+        return table
+
     def _run_together(self, names: Iterable[str], **trigger: str | bool) -> None:
         running: list[StreamingQuery] = []
         try:
