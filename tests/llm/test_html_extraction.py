@@ -71,6 +71,7 @@ def test_the_whole_article_and_nothing_else_is_extracted(layout):
         ("<p>a&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;<![odd]>", "a\ufffdA"),
         ("<nav><a href=x>Home</a><article><h1>Title</h1><p>Text", "Title\nText"),
         ("<p>a" + "<!-- never closed>" * 50_000, "a"),
+        ("<article><h1>Title</h1><p>Brief</article><div><p>" + "long " * 25, "Title\nBrief"),
         ("<p>cut off <a hre", "cut off"),
         ("<nav>Home</nav><footer>Imprint</footer>", ""),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000, "deep"),

@@ -21,8 +21,10 @@ from tripline.llm.corpus import text_or_empty
 from tripline.llm.html_lines import HEADINGS, Element, Line, read_lines
 from tripline.llm.tasks import batch_column
 
-# Dense text counts this many times over for each sign that its container is the article.
-_LANDMARK_BONUS = 4
+# Text counts this many times over for each sign that its container is the article. Sparse text
+# counts little, but lets a short article with such signs win over a long comment.
+_LANDMARK_BONUS = 8
+_SPARSE_WEIGHT = 0.25
 # A line with less of its text outside links is a link, and this many in a row are a menu.
 _LEAST_PLAIN_SHARE = 0.3
 _MENU_LINES = 3
@@ -123,11 +125,11 @@ def _content_region(rated: list[_Rated]) -> list[_Rated]:
     containers = [one.line.block.container for one in rated]
     weights = Counter()
     for one, container in zip(rated, containers):
-        if one.is_dense:
-            weights[container] += one.line.plain_characters
+        weights[container] += one.line.plain_characters * (1 if one.is_dense else _SPARSE_WEIGHT)
 
-    def merit(container: Element) -> int:
-        signs = bool(container.article) + container.in_main + ("h1" in container.landmarks)
+    def merit(container: Element) -> float:
+        has_title = "h1" in (container.article or container).landmarks
+        signs = bool(container.article) + container.in_main + has_title
         return weights[container] * _LANDMARK_BONUS**signs
 
     main = max(weights, key=merit)
