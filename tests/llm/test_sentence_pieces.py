@@ -97,6 +97,12 @@ def test_every_text_makes_the_round_trip(spark, model):
     assert decode_texts(encode_texts(docs.limit(0), model), model).collect() == []
 
 
+def test_a_lossy_model_fails_the_verification(spark, tmp_path):
+    lossy = load_piece_model(made_up_model(tmp_path / "m.model", TrainerSpec.UNIGRAM, 1, tidy=True))
+    verified = encode_texts(texts_frame(spark, ["a b", "a  b", "a?", None]), lossy, verify=True)
+    assert in_order(verified, "round_trip") == [True, False, False, True]
+
+
 def test_odd_ids_decode_to_something_defined(spark, model, library):
     [word], broken = library.encode("word"), library.piece_to_id("<0xC3>")
     lists = [None, [], [1, word, 2], [word, None], [word, -5], [word, 10**6], [word, broken]]

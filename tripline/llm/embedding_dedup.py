@@ -146,7 +146,7 @@ def _range_join(nodes: DataFrame, pivots: Pivots, threshold: float, block_rows:
                         cells[row] = [int(home), *np.flatnonzero(others).tolist()]
                 yield pa.array(cells, pa.list_(pa.int32()))
 
-    cells = batch_column(cells_of, "array<int>", F.col("vector"))
+    cells = batch_column(nodes.sparkSession, cells_of, "array<int>", F.col("vector"))
     routed = scratch_table(nodes.select("node", "vector", "copies", cells.alias("cells")))
     columns = ("node AS id", "vector", "copies")
     return join_in_blocks(

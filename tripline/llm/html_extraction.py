@@ -57,7 +57,8 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
         for batch in batches:
             yield pa.array((extract(html.as_py()) for html in batch), pa.string(), size=len(batch))
 
-    return pages.withColumn("text", batch_column(texts, "string", text_or_empty("html")))
+    text = batch_column(pages.sparkSession, texts, "string", text_or_empty("html"))
+    return pages.withColumn("text", text)
 
 
 def main_text(html: str, sigma: float = 1.0) -> str:

@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripline.llm.corpus import text_or_empty
-from tripline.llm.tasks import batch_column, broadcast_model, code_points, groups, packs
+from tripline.llm.tasks import (
+    batch_column,
+    bound_batches,
+    broadcast_model,
+    code_points,
+    groups,
+    packs,
+)
 
 UNDETERMINED = "und"
 MAX_ORDER = 4
@@ -29,6 +36,7 @@ _PACK_CHARACTERS = 2**16
 _MAX_HASH_BITS = 22
 _MIXER = np.uint32(0x9E3779B1)
 _COUNTS = "lang string, bucket int, occurrences long"
+_PREDICTION = "language string, score double"
 _LANGUAGES_PER_TASK = 16
 
 
@@ -71,6 +79,7 @@ def train_language_model(
     hash_bits = min(hash_bits, _MAX_HASH_BITS, affordable.bit_length() - 1)
     if hash_bits < 1:
         raise ValueError("There are too many languages, or too few buckets, to tell them apart")
+    bound_batches(rows.sparkSession)
     totals = (
         rows.mapInArrow(lambda batches: _count_by_language(batches, hash_bits), _COUNTS)
         .groupBy("lang", "bucket")
@@ -159,7 +168,7 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
             columns = [pa.array(names, pa.string()), pa.array(scores)]
             yield pa.StructArray.from_arrays(columns, ["language", "score"])
 
-    return batch_column(predict, "language string, score double", text_or_empty("text"))
+    return batch_column(docs.sparkSession, predict, _PREDICTION, text_or_empty("text"))
 
 
 def _word_characters(text: str) -> tuple[np.ndarray, np.ndarray]:

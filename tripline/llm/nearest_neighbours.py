@@ -36,6 +36,7 @@ from tripline.llm.vectors import (
 from tripline.session import scratch_table
 
 _FOUND = "query_id long, vec_id long, score double, leaf int"
+_VISITS = "array<struct<cell long, leaves array<int>>>"
 _WIDENING = 1.05
 # Scores that a matrix product puts this close, relative to the norms, may be in either order.
 _ROUNDING = 1e-12
@@ -80,7 +81,8 @@ def build_index(
             leaves[fitting] = model.leaves_of(to_matrix(batch.filter(fitting)))
             yield pa.array(leaves)
 
-    rows = scratch_table(rows.withColumn("leaf", batch_column(leaves_of, "int", F.col("vector"))))
+    leaves = batch_column(rows.sparkSession, leaves_of, "int", F.col("vector"))
+    rows = scratch_table(rows.withColumn("leaf", leaves))
     leaf_rows = np.zeros(len(tree.children), np.int64)
     for leaf, count in rows.where("leaf >= 0").groupBy("leaf").count().collect():
         leaf_rows[leaf] = count
@@ -138,7 +140,7 @@ def search(
             for tile in tiles(len(batch), TILE_ENTRIES // leaf_visits):
                 yield pa.array([plan(np.asarray(one.values, float)) for one in batch[tile]], kind)
 
-    visits = batch_column(visits_of, "array<struct<cell long, leaves array<int>>>", F.col("vector"))
+    visits = batch_column(queries.sparkSession, visits_of, _VISITS, F.col("vector"))
     planned = scratch_table(_usable_rows(queries).withColumn("visits", visits))
     shard = F.coalesce(F.get(constant(shard_of.tolist(), "array<long>"), "leaf"), "leaf")
     found = join_in_blocks(

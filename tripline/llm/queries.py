@@ -12,7 +12,7 @@ from tripline.llm.license_rules import FAMILY_PHRASES, RULES
 from tripline.llm.license_scan import find_licenses
 from tripline.llm.mixing import plan_mix
 from tripline.llm.secret_scan import ENTROPY_KIND, SIGNATURES, find_secrets
-from tripline.llm.sentence_pieces import PieceModel, decode_texts, encode_texts, load_piece_model
+from tripline.llm.sentence_pieces import PieceModel, encode_texts, load_piece_model
 from tripline.llm.simhash import near_duplicate_texts
 from tripline.llm.url_filter import UrlRule, filter_urls, split_url
 from tripline.operators.joins import lookup_side
@@ -160,9 +160,5 @@ def cycling_weights(docs: DataFrame) -> DataFrame:
 
 def verified_tokens(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Replace ``text`` by ``token_ids``, ``n_tokens`` and whether they make the ``round_trip``."""
-    return (
-        decode_texts(encode_texts(docs, model), model)
-        .withColumn("n_tokens", F.size("token_ids").cast("long"))
-        .withColumn("round_trip", F.col("decoded") == text_or_empty("text"))
-        .drop("text", "decoded")
-    )
+    encoded = encode_texts(docs, model, verify=True).drop("text")
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))

@@ -32,10 +32,11 @@ from tripline.llm.tasks import (
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
+_ENCODED = "token_ids array<int>, round_trip boolean"
 _SPACE_MARK = "\u2581"
 # An unknown character scores this much below the worst piece.
 _UNKNOWN_PENALTY = 10
-_PACK_CHARACTERS = 2**22
+_PACK_CHARACTERS = 2**21
 _BREAK_SEARCH = 1024
 _IDS_AT_ONCE = 2**16
 # The first code points that take two, three and four bytes in UTF-8.
@@ -147,21 +148,30 @@ def load_piece_model(path: str | Path | None = None) -> PieceModel:
     )
 
 
-def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
+def encode_texts(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
     """Add ``token_ids``, the ids of the whole ``text``, without marks for its start and end.
 
+    With ``verify`` the same task decodes them again, and ``round_trip`` says if that gave the text.
+
     A null or empty text has no ids. Characters that the model lacks become bytes if it has them,
     and else its unknown piece. Of unigram paths with equal scores, that with the longer last piece
-    wins. Every row gives one row, and a column called ``token_ids`` is replaced.
+    wins. Every row gives one row, and columns with the added names are replaced.
     """
     shared = broadcast_model(docs.sparkSession, model)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = shared()
-        for texts in _slices(batches, pc.binary_length):
-            yield pa.array(encoder.encode(texts.to_pylist()), pa.list_(pa.int32()))
+        coder = shared()
+        for batch in _slices(batches, pc.binary_length):
+            texts = batch.to_pylist()
+            encoded = coder.encode(texts)
+            returns = [verify and coder.decode(ids) == text for ids, text in zip(encoded, texts)]
+            columns = [pa.array(encoded, pa.list_(pa.int32())), pa.array(returns)]
+            yield pa.StructArray.from_arrays(columns, ["token_ids", "round_trip"])
 
-    return docs.withColumn("token_ids", batch_column(encode, "array<int>", text_or_empty("text")))
+    result = batch_column(docs.sparkSession, encode, _ENCODED, text_or_empty("text"))
+    added = ["token_ids", "round_trip"] if verify else ["token_ids"]
+    unpacked = {name: F.col("token_ids")[name] for name in added}
+    return docs.withColumn("token_ids", result).withColumns(unpacked)
 
 
 def decode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -181,7 +191,7 @@ def decode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
             yield pa.array([decoder.decode(row) for row in rows], pa.string())
 
     ids = F.coalesce("token_ids", F.array().cast("array<int>"))
-    return docs.withColumn("decoded", batch_column(decode, "string", ids))
+    return docs.withColumn("decoded", batch_column(docs.sparkSession, decode, "string", ids))
 
 
 def _slices(batches: Iterable[pa.Array], measure: Callable) -> Iterator[pa.Array]:

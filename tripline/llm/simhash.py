@@ -129,7 +129,8 @@ def _with_leaders(
         for batch in batches:
             yield pa.array([fingerprint(text.as_py(), shingle_words) for text in batch], pa.int64())
 
-    node = batch_column(fingerprints, "long", text_or_empty("text").cast("binary"))
+    text = text_or_empty("text").cast("binary")
+    node = batch_column(docs.sparkSession, fingerprints, "long", text)
     rows = scratch_table(docs.select(document_key("text").alias("key"), node.alias("node")))
     candidate = F.struct(F.isnull("key.doc_id").alias("nameless"), "key")
     nodes = scratch_table(rows.groupBy("node").agg(F.min(candidate).alias("candidate")))

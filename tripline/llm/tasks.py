@@ -10,11 +10,15 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MAX_MODEL_BYTES = 256 * 2**20
+# A batch is held several times over, in the JVM and in Python, outside the memory Spark manages.
+BATCH_BYTES = 4 * 2**20
 # What a piece adds to the size of a pack besides its characters; it bounds the pieces in a pack.
 PIECE_OVERHEAD = 64
 # Two to the 64th over the golden ratio. Multiplying by it mixes all bits into the highest ones.
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def broadcast_model[Model](spark: SparkSession, model: Model) -> Callable[[], Model]:
     """Send a model of checked size to the executors. A task calls the result to get it."""
@@ -25,11 +29,17 @@ def broadcast_model[Model](spark: SparkSession, model: Model) -> Callable[[], Mo
     return lambda: pickle.loads(shared.value)
 
 
-def batch_column(function: Callable, kind: str, argument: Column) -> Column:
+def bound_batches(spark: SparkSession) -> None:
+    """Have texts reach Python in small batches, unless the session sets a size of its own."""
+    spark.conf.set(_BATCH_SETTING, spark.conf.get(_BATCH_SETTING, str(BATCH_BYTES)))
+
+
+def batch_column(spark: SparkSession, function: Callable, kind: str, argument: Column) -> Column:
     """Apply a function that is annotated to turn an iterator of Arrow arrays into another.
 
     It is declared non-deterministic only so that a filter on its result does not run it twice.
     """
+    bound_batches(spark)
     return F.arrow_udf(function, kind).asNondeterministic()(argument)
 
 
