@@ -38,6 +38,7 @@ SHARED_SUFFIXES = (
 MIN_STRENGTH, MAX_STRENGTH, DEFAULT_STRENGTH = 1.0, 1000.0, 10.0
 
 _LEVELS = ("site", "domain", "suffix", "world")
+_NOISE_PAGES = 30
 _COUNTS = ("pages", "bad")
 _URL = "://([^/?#]*)([^?#]*)"
 
@@ -173,14 +174,16 @@ def _site_counts(outcomes: DataFrame, suffixes: Sequence[str]) -> DataFrame:
 def _prior_strength(nodes: DataFrame, parent: str) -> float:
     """The beta-binomial prior's worth in pages, by an analysis of variance among siblings."""
     pages, bad = F.col("pages").cast("double"), F.col("bad").cast("double")
+    # One huge and uniform node must not make all the others look free of noise.
+    say = F.least(F.lit(1.0), _NOISE_PAGES / pages)
     families = (
         nodes.where(pages > 0)
         .groupBy(parent)
         .agg(
             (F.sum(bad * bad / pages) - F.sum(bad) ** 2 / F.sum(pages)).alias("between"),
             (F.count("*") - 1).alias("between_freedom"),
-            F.sum(bad - bad * bad / pages).alias("within"),
-            F.sum(pages - 1).alias("within_freedom"),
+            F.sum(say * (bad - bad * bad / pages)).alias("within"),
+            F.sum(say * (pages - 1)).alias("within_freedom"),
             (F.sum(pages) - F.sum(pages * pages) / F.sum(pages)).alias("spread"),
         )
     )
