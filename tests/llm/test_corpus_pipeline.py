@@ -1,6 +1,7 @@
 """The pipeline from end to end. Its documents, and the password in one, are made up."""
 
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -45,6 +46,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     cleaned = document(42, f"{prose(42)} [REDACTED]' end", source=None)
     assert redacted == Counter([*untouched, cleaned])
     assert set(mixed) <= set(redacted) and mixed[cleaned] == mixed[CLEAN[0]] == 3
+    order = [row["doc_id"] for row in results[3]]
+    assert sum(one == other for one, other in pairwise(order)) < len(order) / 10
     model = load_piece_model()
     decoded = [(row["doc_id"], model.decode(np.array(row["token_ids"]))) for row in results[4]]
     assert Counter(decoded) == Counter(row[:2] for row in mixed.elements())

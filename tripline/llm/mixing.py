@@ -93,10 +93,13 @@ def apply_mix(docs: DataFrame, plan: MixPlan) -> DataFrame:
     Columns with those names are replaced. Rows that agree in id, source and text are
     interchangeable, and any one of them stands for all.
     """
-    place = Window.partitionBy("shard").orderBy("lot", "key", "repeat", "epoch")
+    order = ("lot", "key", "repeat", "epoch")
     drawn = fetch_documents(docs, document_key(*_KEY_CONTENTS), plan.draws)
-    shuffled = drawn.withColumn("position", F.row_number().over(place) - 1)
-    return unpack(shuffled, "document", "epoch", "shard", "position")
+    # The window alone would do, but Spark leaves it out for a caller that drops the position.
+    shuffled = drawn.repartition("shard").sortWithinPartitions("shard", *order)
+    position = F.row_number().over(Window.partitionBy("shard").orderBy(*order)) - 1
+    placed = shuffled.withColumn("position", position)
+    return unpack(placed, "document", "epoch", "shard", "position")
 
 
 def _origin() -> Column:
