@@ -72,8 +72,12 @@ def roll_up_again(
 ) -> None:
     """Make the rollup's groups that hold a ``touched`` point anew from the ``stored`` points.
 
-    A rewrite can lower a maximum or empty a group, so rollups cannot simply be added to.
+    A rewrite can lower a maximum or empty a group, so rollups cannot simply be added to. A new
+    rollup is made from all stored points.
     """
+    if table.is_new(load):
+        table.upsert(rollup.apply(rollup.select_writes(stored.read())), load)
+        return
     own = rollup.with_period(rollup.select_writes(touched))
     with cached(own.select(*rollup.key).distinct()) as groups:
         middles = groups.select((F.col("period_start") + rollup.period / 2).alias("point_time"))
