@@ -35,6 +35,22 @@ def test_overlapping_ranges_resolve_alike_below_and_above_the_broadcast_limit(sp
     ]
 
 
+def test_very_many_ranges_in_one_block_resolve_like_a_few(spark):
+    chance = random.Random(6)
+    starts = [chance.randrange(4000, 8100) for _ in range(30_000)]
+    ranges = [(rank, at, at + chance.randrange(1 + rank // 200)) for rank, at in enumerate(starts)]
+    ranges.append((len(ranges), 3000, 9000))
+    expected = dict.fromkeys(range(2990, 9010))
+    for rank, low, high in reversed(ranges):
+        expected |= dict.fromkeys(range(low, high + 1), rank)
+    table = frame(spark, "rank int, ip_start bigint, ip_end bigint", ranges)
+    addresses = frame(spark, "number int, ip string", [(n, str(IPv4Address(n))) for n in expected])
+
+    result = RangeLookup(table, F.col("rank"), F.col("rank")).attach(addresses, "ip", "found")
+
+    assert tuples(result, "number", "found") == list(expected.items())
+
+
 def test_the_range_that_starts_last_locates_an_address(spark):
     ranges = [(-5, 999, "Wide", "Far", 1.0, 2.0), (10, 19, None, None, None, None)]
     events = frame(spark, "source_ip string", [("0.0.0.19",), ("0.0.0.20",), ("::1",), (None,)])

@@ -1,12 +1,14 @@
 """Looking up IPv4 addresses in tables of address ranges that may overlap."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.network import cidr_range, ipv4_number
 from tripline.operators.joins import BROADCAST_LIMIT_BYTES, lookup_side
 
 _BLOCK_BITS = 12
+# A block with more pieces of ranges than this is settled in parts of as many addresses.
+_CROWD = 64
 _LAST_ADDRESS = 2**32 - 1
 
 
@@ -26,7 +28,7 @@ class RangeLookup:
         value: Column,
         broadcast_limit: int = BROADCAST_LIMIT_BYTES,
     ):
-        pieces = _cut_into_blocks(ranges, F.struct(precedence.alias("rank"), value.alias("value")))
+        pieces = _pieces(ranges, F.struct(precedence.alias("rank"), value.alias("value")))
         self._segments = lookup_side(_disjoint_segments(pieces), broadcast_limit)
 
     @classmethod
@@ -48,26 +50,43 @@ class RangeLookup:
         )
 
 
-def _cut_into_blocks(ranges: DataFrame, entry: Column) -> DataFrame:
-    """One row per distinct piece of a block that a range covers, with the best entry for it."""
-    first = F.greatest("ip_start", F.lit(0))
-    last = F.least("ip_end", F.lit(_LAST_ADDRESS))
-    blocks = F.sequence(F.shiftright(first, _BLOCK_BITS), F.shiftright(last, _BLOCK_BITS))
-    block_start = F.shiftleft("_block", _BLOCK_BITS)
+def _pieces(ranges: DataFrame, entry: Column) -> DataFrame:
+    """The ranges cut into blocks, and those of crowded blocks into smaller parts.
+
+    So no part has more than 2,080 distinct pieces, however many ranges overlap there.
+    """
+    bounded = ranges.where(F.col("ip_start") <= F.col("ip_end")).select(
+        F.greatest("ip_start", F.lit(0)).cast("bigint").alias("first"),
+        F.least("ip_end", F.lit(_LAST_ADDRESS)).alias("last"),
+        entry.alias("entry"),
+    )
+    whole = F.lit(2**_BLOCK_BITS)
+    is_crowded = F.count("*").over(Window.partitionBy("_block")) > _CROWD
+    blocks = (
+        _cut(bounded.where("first <= last").withColumn("width", whole))
+        .withColumn("_block", F.shiftright("part", _BLOCK_BITS))
+        .withColumn("width", F.when(is_crowded, _CROWD).otherwise(whole))
+    )
+    return _cut(blocks, "_block")
+
+
+def _cut(ranges: DataFrame, *keys: str) -> DataFrame:
+    """The distinct pieces between multiples of ``width``, each with its ``part`` and best entry."""
+    first, last, width = F.col("first"), F.col("last"), F.col("width")
     return (
-        ranges.where((F.col("ip_start") <= F.col("ip_end")) & (first <= last))
-        .withColumn("_block", F.explode(blocks))
+        ranges.withColumn("part", F.explode(F.sequence(first - first % width, last, width)))
         .groupBy(
-            "_block",
-            F.greatest("ip_start", block_start).alias("first"),
-            F.least("ip_end", block_start + (2**_BLOCK_BITS - 1)).alias("last"),
+            *keys,
+            "part",
+            F.greatest(first, "part").alias("first"),
+            F.least(last, F.col("part") + width - 1).alias("last"),
         )
-        .agg(F.min(entry).alias("entry"))
+        .agg(F.min("entry").alias("entry"))
     )
 
 
 def _disjoint_segments(pieces: DataFrame) -> DataFrame:
-    """Split each block wherever a piece begins or ends, and give each part to its best piece."""
+    """Split each part wherever a piece begins or ends, and give each segment to its best piece."""
     best_first = F.sort_array(F.collect_list(F.struct("entry", "first", "last")))
     cuts = F.array_union(F.col("pieces.first"), F.transform("pieces.last", lambda last: last + 1))
 
@@ -80,7 +99,7 @@ def _disjoint_segments(pieces: DataFrame) -> DataFrame:
         )
 
     return (
-        pieces.groupBy("_block")
+        pieces.groupBy("_block", "part")
         .agg(best_first.alias("pieces"))
         .withColumn("cuts", F.sort_array(cuts))
         .select("_block", F.inline(F.transform("cuts", segment)))
