@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 from math import comb
 
 import pytest
@@ -59,6 +60,19 @@ def test_sources_come_close_to_their_capped_targets(spark, tmp_path):
         assert times <= {0, 1, 2, 3} and max(times) - min(times) <= 1
 
 
+def test_several_short_documents_fill_the_gap_that_a_long_one_leaves(spark):
+    sizes = [*range(1, 61), 100_000]
+    names = "abcdefgh"
+    rows = [(at, name, "w " * size) for at, (name, size) in enumerate(product(names, sizes))]
+    weights = frame(spark, "source string, weight int", [(name, 1) for name in names])
+    plan = plan_mix(frame(spark, COLUMNS, rows), weights, share=1500 / sum(sizes))
+    drawn = tuples(plan.draws, "key.doc_id", "size")
+    assert len(set(drawn)) == len(drawn)
+    for name in names:
+        taken = sum(size for doc_id, size in drawn if rows[doc_id][1] == name)
+        assert taken == pytest.approx(1500, abs=15)
+
+
 def test_the_mix_is_shuffled_into_even_shards_whatever_the_partitioning(spark):
     docs = with_clashes(frame(spark, COLUMNS, [row for row in corpus() if row[0] != 902]))
 

@@ -186,18 +186,48 @@ def _permuted_streams(sized: DataFrame, targets: DataFrame, seed: int) -> DataFr
 
 
 def _up_to_target(stream: DataFrame) -> DataFrame:
-    """The documents that end within the target, and the one that best fills what is left."""
+    """The documents that end within the target, and a few later ones that fill what is left.
+
+    Only the first document of each size is a candidate for that. A source has at most the root of
+    twice its words in distinct sizes, however many documents it has.
+    """
     start, size, target = F.col("start"), F.col("size"), F.col("target")
     fits = start + size <= target
     rest = stream.where(~fits)
     ends = rest.where(start <= target).select("source_no", start.alias("filled"))
-    miss = F.abs(target - start - size)
+    row = F.struct(*stream.columns).withField("start", F.col("filled"))
     fillers = (
         rest.join(F.broadcast(ends), "source_no")
-        .withColumn("start", F.col("filled"))
-        .where(miss < target - start)
-        .groupBy("source_no")
-        .agg(F.min(F.struct(miss, "lot", F.struct(*stream.columns).alias("row"))).alias("best"))
-        .select("best.row.*")
+        .withColumn("gap", target - F.col("filled"))
+        .where(size < 2 * F.col("gap"))
+        .groupBy("source_no", "gap", "size")
+        .agg(F.min_by(row, "start").alias("row"))
+        .groupBy("source_no", "gap")
+        .agg(F.collect_list("row").alias("rows"))
+        .withColumn("sizes", F.explode(F.array(_filling(F.col("rows.size"), F.col("gap")))))
+        .select(F.inline(F.filter("rows", lambda one: F.array_contains("sizes", one["size"]))))
     )
     return stream.where(fits).unionByName(fillers)
+
+
+def _filling(sizes: Column, gap: Column) -> Column:
+    """Some of the distinct sizes whose sum is near the gap, and no farther than any one of them.
+
+    They are tried from the greatest down and taken if they fit. The closest of all tries wins.
+    """
+
+    def choice(miss: Column, taken: Column) -> Column:
+        return F.struct(miss.alias("miss"), taken.alias("taken"))
+
+    def state(fitting: Column, best: Column) -> Column:
+        return F.struct(fitting.alias("fitting"), best.alias("best"))
+
+    def attempt(before: Column, size: Column) -> Column:
+        fitting = before.fitting
+        tried = choice(F.abs(fitting.miss - size), F.array_append(fitting.taken, size))
+        return state(
+            F.when(size <= fitting.miss, tried).otherwise(fitting), F.least(before.best, tried)
+        )
+
+    nothing = choice(gap, F.array().cast("array<long>"))
+    return F.aggregate(F.sort_array(sizes, asc=False), state(nothing, nothing), attempt).best.taken
