@@ -34,7 +34,7 @@ class MergeOrder:
     def __init__(self, ids: Mapping[str, int], scores: np.ndarray):
         ranks = {piece: -float(scores[number]) for piece, number in ids.items()}
         shape = (2, len(scores), max(map(len, ids), default=1))
-        self._symbols = np.broadcast_to(np.arange(len(scores))[:, None], shape).astype(np.int32)
+        self._symbols = np.full(shape, np.arange(len(scores))[:, None], np.int32)
         self._deadlines = np.full(shape, inf, np.float32)
         self.reachable = {}
         for piece, number in ids.items():
@@ -68,21 +68,20 @@ class MergeOrder:
 
     def _replay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         apart, pending = np.ones(len(left), bool), np.arange(len(left))
-        left_phase = right_phase = np.zeros(len(left), np.intp)
+        tail = np.ravel_multi_index((1, left, 0), self._symbols.shape)
+        head = np.ravel_multi_index((0, right, 0), self._symbols.shape)
         while len(pending):
-            tail, head = (1, left[pending], left_phase), (0, right[pending], right_phase)
-            facing = self._symbols[tail].astype(np.int64) << 31 | self._symbols[head]
+            facing = self._symbols.take(tail).astype(np.int64) << 31 | self._symbols.take(head)
             known, merges = self._merges.find(facing.view(np.uint64))
             rank = np.full(len(pending), inf)
             rank[known] = self._ranks[merges]
-            left_due, right_due = self._deadlines[tail], self._deadlines[head]
+            left_due, right_due = self._deadlines.take(tail), self._deadlines.take(head)
             # Of merges with equal ranks the leftmost comes first.
             joined = (rank < left_due) & (rank <= right_due)
             apart[pending[joined]] = False
-            growing = ~joined & (np.minimum(left_due, right_due) < inf)
-            pending = pending[growing]
-            left_phase = (left_phase + (left_due <= right_due))[growing]
-            right_phase = (right_phase + (left_due > right_due))[growing]
+            growing = np.flatnonzero(~joined & (np.minimum(left_due, right_due) < inf))
+            pending, left_grows = pending[growing], (left_due <= right_due)[growing]
+            tail, head = tail[growing] + left_grows, head[growing] + ~left_grows
         return apart
 
 
@@ -146,7 +145,9 @@ class Lattice:
         is_start[text_starts] = True
         starts = np.flatnonzero(is_start)
         endings = np.empty(len(codes), np.int32)
-        for length, places in groups(np.diff(starts, append=len(codes))):
+        lengths = np.diff(starts, append=len(codes))
+        # Narrow integers are sorted by radix, in linear time.
+        for length, places in groups(lengths.astype(np.min_scalar_type(lengths.max()))):
             words, kinds = _distinct_rows(sliding_window_view(codes, length)[starts[places]])
             paths = [self._best_paths(words[tile]) for tile in tiles(len(words), _WORDS_AT_ONCE)]
             by_word = sliding_window_view(endings, length, writeable=True)

@@ -18,6 +18,7 @@ PIECE_OVERHEAD = 64
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHARED_SLOT = -1
 
 
 def broadcast_model[Model](spark: SparkSession, model: Model) -> Callable[[], Model]:
@@ -84,22 +85,31 @@ def hash_slots(keys: np.ndarray, n_slots: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class SortedKeys:
-    """Ascending 64-bit keys, and a sparse bitmap that spares most misses the binary search."""
+    """Ascending 64-bit keys, and a sparse directory that spares most probes the binary search.
+
+    For each hash slot it says whether a key falls into it, and hints at the place of one that does.
+    """
 
     keys: np.ndarray
     occupied: np.ndarray
+    hints: np.ndarray
 
     @classmethod
     def of(cls, keys: np.ndarray) -> "SortedKeys":
         """Prepare distinct unsigned keys, which must be in ascending order."""
-        occupied = np.zeros(16 << len(keys).bit_length(), bool)
-        occupied[hash_slots(keys, len(occupied))] = True
-        return cls(keys, occupied)
+        n_slots = 16 << len(keys).bit_length()
+        slots, places = hash_slots(keys, n_slots), np.arange(len(keys))
+        occupied, hints = np.zeros(n_slots, bool), np.zeros(n_slots, np.int32)
+        occupied[slots], hints[slots] = True, places
+        hints[slots[hints[slots] != places]] = _SHARED_SLOT
+        return cls(keys, occupied, hints)
 
     def find(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of the probes that are keys, and the places of those keys."""
-        likely = np.flatnonzero(self.occupied[hash_slots(probes, len(self.occupied))])
-        wanted = probes[likely]
-        places = np.searchsorted(self.keys[:-1], wanted)
-        found = self.keys[places] == wanted
+        slots = hash_slots(probes, len(self.occupied))
+        likely = np.flatnonzero(self.occupied[slots])
+        wanted, places = probes[likely], self.hints[slots[likely]].astype(np.intp)
+        shared = np.flatnonzero(places == _SHARED_SLOT)
+        places[shared] = np.searchsorted(self.keys[:-1], wanted[shared])
+        found = np.flatnonzero(self.keys[places] == wanted)
         return likely[found], places[found]
