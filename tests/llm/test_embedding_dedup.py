@@ -68,6 +68,21 @@ def test_clustered_vectors_are_copied_to_few_cells():
     assert copied.sum(axis=1).mean() < len(pivots.points) / 20
 
 
+@pytest.mark.parametrize("width", [2, 3, 64])
+def test_of_two_partners_on_the_threshold_one_is_copied_to_the_other(width):
+    chance = np.random.default_rng(width)
+    ones, across = (unit_rows(chance.normal(size=(5000, width))) for _ in range(2))
+    across = unit_rows(across - ones * (ones * across).sum(axis=1, keepdims=True))
+    others = 0.95 * ones + (1 - 0.95**2) ** 0.5 * across
+    pivots = Pivots.fit(pa.array(ones.tolist()), 256, seed=1)
+    (home, copied), (other_home, other_copied) = (
+        pivots.route(side, radius=0.1**0.5) for side in (ones, others)
+    )
+    pairs = np.arange(len(ones))
+    assert ((home == other_home) | copied[pairs, other_home] | other_copied[pairs, home]).all()
+    assert other_copied.mean() < 0.2
+
+
 def test_no_task_gets_a_crowded_cell_whole(spark):
     rows = spark.range(3000).selectExpr("id", "if(id < 2000, 0, id % 50) AS cell")
 

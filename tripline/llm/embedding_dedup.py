@@ -1,9 +1,10 @@
 """Groups near-duplicate embeddings by an exact range join on the unit sphere.
 
-Each vector is at home in the cell of its nearest pivot, and is copied to the other cells that the
-triangle inequality cannot rule out. Cells are then joined independently. The pivots decide only
-how much work that is, never the result. Vectors without any cluster structure in many dimensions
-leave little to rule out, and the work then nears that of comparing every pair once.
+Each vector is at home in the cell of its nearest pivot. Of two partners with different homes, one
+is within half the radius of the boundary between them, so only vectors that near a boundary are
+copied across it. Cells are then joined independently. The pivots decide only how much work that
+is, never the result. Vectors without any cluster structure in many dimensions are near many
+boundaries, and with few pivots the work then nears that of comparing every pair once.
 """
 
 from collections.abc import Iterator
@@ -13,6 +14,7 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -112,14 +114,13 @@ class Pivots:
         cosines = units @ self.points.T
         home = cosines.argmax(axis=1)
         nearest = cosines.max(axis=1, keepdims=True)
-        # A partner at home with another pivot is no farther from that one than from ours. By the
-        # triangle inequality, that pivot is then at most two radii farther from us than ours is.
-        reachable = _chord(cosines) - _chord(nearest) <= 2 * radius
-        # The way to the partner also crosses the plane halfway between the two pivots.
-        reachable &= nearest - cosines <= radius * self.distances[home] + _SLACK
-        # Of two cells only one hosts their pairs, and each cell hosts half of the others.
-        guest, host = home[:, None], np.arange(len(self.points))
-        return home, reachable & np.where((guest + host) % 2 == 0, guest < host, guest > host)
+        # Between two partners lies a point that is equally far from both their pivots, and one of
+        # them is within half the radius of it. By the triangle inequality, the other's pivot is
+        # at most one radius farther from that partner than its own is.
+        copied = _chord(cosines) - _chord(nearest) <= radius
+        # That point is on the plane halfway between the two pivots.
+        copied &= nearest - cosines <= radius / 2 * self.distances[home] + _SLACK
+        return home, copied & (home[:, None] != np.arange(len(self.points)))
 
 
 def _chord(cosine: np.ndarray | float) -> np.ndarray:
@@ -149,9 +150,10 @@ def _range_join(nodes: DataFrame, pivots: Pivots, threshold: float, block_rows:
     cells = batch_column(nodes.sparkSession, cells_of, "array<int>", F.col("vector"))
     routed = scratch_table(nodes.select("node", "vector", "copies", cells.alias("cells")))
     columns = ("node AS id", "vector", "copies")
+    earlier = "filter(cells, other -> other < cells[0]) AS earlier_cells"
     return join_in_blocks(
-        routed.selectExpr(*columns, "cells[0] AS cell"),
-        routed.selectExpr(*columns, "posexplode(cells) AS (place, cell)"),
+        routed.selectExpr(*columns, "cells[0] AS cell", earlier),
+        routed.selectExpr(*columns, "explode(cells) AS cell", "cells[0] AS home"),
         partial(_join_block, threshold=threshold),
         "node long, partners long, root long",
         block_rows,
@@ -166,19 +168,32 @@ def _join_block(residents: pa.Table, callers: pa.Table, threshold: float) -> pa.
     nodes, first, slots = np.unique(both["id"].to_numpy(), return_index=True, return_inverse=True)
     copies = both["copies"].to_numpy()[first]
     left_slots, right_slots = slots[: len(left)], slots[len(left) :]
-    is_guest = callers["place"].to_numpy() > 0
+    is_guest = callers["home"].to_numpy() != callers["cell"].to_numpy()
+    homes, home_of = np.unique(callers["home"].to_numpy(), return_inverse=True)
+    met_earlier = _membership(residents["earlier_cells"], homes)
 
     partners, forest = np.zeros(len(nodes), np.int64), Forest(len(nodes))
     for rows in tiles(len(left), _TILE_ROWS):
         for columns in tiles(len(right), TILE_ENTRIES // _TILE_ROWS):
             cosines = left[rows] @ right[columns].T
             row, column = np.divmod(np.flatnonzero(cosines >= threshold), cosines.shape[1])
-            one, other = left_slots[rows][row], right_slots[columns][column]
-            # Two residents meet twice, once in each role.
-            counted = is_guest[columns][column] | (one < other)
+            row, column = row + rows.start, column + columns.start
+            one, other = left_slots[row], right_slots[column]
+            # Two residents meet twice, and so do two vectors that are copied to each other's cell.
+            counted = np.where(is_guest[column], ~met_earlier[row, home_of[column]], one < other)
             one, other = one[counted], other[counted]
             np.add.at(partners, one, copies[other])
             np.add.at(partners, other, copies[one])
             forest.unite(one, other)
     found = pa.table({"node": nodes, "partners": partners, "root": nodes[forest.roots]})
     return found.filter(partners > 0)
+
+
+def _membership(lists: pa.ChunkedArray, values: np.ndarray) -> np.ndarray:
+    """For each list, which of the distinct, ascending values it holds."""
+    owners = np.repeat(np.arange(len(lists)), widths(lists))
+    members = pc.list_flatten(lists).to_numpy()
+    known = np.isin(members, values)
+    held = np.zeros((len(lists), len(values)), bool)
+    held[owners[known], np.searchsorted(values, members[known])] = True
+    return held
