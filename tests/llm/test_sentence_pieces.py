@@ -11,6 +11,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tests.llm.support import in_order, prose, texts_frame, with_clashes
 from tests.support import frame, plan_of, records, tuples
+from tripline.llm import piece_lattice
 from tripline.llm.queries import document_tokens
 from tripline.llm.sentence_pieces import (
     DEFAULT_MODEL_FILE,
@@ -64,12 +65,33 @@ def test_cutting_long_texts_changes_no_id(model, library):
     assert [ids.tolist() for ids in model.encode(texts, 100)] == library.encode(texts)
 
 
+def test_an_unbroken_word_is_searched_in_short_windows(model, library, monkeypatch):
+    search, lengths = piece_lattice.Lattice._best_paths, []
+
+    def recording(lattice, words):
+        lengths.append(words.shape[1])
+        return search(lattice, words)
+
+    monkeypatch.setattr(piece_lattice.Lattice, "_best_paths", recording)
+    bases = "".join(random.Random(1).choices("acgt", k=70_000))
+    texts = ["a" * 200_001, " " * 150_000, "the" * 30_000, "x" + "=" * 5000 + " end", bases]
+    assert [ids.tolist() for ids in model.encode(texts)] == library.encode(texts)
+    assert max(lengths) < 1000
+
+
+def test_windows_that_do_not_fit_together_change_no_id(model, library, monkeypatch):
+    monkeypatch.setattr(piece_lattice, "_LOOKAHEAD", 0)
+    texts = ["a" * 3000, "".join(random.Random(1).choices("acgt", k=4000))]
+    assert [ids.tolist() for ids in model.encode(texts)] == library.encode(texts)
+
+
 @pytest.mark.parametrize("kind", [TrainerSpec.BPE, TrainerSpec.UNIGRAM])
 @pytest.mark.parametrize("seed", range(8))
 def test_arbitrary_vocabularies_agree_with_the_library(tmp_path, kind, seed):
     path = made_up_model(tmp_path / "m.model", kind, seed, tidy=seed % 2, prefix=seed % 3 > 0)
     chance = random.Random(seed)
     texts = ["".join(chance.choices("aaaabbb  ?", k=chance.randint(0, 40))) for _ in range(300)]
+    texts += ["".join(chance.choices("aab", k=1500)), "ab" * 400]
     expected = SentencePieceProcessor(model_file=str(path)).encode(texts)
     assert [ids.tolist() for ids in load_piece_model(path).encode(texts)] == expected
 

@@ -21,6 +21,9 @@ NO_PIECE = -1
 
 _PAIR_SLOTS = 2**20
 _WORDS_AT_ONCE = 4096
+# A long word is searched in windows. In lengths of the longest piece: how long it must be, how far
+# the windows are apart, and how far each one looks into the next.
+_LONG_WORD, _STRIDE, _LOOKAHEAD = 64, 16, 4
 
 
 class MergeOrder:
@@ -148,12 +151,45 @@ class Lattice:
         lengths = np.diff(starts, append=len(codes))
         # Narrow integers are sorted by radix, in linear time.
         for length, places in groups(lengths.astype(np.min_scalar_type(lengths.max()))):
-            words, kinds = _distinct_rows(sliding_window_view(codes, length)[starts[places]])
-            paths = [self._best_paths(words[tile]) for tile in tiles(len(words), _WORDS_AT_ONCE)]
-            by_word = sliding_window_view(endings, length, writeable=True)
-            by_word[starts[places]] = np.concatenate(paths)[kinds]
+            words = sliding_window_view(codes, length)[starts[places]]
+            are_few_and_long = len(words) <= min(length // self.longest // _LONG_WORD, self.longest)
+            if self.merge_order and are_few_and_long:
+                paths = [self._chained_path(word) for word in words]
+            else:
+                paths = self._distinct_paths(words)
+            sliding_window_view(endings, length, writeable=True)[starts[places]] = paths
         return endings
 
+    def _distinct_paths(self, words: np.ndarray) -> np.ndarray:
+        """The paths of any number of words of one length, of which equal ones are searched once."""
+        words, kinds = _distinct_rows(words)
+        paths = [self._best_paths(words[tile]) for tile in tiles(len(words), _WORDS_AT_ONCE)]
+        return np.concatenate(paths)[kinds]
+
+    def _chained_path(self, word: np.ndarray) -> np.ndarray:
+        """The BPE path of one long word, whose windows advance together like words of one length.
+
+        Each window is searched from every place at which a piece can begin there, and is entered
+        where the one before it was left. BPE has only one path without a joinable pair, so that
+        proves the chain right. If it does not, the word is searched whole.
+        """
+        stride = _STRIDE * self.longest
+        windows = sliding_window_view(word, stride + _LOOKAHEAD * self.longest)
+        anchors = np.arange(0, len(windows) - self.longest, stride)
+        path, done = np.empty(len(word), np.int32), 0
+        for tile in tiles(len(anchors), _WORDS_AT_ONCE // self.longest):
+            entries = anchors[tile, None] + np.arange(self.longest)
+            found = self._distinct_paths(windows[entries.ravel()]).reshape(*entries.shape, -1)
+            for anchor, by_entry in zip(anchors[tile], found):
+                chosen, length = by_entry[done - anchor], anchor + stride - done
+                length += (chosen[length - 1 :] != NO_PIECE).argmax()
+                path[done : done + length] = chosen[:length]
+                done += length
+        path[done:] = self._best_paths(word[None, done:])[0]
+        ids = path[path != NO_PIECE]
+        is_proven = self.merge_order.stay_apart(ids[:-1], ids[1:]).all()
+        return path if is_proven else self._best_paths(word[None])[0]
+
     def _best_paths(self, words: np.ndarray) -> np.ndarray:
         """Viterbi's algorithm for words of one length, which advance character by character."""
         n_words, length = words.shape
