@@ -38,6 +38,19 @@ LAYOUTS = {
     "wrapped": """<form><div class="sidebar-layout"><ul>{links}</ul><div><h1>{title}</h1>{divs}
         </div><div role="contentinfo">{other}</div></div></form>""",
 }
+SPLIT_STORIES = {
+    "lead and body": """<div class=post><h1>T</h1><div class=lead><p>{}</p></div>
+        <div class=body><p>{}</p></div></div>""",
+    "titled lead": """<div id=post><div><h1>T</h1><p>{}</p></div><div><p>{}</p></div></div>""",
+    "nested": """<div class=top><h1>T</h1><div class=lead>{}</div></div>
+        <div class=row><div class=body>{}</div></div>""",
+    "unwrapped": """<h1>T</h1><div><p>{}</p></div><section><p>{}</p></section>""",
+    "lead and article": """<h1>T</h1><div class=lead><p>{}</p></div><article><p>{}</p></article>""",
+    "sibling articles": """<article><h1>T</h1><p>{}</p></article><div class=ad>Buy now</div>
+        <article class=more><p>{}</p></article>""",
+    "articles under a title": """<main><h1>T</h1><article><p>{}</p></article>
+        <article><p>{}</p></article></main>""",
+}
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -60,6 +73,24 @@ def test_the_whole_article_and_nothing_else_is_extracted(layout):
         assert main_text(head + page) == "\n".join(["A title", *blocks])
 
 
+@pytest.mark.parametrize("story", SPLIT_STORIES)
+@pytest.mark.parametrize("sizes", [(300, 400), (400, 300), (60, 900), (900, 60)], ids=str)
+def test_a_story_in_several_containers_is_kept_whole(story, sizes):
+    blocks = [prose(seed, n) for seed, n in enumerate(sizes)]
+    page = f"""<body><div>{BAR}</div>{SPLIT_STORIES[story].format(*blocks)}<div>Small print</div>
+        <div class=comments><p>{prose(2, 150, "de")}</p></div></body>"""
+    assert main_text(page) == "\n".join(["T", *blocks])
+
+
+def test_a_paragraph_between_adverts_is_not_smoothed_away():
+    *body, ending = blocks = [prose(seed, 100) for seed in range(12)]
+    paragraphs = "".join(f"<p>{block}</p>" for block in body)
+    adverts = "<div class=ad>Buy now</div>" * 3
+    page = f"""<div class=post><h1>T</h1><div class=body>{paragraphs}</div>{adverts}
+        <div class=ending><p>{ending}</p></div>{adverts}</div>"""
+    assert main_text(page) == "\n".join(["T", *blocks])
+
+
 @pytest.mark.parametrize(
     "page, text",
     [

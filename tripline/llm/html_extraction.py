@@ -2,14 +2,14 @@
 
 See Weninger, Hsu and Han, "CETR: Content Extraction via Tag Ratios" (2010). Each line gets the
 ratio of its text to its tags, the ratios are smoothed with a Gaussian kernel, and a threshold that
-is found by clustering marks the dense lines. The element with the most dense text is the article.
-Its region reaches to that element's edges, so that headings and short paragraphs are not lost.
+is found by clustering marks the dense lines. The article is made of their runs, in however many
+containers. These reach to their elements' edges, so that headings and short paragraphs stay too.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import compress, groupby
 from math import ceil
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tripline.llm.corpus import text_or_empty
-from tripline.llm.html_lines import HEADINGS, Element, Line, read_lines
+from tripline.llm.html_lines import HEADINGS, PAGE_TAGS, Element, Line, read_lines
 from tripline.llm.tasks import batch_column
 
 # Text counts this many times over for each sign that its container is the article. Sparse text
@@ -28,8 +28,8 @@ _SPARSE_WEIGHT = 0.25
 # A line with less of its text outside links is a link, and this many in a row are a menu.
 _LEAST_PLAIN_SHARE = 0.3
 _MENU_LINES = 3
-# The containers that stand for the whole page.
-_PAGE_TAGS = ("", "html", "body")
+# Text outside paragraphs that is shorter than this reads as a label or a credit.
+_SMALL_PRINT_CHARACTERS = 80
 
 
 class _Rated(NamedTuple):
@@ -73,11 +73,11 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     levels = np.sqrt(ratios)
     smoothed = smooth(levels, sigma)
     threshold = cluster_threshold(smoothed[ratios > 0])
-    dense = (smoothed >= threshold) & (ratios > 0)
-    solid = dense & (levels >= threshold)
+    solid = levels >= threshold
+    dense = solid | ((smoothed >= threshold) & (ratios > 0))
     places = np.flatnonzero(eligible).tolist()
     rated = [_Rated(place, lines[place], dense[place], solid[place]) for place in places]
-    return "\n".join(_without_menus([one.line for one in _content_region(rated)]))
+    return "\n".join(_without_menus([one.line for one in _content_regions(rated)]))
 
 
 def smooth(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -121,54 +121,107 @@ def _outside_furniture(lines: list[Line]) -> np.ndarray:
     return np.array([is_outside(line.block.furniture) for line in lines], bool)
 
 
-def _content_region(rated: list[_Rated]) -> list[_Rated]:
-    """The lines of the article."""
-    containers = [one.line.block.container for one in rated]
+def _content_regions(rated: list[_Rated]) -> list[_Rated]:
+    """The lines of the article: its dense runs, and the sparse lines that go with them."""
+    main = _best_container(rated)
+    title, story = _title_and_story(rated, main)
+    dense = list(_dense_content(rated, story))
+    places = {title, *(one.place for one in dense)}
+    proven = {one.line.block.container for one in dense if one.is_solid}
+    articles = {main.article, *(one.line.block.article for one in dense)} - {None}
+    # Solid text vouches for its container, and a title for all in the element that it opens.
+    parent = (main.parent or main).container
+    is_titled = parent.tag not in PAGE_TAGS and any(
+        one.place == parent.lines.start and one.line.block.tag == "h1" for one in rated
+    )
+    around = (story.parent or story).container
+    common = story if around.tag in PAGE_TAGS else around
+
+    # The parts under the common parent make one region, with all that lies between them.
+    regions: dict[Element, list[int]] = defaultdict(list)
+    for at, one in enumerate(rated):
+        block = one.line.block
+        is_content = one.place in places or block.container in proven or block.article in articles
+        if is_content or _is_part(block.container, main, is_titled):
+            regions[common if one.place in common.lines else block.container].append(at)
+
+    kept = np.zeros(len(rated), bool)
+    for members in regions.values():
+        start = members[0]
+        while start > 0 and not kept[start - 1] and rated[start].line.block.tag != "h1":
+            if rated[start - 1].line.block.tag not in HEADINGS:
+                break
+            start -= 1
+        kept[start : members[-1] + 1] = True
+    return list(compress(rated, kept))
+
+
+def _best_container(rated: list[_Rated]) -> Element:
+    """The container that most surely holds a part of the article."""
     weights = Counter()
-    for one, container in zip(rated, containers):
-        weights[container] += one.line.plain_characters * (1 if one.is_dense else _SPARSE_WEIGHT)
+    for one in rated:
+        weight = 1 if one.is_dense else _SPARSE_WEIGHT
+        weights[one.line.block.container] += one.line.plain_characters * weight
 
     def merit(container: Element) -> float:
         has_title = "h1" in (container.article or container).landmarks
         signs = bool(container.article) + container.in_main + has_title
         return weights[container] * _LANDMARK_BONUS**signs
 
-    main = max(weights, key=merit)
-    if main.article:
-        return [one for one in rated if one.place in main.article.lines]
+    return max(weights, key=merit)
 
-    proven = {container for one, container in zip(rated, containers) if one.is_solid}
-    # Solid text vouches for its container, and a title for all in the element that it opens.
-    parent = (main.parent or main).container
-    is_titled = parent.tag not in _PAGE_TAGS and any(
-        one.place == parent.lines.start and one.line.block.tag == "h1" for one in rated
-    )
-    own = [
-        at
-        for at, other in enumerate(containers)
-        if _is_part(other, main, is_titled or other in proven)
-    ]
-
-    def continues(one: _Rated) -> bool:
-        is_prose = one.line.block.tag != "div" and main.tag not in _PAGE_TAGS
-        return one.place in main.lines and (one.is_solid or (one.is_dense and is_prose))
-
-    start, end = own[0], own[-1] + 1
-    while start > 0 and rated[start].line.block.tag != "h1":
-        if not continues(rated[start - 1]) and rated[start - 1].line.block.tag not in HEADINGS:
-            break
-        start -= 1
-    while end < len(rated) and continues(rated[end]):
-        end += 1
-    return rated[start:end]
+
+def _title_and_story(rated: list[_Rated], main: Element) -> tuple[int | None, Element]:
+    """The place of the nearest title in or before a container, and the element that holds both.
+
+    Without a title, the story is the article or main element around it, or else the whole page.
+    """
+    story, title = main.article or main, None
+    for one in rated:
+        # Further up, a heading that is only a link is the site's logo.
+        is_above = one.place < story.lines.start and one.line.plain_characters > 0
+        if one.line.block.tag == "h1" and (is_above or one.place in story.lines):
+            title = one.place
+
+    def is_whole(element: Element) -> bool:
+        if title is not None:
+            return title in element.lines
+        return bool(element.article) or (element.in_main and not element.parent.container.in_main)
+
+    while story.parent and not is_whole(story):
+        story = story.parent.container
+    return title, story
+
+
+def _dense_content(rated: list[_Rated], story: Element) -> Iterator[_Rated]:
+    """The dense lines, but for furniture that only its place gives away.
+
+    That is what lies outside the story's main element, a lone paragraph in a nameless box beside
+    the story, and loose small print that is dense only because it touches the story.
+    """
+    solid_lines = Counter(one.line.block.container for one in rated if one.is_solid)
+
+    def is_content(one: _Rated) -> bool:
+        block = one.line.block
+        is_loose = block is block.container and not solid_lines[block]
+        is_small_print = is_loose and one.line.plain_characters < _SMALL_PRINT_CHARACTERS
+        if one.place in story.lines:
+            return block.is_named or not (is_small_print and story.tag in PAGE_TAGS)
+        if is_small_print or (story.in_main and not block.in_main):
+            return False
+        return block.is_named or solid_lines[block.container] > 1
+
+    return (one for one in rated if one.is_dense and is_content(one))
 
 
 def _is_part(other: Element, main: Element, is_vouched_for: bool) -> bool:
-    """Whether a container holds more of the article, which lacks an element of its own.
+    """Whether a container holds more of the article, however sparse its text is.
 
-    It must be made like the main one. If no class tells what that is, it must also be its sibling,
-    and be vouched for. A nameless container that has the title itself is the whole article.
+    It must be in the same or a sibling article element, or be made like the main one. If no class
+    tells what that is, it must also be its sibling, and be vouched for by a title outside both.
     """
+    if main.article and other.article:
+        return other.article.parent is main.article.parent
     if other is main or other.path != main.path:
         return other is main
     if main.classes or main.tag == "section":

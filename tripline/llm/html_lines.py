@@ -10,6 +10,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset(
     "article aside body center dialog div footer form header html main menu nav section td".split()
 )
+# The containers that stand for the whole page.
+PAGE_TAGS = ("", "html", "body")
 BLOCKS = CONTAINERS.union(
     HEADINGS,
     """address blockquote br caption dd details dl dt fieldset figcaption figure hgroup hr legend
@@ -71,6 +73,8 @@ class Element:
     is_unshown: bool = False
     is_link: bool = False
     in_main: bool = False
+    # Whether a class, an id or a tag gives a name to this part of the page, or to one around it.
+    is_named: bool = False
     # Equal for containers with the same tags and classes all the way up.
     path: int = 0
     lines: range = range(0)
@@ -196,6 +200,7 @@ def _enter(parent: Element, tag: str, attrs: dict[str, str | None], first_line:
         is_unshown=parent.is_unshown or tag in UNSHOWN or _is_hidden(attrs),
         is_link=(tag == "a" and "href" in attrs) or (parent.is_link and tag != "p"),
         in_main=parent.in_main or tag == "main" or attrs.get("role") == "main",
+        is_named=parent.is_named,
         lines=range(first_line, first_line),
     )
     is_furniture = _is_furniture(parent, tag, attrs)
@@ -209,6 +214,9 @@ def _enter(parent: Element, tag: str, attrs: dict[str, str | None], first_line:
     if tag in CONTAINERS:
         element.container = element
         element.path = hash((parent.container.path, tag, element.classes))
+    if tag not in PAGE_TAGS:
+        has_role = element.in_main or tag in ("article", "section")
+        element.is_named |= has_role or bool(element.classes or attrs.get("id"))
     if tag == "article" or (attrs.get("itemprop") == "articleBody" and not parent.article):
         element.article = element
     if is_furniture:
