@@ -82,6 +82,22 @@ def test_a_story_in_several_containers_is_kept_whole(story, sizes):
     assert main_text(page) == "\n".join(["T", *blocks])
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_the_ratio_decides_whether_text_beside_the_story_is_kept(tag):
+    story, more = prose(0, 400), prose(1, 300)
+    page = f"<main><{tag}><h1>T</h1><p>{story}</p></{tag}><ul>{LINKS}</ul><div><p>{{}}</div></main>"
+    tagged = " ".join(f"<span><b>{word}</b></span>" for word in more.split())
+    assert main_text(page.format(more)) == f"T\n{story}\n{more}"
+    assert main_text(page.format(tagged)) == f"T\n{story}"
+
+
+def test_short_articles_stay_beside_a_denser_lead():
+    lead, first, last = "lead " * 40 + "end", "one " * 5 + "end", "two " * 5 + "end"
+    page = f"""<p>{lead}</p><div></div><article><p>{first}</p></article>
+        <div class=ad><p>Buy now</p></div><article><p>{last}</p></article>"""
+    assert main_text(page) == f"{lead}\n{first}\n{last}"
+
+
 def test_a_paragraph_between_adverts_is_not_smoothed_away():
     *body, ending = blocks = [prose(seed, 100) for seed in range(12)]
     paragraphs = "".join(f"<p>{block}</p>" for block in body)

@@ -73,8 +73,8 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     levels = np.sqrt(ratios)
     smoothed = smooth(levels, sigma)
     threshold = cluster_threshold(smoothed[ratios > 0])
+    dense = (smoothed >= threshold) & (ratios > 0)
     solid = levels >= threshold
-    dense = solid | ((smoothed >= threshold) & (ratios > 0))
     places = np.flatnonzero(eligible).tolist()
     rated = [_Rated(place, lines[place], dense[place], solid[place]) for place in places]
     return "\n".join(_without_menus([one.line for one in _content_regions(rated)]))
@@ -128,7 +128,7 @@ def _content_regions(rated: list[_Rated]) -> list[_Rated]:
     dense = list(_dense_content(rated, story))
     places = {title, *(one.place for one in dense)}
     proven = {one.line.block.container for one in dense if one.is_solid}
-    articles = {main.article, *(one.line.block.article for one in dense)} - {None}
+    article_parents = {one.line.block.article.parent for one in dense if one.line.block.article}
     # Solid text vouches for its container, and a title for all in the element that it opens.
     parent = (main.parent or main).container
     is_titled = parent.tag not in PAGE_TAGS and any(
@@ -137,13 +137,16 @@ def _content_regions(rated: list[_Rated]) -> list[_Rated]:
     around = (story.parent or story).container
     common = story if around.tag in PAGE_TAGS else around
 
-    # The parts under the common parent make one region, with all that lies between them.
+    # Parts that are made alike or share the common parent are one region, with all between them.
     regions: dict[Element, list[int]] = defaultdict(list)
     for at, one in enumerate(rated):
         block = one.line.block
-        is_content = one.place in places or block.container in proven or block.article in articles
-        if is_content or _is_part(block.container, main, is_titled):
-            regions[common if one.place in common.lines else block.container].append(at)
+        in_articles = block.article is not None and block.article.parent in article_parents
+        is_content = one.place in places or block.container in proven or in_articles
+        if _is_part(block.container, main, is_titled) or (is_content and one.place in common.lines):
+            regions[common].append(at)
+        elif is_content:
+            regions[block.container].append(at)
 
     kept = np.zeros(len(rated), bool)
     for members in regions.values():
@@ -194,7 +197,7 @@ def _title_and_story(rated: list[_Rated], main: Element) -> tuple[int | None, El
 
 
 def _dense_content(rated: list[_Rated], story: Element) -> Iterator[_Rated]:
-    """The dense lines, but for furniture that only its place gives away.
+    """The dense and the solid lines, but for furniture that only its place gives away.
 
     That is what lies outside the story's main element, a lone paragraph in a nameless box beside
     the story, and loose small print that is dense only because it touches the story.
@@ -211,7 +214,7 @@ def _dense_content(rated: list[_Rated], story: Element) -> Iterator[_Rated]:
             return False
         return block.is_named or solid_lines[block.container] > 1
 
-    return (one for one in rated if one.is_dense and is_content(one))
+    return (one for one in rated if (one.is_dense or one.is_solid) and is_content(one))
 
 
 def _is_part(other: Element, main: Element, is_vouched_for: bool) -> bool:
