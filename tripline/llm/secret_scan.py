@@ -72,6 +72,9 @@ ALLOW_LIST = (
 PLACEHOLDER = "[REDACTED]"
 
 _ASCII_CODES = 127
+_SEPARATORS = r"/_+=\-"
+# Stands in for an allowed segment. It is not ASCII, so it ends the runs of every class.
+_GAP = "\ufffd"
 
 
 def find_secrets(
@@ -84,7 +87,9 @@ def find_secrets(
 
     Places are code points from 0, and ends are exclusive. Findings of different kinds may overlap;
     they are ordered by start, then as in ``SIGNATURES``, with ``entropy`` last. The allow list
-    holds regular expressions and only suppresses entropy findings.
+    holds regular expressions and only suppresses entropy findings. One that starts with ``^``
+    clears a whole run. Any other clears only the segments that it touches, which end at ``/``,
+    ``_``, ``-``, ``+`` and ``=``, and the rest of the run is still scanned.
 
     Every row is scanned on its own, so repeated rows and null ids stay as they are, and no rows
     give no rows. A null or empty text has no findings. A column called ``secrets`` is replaced.
@@ -183,9 +188,11 @@ def _entropy_spans(
     text: Column, classes: Sequence[CharacterClass], window: int, allow_list: Sequence[str]
 ) -> Column:
     """Whole candidates with a random stretch, so that redaction leaves no part of a key."""
+    shapes = [pattern for pattern in allow_list if pattern.startswith("^")]
+    words = [pattern for pattern in allow_list if pattern not in shapes]
 
     def is_allowed(value: Column) -> Column:
-        return reduce(or_, map(value.rlike, allow_list), F.lit(False))
+        return reduce(or_, map(value.rlike, shapes), F.lit(False))
 
     def is_random(candidate: Column, kind: CharacterClass) -> Column:
         runs = F.regexp_extract_all(candidate, F.lit(f"[{kind.characters}]{{{window},}}"), 0)
@@ -193,10 +200,21 @@ def _entropy_spans(
             runs, lambda run: ~is_allowed(run) & (peak_entropy(run, window) >= kind.threshold)
         )
 
+    def has_key(rest: Column) -> Column:
+        return reduce(or_, (is_random(rest, kind) for kind in classes))
+
     def is_secret(span: Column) -> Column:
-        verdicts = (is_random(span.match, kind) for kind in classes)
-        return ~is_allowed(span.match) & reduce(or_, verdicts)
+        return ~is_allowed(span.match) & let(_without_segments(span.match, words), has_key)
 
     member = f"[{''.join(kind.characters for kind in classes)}]"
     candidate = f"(?<!{member}){member}{{{window},}}={{0,2}}"
     return F.filter(match_spans(text, F.lit(candidate)), is_secret)
+
+
+def _without_segments(candidate: Column, patterns: Sequence[str]) -> Column:
+    """The candidate with a gap in place of each segment that a pattern's match touches."""
+    for pattern in patterns:
+        candidate = F.regexp_replace(candidate, pattern, _GAP)
+    # Trying only the start of each segment keeps a very long one from taking quadratic time.
+    marked = f"(?<![^{_SEPARATORS}])[^{_SEPARATORS}{_GAP}]*+{_GAP}[^{_SEPARATORS}]*+"
+    return F.regexp_replace(candidate, marked, _GAP)
