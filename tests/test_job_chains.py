@@ -6,14 +6,17 @@ import os
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import add_file, at, event, line, message, tuples
+from tripline import topics
 from tripline.plans import dashboard, rollups
 from tripline.plans.correlation import burst_backfill
 from tripline.plans.documents import search_indexes
 from tripline.plans.fleet import fleet_health_reports
 from tripline.sources import layouts
 from tripline.sources.tables import Table
+from tripline.sources.topic_tables import TopicTable
 from tripline.streaming import indexing
 from tripline.streaming.ingest import honeypot_ingest_stream
 from tripline.streaming.job import StreamOptions
@@ -65,6 +68,29 @@ def test_a_line_in_a_log_file_is_found_in_the_index(spark, tmp_path):
     assert refused == [("bad_source_ip",), ("bad_source_port",)]
 
 
+def test_a_large_compressed_file_is_published_and_indexed_by_several_tasks(spark, tmp_path):
+    logs, out = tmp_path / "logs", str(tmp_path / "out")
+    lines = [{"timestamp": at(0).isoformat(), "padding": "x" * 20_000}] * 2000
+    log_file(logs, "dionaea", "dionaea.json.1.gz", *lines, "{cut")
+    indexed = indexing.index_log_files(spark, str(logs), options=StreamOptions(out))
+
+    for stored in (TopicTable(spark, out, topics.DIONAEA).read(), indexed):
+        per_task = [rows for _, rows in stored.groupBy(F.input_file_name()).count().collect()]
+        assert sum(per_task) == 2000 and max(per_task) < 1000
+    assert indexed.select("partition_no", "msg_offset").distinct().count() == 2000
+    assert tuples(Table(spark, out, layouts.REJECTED_LINES).read(), "line_text") == [("{cut",)]
+
+
+def test_messages_that_compress_well_are_indexed_by_several_tasks(spark, tmp_path):
+    value, out = {"padding": "x" * 20_000}, str(tmp_path / "out")
+    add_file(tmp_path, "topic_messages", [message(n, topics.DIONAEA, value) for n in range(2000)])
+    indexing.topic_indexer_stream(spark, str(tmp_path), StreamOptions(out))
+
+    indexed = Table(spark, out, layouts.INDEXES).read()
+    per_task = [rows for _, rows in indexed.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 2000 and max(per_task) < 1000
+
+
 def test_published_events_reach_the_summary_and_the_backfill_through_three_jobs(spark, tmp_path):
     published, unified, summarised = (str(tmp_path / name) for name in ("a", "b", "c"))
     for ids in (range(6), range(6, 11)):

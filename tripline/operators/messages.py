@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from tripline.functions.text import decode_strict, trimmed
 from tripline.operators.parsing import Fields, with_json_object
+from tripline.operators.partitioning import spread_records
 
 # These name one message. A redelivery repeats the whole row.
 MESSAGE_ID = ("topic", "partition_no", "msg_offset")
 
 
+def spread_messages(messages: DataFrame, *topics: str) -> DataFrame:
+    """All messages, or those of the given topics, in tasks small enough to parse and cache them."""
+    wanted = messages.where(F.col("topic").isin(*topics)) if topics else messages
+    order = ("topic", "appended_at", "partition_no", "msg_offset")
+    return spread_records(wanted, "msg_value", order)
+
+
 def parse_messages(messages: DataFrame, topics: Sequence[str], fields: Fields) -> DataFrame:
     """The messages of the topics with their ``text``, and its fields in ``doc``.
 

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripline import topics
 from tripline.operators import model_triage, triage
 from tripline.operators.joins import without_repeats
-from tripline.operators.messages import MESSAGE_ID
+from tripline.operators.messages import MESSAGE_ID, spread_messages
 from tripline.operators.rejects import accepted, split_rejects
 from tripline.session import output_root, scratch_table
 from tripline.sources import layouts
@@ -51,8 +52,8 @@ def response_action_ledger(
     """
     root = output_root(spark, output_dir)
     ledger = KeyedTable(spark, root, layouts.ACTION_LEDGER)
-    messages = triage.read_analyses(read_table(spark, data_dir, "topic_messages"))
-    with split_rejects(messages, "msg_value") as (analyses, rejects):
+    messages = spread_messages(read_table(spark, data_dir, "topic_messages"), topics.RESPONSES)
+    with split_rejects(triage.read_analyses(messages), "msg_value") as (analyses, rejects):
         ledger.upsert(triage.ledger_entries(analyses))
         Table(spark, root, layouts.REJECTED_MESSAGES).append_new(rejects)
     return ledger.read()

@@ -12,7 +12,7 @@ from tripline.operators import bursts, intruders
 from tripline.operators.bursts import BURST_THRESHOLD, BURST_WINDOW
 from tripline.operators.events import timed_by_source
 from tripline.operators.joins import lookup_side, matching, not_matching
-from tripline.operators.messages import MESSAGE_ID, to_messages
+from tripline.operators.messages import MESSAGE_ID, spread_messages, to_messages
 from tripline.operators.rejects import accepted, split_rejects
 from tripline.session import cached
 from tripline.sources import layouts
@@ -27,6 +27,10 @@ def _burst_key(start: Column | str) -> Column:
     return F.concat_ws("_", "source_ip", F.unix_micros(start))
 
 
+def _security_events(messages: DataFrame) -> DataFrame:
+    return bursts.read_security_events(spread_messages(messages, topics.COWRIE))
+
+
 class BurstCorrelator:
     """Counts the honeypot topic's events per source and window, in a job's tables."""
 
@@ -40,7 +44,7 @@ class BurstCorrelator:
 
     def write_batch(self, messages: DataFrame, load: int) -> None:
         """Publish a burst once it passes the threshold, and under the same key as it grows."""
-        self._count(bursts.read_security_events(messages), load)
+        self._count(_security_events(messages), load)
         self.topic.append(self._messages(self._tallies.read_load(load)), load)
 
     def published(self) -> DataFrame:
@@ -67,7 +71,7 @@ class ClosingCorrelator(BurstCorrelator):
 
     def write_batch(self, messages: DataFrame, load: int) -> None:
         """Count the messages, but quarantine those that are new to a burst already published."""
-        with cached(bursts.read_security_events(messages)) as parsed:
+        with cached(_security_events(messages)) as parsed:
             events = timed_by_source(accepted(parsed))
             start = window_start("event_time", self._window)
             joining = not_matching(events, self._seen.read_near(events, load), MESSAGE_ID).select(

@@ -10,7 +10,7 @@ from tripline import topics
 from tripline.operators import conform, summary
 from tripline.operators.indexing import index_name, is_refusal, prepare_for_index
 from tripline.operators.joins import union_rows, without_repeats
-from tripline.operators.messages import MESSAGE_ID, message_key
+from tripline.operators.messages import MESSAGE_ID, message_key, spread_messages
 from tripline.operators.rejects import split_rejects
 from tripline.operators.unify import UNSTATED_COLUMNS, unify_events
 from tripline.sources import layouts
@@ -31,7 +31,8 @@ class Filer:
 
     def write_batch(self, messages: DataFrame, load: int) -> None:
         """File messages among which there is no redelivery."""
-        with split_rejects(self._prepare(messages), "msg_value") as (good, rejects):
+        prepared = self._prepare(spread_messages(messages))
+        with split_rejects(prepared, "msg_value") as (good, rejects):
             self.table.append_unseen(good, load)
             self.quarantine.append_unseen(rejects, load)
 

@@ -11,12 +11,15 @@ from tripline.operators.firewall import parse_firewall_logs
 from tripline.operators.honeypot import (
     FEED,
     SERVICE_FEED,
+    cowrie_lines,
     normalize_cowrie,
     timed_documents,
     with_message_key,
 )
 from tripline.operators.joins import union_rows
 from tripline.operators.messages import to_messages
+from tripline.operators.partitioning import spread_records
+from tripline.operators.ranges import RangeLookup
 from tripline.operators.rejects import split_rejects, with_outcome
 from tripline.operators.shipping import ROUTES, ship_records
 from tripline.session import cached
@@ -35,10 +38,10 @@ FIREWALL_EVENT = """payload_id bigint, timestamp timestamp, firewall_vendor stri
     destination_port bigint, action string, severity string, raw_log string"""
 
 
-def _honeypot_events(lines: DataFrame, geo_ranges: DataFrame, trust_clock=False) -> DataFrame:
+def _honeypot_events(lines: DataFrame, locations: RangeLookup, trust_clock=False) -> DataFrame:
     return (
         normalize_cowrie(lines, trust_clock)
-        .transform(enrich_geo, geo_lookup(geo_ranges))
+        .transform(enrich_geo, locations)
         .transform(with_message_key)
         .withColumnRenamed("event_time", "timestamp")
     )
@@ -48,15 +51,16 @@ def add_honeypot_stage(job: StreamJob, geo_ranges: DataFrame) -> TopicTable:
     """Add the stage that publishes shell-honeypot events, and return their topic."""
     topic = job.topic(topics.COWRIE)
     quarantine = job.table(layouts.REJECTED_RECORDS)
-    events = _honeypot_events(job.source("log_lines"), geo_ranges)
+    locations = geo_lookup(geo_ranges)
     body = to_json(*StructType.fromDDL(HONEYPOT_EVENT).names)
 
     def write_batch(batch: DataFrame, load: int) -> None:
-        with split_rejects(batch, "line_text") as (good, rejects):
+        lines = spread_records(batch, "line_text", ("received_at", "line_id"))
+        with split_rejects(_honeypot_events(lines, locations), "line_text") as (good, rejects):
             topic.append(to_messages(good, body, "received_at", F.col("message_key")), load)
             quarantine.append(with_outcome(rejects, "honeypot", "line_id", "line_text"), load)
 
-    job.add_stage("honeypot_ingest", events, write_batch)
+    job.add_stage("honeypot_ingest", cowrie_lines(job.source("log_lines")), write_batch)
     return topic
 
 
@@ -86,22 +90,29 @@ def add_log_file_stage(job: StreamJob, lines: DataFrame, geo_ranges: DataFrame)
     """
     published = {FEED: job.topic(topics.COWRIE), SERVICE_FEED: job.topic(topics.DIONAEA)}
     quarantine = job.table(layouts.REJECTED_LINES)
+    locations = geo_lookup(geo_ranges)
     body = to_json(*(one for one in StructType.fromDDL(HONEYPOT_EVENT).names if one != "line_id"))
     kept = [*quarantine.schema.names, "received_at", "document"]
 
+    def received(batch: DataFrame, feed: str) -> DataFrame:
+        # Files are always read in the same order, so a retried task gives a line the same place.
+        place = F.monotonically_increasing_id()
+        own = batch.where(F.col("feed") == feed).withColumn("place", place)
+        spread = spread_records(own, "line_text", ("log_date", "place")).drop("place")
+        return spread.withColumn("received_at", F.col("log_date").cast("timestamp"))
+
     def write_batch(batch: DataFrame, load: int) -> None:
-        with split_rejects(batch, "line_text") as (good, rejects):
+        events = _honeypot_events(received(batch, FEED), locations, trust_clock=True)
+        shell = events.withColumn("document", body).select(*kept, "message_key")
+        services = timed_documents(received(batch, SERVICE_FEED)).select(kept)
+        with split_rejects(union_rows(shell, services), "line_text") as (good, rejects):
             for feed, topic in published.items():
                 own = good.where(F.col("feed") == feed)
                 key = F.col("message_key")
                 topic.append(to_messages(own, F.col("document"), "received_at", key), load)
             quarantine.append(rejects, load)
 
-    received = lines.withColumn("received_at", F.col("log_date").cast("timestamp"))
-    shell = _honeypot_events(received, geo_ranges, trust_clock=True).withColumn("document", body)
-    services = timed_documents(received.where(F.col("feed") == SERVICE_FEED))
-    documents = union_rows(shell.select(*kept, "message_key"), services.select(kept))
-    job.add_stage("log_files", documents, write_batch)
+    job.add_stage("log_files", lines, write_batch)
     return list(published.values())
 
 
@@ -109,17 +120,17 @@ def add_firewall_stage(job: StreamJob) -> TopicTable:
     """Add the stage that publishes firewall events, and return their topic."""
     topic = job.topic(topics.PALOALTO)
     quarantine = job.table(layouts.REJECTED_RECORDS)
-    payloads = job.source("syslog_payloads")
-    events = parse_firewall_logs(payloads).withColumnRenamed("event_time", "timestamp")
     body = to_json(*StructType.fromDDL(FIREWALL_EVENT).names)
 
     def write_batch(batch: DataFrame, load: int) -> None:
-        with split_rejects(batch, "payload") as (good, rejects):
+        payloads = spread_records(batch, "payload", ("received_at", "payload_id"))
+        events = parse_firewall_logs(payloads).withColumnRenamed("event_time", "timestamp")
+        with split_rejects(events, "payload") as (good, rejects):
             marked = rejects.where(F.col("reject_reason") == "no_match")
             topic.append(to_messages(good, body, "received_at"), load)
             quarantine.append(with_outcome(marked, "firewall", "payload_id", "payload"), load)
 
-    job.add_stage("firewall_ingest", events, write_batch)
+    job.add_stage("firewall_ingest", job.source("syslog_payloads"), write_batch)
     return topic
 
 

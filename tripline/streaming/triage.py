@@ -12,7 +12,13 @@ from tripline.operators import health, triage
 from tripline.operators.bursts import BURST_THRESHOLD, BURST_WINDOW
 from tripline.operators.health import SERVICES, Service
 from tripline.operators.joins import not_matching
-from tripline.operators.messages import MESSAGE_ID, message_identity, message_key, to_messages
+from tripline.operators.messages import (
+    MESSAGE_ID,
+    message_identity,
+    message_key,
+    spread_messages,
+    to_messages,
+)
 from tripline.operators.rejects import split_rejects
 from tripline.sources import layouts
 from tripline.sources.inputs import read_optional_table
@@ -26,6 +32,10 @@ def _batch_time(now: datetime | None) -> Column:
     return F.lit(now or datetime.now(timezone.utc))
 
 
+def _triage_events(messages: DataFrame, rate_bursts: bool = False) -> DataFrame:
+    return triage.read_triage_events(spread_messages(messages, *triage.TRIAGED_TOPICS), rate_bursts)
+
+
 class TriageAgent:
     """Writes a training record for each event, and from ``min_level`` up an alert.
 
@@ -67,8 +77,11 @@ def triage_agent_stream(
     """
     job = StreamJob(spark, data_dir, options)
     agent = TriageAgent(job, message_identity(), partial(_batch_time, now), min_level)
-    messages = triage.read_triage_events(job.source("topic_messages"), rate_bursts)
-    job.add_stage("triage", messages, agent.write_batch)
+
+    def write_batch(messages: DataFrame, load: int) -> None:
+        agent.write_batch(_triage_events(messages, rate_bursts), load)
+
+    job.add_stage("triage", job.source("topic_messages"), write_batch)
     job.run()
     return triage.flatten_verdict(agent.training.read()).select(
         *MESSAGE_ID,
@@ -149,7 +162,7 @@ def health_triage_end_to_end(
     agent = TriageAgent(job, identity, lambda: F.col("appended_at"))
     judged = health.host_health(health.service_health(job.source("host_snapshots"), services))
     job.add_stage("health_reports", health.report_messages(judged), reports.append_new)
-    job.follow(reports, lambda rows, load: agent.write_batch(triage.read_triage_events(rows), load))
+    job.follow(reports, lambda rows, load: agent.write_batch(_triage_events(rows), load))
     job.run()
 
     records = agent.training.read().withColumn("message_key", message_identity())
