@@ -5,11 +5,12 @@ import random
 import numpy as np
 import pytest
 
-from tests.support import add_file, at, crash_after_commit, event, frame, tuples
+from tests.support import add_file, at, crash_after_commit, event, frame, plan_of, tuples
 from tripline.operators import graph_algorithms
 from tripline.operators.context import network_context
 from tripline.operators.graph import Graph
 from tripline.plans.graph import asset_centrality, entity_graph_upsert, graph_edge_load, load_nodes
+from tripline.session import scratch_table
 from tripline.sources import layouts
 from tripline.sources.tables import KeyedTable, Table
 
@@ -134,6 +135,21 @@ def test_page_rank_with_a_sharded_hub_sinks_and_isolated_nodes(spark):
     assert dict(tuples(ranked, "key", "score")) == pytest.approx(exact_page_rank(keys, links), 1e-3)
 
 
+def test_page_rank_broadcasts_neither_links_nor_scores(spark, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return scratch_table(rows)
+
+    monkeypatch.setattr(graph_algorithms, "scratch_table", recorded)
+    keys = frame(spark, "key string", zip("abc"))
+    ranked = graph_algorithms.page_rank(keys, frame(spark, LINKS, zip("abc", "bca")), 0.85, 1e-3)
+    assert dict(tuples(ranked, "key", "score")) == pytest.approx(dict.fromkeys("abc", 1 / 3))
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_centrality_ignores_loops_repeats_and_loose_ends(spark, tmp_path):
     add_file(tmp_path, "graph_nodes", [node(n, "Asset", key) for n, key in enumerate("abca")])
     pairs = ["ab", "ab", "aa", "az"]

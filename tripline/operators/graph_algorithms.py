@@ -86,6 +86,7 @@ def _degrees(keys: DataFrame, links: DataFrame) -> DataFrame:
 
 def _routes(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each link with its shard, the share of its source's score, and its target's shards."""
+    nodes = nodes.hint("merge")
     return (
         links.join(nodes.withColumnRenamed("key", "src"), "src")
         .selectExpr("src", "pmod(xxhash64(dst), shards) AS shard", "1 / out_links AS share", "dst")
@@ -97,7 +98,8 @@ def _spread_scores(scores: DataFrame, routes: DataFrame, base: float, damping: f
     """Several steps of the iteration as one plan, in which the routes are shuffled only once.
 
     Every node gets ``base`` in each step. Its size only scales the solution, so it can stay
-    fixed for a pass.
+    fixed for a pass. The joins are told to shuffle: a broadcast would take the routes or all
+    scores through the driver again in every pass or step.
     """
     bases = scores.select("key", "shards", F.lit(base).alias("score"))
     passed_on = (F.col("score") * F.col("share") * damping).alias("score")
@@ -105,7 +107,7 @@ def _spread_scores(scores: DataFrame, routes: DataFrame, base: float, damping: f
     for _ in range(STEPS_PER_PASS):
         current = (
             current.selectExpr("key AS src", "explode(sequence(0, shards - 1)) AS shard", "score")
-            .join(routes, ["src", "shard"])
+            .join(routes.hint("merge"), ["src", "shard"])
             .select("dst", "shards", passed_on)
             .union(bases)
             .groupBy("dst", "shards")
@@ -114,7 +116,7 @@ def _spread_scores(scores: DataFrame, routes: DataFrame, base: float, damping: f
         )
     return (
         scores.selectExpr("key", "in_links", "out_links", "score AS before")
-        .join(current, "key")
+        .join(current.hint("merge"), "key")
         .withColumn("change", F.abs(1 - F.col("before") / F.col("score")))
         .drop("before")
     )
