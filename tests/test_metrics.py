@@ -6,10 +6,12 @@ from datetime import timedelta
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import add_file, assert_same_rows, at, event, frame, plan_of, tuples
 from tripline.operators import alerts, metrics
 from tripline.plans import dashboard
+from tripline.session import settings
 from tripline.sources import layouts
 from tripline.sources.tables import Table
 from tripline.streaming.job import StreamOptions
@@ -83,6 +85,22 @@ def test_increase_on_worked_examples(spark):
     assert dict(tuples(result, "series", "increase")) == pytest.approx(expected)
 
 
+def test_many_samples_get_more_tasks_than_the_session_would_give(spark):
+    rows = spark.range(450_000).selectExpr(
+        "'up' AS metric",
+        "map('host', string(id % 1000)) AS label_set",
+        "timestamp_seconds(id DIV 1000 * 15) AS sampled_at",
+        "double(id DIV 1000 + 10) AS reading",
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        samples = metrics.series_samples(rows)
+        increases = metrics.counter_increase(samples, timedelta(seconds=30)).where("increase = 2")
+        for result, size in ((samples, 450_000), (increases, 449_000)):
+            counts = result.groupBy(F.spark_partition_id()).count()
+            per_task = [count for _, count in counts.collect()]
+            assert sum(per_task) == size and max(per_task) <= 200_000
+
+
 def test_instant_values_are_the_latest_of_the_last_five_minutes(spark):
     series = irregular_series()
     assert tuples(metrics.instant_values(samples_of(spark, series))) == [

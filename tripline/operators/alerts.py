@@ -62,10 +62,11 @@ def watched_samples(rows: DataFrame, rule: AlertRule) -> DataFrame:
     return metrics.series_samples(rows.where(metrics.is_series(rule.metric, rule.labels)))
 
 
-def rule_values(samples: DataFrame, rule: AlertRule) -> DataFrame:
+def rule_values(samples: DataFrame, rule: AlertRule, tasks: int | None = None) -> DataFrame:
     """The ``alert_value`` that the rule tests, per series and tick."""
     value = F.col("increase") / (rule.span.total_seconds() if rule.per_second else 1)
-    return metrics.counter_increase(samples, rule.span).withColumn("alert_value", value)
+    increases = metrics.counter_increase(samples, rule.span, tasks=tasks)
+    return increases.withColumn("alert_value", value)
 
 
 def alert_states(values: DataFrame, threshold: float, hold: timedelta) -> DataFrame:

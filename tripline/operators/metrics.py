@@ -2,6 +2,9 @@
 
 A *series* is a metric with its labels, and a *tick* is a multiple of the evaluation step. Times
 are handled as microseconds inside this module.
+
+Samples take many times more memory in a sort than bytes in a shuffle, so the operators size their
+tasks by rows. They count their input for that, unless they are given ``tasks`` from ``tasks_for``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripline.functions.times import HOUR, ceil_to, floor_to, micros
+from tripline.operators.partitioning import spread_by_keys
 
 EVENTS_TOTAL = "security_events_total"
 UNIQUE_SOURCES = "unique_source_ips"
@@ -21,6 +25,8 @@ UNIQUE_SOURCES = "unique_source_ips"
 STEP = timedelta(seconds=15)
 LOOKBACK = timedelta(minutes=5)
 
+SAMPLES_PER_TASK = 200_000
+
 _STEP = micros(STEP)
 # Series are cut into slices this many look-backs long, which copies one sample in four.
 _SPANS_PER_SLICE = 4
@@ -68,26 +74,40 @@ def series_name() -> Column:
     return F.concat("metric", F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
 
 
-def series_samples(rows: DataFrame, *carried: Column | str) -> DataFrame:
+def tasks_for(rows: DataFrame, span: timedelta = HOUR, ticks: Ticks | None = None) -> int:
+    """How many tasks all rows need, or those that the ticks see over ``span``.
+
+    Rows are far cheaper to count before ``series_samples`` than after it.
+    """
+    return ceil(_in_view(rows, span, ticks).count() / SAMPLES_PER_TASK) or 1
+
+
+def series_samples(rows: DataFrame, *carried: Column | str, tasks: int | None = None) -> DataFrame:
     """One sample per ``series`` and ``sampled_at``: the greatest finite ``reading``.
 
     ``carried`` columns, such as single labels, stay with the series through the operators below.
     """
+    named = rows.where(F.col("reading").isNotNull()).select(
+        series_name().alias("series"), *carried, "sampled_at", "reading"
+    )
     return (
-        rows.where(F.col("reading").isNotNull())
-        .groupBy(series_name().alias("series"), *carried, "sampled_at")
+        spread_by_keys(named, tasks or tasks_for(rows), ["series", "sampled_at"])
+        .groupBy(*_series_keys(named), "sampled_at")
         .agg(F.max("reading").alias("reading"))
     )
 
 
 def instant_values(
-    samples: DataFrame, lookback: timedelta = LOOKBACK, ticks: Ticks | None = None
+    samples: DataFrame,
+    lookback: timedelta = LOOKBACK,
+    ticks: Ticks | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Each series' latest sample in ``(tick - lookback, tick]``, at every tick that has one."""
     keys = _series_keys(samples)
     successor = F.lead("enters").over(Window.partitionBy("slice", *keys).orderBy("at"))
     return (
-        _sliced(samples, lookback, ticks)
+        _sliced(samples, lookback, ticks, tasks)
         .withColumns({"begins": F.col("enters"), "ends": F.least("leaves", successor)})
         .transform(_at_each_tick, lookback, ticks)
         .select(*keys, F.timestamp_micros("tick").alias("tick"), "sampled_at", "reading")
@@ -95,7 +115,7 @@ def instant_values(
 
 
 def counter_increase(
-    samples: DataFrame, span: timedelta = HOUR, ticks: Ticks | None = None
+    samples: DataFrame, span: timedelta = HOUR, ticks: Ticks | None = None, tasks: int | None = None
 ) -> DataFrame:
     """Each counter's growth over ``(tick - span, tick]``, wherever that holds two samples.
 
@@ -123,7 +143,7 @@ def counter_increase(
         "ends": F.lead("begins").over(sweep),
     }
     return (
-        _role_changes(_sliced(samples, span, ticks), keys)
+        _role_changes(_sliced(samples, span, ticks, tasks), keys)
         .withColumns(state)
         .withColumn("sample_count", F.col("newest.number") - F.col("oldest.number") + 1)
         .where(F.col("sample_count") >= 2)
@@ -156,10 +176,12 @@ def _role_changes(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sliced.withColumns(neighbours).selectExpr("slice", *keys, changes)
 
 
-def counter_rate(samples: DataFrame, span: timedelta, ticks: Ticks | None = None) -> DataFrame:
+def counter_rate(
+    samples: DataFrame, span: timedelta, ticks: Ticks | None = None, tasks: int | None = None
+) -> DataFrame:
     """Each counter's growth per second over the trailing ``span``."""
     rate = F.col("increase") / span.total_seconds()
-    return counter_increase(samples, span, ticks).select(
+    return counter_increase(samples, span, ticks, tasks).select(
         *_series_keys(samples), "tick", rate.alias("events_per_second")
     )
 
@@ -191,21 +213,29 @@ def _slice_width(span: timedelta) -> int:
     return ceil(span / STEP) * _STEP * _SPANS_PER_SLICE
 
 
-def _sliced(samples: DataFrame, span: timedelta, ticks: Ticks | None) -> DataFrame:
+def _in_view(rows: DataFrame, span: timedelta, ticks: Ticks | None) -> DataFrame:
+    if not ticks:
+        return rows
+    return rows.where(
+        (F.col("sampled_at") > F.timestamp_micros(F.lit(ticks.first - micros(span))))
+        & (F.col("sampled_at") <= F.timestamp_micros(F.lit(ticks.last)))
+    )
+
+
+def _sliced(
+    samples: DataFrame, span: timedelta, ticks: Ticks | None, tasks: int | None
+) -> DataFrame:
     """Put each sample into every time slice with a tick that sees it.
 
     It is seen from the tick ``enters`` up to, not including, the tick ``leaves``.
     """
-    if ticks:
-        samples = samples.where(
-            (F.col("sampled_at") > F.timestamp_micros(F.lit(ticks.first - micros(span))))
-            & (F.col("sampled_at") <= F.timestamp_micros(F.lit(ticks.last)))
-        )
+    samples = _in_view(samples, span, ticks)
     at, width = F.unix_micros("sampled_at"), _slice_width(span)
     enters, leaves = ceil_to(at, _STEP), ceil_to(at + micros(span), _STEP)
     slices = F.sequence(floor_to(enters, width), floor_to(leaves, width), F.lit(width))
     timed = samples.withColumns({"at": at, "enters": enters, "leaves": leaves})
-    return timed.withColumn("slice", F.explode(slices))
+    sliced = timed.withColumn("slice", F.explode(slices))
+    return spread_by_keys(sliced, tasks or tasks_for(samples), ["slice", *_series_keys(samples)])
 
 
 def _at_each_tick(stretches: DataFrame, span: timedelta, ticks: Ticks | None) -> DataFrame:
@@ -234,11 +264,14 @@ def threat_level_distribution(rows: DataFrame, now: datetime) -> DataFrame:
 def top_source_ips(rows: DataFrame, ticks: Ticks, places: int, span: timedelta = HOUR) -> DataFrame:
     """The sources with the highest rate of the event counter at each tick."""
     source = label("source_ip").alias("source_ip")
-    samples = series_samples(rows.where(is_series(EVENTS_TOTAL)), source)
-    return rank_sources(samples, ticks, places, span)
+    counted = rows.where(is_series(EVENTS_TOTAL))
+    tasks = tasks_for(counted, span, ticks)
+    return rank_sources(series_samples(counted, source, tasks=tasks), ticks, places, span, tasks)
 
 
-def rank_sources(samples: DataFrame, ticks: Ticks, places: int, span: timedelta) -> DataFrame:
+def rank_sources(
+    samples: DataFrame, ticks: Ticks, places: int, span: timedelta, tasks: int | None = None
+) -> DataFrame:
     """The first places at each tick by the rate of samples that carry a ``source_ip``.
 
     Rates are taken per series and only then summed, as one series' reset would spoil a sum.
@@ -248,7 +281,7 @@ def rank_sources(samples: DataFrame, ticks: Ticks, places: int, span: timedelta)
         F.round("events_per_second", 9).desc(), F.asc_nulls_last("source_ip")
     )
     return (
-        counter_rate(samples, span, ticks)
+        counter_rate(samples, span, ticks, tasks)
         .groupBy("tick", "source_ip")
         .agg(F.sum("events_per_second").alias("events_per_second"))
         .withColumn("place", F.row_number().over(ranking))

@@ -29,5 +29,17 @@ def spread_records(records: DataFrame, raw: str, order: Sequence[str]) -> DataFr
     )
     if not total or largest <= 2 * RAW_BYTES_PER_TASK:
         return records
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    return records.repartitionByRange(max(ceil(total / RAW_BYTES_PER_TASK), cores), *order)
+    tasks = max(ceil(total / RAW_BYTES_PER_TASK), _cores(records))
+    return records.repartitionByRange(tasks, *order)
+
+
+def spread_by_keys(rows: DataFrame, tasks: int, keys: Sequence[str]) -> DataFrame:
+    """Shuffle for a grouping or window on ``keys``, into no fewer than ``tasks`` partitions.
+
+    Adaptive execution does not merge these. What fits into a single task is left to Spark.
+    """
+    return rows.repartition(max(tasks, _cores(rows)), *keys) if tasks > 1 else rows
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

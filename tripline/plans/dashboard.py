@@ -28,7 +28,9 @@ def panel_event_volume(
 ) -> DataFrame:
     """Chart each series' events per second at every tick of the time range that ends ``now``."""
     rows = read_table(spark, data_dir, "metric_samples").where(metrics.is_series(EVENTS_TOTAL))
-    return metrics.counter_rate(metrics.series_samples(rows), span, Ticks(now, length))
+    ticks = Ticks(now, length)
+    tasks = metrics.tasks_for(rows, span, ticks)
+    return metrics.counter_rate(metrics.series_samples(rows, tasks=tasks), span, ticks, tasks)
 
 
 def panel_threat_levels(
@@ -62,15 +64,17 @@ def counter_increase(spark: SparkSession, data_dir: str, span: timedelta = HOUR)
     """Give every counter's growth over the trailing span at each tick, corrected for resets."""
     rows = read_table(spark, data_dir, "metric_samples")
     counted = rows.where(F.col("metric").isin(EVENTS_TOTAL, UNIQUE_SOURCES))
-    return metrics.counter_increase(metrics.series_samples(counted), span)
+    tasks = metrics.tasks_for(counted)
+    return metrics.counter_increase(metrics.series_samples(counted, tasks=tasks), span, tasks=tasks)
 
 
 def instant_values(
     spark: SparkSession, data_dir: str, lookback: timedelta = metrics.LOOKBACK
 ) -> DataFrame:
     """Align the irregular samples of all series to the ticks."""
-    samples = metrics.series_samples(read_table(spark, data_dir, "metric_samples"))
-    return metrics.instant_values(samples, lookback)
+    rows = read_table(spark, data_dir, "metric_samples")
+    tasks = metrics.tasks_for(rows)
+    return metrics.instant_values(metrics.series_samples(rows, tasks=tasks), lookback, tasks=tasks)
 
 
 def high_threat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +88,10 @@ def anomalous_ip_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _alerts(spark: SparkSession, data_dir: str, rule: alerts.AlertRule) -> DataFrame:
-    samples = alerts.watched_samples(read_table(spark, data_dir, "metric_samples"), rule)
-    return alerts.raise_alerts(alerts.rule_values(samples, rule), rule)
+    rows = read_table(spark, data_dir, "metric_samples")
+    tasks = metrics.tasks_for(rows.where(metrics.is_series(rule.metric, rule.labels)))
+    samples = alerts.watched_samples(rows, rule)
+    return alerts.raise_alerts(alerts.rule_values(samples, rule, tasks), rule)
 
 
 def event_counters(
@@ -136,13 +142,14 @@ def event_dashboard_end_to_end(
     store = KeyedTable(spark, output_root(spark, output_dir), layouts.DERIVED_SAMPLES)
     store.merge(_counter_samples(raw_events, now))
     rows = store.read_during([(day.first, day.last)])
+    tasks = metrics.tasks_for(rows)
 
     def samples(metric: str, *carried: Column) -> DataFrame:
-        return metrics.series_samples(rows.where(metrics.is_series(metric)), *carried)
+        return metrics.series_samples(rows.where(metrics.is_series(metric)), *carried, tasks=tasks)
 
     def watched(panel: str, rule: alerts.AlertRule) -> DataFrame:
         labelled = samples(rule.metric, metrics.label("severity").alias("label"))
-        values = materialize(alerts.rule_values(labelled, rule).where(F.col("tick") <= now))
+        values = materialize(alerts.rule_values(labelled, rule, tasks).where(F.col("tick") <= now))
         tested = values.where(F.col("label").eqNullSafe(rule.labels.get("severity")))
         states = alerts.raise_alerts(tested, rule).select("series", "tick", "alert_state")
         return values.join(states, ["series", "tick"], "left").selectExpr(
@@ -157,7 +164,7 @@ def event_dashboard_end_to_end(
         metrics.threat_level_distribution(rows, now)
         .selectExpr("'threat_levels' AS panel", "threat_level AS label", "total AS reading")
         .withColumn("tick", F.lit(now)),
-        metrics.rank_sources(by_source, Ticks(now), places, HOUR).selectExpr(
+        metrics.rank_sources(by_source, Ticks(now), places, HOUR, tasks).selectExpr(
             "'top_sources' AS panel", "source_ip AS label", "tick", "events_per_second AS reading"
         ),
     )
